@@ -1,0 +1,99 @@
+"""The demand job's view of a trip: plausible records, each pickup counted once.
+
+Unlike :mod:`cabstand.plans.validation` it sets no upper limits and needs no vendor, because a badly
+metered trip was still a passenger looking for a cab. It does remove repeats.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabstand.defaults import YEAR_FILES
+from cabstand.functions.text import matches_pattern
+from cabstand.functions.trips import DROPOFF, PICKUP, duration_minutes, smoothed_speed
+from cabstand.operators.keys import first_per_key
+from cabstand.operators.rules import WARN, Rule
+from cabstand.sources.datasets import read_trips
+
+# Records carry no identity, so this stands in for one. Different trips can share it.
+PICKUP_KEY = (PICKUP, "pulocationid")
+
+# What is counted on the cleaned trips. Only a crowded cab can still fail after cleaning.
+DEMAND_RULES = (
+    Rule("valid_fare", "fare_amount > 0", WARN),
+    Rule("valid_distance", "trip_distance > 0.1", WARN),
+    Rule("valid_passengers", "passenger_count > 0 AND passenger_count <= 8", WARN),
+    Rule("valid_timestamp", "tpep_pickup_datetime < tpep_dropoff_datetime", WARN),
+)
+
+
+def is_plausible(min_miles: float = 0.1) -> Column:
+    """Someone rode, some way, for some time and for a fare."""
+    return (
+        (F.col("passenger_count") > 0)
+        & (F.col("trip_distance") > min_miles)
+        & (F.col("fare_amount") > 0)
+        & (F.col(PICKUP) < F.col(DROPOFF))
+    )
+
+
+def came_in(pattern: str) -> Column:
+    """Whether the record landed in a file whose name fits the pattern."""
+    return matches_pattern(F.col("source_file"), pattern)
+
+
+def one_per_pickup(trips: DataFrame) -> DataFrame:
+    """Keep the lowest ``trip_id`` of each pickup time and zone, so that reruns agree.
+
+    For files without that column, the values of the other columns decide.
+    """
+    order = ["trip_id"] if "trip_id" in trips.columns else [f"`{name}`" for name in trips.columns]
+    return first_per_key(trips, PICKUP_KEY, order)
+
+
+def clean(raw: DataFrame) -> DataFrame:
+    """One plausible record per pickup, whole, with its duration and smoothed speed."""
+    minutes = duration_minutes(F.col(PICKUP), F.col(DROPOFF))
+    return one_per_pickup(raw.where(is_plausible())).withColumns(
+        {
+            "trip_duration_minutes": minutes,
+            "speed_mph": smoothed_speed(F.col("trip_distance"), minutes),
+        }
+    )
+
+
+def zone_hour() -> list[Column]:
+    """The grain of demand: ``date``, ``hour`` and ``pickup_zone``."""
+    return [
+        F.to_date(PICKUP).alias("date"),
+        F.hour(PICKUP).alias("hour"),
+        F.col("pulocationid").alias("pickup_zone"),
+    ]
+
+
+def demand_per_hour(clean_trips: DataFrame) -> DataFrame:
+    """Trips and their mean fare, distance and passengers. Hours without trips have no row."""
+    return clean_trips.groupBy(*zone_hour()).agg(
+        F.count("*").alias("trip_count"),
+        F.avg("fare_amount").alias("avg_fare"),
+        F.avg("trip_distance").alias("avg_distance"),
+        F.avg("passenger_count").alias("avg_passengers"),
+    )
+
+
+def pickups_per_hour(raw: DataFrame) -> DataFrame:
+    """The ``trip_count`` of :func:`demand_per_hour` from raw records, shuffling the key alone."""
+    pickups = raw.where(is_plausible()).select(*PICKUP_KEY).distinct()
+    return pickups.groupBy(*zone_hour()).agg(F.count("*").alias("trip_count"))
+
+
+def read_year_trips(spark: SparkSession, data_dir: str, pattern: str = YEAR_FILES) -> DataFrame:
+    """The raw records of a data folder that came in the year's files."""
+    return read_trips(spark, data_dir).where(came_in(pattern))
+
+
+def read_zone_demand(spark: SparkSession, data_dir: str, pattern: str = YEAR_FILES) -> DataFrame:
+    """The hourly pickup counts of a data folder, for known zones."""
+    located = read_year_trips(spark, data_dir, pattern).where(F.col("pulocationid").isNotNull())
+    return pickups_per_hour(located)

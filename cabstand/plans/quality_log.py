@@ -1,0 +1,34 @@
+"""The table in which jobs record how their rules fared."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cabstand.sources.warehouse import Table, Warehouse
+
+QUALITY_LOG = Table(
+    "quality_log",
+    "Passed and failed records per rule, for each load of each checked table",
+    partition_by=("dataset", "load_id"),
+    summary=True,
+)
+
+
+def record(warehouse: Warehouse, dataset: str, report: DataFrame, load_id: str | None = None) -> str:
+    """Add a rule report to the log, stamped with its load and the time, and return the load's id.
+
+    Recording a load again replaces its entry, so a retried batch is not counted twice.
+    """
+    load_id = load_id or f"run-{uuid.uuid4().hex}"
+    stamp = {"logged_at": F.current_timestamp(), "dataset": F.lit(dataset), "load_id": F.lit(load_id)}
+    warehouse.replace_partitions(QUALITY_LOG, report.withColumns(stamp))
+    return load_id
+
+
+def recorded(warehouse: Warehouse, load_id: str) -> DataFrame:
+    """The rule report of one load, as the log holds it."""
+    entry = warehouse.read(QUALITY_LOG).where(F.col("load_id") == load_id)
+    return entry.drop("logged_at", *QUALITY_LOG.partition_by)

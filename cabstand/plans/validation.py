@@ -1,0 +1,72 @@
+"""The fare job's view of a trip: which records are valid, and the columns derived for them.
+
+Everything here works row by row, so it serves batches and streams alike and never shuffles.
+Repeated records are all kept. The demand job cleans differently, see :mod:`cabstand.plans.cleaning`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cabstand.functions import trips as trip
+from cabstand.functions.trips import DROPOFF, PICKUP
+from cabstand.operators.rules import DROP, WARN, Rule, enforce
+from cabstand.sources.datasets import read_trips
+
+# What a valid trip looks like. Odd tips and totals are counted but stay in.
+TRIP_RULES = (
+    Rule("valid_trip_distance", "trip_distance > 0 AND trip_distance < 100", DROP),
+    Rule("valid_fare", "fare_amount > 0 AND fare_amount < 500", DROP),
+    Rule("valid_passenger_count", "passenger_count > 0 AND passenger_count <= 6", DROP),
+    Rule("valid_timestamps", "tpep_pickup_datetime < tpep_dropoff_datetime", DROP),
+    Rule("valid_trip_category", "trip_distance >= 0", DROP),
+    Rule("valid_peak_hour_flag", "peak_hour_flag IN (0, 1)", DROP),
+    Rule("valid_multi_passenger_flag", "multi_passenger_flag IN (0, 1)", DROP),
+    Rule("reasonable_tip", "tip_amount >= 0 AND tip_amount < 100", WARN),
+    Rule("reasonable_total", "total_amount > 0 AND total_amount < 1000", WARN),
+)
+
+
+def from_known_vendor(raw: DataFrame) -> DataFrame:
+    """Records without a vendor are set aside before any rule sees them."""
+    return raw.where(F.col("vendorid").isNotNull())
+
+
+def with_trip_columns(raw: DataFrame) -> DataFrame:
+    """Add duration, speed, calendar parts, airport flags, distance class and two 0/1 flags."""
+    pickup, miles = F.col(PICKUP), F.col("trip_distance")
+    minutes, hour = F.col("_minutes"), F.col("_hour")
+    # Several columns branch on these two. Named first, they are computed once per row.
+    shared = {"_minutes": trip.duration_minutes(pickup, F.col(DROPOFF)), "_hour": F.hour(pickup)}
+    derived = {
+        "trip_duration_minutes": minutes,
+        "speed_mph": trip.guarded_speed(miles, minutes),
+        "pickup_hour": hour,
+        "pickup_day_of_week": F.dayofweek(pickup),
+        "pickup_date": F.to_date(pickup),
+        "time_of_day": trip.time_of_day(hour),
+        "is_airport_pickup": trip.is_airport(F.col("pulocationid")),
+        "is_airport_dropoff": trip.is_airport(F.col("dolocationid")),
+        "trip_category": trip.trip_category(miles),
+        "peak_hour_flag": trip.flag(trip.is_peak_hour(hour)),
+        "multi_passenger_flag": trip.flag(F.col("passenger_count") > 1),
+    }
+    return raw.withColumns(shared).withColumns(derived).drop(*shared)
+
+
+def checked_trips(raw: DataFrame) -> DataFrame:
+    """The rows that the rules judge. Rules may name the derived columns."""
+    return with_trip_columns(from_known_vendor(raw))
+
+
+def valid_trips(raw: DataFrame, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
+    """The records that pass every drop rule, with all their columns and the derived ones."""
+    return enforce(checked_trips(raw), rules)
+
+
+def read_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid trips of a data folder, straight from the raw records."""
+    return valid_trips(read_trips(spark, data_dir))

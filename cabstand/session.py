@@ -1,0 +1,30 @@
+"""Starting a Spark session for the jobs, and running independent steps on it at once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import SparkConf, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def build_session(app_name: str = "cabstand") -> SparkSession:
+    """The active session, or a new one. Master, memory and the rest come from ``spark-submit``.
+
+    The library relies on adaptive execution, which is on by default, to split skewed joins and
+    writes. Its results do not depend on the session's time zone or on ANSI mode.
+    """
+    settings = SparkConf().setAppName(app_name).setIfMissing("spark.ui.enabled", "false")
+    return SparkSession.getActiveSession() or SparkSession.builder.config(conf=settings).getOrCreate()
+
+
+def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Run steps that do not depend on each other at the same time, and return their results.
+
+    One step's scan then fills the cluster while another commits its files. All steps run to their
+    end before the first failure, if there is one, is raised.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]

@@ -1,0 +1,57 @@
+"""The few file operations that DataFrames lack, on whatever file system a path names."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, handle = _resolve(spark, path)
+    return file_system.makeQualified(handle).toString()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, handle = _resolve(spark, path)
+    return file_system.isFile(handle)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, handle = _resolve(spark, path)
+    return file_system.isDirectory(handle)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, none if it does not exist."""
+    file_system, handle = _resolve(spark, folder)
+    if not file_system.exists(handle):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(handle)]
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, handle = _resolve(spark, folder)
+    file_system.mkdirs(handle)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Fails if it exists."""
+    file_system, handle = _resolve(spark, path)
+    file_system.create(handle, False).close()
+
+
+def glob_escape(text: str) -> str:
+    """Make every character stand for itself in a Hadoop glob."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)
+
+
+def glob_matches(spark: SparkSession, glob: str) -> bool:
+    file_system, handle = _resolve(spark, glob)
+    return bool(file_system.globStatus(handle))
