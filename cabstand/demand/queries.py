@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.defaults import FORECAST_HISTORY, REPORTING_PERIOD
 from cabstand.demand import clusters, forecast, patterns, statistics
 from cabstand.functions.clock import Period
-from cabstand.plans.cleaning import clean, read_year_trips, read_zone_demand
+from cabstand.plans.cleaning import read_clean_trips, read_zone_demand
 from cabstand.plans.validation import read_valid_trips
 from cabstand.sources.warehouse import Warehouse
 
@@ -50,7 +50,7 @@ def demand_forecast(spark: SparkSession, data_dir: str, history: Period = FORECA
 
 def surge_pricing(spark: SparkSession, data_dir: str, history: Period = FORECAST_HISTORY) -> DataFrame:
     """Next week's price multiplier per zone and hour, from forecast pickups and forecast free cabs."""
-    supply = forecast.freed_cabs_per_hour(clean(read_year_trips(spark, data_dir)))
+    supply = forecast.freed_cabs_per_hour(read_clean_trips(spark, data_dir))
     return forecast.price_week(read_zone_demand(spark, data_dir), supply, history)
 
 

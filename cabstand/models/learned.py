@@ -99,18 +99,28 @@ def tip_learner() -> Pipeline:
     )
 
 
+def fit_and_save(learner: Pipeline, rows: DataFrame, model_path: str) -> PipelineModel:
+    """Fit a model, save it at a path that must not exist yet, and return it as loaded back.
+
+    A freshly fitted classifier holds on to its session, and cannot always be sent to the executors.
+    A loaded one can.
+    """
+    learner.fit(rows).save(model_path)
+    return PipelineModel.load(model_path)
+
+
 def learn_fares(warehouse: Warehouse, rows: DataFrame, model_path: str) -> DataFrame:
     """Fit the training side, save the model, and predict the test side with it as loaded back.
 
-    ``model_path`` must not exist yet. The test metrics are stored. Without training rows there is
-    nothing to learn, and the formula's prediction stands in.
+    The test metrics are stored. Without training rows there is nothing to learn, and the formula's
+    prediction stands in.
     """
     training, testing = training_side(rows), held_out(rows)
     if training.isEmpty():
         predicted, saved_at = testing.withColumn("prediction", predict()), None
     else:
-        fare_learner().fit(training).save(model_path)
-        predicted, saved_at = PipelineModel.load(model_path).transform(testing), model_path
+        model = fit_and_save(fare_learner(), training, model_path)
+        predicted, saved_at = model.transform(testing), model_path
     predictions = predicted.select(
         "trip_id",
         F.col(TARGET).alias(ACTUAL),
@@ -150,7 +160,7 @@ def predict_durations(trips: DataFrame, test_from: date) -> DataFrame:
     )
 
 
-def predict_high_tips(rows: DataFrame) -> DataFrame:
+def predict_high_tips(rows: DataFrame, model_path: str) -> DataFrame:
     """The chance of a high tip for each card-paid test row. The rows must carry ``tip_amount``.
 
     Cash tips are not recorded, so other trips would teach the model nothing but zeros. Without
@@ -162,6 +172,7 @@ def predict_high_tips(rows: DataFrame) -> DataFrame:
     training, testing = training_side(labelled), held_out(labelled)
     if training.isEmpty():
         return testing.select("trip_id", "high_tip", F.lit(0.5).alias("probability"))
-    model = tip_learner().fit(training.withColumn("label", F.col("high_tip").cast("double")))
+    training = training.withColumn("label", F.col("high_tip").cast("double"))
+    model = fit_and_save(tip_learner(), training, model_path)
     chance = vector_to_array(F.col("probability"))[1]
     return model.transform(testing).select("trip_id", "high_tip", chance.alias("probability"))

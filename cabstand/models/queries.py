@@ -15,6 +15,7 @@ from cabstand.models.formula import CURRENT_WEIGHTS, ORIGINAL_WEIGHTS
 from cabstand.models.scoring import ACTUAL, ERRORS, FLAGS, PREDICTED, score
 from cabstand.plans.validation import read_valid_trips
 from cabstand.sources.datasets import read_model_requests
+from cabstand.sources.scratch import scratch_folder
 from cabstand.sources.warehouse import Warehouse
 
 
@@ -166,4 +167,5 @@ def eta_model(spark: SparkSession, data_dir: str, test_from: date = HOLDOUT_STAR
 
 def high_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each card-paid test trip, the chance of a high tip and whether it came."""
-    return learned.predict_high_tips(read_model_rows(spark, data_dir, carry=["tip_amount"]))
+    rows = read_model_rows(spark, data_dir, carry=["tip_amount"])
+    return learned.predict_high_tips(rows, scratch_folder(spark, "tip-model"))

@@ -93,6 +93,11 @@ def read_year_trips(spark: SparkSession, data_dir: str, pattern: str = YEAR_FILE
     return read_trips(spark, data_dir).where(came_in(pattern))
 
 
+def read_clean_trips(spark: SparkSession, data_dir: str, pattern: str = YEAR_FILES) -> DataFrame:
+    """The cleaned trips of a data folder, straight from the raw records."""
+    return clean(read_year_trips(spark, data_dir, pattern))
+
+
 def read_zone_demand(spark: SparkSession, data_dir: str, pattern: str = YEAR_FILES) -> DataFrame:
     """The hourly pickup counts of a data folder, for known zones."""
     located = read_year_trips(spark, data_dir, pattern).where(F.col("pulocationid").isNotNull())

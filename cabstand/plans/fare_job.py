@@ -105,8 +105,8 @@ def ingest(warehouse: Warehouse, source: str, files_per_batch: int | None = None
     warehouse.append_stream(RAW_TRIPS, landed).awaitTermination()
 
 
-def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> None:
-    """Append the new raw rows that pass the rules to the valid trips, and log each rule's counts.
+def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
+    """Append the new raw rows that pass the rules, log each rule's counts, and return the table.
 
     The counts have a stream of their own. Metrics observed on the appending stream would be lost
     if the job stopped between its commit and the log's.
@@ -129,6 +129,7 @@ def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> None:
         warehouse.append_stream(VALID_TRIPS, enforce(checked, rules)).awaitTermination()
 
     side_by_side(warehouse.spark, [append, count])
+    return warehouse.read(VALID_TRIPS).select(*(f"`{name}`" for name in checked.columns))
 
 
 def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = CORE_MARTS) -> list[date]:

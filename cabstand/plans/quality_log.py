@@ -32,3 +32,9 @@ def recorded(warehouse: Warehouse, load_id: str) -> DataFrame:
     """The rule report of one load, as the log holds it."""
     entry = warehouse.read(QUALITY_LOG).where(F.col("load_id") == load_id)
     return entry.drop("logged_at", *QUALITY_LOG.partition_by)
+
+
+def totals(warehouse: Warehouse) -> DataFrame:
+    """Passed and failed records per checked table and rule, over all its logged loads."""
+    counts = (F.sum(name).alias(name) for name in ("passed_records", "failed_records"))
+    return warehouse.read(QUALITY_LOG).groupBy("dataset", "rule_name").agg(*counts)

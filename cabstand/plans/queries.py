@@ -6,7 +6,6 @@ of that happens in a scratch warehouse, so nothing that is in production use is
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +13,7 @@ from pyspark.sql import functions as F
 
 from cabstand.defaults import FORECAST_HISTORY, REPORTING_PERIOD
 from cabstand.functions.clock import wall_time
-from cabstand.models.dataset import read_model_rows
-from cabstand.plans import cleaning, demand_job, fare_job, marts
+from cabstand.plans import cleaning, demand_job, fare_job, marts, one_off
 from cabstand.plans.validation import read_valid_trips
 from cabstand.sources.datasets import trips_path
 from cabstand.sources.layouts import read_mixed_layouts
@@ -24,32 +22,8 @@ from cabstand.sources.warehouse import Table, Warehouse
 ALL_LAYOUTS = Table("bronze_all_trips", "Trip records of every file layout, in the current types")
 
 
-def warehouse_with_valid_trips(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse with the valid trips, loaded in one batch.
-
-    They will be read whole, so the shuffle that would lay them out by date is saved.
-    """
-    warehouse = Warehouse.scratch(spark)
-    snapshot = replace(fare_job.VALID_TRIPS, partition_by=())
-    warehouse.replace(snapshot, read_valid_trips(spark, data_dir))
-    return warehouse
-
-
-def warehouse_with_model_rows(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace(fare_job.MODEL_ROWS, read_model_rows(spark, data_dir))
-    return warehouse
-
-
-def warehouse_with_hourly_demand(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    trips = cleaning.clean(cleaning.read_year_trips(spark, data_dir))
-    warehouse.replace(demand_job.HOURLY_DEMAND, cleaning.demand_per_hour(trips))
-    return warehouse
-
-
 def _stored_mart(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
-    warehouse = warehouse_with_valid_trips(spark, data_dir)
+    warehouse = one_off.with_valid_trips(spark, data_dir)
     return mart.rebuild(warehouse, warehouse.read(fare_job.VALID_TRIPS))
 
 
@@ -62,17 +36,13 @@ def fare_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip files through the raw table into the table of valid trips."""
-    warehouse = Warehouse.scratch(spark)
-    fare_job.ingest(warehouse, trips_path(data_dir))
-    fare_job.validate(warehouse)
-    return warehouse.read(fare_job.VALID_TRIPS).to(read_valid_trips(spark, data_dir).schema.toNullable())
+    return fare_job.validate(one_off.with_raw_trips(spark, data_dir))
 
 
-def ingest_schema_drift(
-    spark: SparkSession, data_dir: str, patterns: tuple[str, ...] = ("taxi_trips.parquet", "legacy_trips.parquet")
-) -> DataFrame:
+def ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load current and older trip files into one raw table with the union of their columns."""
-    return Warehouse.scratch(spark).replace(ALL_LAYOUTS, read_mixed_layouts(spark, data_dir, patterns))
+    rows = read_mixed_layouts(spark, data_dir, ["taxi_trips.parquet", "legacy_trips.parquet"])
+    return Warehouse.scratch(spark).replace(ALL_LAYOUTS, rows)
 
 
 def hourly_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,39 +67,34 @@ def hourly_revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare model's stored data set: target, features and the side of the split."""
-    return fare_job.store_model_rows(warehouse_with_valid_trips(spark, data_dir))
+    return fare_job.store_model_rows(one_off.with_valid_trips(spark, data_dir))
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored RMSE, MAE and correlation of the fare formula over the whole test side."""
-    return fare_job.store_metrics(warehouse_with_model_rows(spark, data_dir))
+    return fare_job.store_metrics(one_off.with_model_rows(spark, data_dir))
 
 
 def registry_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored registry row of the evaluated fare formula."""
-    warehouse = warehouse_with_model_rows(spark, data_dir)
+    warehouse = one_off.with_model_rows(spark, data_dir)
     fare_job.store_metrics(warehouse)
     return fare_job.store_entry(warehouse)
 
 
 def batch_predictions(spark: SparkSession, data_dir: str, sample_size: int = 1000) -> DataFrame:
     """The stored sample of scored test trips, with their features, errors and flags."""
-    return fare_job.store_predictions(warehouse_with_model_rows(spark, data_dir), sample_size)
+    return fare_job.store_predictions(one_off.with_model_rows(spark, data_dir), sample_size)
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand job's stored trips: plausible, one per pickup, with duration and smoothed speed."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.replace(demand_job.YEAR_TRIPS, cleaning.read_year_trips(spark, data_dir))
-    return demand_job.store_clean_trips(warehouse)
+    """The demand job's stored trips: plausible, one per pickup, with duration and speed."""
+    return demand_job.store_clean_trips(one_off.with_year_trips(spark, data_dir))
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trip counts and averages per pickup zone and hour."""
-    warehouse = Warehouse.scratch(spark)
-    trips = cleaning.clean(cleaning.read_year_trips(spark, data_dir))
-    warehouse.replace(demand_job.CLEAN_TRIPS, trips)
-    return demand_job.store_hourly_demand(warehouse)
+    return demand_job.store_hourly_demand(one_off.with_clean_trips(spark, data_dir))
 
 
 def demand_features(
@@ -139,7 +104,7 @@ def demand_features(
     since: date = REPORTING_PERIOD.first,
 ) -> DataFrame:
     """The published feature table of overall and recent hourly demand per zone."""
-    warehouse = warehouse_with_hourly_demand(spark, data_dir)
+    warehouse = one_off.with_hourly_demand(spark, data_dir)
     hourly = demand_job.demand_since(warehouse, since)
     return demand_job.publish_features(warehouse, hourly, as_of).drop("as_of")
 

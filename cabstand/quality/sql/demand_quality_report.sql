@@ -8,7 +8,7 @@ SELECT rule_name,
     count(*) FILTER (NOT is_clean AND holds IS NOT TRUE) AS raw_failed,
     count(*) FILTER (is_clean) AS clean_records,
     count(*) FILTER (is_clean AND holds IS NOT TRUE) AS clean_failed
-FROM staged, LATERAL (VALUES
+FROM (SELECT 1) LEFT JOIN staged ON true, LATERAL (VALUES
     ('valid_fare', fare_amount > 0),
     ('valid_distance', trip_distance > 0.1),
     ('valid_passengers', passenger_count BETWEEN 1 AND 8),

@@ -2,7 +2,8 @@ WITH days AS (
     SELECT arrived_at::DATE AS arrival_date, rule_name,
         count(*) AS checked, count(*) FILTER (NOT passed) AS failed
     FROM rule_verdicts
-    WHERE rule_name NOT IN ('valid_trip_category', 'valid_peak_hour_flag', 'valid_multi_passenger_flag')
+    WHERE passed IS NOT NULL AND rule_name NOT IN (
+        'valid_trip_category', 'valid_peak_hour_flag', 'valid_multi_passenger_flag')
     GROUP BY 1, 2
 )
 SELECT d.arrival_date, d.rule_name, d.checked AS checked_records, d.failed AS failed_records,

@@ -1,6 +1,6 @@
--- One row per checked record and rule of the fare job.
-SELECT arrived_at, is_valid, rule_name, action, coalesce(holds, false) AS passed
-FROM derived_trips, LATERAL (VALUES
+-- One row per checked record and rule of the fare job. Without records, one row per rule with null.
+SELECT arrived_at, is_valid, rule_name, action, if(trip_id IS NULL, NULL, holds IS TRUE) AS passed
+FROM (SELECT 1) LEFT JOIN derived_trips ON vendorid IS NOT NULL, LATERAL (VALUES
     ('valid_trip_distance', 'drop', trip_distance > 0 AND trip_distance < 100),
     ('valid_fare', 'drop', fare_amount > 0 AND fare_amount < 500),
     ('valid_passenger_count', 'drop', passenger_count BETWEEN 1 AND 6),
@@ -11,4 +11,3 @@ FROM derived_trips, LATERAL (VALUES
     ('reasonable_tip', 'warn', tip_amount >= 0 AND tip_amount < 100),
     ('reasonable_total', 'warn', total_amount > 0 AND total_amount < 1000)
 ) AS rules (rule_name, action, holds)
-WHERE vendorid IS NOT NULL

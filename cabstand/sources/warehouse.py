@@ -12,6 +12,7 @@ one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from cabstand.operators.keys import require_key
 from cabstand.sources import filesystem
 from cabstand.sources.scratch import scratch_folder
 
-_FOLDER_PROPERTY = "cabstand.folder"
+_FOLDER_PROPERTY = "cabstand.folder_digest"
 
 
 @dataclass(frozen=True)
@@ -51,6 +52,14 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _digest(folder: str) -> str:
+    """Stands for a folder in table properties, where Spark would hide a path such as ``hourly``.
+
+    It redacts every value that contains ``url``, among other words.
+    """
+    return hashlib.sha256(folder.encode()).hexdigest()
+
+
 def _nullable_ddl(fields: list[StructField]) -> str:
     return StructType([StructField(field.name, field.dataType) for field in fields]).toDDL()
 
@@ -141,7 +150,7 @@ class Warehouse:
         """Create the table, or add the columns that it lacks, and return its folder."""
         folder = self._folder(table, self._live_version(table) or self.reset(table))
         name = self.name_of(table)
-        if self._registered_folder(table) != folder:
+        if self._registered_digest(table) != _digest(folder):
             self._register(table, folder, schema)
             return folder
         known = {column.lower() for column in self.spark.table(name).columns}
@@ -194,13 +203,13 @@ class Warehouse:
     def _open(self, table: Table) -> None:
         """Make the catalog show the files that the table holds now."""
         folder = self._folder(table, self.version(table))
-        if self._registered_folder(table) == folder:
+        if self._registered_digest(table) == _digest(folder):
             self.spark.catalog.refreshTable(self.name_of(table))
         else:
             stored = self.spark.read.option("mergeSchema", True).parquet(folder)
             self._register(table, folder, stored.schema)
 
-    def _registered_folder(self, table: Table) -> str | None:
+    def _registered_digest(self, table: Table) -> str | None:
         name = self.name_of(table)
         if not self.spark.catalog.tableExists(name):
             return None
@@ -211,10 +220,10 @@ class Warehouse:
 
     def _register(self, table: Table, folder: str, schema: StructType) -> None:
         name = self.name_of(table)
-        if self._registered_folder(table) is not None:
+        if self._registered_digest(table) is not None:
             # The entry is an external table, so its files stay.
             self.spark.sql(f"DROP TABLE {name}")
-        properties = {_FOLDER_PROPERTY: folder}
+        properties = {_FOLDER_PROPERTY: _digest(folder)}
         if table.key:
             properties["primary_key"] = ",".join(table.key)
         partitions = ", ".join(map(_identifier, table.partition_by))
