@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import Period
 from cabstand.operators.series import fill_gaps
-from cabstand.sources.warehouse import Table
+from cabstand.sources.catalog import Table
 
 RECENT_DAYS = 7
 FEATURE_HISTORY = Table(

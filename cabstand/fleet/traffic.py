@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import month_start
 from cabstand.functions.trips import PICKUP, first_label, has_credible_duration
 from cabstand.operators.asof import join_as_of
-from cabstand.sources.warehouse import Table
+from cabstand.sources.catalog import Table
 
 SPEED_SKETCHES = Table(
     "daily_speed_sketches",

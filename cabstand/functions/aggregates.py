@@ -10,9 +10,14 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def total(value: Column | str) -> Column:
+    """A sum that is 0 if there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def sum_if(condition: Column, value: Column) -> Column:
-    """Sum over the rows that meet a condition, 0 if there is nothing to add."""
-    return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+    """The :func:`total` over the rows that meet a condition."""
+    return total(F.when(condition, value))
 
 
 def varies(value: Column) -> Column:

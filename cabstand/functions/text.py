@@ -1,4 +1,4 @@
-"""Matching file names and reading JSON."""
+"""Quoting for SQL, matching file names and reading JSON."""
 
 from __future__ import annotations
 
@@ -10,6 +10,15 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def quoted(name: str) -> str:
+    """A column or table name in which dots, spaces and backticks stand for themselves."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def matches_pattern(name: Column, pattern: str) -> Column:
     """Whether the whole name fits a pattern in which only ``*`` is special. Case matters."""
     pieces = pattern.split("*")

@@ -15,7 +15,8 @@ from cabstand.models.dataset import TARGET, training_side
 from cabstand.models.formula import TERMS, Weights, predict, term_inputs
 from cabstand.operators.frames import labelled_rows, small_frame
 from cabstand.operators.least_squares import Moments, moments_by_fold
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.catalog import Table
+from cabstand.sources.warehouse import Warehouse
 
 FITTED_WEIGHTS = Table("fare_weights", "Fitted weight of each term of the fare formula", key=("term",))
 PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)

@@ -23,7 +23,8 @@ from cabstand.functions.trips import MAX_TRIP_MINUTES, has_credible_duration, is
 from cabstand.models.dataset import TARGET, held_out, training_side
 from cabstand.models.formula import predict
 from cabstand.models.scoring import ACTUAL, PREDICTED
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.catalog import Table
+from cabstand.sources.warehouse import Warehouse
 
 LEARNED_FARE_METRICS = Table(
     "learned_fare_metrics", "Test metrics of the learned fare model, and where it is saved"

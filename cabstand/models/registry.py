@@ -23,7 +23,8 @@ from cabstand.models.scoring import PREDICTED
 from cabstand.operators.asof import join_as_of
 from cabstand.operators.frames import small_frame
 from cabstand.operators.keys import first_per_key
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.catalog import Table
+from cabstand.sources.warehouse import Warehouse
 
 FARE_MODEL = "taxi_fare_prediction_model"
 VERSION = ("model_name", "model_version")

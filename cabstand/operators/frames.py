@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,6 +30,11 @@ def labelled_rows(label: str, variants: Mapping[object, Sequence[Column]]) -> Co
     return F.inline(F.array(*rows))
 
 
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames, matched by column name. A column that one lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of work that is heavy for their size.
 

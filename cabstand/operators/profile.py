@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, LongType, Str
 
 from cabstand.functions.aggregates import sum_if
 from cabstand.functions.encoding import is_finite
+from cabstand.functions.text import quoted
 from cabstand.operators.frames import labelled_rows, small_frame
 from cabstand.sources.scratch import materialize
 
@@ -18,7 +19,7 @@ _LOW_BITS = 0xFFF
 
 
 def _as_value(field: StructField) -> list[Column]:
-    value = F.col(f"`{field.name}`")
+    value = F.col(quoted(field.name))
     low_bits = value.bitwiseAND(_LOW_BITS) if isinstance(field.dataType, LongType) else F.lit(0)
     return [
         F.when(is_finite(value), value.cast("double")).alias("value"),

@@ -8,7 +8,7 @@ It is a batch job, and every step replaces its table whole, so it can be run aga
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,14 @@ from cabstand.defaults import REPORTING_PERIOD, YEAR_FILES
 from cabstand.demand.statistics import zone_statistics
 from cabstand.functions.clock import wall_time
 from cabstand.functions.trips import PICKUP
+from cabstand.operators.frames import stack
 from cabstand.operators.rules import WatchedRows
 from cabstand.plans import cleaning, quality_log
 from cabstand.runlog.recorder import RunRecorder
+from cabstand.sources.catalog import Table
 from cabstand.sources.files import read_matching
 from cabstand.sources.scratch import materialize
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.warehouse import Warehouse
 
 YEAR_TRIPS = Table("bronze_yellow_trips", "The records of one year's trip files, unchanged")
 CLEAN_TRIPS = Table("silver_yellow_trips", "Plausible trips, one per pickup time and zone")
@@ -30,6 +32,7 @@ HOURLY_DEMAND = Table("gold_hourly_demand", "Trip counts and averages per pickup
 ZONE_FEATURES = Table(
     "demand_features", "Overall and recent hourly demand per pickup zone", key=("pickup_zone",)
 )
+TABLES = (YEAR_TRIPS, CLEAN_TRIPS, HOURLY_DEMAND, ZONE_FEATURES)
 
 
 def run(
@@ -42,14 +45,13 @@ def run(
 ) -> None:
     """Rebuild the four tables from the files in ``folder`` that fit ``pattern``, and log the run."""
     with RunRecorder(warehouse, "demand", full_refresh=True) as log:
-        with log.flow([YEAR_TRIPS]):
-            load_files(warehouse, folder, pattern)
-        with log.flow([CLEAN_TRIPS], YEAR_TRIPS):
-            store_clean_trips(warehouse)
-        with log.flow([HOURLY_DEMAND], CLEAN_TRIPS):
-            store_hourly_demand(warehouse)
-        with log.flow([ZONE_FEATURES], HOURLY_DEMAND):
-            publish_features(warehouse, demand_since(warehouse, since), as_of)
+        log.rebuild(YEAR_TRIPS, partial(load_files, folder=folder, pattern=pattern))
+        with log.flow(CLEAN_TRIPS, inputs=[YEAR_TRIPS]):
+            load_id = f"run-{log.update_id}"
+            store_clean_trips(warehouse, load_id)
+            log.checked(CLEAN_TRIPS, quality_log.recorded(warehouse, load_id))
+        log.rebuild(HOURLY_DEMAND, store_hourly_demand, CLEAN_TRIPS)
+        log.rebuild(ZONE_FEATURES, partial(store_features, as_of=as_of, since=since), HOURLY_DEMAND)
 
 
 def load_files(warehouse: Warehouse, folder: str, pattern: str = YEAR_FILES) -> DataFrame:
@@ -57,20 +59,25 @@ def load_files(warehouse: Warehouse, folder: str, pattern: str = YEAR_FILES) ->
     return warehouse.replace(YEAR_TRIPS, read_matching(warehouse.spark, folder, pattern))
 
 
-def store_clean_trips(warehouse: Warehouse) -> DataFrame:
+def store_clean_trips(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
+    """Clean the stored raw trips, and log how the result fares under the warn rules."""
     watched = WatchedRows(cleaning.clean(warehouse.read(YEAR_TRIPS)), cleaning.DEMAND_RULES)
     stored = warehouse.replace(CLEAN_TRIPS, watched.rows)
-    quality_log.record(warehouse, CLEAN_TRIPS.name, watched.report())
+    quality_log.record(warehouse, CLEAN_TRIPS.name, watched.report(), load_id)
     return stored
 
 
 def store_hourly_demand(warehouse: Warehouse) -> DataFrame:
+    """Aggregate the stored clean trips per zone and hour."""
     return warehouse.replace(HOURLY_DEMAND, cleaning.demand_per_hour(warehouse.read(CLEAN_TRIPS)))
 
 
-def demand_since(warehouse: Warehouse, since: date) -> DataFrame:
-    """The stored hourly demand without the stray earlier dates that a year's files contain."""
-    return warehouse.read(HOURLY_DEMAND).where(F.col("date") >= F.lit(since))
+def store_features(
+    warehouse: Warehouse, as_of: date | None = None, since: date = REPORTING_PERIOD.first
+) -> DataFrame:
+    """Publish features from the stored hourly demand, without the stray dates before ``since``."""
+    hourly = warehouse.read(HOURLY_DEMAND).where(F.col("date") >= F.lit(since))
+    return publish_features(warehouse, hourly, as_of)
 
 
 def _feature_rows(hourly: DataFrame, as_of: date | None) -> DataFrame:
@@ -129,7 +136,7 @@ def table_report(warehouse: Warehouse) -> DataFrame:
         HOURLY_DEMAND: "pickup_zone",
         ZONE_FEATURES: "pickup_zone",
     }
-    reports = (
+    return stack(
         warehouse.read(table).agg(
             F.lit(table.name).alias("dataset"),
             F.count("*").alias("row_count"),
@@ -137,4 +144,3 @@ def table_report(warehouse: Warehouse) -> DataFrame:
         )
         for table, zone in zone_column.items()
     )
-    return reduce(DataFrame.unionByName, reports)

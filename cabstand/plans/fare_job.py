@@ -13,20 +13,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.aggregates import total
+from cabstand.functions.trips import PICKUP
 from cabstand.models import dataset, evaluation, registry, scoring
+from cabstand.operators.frames import stack
 from cabstand.operators.rules import Rule, enforce, rule_report
 from cabstand.plans import quality_log
 from cabstand.plans.marts import CORE_MARTS, ROUTES, TIME_PATTERNS, ZONE_HOURS, Mart
 from cabstand.plans.validation import TRIP_RULES, checked_trips
 from cabstand.runlog.recorder import RunRecorder
 from cabstand.session import side_by_side
+from cabstand.sources.catalog import Table
 from cabstand.sources.files import stream_files
-from cabstand.sources.warehouse import Table, Warehouse, stream_writer
+from cabstand.sources.warehouse import Warehouse, stream_writer
 from cabstand.streaming.sinks import touched_dates
 
 RAW_TRIPS = Table("bronze_taxi_trips", "Trip records exactly as they landed, each file once")
@@ -39,6 +43,8 @@ MODEL_ROWS = Table("ml_training_data", "Target and features of the fare model, s
 MODEL_METRICS = Table("ml_model_training", "Error metrics of the fare formula on the test side")
 MODEL_ENTRY = Table("ml_model_registry", "The fare model in use, with its metrics")
 PREDICTIONS = Table("ml_predictions", "A repeatable sample of scored test trips with diagnostics")
+_MART_TABLES = tuple(mart.table for mart in CORE_MARTS)
+TABLES = (RAW_TRIPS, VALID_TRIPS, *_MART_TABLES, MODEL_ROWS, MODEL_METRICS, MODEL_ENTRY, PREDICTIONS)
 
 
 def run(
@@ -52,24 +58,23 @@ def run(
     with RunRecorder(warehouse, "fare", full_refresh) as log:
         if full_refresh:
             start_over(warehouse)
-        with log.flow([RAW_TRIPS]):
-            ingest(warehouse, source)
-        with log.flow([VALID_TRIPS], RAW_TRIPS):
-            validate(warehouse, rules)
+        with log.flow(RAW_TRIPS):
+            log.wrote(RAW_TRIPS, ingest(warehouse, source))
+        with log.flow(VALID_TRIPS, inputs=[RAW_TRIPS]):
+            for load_id in validate(warehouse, rules):
+                log.checked(VALID_TRIPS, quality_log.recorded(warehouse, load_id))
 
         def marts() -> None:
-            with log.flow([mart.table for mart in CORE_MARTS], VALID_TRIPS):
-                refresh_marts(warehouse)
+            with log.flow(*_MART_TABLES, inputs=[VALID_TRIPS]):
+                rewritten = F.col("pickup_date").isin(refresh_marts(warehouse))
+                for table in _MART_TABLES:
+                    log.wrote(table, warehouse.read(table).where(rewritten).count())
 
         def model() -> None:
-            with log.flow([MODEL_ROWS], VALID_TRIPS):
-                store_model_rows(warehouse)
-            with log.flow([MODEL_METRICS], MODEL_ROWS):
-                store_metrics(warehouse)
-            with log.flow([MODEL_ENTRY], MODEL_METRICS):
-                store_entry(warehouse)
-            with log.flow([PREDICTIONS], MODEL_ROWS):
-                store_predictions(warehouse)
+            log.rebuild(MODEL_ROWS, store_model_rows, VALID_TRIPS)
+            log.rebuild(MODEL_METRICS, store_metrics, MODEL_ROWS)
+            log.rebuild(MODEL_ENTRY, store_entry, MODEL_METRICS)
+            log.rebuild(PREDICTIONS, store_predictions, MODEL_ROWS)
 
         side_by_side(warehouse.spark, [marts, model])
 
@@ -95,31 +100,33 @@ def start_over(warehouse: Warehouse) -> None:
     Readers go first and their inputs after them. Wherever this is interrupted, no table is left
     that would take in the rows of a rebuilt input a second time.
     """
-    for table in (*(mart.table for mart in CORE_MARTS), VALID_TRIPS, RAW_TRIPS):
+    for table in (*_MART_TABLES, VALID_TRIPS, RAW_TRIPS):
         warehouse.reset(table)
 
 
-def ingest(warehouse: Warehouse, source: str, files_per_batch: int | None = None) -> None:
-    """Append the files that have landed since the last run to the raw table, unchanged."""
-    landed = stream_files(warehouse.spark, source, files_per_batch)
-    warehouse.append_stream(RAW_TRIPS, landed).awaitTermination()
+def ingest(warehouse: Warehouse, source: str) -> int:
+    """Append the files that have landed since the last run to the raw table. Returns their rows."""
+    stream = warehouse.append_stream(RAW_TRIPS, stream_files(warehouse.spark, source))
+    stream.awaitTermination()
+    return sum(batch.numInputRows for batch in stream.recentProgress)
 
 
-def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
-    """Append the new raw rows that pass the rules, log each rule's counts, and return the table.
+def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> list[str]:
+    """Append the new raw rows that pass the rules. Returns their loads' ids in the quality log.
 
     The counts have a stream of their own. Metrics observed on the appending stream would be lost
     if the job stopped between its commit and the log's.
     """
     checked = checked_trips(warehouse.read_stream(RAW_TRIPS))
-    warehouse.ensure(VALID_TRIPS, checked.schema)
+    version = warehouse.ensure(VALID_TRIPS, checked.schema)
     # One boolean per rule is all that the counting stream needs, which prunes its scan.
     verdicts = checked.select(*((~rule.failed).alias(f"rule_{i}") for i, rule in enumerate(rules)))
     on_verdicts = [Rule(rule.name, f"rule_{i}", rule.action) for i, rule in enumerate(rules)]
+    load_ids = []
 
     def log_counts(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"{warehouse.version(VALID_TRIPS)}-batch-{batch_id}"
-        quality_log.record(warehouse, VALID_TRIPS.name, rule_report(batch, on_verdicts), load_id)
+        report, load_id = rule_report(batch, on_verdicts), f"{version.name}-batch-{batch_id}"
+        load_ids.append(quality_log.record(warehouse, VALID_TRIPS.name, report, load_id))
 
     def count() -> None:
         writer = stream_writer(verdicts, warehouse.checkpoint("rule_counts", VALID_TRIPS))
@@ -129,7 +136,7 @@ def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> DataFr
         warehouse.append_stream(VALID_TRIPS, enforce(checked, rules)).awaitTermination()
 
     side_by_side(warehouse.spark, [append, count])
-    return warehouse.read(VALID_TRIPS).select(*(f"`{name}`" for name in checked.columns))
+    return load_ids
 
 
 def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = CORE_MARTS) -> list[date]:
@@ -139,23 +146,21 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = CORE_MARTS) -> l
     come up again, and rewriting a date twice does no harm.
     """
     rewritten: set[date] = set()
+    new_trips = warehouse.read_stream(VALID_TRIPS, in_one_batch=True)
     for mart in marts:
-        warehouse.ensure(mart.table, mart.aggregate(warehouse.read(VALID_TRIPS)).schema)
+        warehouse.ensure(mart.table, mart.aggregate(new_trips).schema)
 
     def rewrite(batch: DataFrame, _batch_id: int) -> None:
         dates = touched_dates(batch, "pickup_date")
         trips = warehouse.read(VALID_TRIPS)
-        side_by_side(
-            warehouse.spark,
-            [lambda mart=mart: mart.refresh(warehouse, trips, dates) for mart in marts],
-        )
+        side_by_side(warehouse.spark, [partial(mart.refresh, warehouse, trips, dates) for mart in marts])
         rewritten.update(dates)
 
     checkpoint = warehouse.checkpoint(
         "+".join(mart.name for mart in marts), VALID_TRIPS, *(mart.table for mart in marts)
     )
-    new_trips = warehouse.read_stream(VALID_TRIPS).select("pickup_date")
-    stream_writer(new_trips, checkpoint).foreachBatch(rewrite).start().awaitTermination()
+    writer = stream_writer(new_trips.select("pickup_date"), checkpoint)
+    writer.foreachBatch(rewrite).start().awaitTermination()
     return sorted(rewritten)
 
 
@@ -181,43 +186,32 @@ def store_predictions(warehouse: Warehouse, sample_size: int = 1000) -> DataFram
 def table_report(warehouse: Warehouse) -> DataFrame:
     """Rows per table, and for the marts the trips that they cover, to check a run at a glance."""
     trips_column = {
-        RAW_TRIPS: None,
-        VALID_TRIPS: None,
         ZONE_HOURS.table: "trip_count",
         TIME_PATTERNS.table: "trip_count",
         ROUTES.table: "route_trip_count",
-        MODEL_ROWS: None,
-        MODEL_METRICS: None,
-        MODEL_ENTRY: None,
-        PREDICTIONS: None,
     }
 
-    def describe(table: Table, column: str | None) -> DataFrame:
-        covered = F.coalesce(F.sum(column), F.lit(0)) if column else F.lit(None)
+    def describe(table: Table) -> DataFrame:
+        covered = total(trips_column[table]) if table in trips_column else F.lit(None)
         return warehouse.read(table).agg(
             F.lit(table.name).alias("dataset"),
             F.count("*").alias("row_count"),
             covered.cast("long").alias("trips_covered"),
         )
 
-    return reduce(DataFrame.unionByName, (describe(*item) for item in trips_column.items()))
+    return stack(map(describe, TABLES))
 
 
 def date_report(warehouse: Warehouse) -> DataFrame:
     """Rows per pickup date in each table up to the marts, and revenue, to check a rebuild."""
     layers = {
-        "raw_rows": warehouse.read(RAW_TRIPS).select(
-            F.to_date("tpep_pickup_datetime").alias("pickup_date")
-        ),
+        "raw_rows": warehouse.read(RAW_TRIPS).select(F.to_date(PICKUP).alias("pickup_date")),
         "valid_rows": warehouse.read(VALID_TRIPS).select("pickup_date"),
         "hourly_rows": warehouse.read(ZONE_HOURS.table).select("pickup_date", "total_revenue"),
         "pattern_rows": warehouse.read(TIME_PATTERNS.table).select("pickup_date"),
         "route_rows": warehouse.read(ROUTES.table).select("pickup_date"),
     }
-    stacked = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (rows.withColumn("layer", F.lit(layer)) for layer, rows in layers.items()),
-    )
+    stacked = stack(rows.withColumn("layer", F.lit(layer)) for layer, rows in layers.items())
     return stacked.groupBy("pickup_date").agg(
         *(F.count_if(F.col("layer") == layer).alias(layer) for layer in layers),
         F.sum("total_revenue").alias("total_revenue"),

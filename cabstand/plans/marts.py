@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import percent
 from cabstand.functions.trips import ROUTE, paid_by
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.catalog import Table
+from cabstand.sources.warehouse import Warehouse
 
 MIN_ROUTE_TRIPS = 5
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.models.dataset import read_model_rows
 from cabstand.plans import cleaning, demand_job, fare_job
 from cabstand.plans.validation import read_valid_trips
+from cabstand.sources.catalog import Table
 from cabstand.sources.datasets import trips_path
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.warehouse import Warehouse
 
 
 def _holding(table: Table, rows: DataFrame) -> Warehouse:

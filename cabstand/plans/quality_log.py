@@ -7,13 +7,13 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.catalog import Table
+from cabstand.sources.warehouse import Warehouse
 
 QUALITY_LOG = Table(
     "quality_log",
     "Passed and failed records per rule, for each load of each checked table",
     partition_by=("dataset", "load_id"),
-    summary=True,
 )
 
 

@@ -15,9 +15,10 @@ from cabstand.defaults import FORECAST_HISTORY, REPORTING_PERIOD
 from cabstand.functions.clock import wall_time
 from cabstand.plans import cleaning, demand_job, fare_job, marts, one_off
 from cabstand.plans.validation import read_valid_trips
+from cabstand.sources.catalog import Table
 from cabstand.sources.datasets import trips_path
 from cabstand.sources.layouts import read_mixed_layouts
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.warehouse import Warehouse
 
 ALL_LAYOUTS = Table("bronze_all_trips", "Trip records of every file layout, in the current types")
 
@@ -36,7 +37,9 @@ def fare_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip files through the raw table into the table of valid trips."""
-    return fare_job.validate(one_off.with_raw_trips(spark, data_dir))
+    warehouse = one_off.with_raw_trips(spark, data_dir)
+    fare_job.validate(warehouse)
+    return warehouse.read(fare_job.VALID_TRIPS)
 
 
 def ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +108,7 @@ def demand_features(
 ) -> DataFrame:
     """The published feature table of overall and recent hourly demand per zone."""
     warehouse = one_off.with_hourly_demand(spark, data_dir)
-    hourly = demand_job.demand_since(warehouse, since)
-    return demand_job.publish_features(warehouse, hourly, as_of).drop("as_of")
+    return demand_job.store_features(warehouse, as_of, since).drop("as_of")
 
 
 def demand_features_upsert(

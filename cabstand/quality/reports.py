@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import percent, sum_if
+from cabstand.functions.text import quoted
 from cabstand.operators.rules import DROP, Rule, any_failed, failed_names, rule_report, with_action
 from cabstand.plans.cleaning import DEMAND_RULES, clean
 from cabstand.plans.validation import TRIP_RULES, checked_trips, with_trip_columns
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.catalog import Table
+from cabstand.sources.warehouse import Warehouse
 
 QUARANTINE = Table("quarantined_trips", "Records that the fare job drops, whole, with the reasons")
 QUALITY_ALERTS = Table(
@@ -43,7 +45,7 @@ def rejected(raw: DataFrame, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
     return (
         with_trip_columns(raw)
         .where(no_vendor | any_failed(drop_rules))
-        .select(*(f"`{name}`" for name in raw.columns), reasons.alias("reasons"))
+        .select(*map(quoted, raw.columns), reasons.alias("reasons"))
         .withColumns({"reasons": F.array_join("reasons", ","), "reason_count": F.size("reasons")})
     )
 

@@ -7,20 +7,20 @@ import logging
 import threading
 import time
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 from cabstand.operators.frames import small_frame
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.catalog import Table
+from cabstand.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 RUN_EVENTS = Table(
-    "run_events",
-    "What each run of each job did, when (in UTC), and how it ended",
-    partition_by=("update_id",),
-    summary=True,
+    "run_events", "What each run of each job did, when (in UTC), and how it ended", ("update_id",)
 )
 EVENT_COLUMNS = """
     event_id bigint, job_id bigint, update_id bigint, event_time timestamp_ntz, event_type string,
@@ -41,10 +41,10 @@ class RunRecorder:
     """
 
     def __init__(self, warehouse: Warehouse, job_name: str, full_refresh: bool) -> None:
+        self.update_id = time.time_ns()
         self._warehouse = warehouse
         self._job_name = job_name
         self._full_refresh = full_refresh
-        self._update_id = time.time_ns()
         self._events: list[tuple] = []
         self._lock = threading.Lock()
 
@@ -63,7 +63,7 @@ class RunRecorder:
         self._store()
 
     @contextmanager
-    def flow(self, outputs: Sequence[Table], *inputs: Table) -> Iterator[None]:
+    def flow(self, *outputs: Table, inputs: Sequence[Table] = ()) -> Iterator[None]:
         """Record the step in the ``with`` block, which builds ``outputs`` from ``inputs``."""
 
         def note_for_each(event_type: str, details: dict, error: Exception | None = None) -> None:
@@ -79,6 +79,30 @@ class RunRecorder:
             raise
         note_for_each("flow_progress", {"status": "COMPLETED"})
 
+    def rebuild(self, output: Table, store: Callable[[Warehouse], DataFrame], *inputs: Table) -> None:
+        """Run and record a step that replaces one table and returns it as stored."""
+        with self.flow(output, inputs=inputs):
+            self.wrote(output, store(self._warehouse).count())
+
+    def wrote(self, table: Table, rows: int) -> None:
+        """Record how many rows a step wrote."""
+        self._note("flow_progress", {"status": "RUNNING", "num_output_rows": rows}, table.name)
+
+    def checked(self, table: Table, rule_report: DataFrame) -> None:
+        """Record the rows that a load wrote and dropped, from its report of one row per rule."""
+        rules = rule_report.collect()
+        dropped = rules[0].dropped_records
+        details = {
+            "status": "RUNNING",
+            "num_output_rows": rules[0].passed_records + rules[0].failed_records - dropped,
+            "dropped_records": dropped,
+            "expectations": [
+                {"name": r.rule_name, "passed_records": r.passed_records, "failed_records": r.failed_records}
+                for r in rules
+            ],
+        }
+        self._note("flow_progress", details, table.name)
+
     def _note(
         self,
         event_type: str,
@@ -90,9 +114,9 @@ class RunRecorder:
         with self._lock:
             self._events.append(
                 (
-                    self._update_id + len(self._events),
+                    self.update_id + len(self._events),
                     job_id_of(self._job_name),
-                    self._update_id,
+                    self.update_id,
                     datetime.now(UTC).replace(tzinfo=None),
                     event_type,
                     "INFO" if error is None else "ERROR",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.aggregates import percent
+from cabstand.functions.aggregates import percent, total
 from cabstand.functions.clock import seconds_between, week_start
 from cabstand.functions.text import json_object
 from cabstand.functions.trips import flag
@@ -29,10 +29,6 @@ def _of_type(events: DataFrame, event_type: str) -> DataFrame:
     return events.where(F.col("event_type") == event_type)
 
 
-def _total(column: str) -> Column:
-    return F.coalesce(F.sum(column), F.lit(0))
-
-
 def _progress(events: DataFrame) -> DataFrame:
     """Each progress event once. The JSON is read first, so that only its three fields shuffle."""
     reported = _detail("status string, num_output_rows bigint, dropped_records bigint")
@@ -62,17 +58,17 @@ def weekly_rule_rates(events: DataFrame) -> DataFrame:
     entry = F.from_json("text", "name string, passed_records bigint, failed_records bigint")
     entries = listed.distinct().select("job_id", "week_start", "flow_name", F.inline(F.array(entry)))
     rule = ("week_start", "flow_name", "rule_name")
-    counts = [_total(name).alias(name) for name in ("passed_records", "failed_records")]
+    counts = [total(name).alias(name) for name in ("passed_records", "failed_records")]
     per_job = (
         entries.withColumnRenamed("name", "rule_name")
         .where(F.col("rule_name").isNotNull())
         .groupBy(*rule, "job_id")
         .agg(*counts, F.bool_or(F.col("failed_records") > 0).alias("has_failures"))
     )
-    failed = _total("failed_records")
+    failed = total("failed_records")
     return per_job.groupBy(*rule).agg(
         *counts,
-        percent(failed, _total("passed_records") + failed).alias("fail_pct"),
+        percent(failed, total("passed_records") + failed).alias("fail_pct"),
         F.count("*").alias("job_count"),
         F.count_if("has_failures").alias("failing_jobs"),
     )
@@ -90,8 +86,8 @@ def layer_metrics(events: DataFrame) -> DataFrame:
         .groupBy("job_id", "update_id", "flow_name")
         .agg(
             F.when(start <= end, seconds_between(start, end)).alias("seconds"),
-            _total("num_output_rows").alias("output_rows"),
-            _total("dropped_records").alias("dropped_rows"),
+            total("num_output_rows").alias("output_rows"),
+            total("dropped_records").alias("dropped_rows"),
         )
     )
     return flow_runs.groupBy("job_id", F.substring_index("flow_name", "_", 1).alias("layer")).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -15,8 +15,9 @@ def build_session(app_name: str = "cabstand") -> SparkSession:
     The library relies on adaptive execution, which is on by default, to split skewed joins and
     writes. Its results do not depend on the session's time zone or on ANSI mode.
     """
-    settings = SparkConf().setAppName(app_name).setIfMissing("spark.ui.enabled", "false")
-    return SparkSession.getActiveSession() or SparkSession.builder.config(conf=settings).getOrCreate()
+    settings = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:

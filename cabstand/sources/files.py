@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 from cabstand.operators.frames import small_frame
 from cabstand.sources import filesystem
 
+BATCH_LIMIT_SETTING = "spark.cabstand.maxBatchBytes"
+DEFAULT_BATCH_LIMIT = 1024**4
+
 # The current layout of a trip file.
 TRIP_COLUMNS = """
     trip_id bigint, vendorid int,
@@ -50,13 +53,16 @@ def read_matching(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return small_frame(spark, [], TRIP_COLUMNS)
 
 
-def stream_files(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def batch_limit(spark: SparkSession) -> dict[str, str]:
+    """Reader options that commit a large backlog in pieces, so that a stop loses only one of them."""
+    return {"maxBytesPerTrigger": spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT))}
+
+
+def stream_files(spark: SparkSession, source: str) -> DataFrame:
     """A stream of the Parquet files in a folder, or of one file, with the files' own schema."""
-    reader = spark.readStream.schema(landed_schema(spark, source))
+    reader = spark.readStream.schema(landed_schema(spark, source)).options(**batch_limit(spark))
     # By default a file is skipped if it is dated a week before the newest, as a restored one can be.
     reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if filesystem.is_file(spark, source):
         # File streams take folders and globs only.
         folder, name = filesystem.qualified(spark, source).rsplit("/", 1)

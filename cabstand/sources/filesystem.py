@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,10 +43,20 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(handle)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Fails if it exists."""
+def read_text(spark: SparkSession, path: str) -> str:
     file_system, handle = _resolve(spark, path)
-    file_system.create(handle, False).close()
+    with closing(file_system.open(handle)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all. Fails if it exists."""
+    file_system, handle = _resolve(spark, path)
+    draft = handle.suffix(f".{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(handle) or not file_system.rename(draft, handle):
+        raise FileExistsError(path)
 
 
 def glob_escape(text: str) -> str:

@@ -8,7 +8,6 @@ the scans are brought to the declared types and put together.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import pyarrow as pa
 import pyarrow.fs
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.functions.encoding import exact_cast
-from cabstand.operators.frames import ship_with_tasks, small_frame
+from cabstand.functions.text import quoted
+from cabstand.operators.frames import ship_with_tasks, small_frame, stack
 from cabstand.sources.files import TRIP_COLUMNS, name_glob
 from cabstand.sources.filesystem import glob_escape
 
@@ -88,10 +88,7 @@ def read_mixed_layouts(
         spark.read.parquet(*map(glob_escape, paths))
         for paths in files_by_layout(spark, [name_glob(folder, pattern) for pattern in patterns])
     ] or [small_frame(spark, [], columns)]
-    rows = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (conform(scan, declared) for scan in scans),
-    )
+    rows = stack(conform(scan, declared) for scan in scans)
     placed = {name.lower() for name in declared.names} | {UNFIT_COLUMNS}
     others = sorted(name for name in rows.columns if name.lower() not in placed)
-    return rows.select(*declared.names, *(f"`{name}`" for name in others), UNFIT_COLUMNS)
+    return rows.select(*declared.names, *map(quoted, others), UNFIT_COLUMNS)

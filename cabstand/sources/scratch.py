@@ -7,10 +7,11 @@ import shutil
 import tempfile
 import uuid
 from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabstand.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def _single_machine_folder() -> str:
     folder = tempfile.mkdtemp(prefix="cabstand-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return Path(folder).as_uri()
+    return folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,10 +30,10 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
-        return named.rstrip("/")
+        return filesystem.qualified(spark, named)
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return _single_machine_folder()
+    return filesystem.qualified(spark, f"file:{_single_machine_folder()}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -42,7 +43,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, into a reliable checkpoint, and cut their lineage."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if not (context.getCheckpointDir() or "").startswith(folder):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()

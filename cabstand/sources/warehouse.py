@@ -1,9 +1,8 @@
 """Named, commented Parquet tables in one namespace of the session catalog.
 
 Plain Parquet has no transactions, so a table is never emptied in order to be refilled. New content
-goes into a new folder, ``ROOT/TABLE/v000002``, is checked there, and only then does the catalog
-entry move to it. A run that fails halfway leaves the earlier content readable. An empty marker file
-records each move, so a session without a metastore finds the tables again.
+goes into a new folder, is checked there, and only then does the catalog entry move to it. A run that
+fails halfway leaves the earlier content readable.
 
 Folders that have been superseded are not deleted here, because a reader may still be using them.
 :meth:`Warehouse.superseded_folders` lists them for a retention policy. Each table is meant to have
@@ -12,56 +11,21 @@ one writer at a time.
 
 from __future__ import annotations
 
-import hashlib
-import re
+import threading
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from cabstand.functions.text import quoted, sql_string
 from cabstand.operators.frames import spread
 from cabstand.operators.keys import require_key
 from cabstand.sources import filesystem
+from cabstand.sources.catalog import Table, register
+from cabstand.sources.files import batch_limit
 from cabstand.sources.scratch import scratch_folder
-
-_FOLDER_PROPERTY = "cabstand.folder_digest"
-
-
-@dataclass(frozen=True)
-class Table:
-    """How a table is named, described and laid out.
-
-    ``key`` is a primary key: content with a null or repeated key is refused. ``summary`` marks an
-    aggregate whose partitions do not grow with the number of trips, so one file each is enough.
-    """
-
-    name: str
-    comment: str
-    partition_by: tuple[str, ...] = ()
-    key: tuple[str, ...] = ()
-    summary: bool = False
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _digest(folder: str) -> str:
-    """Stands for a folder in table properties, where Spark would hide a path such as ``hourly``.
-
-    It redacts every value that contains ``url``, among other words.
-    """
-    return hashlib.sha256(folder.encode()).hexdigest()
-
-
-def _nullable_ddl(fields: list[StructField]) -> str:
-    return StructType([StructField(field.name, field.dataType) for field in fields]).toDDL()
+from cabstand.sources.table_folders import TableFolders, Version
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
@@ -74,6 +38,12 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by)
 
 
+def stream_writer(rows: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
+    """A writer that runs at an interval such as ``"15 minutes"``, or else catches up and stops."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
 class Warehouse:
     """The tables of ``namespace`` (``schema`` or ``catalog.schema``), stored under ``root``."""
 
@@ -83,8 +53,10 @@ class Warehouse:
         self.catalog = catalog or spark.catalog.currentCatalog()
         self.schema = schema
         self.root = filesystem.qualified(spark, root)
-        self._namespace = f"{_identifier(self.catalog)}.{_identifier(schema)}"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} LOCATION {_literal(self.root)}")
+        self._namespace = f"{quoted(self.catalog)}.{quoted(schema)}"
+        self._registered: dict[str, Version] = {}
+        self._catalog_lock = threading.Lock()
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace} LOCATION {sql_string(self.root)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -93,31 +65,32 @@ class Warehouse:
 
     def name_of(self, table: Table) -> str:
         """The table's full name, for use in SQL."""
-        return f"{self._namespace}.{_identifier(table.name)}"
+        return f"{self._namespace}.{quoted(table.name)}"
 
     def exists(self, table: Table) -> bool:
-        return self._live_version(table) is not None
+        """Whether the table has been built, and not been reset since."""
+        live = self._folders(table).live()
+        return live is not None and len(live.schema) > 0
 
     def read(self, table: Table) -> DataFrame:
-        """The table's current content. Partition columns come last."""
-        self._open(table)
-        return self.spark.table(self.name_of(table))
+        """The table's current content."""
+        columns = self._open(table, self._live(table))
+        return self.spark.table(self.name_of(table)).selectExpr(*columns)
 
-    def read_stream(self, table: Table) -> DataFrame:
-        """The rows of an append-only table, as a stream."""
-        self._open(table)
-        return self.spark.readStream.table(self.name_of(table))
+    def read_stream(self, table: Table, *, in_one_batch: bool = False) -> DataFrame:
+        """The rows of an append-only table as a stream, by default in batches of bounded size."""
+        columns = self._open(table, self._live(table))
+        options = {} if in_one_batch else batch_limit(self.spark)
+        return self.spark.readStream.options(**options).table(self.name_of(table)).selectExpr(*columns)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the table's content, and return them as read back."""
-        version = self._unused_version(table)
-        folder = self._folder(table, version)
-        _laid_out(table, rows).write.partitionBy(*table.partition_by).parquet(folder)
+        version = self._folders(table).unused(rows.schema)
+        _laid_out(table, rows).write.partitionBy(*table.partition_by).parquet(version.folder)
         if table.key:
-            require_key(self.spark.read.schema(rows.schema).parquet(folder), table.key)
-        self._publish(table, version)
-        self._register(table, folder, rows.schema)
-        return self.spark.table(self.name_of(table)).select(*map(_identifier, rows.columns))
+            require_key(self.spark.read.schema(rows.schema).parquet(version.folder), table.key)
+        self._folders(table).publish(version)
+        return self.read(table)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or overwrite rows by key, keep the others, and return the table.
@@ -133,45 +106,38 @@ class Warehouse:
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Overwrite the partitions that occur in the rows, and no others. Safe to repeat."""
-        self.ensure(table, rows.schema)
-        name = self.name_of(table)
-        in_table_order = rows.select(*map(_identifier, self.spark.table(name).columns))
-        _laid_out(table, in_table_order).write.insertInto(name, overwrite=True)
-
-    def append_stream(
-        self, table: Table, rows: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
+        if not table.partition_by:
+            raise ValueError(f"{table.name} has no partitions")
+        stored = self.ensure(table, rows.schema).schema.names
+        in_table_order = [*(name for name in stored if name not in table.partition_by), *table.partition_by]
+        writer = _laid_out(table, rows.selectExpr(*map(quoted, in_table_order))).write
+        writer.insertInto(self.name_of(table), overwrite=True)
+
+    def append_stream(self, table: Table, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start to append a stream to a table. Each batch lands exactly once, across restarts."""
-        folder = self.ensure(table, rows.schema)
+        folder = self.ensure(table, rows.schema).folder
         writer = stream_writer(_laid_out(table, rows), self.checkpoint(table.name, table), every)
         return writer.format("parquet").partitionBy(*table.partition_by).start(folder)
 
-    def ensure(self, table: Table, schema: StructType) -> str:
-        """Create the table, or add the columns that it lacks, and return its folder."""
-        folder = self._folder(table, self._live_version(table) or self.reset(table))
-        name = self.name_of(table)
-        if self._registered_digest(table) != _digest(folder):
-            self._register(table, folder, schema)
-            return folder
-        known = {column.lower() for column in self.spark.table(name).columns}
-        added = [field for field in schema if field.name.lower() not in known]
-        if added:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_nullable_ddl(added)})")
-        return folder
-
-    def reset(self, table: Table) -> str:
-        """Let the table start again in an empty folder, and return that folder's version."""
-        version = self._unused_version(table)
-        filesystem.make_folder(self.spark, self._folder(table, version))
-        self._publish(table, version)
+    def ensure(self, table: Table, schema: StructType) -> Version:
+        """Create the table, or add the columns that it lacks."""
+        folders = self._folders(table)
+        version = folders.live() or folders.unused(StructType())
+        known = {name.lower() for name in version.schema.names}
+        if added := [field for field in schema if field.name.lower() not in known]:
+            version = Version(version.name, version.folder, StructType([*version.schema, *added]))
+            folders.publish(version)
+        self._register(table, version)
         return version
 
+    def reset(self, table: Table) -> None:
+        """Let the table start again in an empty folder, with whatever columns it is given next."""
+        folders = self._folders(table)
+        folders.publish(folders.unused(StructType()))
+
     def version(self, table: Table) -> str:
         """Names the table's current folder. It changes when the table is replaced or reset."""
-        version = self._live_version(table)
-        if version is None:
-            raise LookupError(f"{table.name} has not been built in {self.root}")
-        return version
+        return self._live(table).name
 
     def checkpoint(self, stream: str, *tables: Table) -> str:
         """Where a stream keeps its progress. Resetting any of the tables makes it start over."""
@@ -179,70 +145,25 @@ class Warehouse:
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The table's earlier folders, which it no longer needs."""
-        live = self._live_version(table) or ""
-        versions = self._versions_in(f"{self.root}/{table.name}")
-        return [self._folder(table, version) for version in versions if version < live]
-
-    def _folder(self, table: Table, version: str) -> str:
-        return f"{self.root}/{table.name}/{version}"
-
-    def _versions_in(self, folder: str) -> list[str]:
-        names = filesystem.child_names(self.spark, folder)
-        return sorted(name for name in names if re.fullmatch(r"v\d{6}", name))
-
-    def _live_version(self, table: Table) -> str | None:
-        return max(self._versions_in(f"{self.root}/{table.name}/_published"), default=None)
-
-    def _unused_version(self, table: Table) -> str:
-        last = max(self._versions_in(f"{self.root}/{table.name}"), default="v0")
-        return f"v{int(last[1:]) + 1:06d}"
-
-    def _publish(self, table: Table, version: str) -> None:
-        filesystem.touch(self.spark, f"{self.root}/{table.name}/_published/{version}")
-
-    def _open(self, table: Table) -> None:
-        """Make the catalog show the files that the table holds now."""
-        folder = self._folder(table, self.version(table))
-        if self._registered_digest(table) == _digest(folder):
-            self.spark.catalog.refreshTable(self.name_of(table))
-        else:
-            stored = self.spark.read.option("mergeSchema", True).parquet(folder)
-            self._register(table, folder, stored.schema)
-
-    def _registered_digest(self, table: Table) -> str | None:
-        name = self.name_of(table)
-        if not self.spark.catalog.tableExists(name):
-            return None
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-        if _FOLDER_PROPERTY not in properties:
-            raise ValueError(f"{name} exists and was not made by this library")
-        return properties[_FOLDER_PROPERTY]
-
-    def _register(self, table: Table, folder: str, schema: StructType) -> None:
-        name = self.name_of(table)
-        if self._registered_digest(table) is not None:
-            # The entry is an external table, so its files stay.
-            self.spark.sql(f"DROP TABLE {name}")
-        properties = {_FOLDER_PROPERTY: _digest(folder)}
-        if table.key:
-            properties["primary_key"] = ",".join(table.key)
-        partitions = ", ".join(map(_identifier, table.partition_by))
-        self.spark.sql(
-            f"""
-            CREATE TABLE {name} ({_nullable_ddl(schema.fields)})
-            USING parquet
-            OPTIONS (partitionOverwriteMode 'dynamic')
-            {f"PARTITIONED BY ({partitions})" if partitions else ""}
-            LOCATION {_literal(folder)}
-            COMMENT {_literal(table.comment)}
-            TBLPROPERTIES ({", ".join(f"'{k}' = {_literal(v)}" for k, v in properties.items())})
-            """
-        )
-        if partitions:
-            self.spark.catalog.recoverPartitions(name)
+        return self._folders(table).superseded()
 
+    def _folders(self, table: Table) -> TableFolders:
+        return TableFolders(self.spark, f"{self.root}/{table.name}")
 
-def stream_writer(rows: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
-    """A writer that runs at an interval such as ``"15 minutes"``, or else catches up and stops."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    def _live(self, table: Table) -> Version:
+        live = self._folders(table).live()
+        if live is None or len(live.schema) == 0:
+            raise LookupError(f"{table.name} has not been built in {self.root}")
+        return live
+
+    def _register(self, table: Table, version: Version) -> None:
+        with self._catalog_lock:
+            if self._registered.get(table.name) != version:
+                register(self.spark, self.name_of(table), table, version)
+                self._registered[table.name] = version
+
+    def _open(self, table: Table, version: Version) -> list[str]:
+        """Let the catalog show the files that are there now. Returns the columns in written order."""
+        self._register(table, version)
+        self.spark.catalog.refreshTable(self.name_of(table))
+        return [quoted(name) for name in version.schema.names]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabstand.defaults import REPORTING_PERIOD
 from cabstand.demand.statistics import zone_statistics
+from cabstand.functions.text import quoted
 from cabstand.functions.trips import DROPOFF, PICKUP, ROUTE, paid_by
 from cabstand.models import dataset, evaluation, scoring
 from cabstand.models.dataset import read_model_rows
@@ -42,10 +43,10 @@ def ingest_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that ingestion found in the files, and how many values each has."""
     raw = one_off.with_raw_trips(spark, data_dir).read(fare_job.RAW_TRIPS)
     columns = {
-        name: [F.lit(data_type).alias("data_type"), F.col(f"`{name}`").alias("filled_rows")]
+        name: [F.lit(data_type).alias("data_type"), F.col(quoted(name)).alias("filled_rows")]
         for name, data_type in raw.dtypes
     }
-    counts = raw.agg(*(F.count(f"`{name}`").alias(name) for name in columns))
+    counts = raw.agg(*(F.count(quoted(name)).alias(name) for name in columns))
     return counts.select(labelled_rows("column_name", columns))
 
 

@@ -14,17 +14,19 @@ from pyspark.sql.types import StructType
 
 from cabstand.functions.trips import ROUTE, has_route
 from cabstand.plans.validation import valid_trips
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.catalog import Table
+from cabstand.sources.warehouse import Warehouse
 from cabstand.streaming import sinks
 
+COUNTERS = 2000
 ROUTE_COUNTERS = Table(
     "live_route_counters",
-    "The bounded summary of route counts as it stood after each batch",
-    partition_by=(sinks.BATCH,),
-    summary=True,
+    "The bounded summary of route counts as it stood after each of the last two batches",
+    partition_by=("slot",),
 )
 _COLUMNS = """
-    pulocationid int, dolocationid int, estimated_trips bigint, total_trips bigint, batch_id bigint
+    pulocationid int, dolocationid int, estimated_trips bigint, total_trips bigint,
+    batch_id bigint, slot int
 """
 
 
@@ -54,20 +56,24 @@ def merge_counters(earlier: DataFrame, routes: DataFrame, counters: int) -> Data
 
 
 def keep_route_counters(
-    warehouse: Warehouse, raw: DataFrame, every: str | None = None, counters: int = 2000
+    warehouse: Warehouse, raw: DataFrame, every: str | None = None, counters: int = COUNTERS
 ) -> StreamingQuery:
-    """Start the stream. Each batch builds on the summary of the one before, so a replay is exact."""
+    """Start the stream.
+
+    Batches write to two slots in turn. Each builds on the other slot, so a replay starts from the
+    same summary again, and the table never grows.
+    """
 
     def summarize(routes: DataFrame, batch_id: int) -> DataFrame:
         earlier = warehouse.read(ROUTE_COUNTERS).where(F.col(sinks.BATCH) == batch_id - 1)
-        return merge_counters(earlier, routes, counters)
+        return merge_counters(earlier, routes, counters).withColumn("slot", F.lit(batch_id % 2))
 
     warehouse.ensure(ROUTE_COUNTERS, StructType.fromDDL(_COLUMNS))
     routes = valid_trips(raw).where(has_route()).select(*ROUTE)
     return sinks.summarize_batches(warehouse, ROUTE_COUNTERS, routes, summarize, every)
 
 
-def frequent_routes(warehouse: Warehouse, share: float = 0.005, counters: int = 2000) -> DataFrame:
+def frequent_routes(warehouse: Warehouse, share: float = 0.005, counters: int = COUNTERS) -> DataFrame:
     """Every route with at least this share of all trips so far, and none that is clearly below it."""
     summaries = warehouse.read(ROUTE_COUNTERS)
     latest = summaries.where(F.col(sinks.BATCH) == summaries.agg(F.max(sinks.BATCH)).scalar())

@@ -20,7 +20,8 @@ from cabstand.operators.rules import DROP, WARN, any_failed, with_action
 from cabstand.plans.cleaning import PICKUP_KEY, came_in, is_plausible, zone_hour
 from cabstand.plans.marts import by_route
 from cabstand.plans.validation import TRIP_RULES, valid_trips, with_trip_columns
-from cabstand.sources.warehouse import Table, Warehouse
+from cabstand.sources.catalog import Table
+from cabstand.sources.warehouse import Warehouse
 from cabstand.streaming import sinks
 
 CLEAN_TRIPS = Table("live_clean_trips", "Plausible trips as they arrive, each pickup once")
@@ -44,10 +45,7 @@ SLIDING_DEMAND = Table(
 )
 FARE_ALERTS = Table("live_fare_alerts", "Trips whose total is far from the predicted fare, each once")
 FILE_COUNTS = Table(
-    "live_file_counts",
-    "What became of each landed file's rows, per batch",
-    partition_by=(sinks.BATCH,),
-    summary=True,
+    "live_file_counts", "What became of each landed file's rows, per batch", partition_by=(sinks.BATCH,)
 )
 
 

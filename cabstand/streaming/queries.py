@@ -27,14 +27,12 @@ def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated pickups per zone and hour, with past hours corrected by late trips."""
-    hours = _caught_up(spark, data_dir, live.keep_hourly_demand).read(live.HOURLY_DEMAND)
-    return hours.select("date", *hours.drop("date").columns)
+    return _caught_up(spark, data_dir, live.keep_hourly_demand).read(live.HOURLY_DEMAND)
 
 
 def stream_route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily route mart, in which a route appears with its fifth trip of the day."""
-    routes = _caught_up(spark, data_dir, live.keep_route_metrics).read(live.ROUTE_METRICS)
-    return routes.select("pickup_date", *routes.drop("pickup_date").columns)
+    return _caught_up(spark, data_dir, live.keep_route_metrics).read(live.ROUTE_METRICS)
 
 
 def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:

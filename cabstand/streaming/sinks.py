@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstand.operators.keys import first_per_key
-from cabstand.sources.warehouse import Table, Warehouse, stream_writer
+from cabstand.operators.joins import join_null_safe
+from cabstand.sources.catalog import Table
+from cabstand.sources.warehouse import Warehouse, stream_writer
 
 BATCH = "batch_id"
 
@@ -20,6 +21,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The count is only a metric, and costs one more lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -62,7 +65,7 @@ def summarize_batches(
     summarize: Callable[[DataFrame, int], DataFrame],
     every: str | None,
 ) -> StreamingQuery:
-    """Start to store a summary of each batch in an existing table that is partitioned by batch.
+    """Start to store a summary of each batch in a partition of an existing table.
 
     A replayed batch overwrites its own partition, and so is never counted twice.
     """
@@ -74,33 +77,44 @@ def summarize_batches(
     return writer.foreachBatch(store).start()
 
 
-def upsert(
-    warehouse: Warehouse, table: Table, totals: DataFrame, keys: Sequence[str], every: str | None
-) -> StreamingQuery:
-    """Start to keep a date-partitioned table equal to a streaming aggregate, one row per key.
+def merge_batch(
+    warehouse: Warehouse, table: Table, changes: DataFrame, keys: Sequence[str], batch_id: int
+) -> None:
+    """Insert or overwrite one batch's rows in a date-partitioned table, by date and ``keys``.
 
-    Each batch's changed rows go to a journal first. The dates that they touch are then rebuilt from
-    the journal, not from the table itself. Rewriting a Parquet partition is not atomic, and this way
-    a replay restores it in full wherever the last attempt stopped.
+    Rewriting Parquet partitions is not atomic, and a stop in the middle could lose a date's unchanged
+    rows. So the new content of the touched dates is staged first, and a replay starts from there.
     """
+    if batch_id == 0:
+        warehouse.replace_partitions(table, changes)
+        return
     (day,) = table.partition_by
-    journal = Table(
-        f"{table.name}_journal",
-        f"The rows of {table.name} that each batch changed",
-        partition_by=(day, BATCH),
-        summary=True,
-    )
-    warehouse.ensure(table, totals.schema)
-    warehouse.ensure(journal, of_batch(totals, 0).schema)
+    staging = Table(f"{table.name}_staged", f"The dates last rewritten in {table.name}", ("version",))
+    stamp = {BATCH: F.lit(batch_id).cast("long"), "version": F.lit(warehouse.version(table))}
+    is_own = (F.col(BATCH) == stamp[BATCH]) & (F.col("version") == stamp["version"])
+    changes.persist()
+    try:
+        dates = touched_dates(changes, day)
+        if not dates:
+            return
+        if not warehouse.exists(staging) or warehouse.read(staging).where(is_own).isEmpty():
+            stored = warehouse.read(table).where(F.col(day).isin(dates))
+            unchanged = join_null_safe(stored, changes, [day, *keys], "left_anti")
+            warehouse.replace_partitions(staging, unchanged.unionByName(changes).withColumns(stamp))
+    finally:
+        changes.unpersist()
+    warehouse.replace_partitions(table, warehouse.read(staging).where(is_own).drop(*stamp))
+
+
+def upsert(
+    warehouse: Warehouse, table: Table, totals: DataFrame, keys: Sequence[str], every: str | None
+) -> StreamingQuery:
+    """Start to keep a date-partitioned table equal to a streaming aggregate, one row per key."""
 
     def merge(changes: DataFrame, batch_id: int) -> None:
-        warehouse.replace_partitions(journal, of_batch(changes, batch_id))
-        entries = warehouse.read(journal)
-        dates = touched_dates(entries.where(F.col(BATCH) == batch_id), day)
-        so_far = entries.where(F.col(day).isin(dates) & (F.col(BATCH) <= batch_id))
-        latest = first_per_key(so_far, [day, *keys], [F.desc(BATCH)])
-        warehouse.replace_partitions(table, latest.drop(BATCH))
-
-    writer = stream_writer(totals, warehouse.checkpoint(table.name, table, journal), every)
+        merge_batch(warehouse, table, changes, keys, batch_id)
+
+    warehouse.ensure(table, totals.schema)
+    writer = stream_writer(totals, warehouse.checkpoint(table.name, table), every)
     with state_on_disk(warehouse.spark):
         return writer.outputMode("update").foreachBatch(merge).start()
