@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import sum_if
 from cabstand.functions.clock import HOURS_PER_DAY
-from cabstand.session import side_by_side
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
+from cabstand.runtime.session import side_by_side
 
 _HOURS = range(HOURS_PER_DAY)
 

@@ -8,16 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import sum_if
-from cabstand.functions.clock import (
-    HOURS_PER_DAY,
-    HOURS_PER_WEEK,
-    Period,
-    from_hour_number,
-    hour_number,
-)
+from cabstand.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, Period, from_hour_number, hour_number
 from cabstand.functions.trips import DROPOFF
 from cabstand.operators.series import fill_gaps
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 
 def _shrunk(expected: Column, seen_total: Column, expected_total: Column, prior_trips: float) -> Column:

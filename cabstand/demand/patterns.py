@@ -12,13 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.clock import (
-    HOURS_PER_DAY,
-    HOURS_PER_WEEK,
-    Period,
-    from_hour_number,
-    hour_number,
-)
+from cabstand.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, Period, from_hour_number, hour_number
 from cabstand.operators.series import fill_gaps
 
 

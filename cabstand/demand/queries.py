@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.defaults import FORECAST_HISTORY, REPORTING_PERIOD
 from cabstand.demand import clusters, forecast, patterns, statistics
 from cabstand.functions.clock import Period
-from cabstand.plans.cleaning import read_clean_trips, read_zone_demand
-from cabstand.plans.validation import read_valid_trips
 from cabstand.sources.warehouse import Warehouse
+from cabstand.trips.cleaning import read_clean_trips, read_zone_demand
+from cabstand.trips.validation import read_valid_trips
 
 
 def seasonal_demand_profile(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.trips import TIMES_OF_DAY, is_high_tip, is_weekend, season
 from cabstand.operators.rules import WARN, Rule, WatchedRows
-from cabstand.plans import quality_log
+from cabstand.runlog import quality_log
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
 

@@ -20,7 +20,7 @@ from cabstand.functions.trips import (
 from cabstand.operators.frames import labelled_rows
 from cabstand.operators.joins import look_up
 from cabstand.operators.running import running_totals
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 
 def route_history(trips: DataFrame, look_back: timedelta = timedelta(days=28)) -> DataFrame:
@@ -32,40 +32,32 @@ def route_history(trips: DataFrame, look_back: timedelta = timedelta(days=28)) -
     No trip is paired with another. Each enters its route's running totals at its dropoff and leaves
     them ``look_back`` later, and each pickup reads the totals as they stand.
     """
-    ended = F.when(has_route() & has_credible_duration(), F.col(DROPOFF))
-    seconds = duration_seconds(F.col(PICKUP), F.col(DROPOFF))
-    # As a decimal, a fare leaves the total exactly as it entered, with no error left behind.
-    fare = F.col("fare_amount").cast("decimal(18, 12)")
-    measured = trips.select("trip_id", *ROUTE, PICKUP, ended.alias("ended"), seconds.alias("seconds"), fare.alias("fare"))
-
-    def at(time: Column) -> list[Column]:
-        return [time.alias("time")]
-
-    moments = {0: at(F.col(PICKUP)), 1: at(F.col("ended")), -1: at(F.col("ended") + F.lit(look_back))}
-    step = F.col("step")
+    # Whole cents leave a total exactly as they entered it. Rounding only touches the tiny rest.
+    cents = F.floor(F.col("fare_amount") * 100 + 0.5)
+    amounts = {
+        "seconds": duration_seconds(F.col(PICKUP), F.col(DROPOFF)),
+        "cents": cents,
+        "rest": F.col("fare_amount") - cents / 100,
+    }
+    ended, step = F.col("ended"), F.col("step")
+    times = {0: F.col(PICKUP), 1: ended, -1: ended + F.lit(look_back)}
     events = (
-        measured.select("trip_id", *ROUTE, "seconds", "fare", labelled_rows("step", moments))
+        trips.withColumns(amounts)
+        .withColumn("ended", F.when(has_route() & has_credible_duration(), F.col(DROPOFF)))
+        .select("*", labelled_rows("step", {key: [time.alias("time")] for key, time in times.items()}))
         .where(F.col("time").isNotNull())
         # Any number of trips may share an instant. Their input partition lets them be cut apart.
-        .withColumns({"is_change": step != 0, "origin": F.spark_partition_id()})
-    )
-    totals = running_totals(
-        events,
-        ROUTE,
-        ["time", "is_change", "origin"],
-        {
-            "history_trips": step,
-            "history_seconds": step * F.col("seconds"),
-            "history_fare": step * F.col("fare"),
-        },
+        .select("trip_id", *ROUTE, *amounts, "step", "time", F.spark_partition_id().alias("origin"))
     )
-    count = F.col("history_trips")
-    return totals.where(~F.col("is_change")).select(
+    sums = {"history_trips": step, **{f"history_{name}": step * F.col(name) for name in amounts}}
+    totals = running_totals(events, ROUTE, ["time", step != 0, "origin"], sums)
+    count, fares = F.col("history_trips"), F.col("history_cents") / 100 + F.col("history_rest")
+    return totals.where(step == 0).select(
         "trip_id",
         *ROUTE,
         count,
         F.try_divide(F.col("history_seconds") / 60, count).alias("history_avg_minutes"),
-        F.try_divide(F.col("history_fare").cast("double"), count).alias("history_avg_fare"),
+        F.try_divide(fares, count).alias("history_avg_fare"),
     )
 
 

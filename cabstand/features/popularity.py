@@ -9,7 +9,7 @@ from cabstand.functions.trips import ROUTE, has_route
 from cabstand.models.dataset import training_side
 from cabstand.operators.joins import look_up
 from cabstand.operators.running import running_totals
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 
 def _ranked(routes: DataFrame) -> DataFrame:

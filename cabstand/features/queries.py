@@ -10,9 +10,9 @@ from cabstand.features.history import route_history, with_zone_demand
 from cabstand.features.popularity import with_popularity
 from cabstand.functions.clock import Period
 from cabstand.models.dataset import read_model_rows
-from cabstand.plans.cleaning import read_zone_demand
-from cabstand.plans.validation import read_valid_trips
 from cabstand.sources.warehouse import Warehouse
+from cabstand.trips.cleaning import read_zone_demand
+from cabstand.trips.validation import read_valid_trips
 
 
 def extended_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.fleet import revenue, routes, supply, traffic
-from cabstand.plans.validation import read_valid_trips
 from cabstand.sources.datasets import read_weather, read_zones
 from cabstand.sources.warehouse import Warehouse
+from cabstand.trips.validation import read_valid_trips
 
 
 def top_routes(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:

@@ -15,11 +15,10 @@ from cabstand.functions.trips import (
     has_credible_duration,
     has_route,
 )
-from cabstand.operators.joins import look_up
 from cabstand.operators.pagerank import page_rank
 from cabstand.operators.paths import cheapest_paths
 from cabstand.operators.quantiles import cumulative_counts, interpolated
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 
 def with_zone_detail(rows: DataFrame, zones: DataFrame, zone: str, **details: str) -> DataFrame:

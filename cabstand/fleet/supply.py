@@ -11,8 +11,8 @@ from cabstand.functions.trips import DROPOFF, PICKUP, has_credible_duration, has
 from cabstand.operators.frames import labelled_rows, spread
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.operators.transport import plan_shipments
+from cabstand.runtime.scratch import materialize
 from cabstand.sources.catalog import Table
-from cabstand.sources.scratch import materialize
 from cabstand.sources.warehouse import Warehouse
 
 REBALANCING_PLAN = Table(

@@ -5,6 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Of a predicted value p and an actual value a. The means share one count, which keeps an aggregate
+# over many predictions narrow enough for generated code.
+ERROR_METRICS = {
+    "row_count": "count(*)",
+    "rmse": "sqrt(try_divide(sum(({p} - {a}) * ({p} - {a})), count(*)))",
+    "mae": "try_divide(sum(abs({p} - {a})), count(*))",
+    "bias": "try_divide(sum({p} - {a}), count(*))",
+    "r2": """
+        IF(min({a}) < max({a}),
+           1 - try_divide(sum(({p} - {a}) * ({p} - {a})), count(*) * var_pop({a})), NULL)
+    """,
+    "correlation": """
+        IF(min({a}) < max({a}) AND min({p}) < max({p}),
+           try_divide(covar_pop({p}, {a}), stddev_pop({p}) * stddev_pop({a})), NULL)
+    """,
+}
+
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(part, whole) * 100
@@ -25,20 +42,6 @@ def varies(value: Column) -> Column:
     return F.min(value) < F.max(value)
 
 
-def error_metrics(predicted: Column, actual: Column, *names: str) -> list[Column]:
-    """Aggregates by name: ``row_count``, ``rmse``, ``mae``, ``bias``, ``r2``, ``correlation``."""
-    error = predicted - actual
-    mean_square = F.avg(error * error)
-    spreads = F.stddev_pop(predicted) * F.stddev_pop(actual)
-    known = {
-        "row_count": F.count("*"),
-        "rmse": F.sqrt(mean_square),
-        "mae": F.avg(F.abs(error)),
-        "bias": F.avg(error),
-        "r2": F.when(varies(actual), 1 - F.try_divide(mean_square, F.var_pop(actual))),
-        "correlation": F.when(
-            varies(predicted) & varies(actual),
-            F.try_divide(F.covar_pop(predicted, actual), spreads),
-        ),
-    }
-    return [known[name].alias(name) for name in names]
+def error_metrics(predicted: str, actual: str, *names: str) -> list[Column]:
+    """The named aggregates of :data:`ERROR_METRICS`, for a SQL expression and a column, without nulls."""
+    return [F.expr(ERROR_METRICS[name].format(p=f"({predicted})", a=actual)).alias(name) for name in names]

@@ -11,7 +11,7 @@ from cabstand.functions.aggregates import percent
 from cabstand.functions.encoding import capped_scale, one_hot
 from cabstand.functions.trips import PAYMENT_CODES, TIMES_OF_DAY, has_credible_duration
 from cabstand.operators.frames import labelled_rows
-from cabstand.plans.validation import read_valid_trips
+from cabstand.trips.validation import read_valid_trips
 
 TARGET = "target_total_amount"
 # The columns that a fare model may look at, in the order in which they are stored.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.aggregates import error_metrics, percent
+from cabstand.functions.aggregates import error_metrics, percent, total
 from cabstand.functions.encoding import is_finite
 from cabstand.models.scoring import ACTUAL, PREDICTED
 from cabstand.operators.frames import labelled_rows
@@ -30,7 +30,7 @@ def error_summary(scored: DataFrame) -> DataFrame:
     """One row: count, mean, extremes, and exact median and 95th percentile of absolute errors."""
     occurrences = F.col("occurrences")
     return cumulative_counts(scored, [], F.col("absolute_error")).agg(
-        F.coalesce(F.sum(occurrences), F.lit(0)).alias("row_count"),
+        total(occurrences).alias("row_count"),
         (F.sum(F.col("value") * occurrences) / F.sum(occurrences)).alias("avg_error"),
         F.max("value").alias("max_error"),
         F.min("value").alias("min_error"),
@@ -115,7 +115,7 @@ def errors_per_day(scored: DataFrame, max_rmse: float = 20) -> DataFrame:
     """Each date's metrics, the RMSE pooled over the week that ends with it, and an alert."""
     metrics = ("row_count", "rmse", "mae", "bias", "r2")
     daily = scored.groupBy("pickup_date").agg(
-        *error_metrics(F.col(PREDICTED), F.col(ACTUAL), *metrics),
+        *error_metrics(PREDICTED, ACTUAL, *metrics),
         F.sum(F.col("prediction_error") * F.col("prediction_error")).alias("squared"),
     )
 

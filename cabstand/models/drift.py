@@ -13,16 +13,24 @@ from cabstand.models.dataset import TARGET
 from cabstand.operators.frames import labelled_rows, small_frame
 from cabstand.operators.quantiles import covers, cumulative_counts, nearest_rank
 from cabstand.operators.running import running_totals
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 WATCHED_FEATURES = ("trip_distance", "trip_duration_minutes", "speed_mph", TARGET)
 
 
-def _smoothed_shares(up_to_edges: Sequence[Column], rows: Column) -> list[Column]:
-    """Each bin's share from the counts up to each edge. Half a row per bin keeps it above 0."""
-    bounds = [F.lit(0), *up_to_edges, rows]
-    bins = len(bounds) - 1
-    return [(upper - lower + 0.5) / (rows + bins / 2) for lower, upper in zip(bounds, bounds[1:])]
+def _stability_index(now: Column, then: Column, bins: int) -> Column:
+    """Compare two arrays of the rows up to each bin's upper end, so the last element is all rows."""
+
+    def share(up_to: Column, index: Column) -> Column:
+        # Half a row per bin keeps an empty bin's share above 0.
+        own = F.get(up_to, index) - F.coalesce(F.get(up_to, index - 1), F.lit(0))
+        return (own + 0.5) / (up_to[bins - 1] + bins / 2)
+
+    def add_bin(so_far: Column, index: Column) -> Column:
+        current, baseline = share(now, index), share(then, index)
+        return so_far + (current - baseline) * F.ln(current / baseline)
+
+    return F.aggregate(F.lit(list(range(bins))), F.lit(0.0), add_bin)
 
 
 def population_stability(
@@ -38,18 +46,13 @@ def population_stability(
     collected and become constants of a single aggregate over the weeks.
     """
     cuts = [Fraction(k, bins) for k in range(1, bins)]
-    values = {name: [F.col(name).cast("double").alias("observed")] for name in features}
-    in_baseline = rows.where(baseline.contains(F.col("pickup_date")))
+    values = {i: [F.col(name).cast("double").alias("observed")] for i, name in enumerate(features)}
+    observed = rows.where(baseline.contains(F.col("pickup_date"))).select(labelled_rows("place", values))
+    baseline_up_to = [*(F.min(F.when(covers(cut), F.col("rows_up_to"))) for cut in cuts), F.max("group_rows")]
     binnings = (
-        cumulative_counts(
-            in_baseline.select(labelled_rows("feature", values)), ["feature"], F.col("observed")
-        )
-        .groupBy("feature")
-        .agg(
-            F.array(*map(nearest_rank, cuts)),
-            F.array(*(F.min(F.when(covers(cut), F.col("rows_up_to"))) for cut in cuts)),
-            F.max("group_rows"),
-        )
+        cumulative_counts(observed, ["place"], F.col("observed"))
+        .groupBy("place")
+        .agg(F.array(*map(nearest_rank, cuts)), F.array(*baseline_up_to))
         .collect()
     )
     if not binnings:
@@ -57,11 +60,11 @@ def population_stability(
         return small_frame(rows.sparkSession, [], columns)
 
     counts, indexes = [], {}
-    for feature, edges, baseline_up_to, baseline_rows in binnings:
-        counts.append(F.array(*(F.count_if(F.col(feature) <= e) for e in edges)).alias(feature))
-        now = _smoothed_shares([F.col(feature)[i] for i in range(len(edges))], F.col("row_count"))
-        then = _smoothed_shares([F.lit(count) for count in baseline_up_to], F.lit(baseline_rows))
-        indexes[feature] = [sum((w - b) * F.ln(w / b) for w, b in zip(now, then)).alias("psi")]
+    for place, edges, then in binnings:
+        name = features[place]
+        value = F.col(name)
+        counts.append(F.array(*(F.count_if(value <= edge) for edge in edges), F.count("*")).alias(name))
+        indexes[name] = [_stability_index(value, F.lit(then), bins).alias("psi")]
     return (
         rows.groupBy(week_start(F.col("pickup_date")).alias("week_start"))
         .agg(F.count("*").alias("row_count"), *counts)

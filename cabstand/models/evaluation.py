@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from cabstand.functions.aggregates import error_metrics
 from cabstand.functions.trips import first_label
 from cabstand.models.dataset import TARGET
-from cabstand.models.formula import CURRENT_WEIGHTS, ORIGINAL_WEIGHTS, Weights, predict
-from cabstand.operators.frames import labelled_rows
+from cabstand.models.formula import CURRENT_WEIGHTS, ORIGINAL_WEIGHTS, Weights, predict, prediction_sql
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.operators.running import running_totals
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 # Differences below these come from floating-point arithmetic, not from the formulas.
 _NEGLIGIBLE_GAIN = 1e-6
@@ -27,7 +26,7 @@ def evaluate(
     """One row with RMSE, MAE, correlation and the time of the run. No rows give null metrics."""
     return rows.select(predict(weights).alias("predicted"), TARGET).agg(
         F.lit(model_type).alias("model_type"),
-        *error_metrics(F.col("predicted"), F.col(TARGET), "rmse", "mae", "correlation"),
+        *error_metrics("predicted", TARGET, "rmse", "mae", "correlation"),
         F.current_timestamp().alias("training_timestamp"),
     )
 
@@ -40,18 +39,12 @@ def compare(
     All formulas share one scan and one aggregate. Their errors are then also added in the same
     order, so equal formulas get exactly equal metrics.
     """
-    predictions = (predict(weights).alias(f"p{i}") for i, weights in enumerate(formulas.values()))
-    wide = rows.select(TARGET, *predictions).agg(
-        *(
-            F.struct(*error_metrics(F.col(f"p{i}"), F.col(TARGET), *metrics)).alias(f"m{i}")
-            for i in range(len(formulas))
-        )
+    # In a projection of their own, many predictions would make one method too long for the JIT.
+    results = (
+        F.struct(F.lit(key).alias(label), *error_metrics(prediction_sql(weights), TARGET, *metrics))
+        for key, weights in formulas.items()
     )
-    per_formula = {
-        key: [F.col(f"m{i}")[metric].alias(metric) for metric in metrics]
-        for i, key in enumerate(formulas)
-    }
-    return wide.select(labelled_rows(label, per_formula))
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def _with_misses(rows: DataFrame, original: Weights, improved: Weights) -> DataFrame:

@@ -6,13 +6,13 @@ apart. A model is no more than a weight per term.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabstand.functions.text import quoted
+
 Weights = Mapping[str, float | None]
 
 # Each term's amount and, if it is a surcharge, when it applies. Terms are added in this order: the
@@ -44,29 +44,29 @@ ORIGINAL_WEIGHTS: Weights = {
 CURRENT_WEIGHTS: Weights = {**ORIGINAL_WEIGHTS, "peak_per_mile": 0.8, "long_trip": 4.0}
 
 
-def _term(name: str, weight: Column) -> Column:
+def _term(name: str, weight: str) -> str:
     amount, condition = TERMS[name]
-    charge = weight * F.expr(amount)
-    return charge if condition is None else F.when(F.expr(condition), charge).otherwise(0.0)
+    charge = f"{weight} * {amount}"
+    return charge if condition is None else f"IF({condition}, {charge}, 0)"
 
 
 def term_inputs() -> list[Column]:
     """What each weight is multiplied by, in the order of the terms."""
-    return [_term(name, F.lit(1.0)) for name in TERMS]
+    return [F.expr(_term(name, "1D")) for name in TERMS]
+
 
+def prediction_sql(weights: Weights) -> str:
+    """The predicted total of a valid trip. A weight that is missing or null counts as 0."""
+    return " + ".join(_term(name, f"double('{float(weights.get(name) or 0)}')") for name in TERMS)
 
-def predict(weights: Weights | Column = CURRENT_WEIGHTS) -> Column:
-    """The predicted total of a valid trip, from fixed weights or from a struct column of them.
 
-    A weight that is missing or null counts as 0.
-    """
+def predict(weights: Weights = CURRENT_WEIGHTS) -> Column:
+    return F.expr(prediction_sql(weights))
 
-    def weight_of(name: str) -> Column:
-        if isinstance(weights, Column):
-            return F.coalesce(weights[name], F.lit(0.0))
-        return F.lit(float(weights.get(name) or 0))
 
-    return reduce(operator.add, (_term(name, weight_of(name)) for name in TERMS))
+def predict_with(column: str) -> Column:
+    """Like :func:`predict`, with each row's own weights from a struct column."""
+    return F.expr(" + ".join(_term(name, f"coalesce({quoted(column)}.{name}, 0)") for name in TERMS))
 
 
 def weights_struct(weights: Weights) -> Column:

@@ -1,8 +1,9 @@
 """MLlib models for a trip's total, its duration and its chance of a high tip.
 
-All three are linear in well-chosen inputs. Tariffs are linear by design, and a linear regression
-reads the trips once, where a tree ensemble would read them hundreds of times. The inputs are SQL
-expressions inside the model, so a saved model carries its whole encoding.
+All three are linear in well-chosen inputs, as tariffs are by design. The trips are read once, to pool
+those that look alike into weighted rows. Every trip counts, but the learner's own passes cost the
+same for a million trips as for a trillion. The inputs are SQL expressions inside the model, so a
+saved model carries its whole encoding.
 """
 
 from __future__ import annotations
@@ -12,128 +13,142 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import error_metrics
-from cabstand.functions.trips import MAX_TRIP_MINUTES, has_credible_duration, is_high_tip, paid_by
+from cabstand.functions.trips import (
+    MAX_TRIP_MINUTES,
+    ROUTE,
+    has_credible_duration,
+    is_high_tip,
+    is_weekend,
+    paid_by,
+)
 from cabstand.models.dataset import TARGET, held_out, training_side
 from cabstand.models.formula import predict
 from cabstand.models.scoring import ACTUAL, PREDICTED
+from cabstand.runtime.scratch import materialize
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
 
+LEARNED_FARES = Table("learned_fare_predictions", "The test side as the learned fare model predicts it")
 LEARNED_FARE_METRICS = Table(
     "learned_fare_metrics", "Test metrics of the learned fare model, and where it is saved"
 )
 
-_CATEGORY_SLOTS = 1024
-_TARIFFS = ("ratecodeid = 1", "ratecodeid = 2", "ratecodeid IN (3, 4, 5)")
+_MILES, _MINUTES = "trip_distance", "trip_duration_minutes"
+_LOG_MILES, _LOG_MINUTES = f"ln({_MILES} + 0.1)", f"ln({_MINUTES} + 1)"
 _AIRPORTS = ("is_airport_pickup", "is_airport_dropoff")
-_LOG_MILES = "ln(trip_distance + 0.1)"
+# Rate codes of the meter, the flat airport fare and the special fares.
+_TARIFFS = ("ratecodeid = 1", "ratecodeid = 2", "ratecodeid IN (3, 4, 5)")
+# Zone ids beyond this number share slots, which bounds a model's size whatever the meters send.
+_ZONE_SLOTS = 270
+_ZONES = tuple(f"coalesce(pmod({zone}, {_ZONE_SLOTS}), 0)" for zone in ROUTE)
 
 
-def _with_encoding(learner: Estimator, numbers: Sequence[str], categories: Sequence[str]) -> Pipeline:
-    """Put the encoding in front of a learner.
+def _pooled(rows: DataFrame, alike: Sequence[str], averaged: Sequence[str]) -> DataFrame:
+    """One average row, with the number of its ``trips``, per combination of the ``alike`` expressions."""
+    means = (F.avg(name).alias(name) for name in averaged)
+    return materialize(rows.groupBy(*map(F.expr, alike)).agg(F.count("*").alias("trips"), *means))
 
-    A null number counts as 0. Categories are hashed into a fixed number of slots, so no vocabulary
-    is collected, the model's size is bounded, and null or unseen values need no special care.
-    """
+
+def _with_encoding(learner: Estimator, numbers: Sequence[str], codes: Sequence[str] = ()) -> Pipeline:
+    """Put the encoding in front of a learner. A null number counts as 0, an unseen code as none."""
     numeric = {f"_number{i}": f"coalesce(double({sql}), 0)" for i, sql in enumerate(numbers)}
-    nominal = {f"_category{i}": f"string({sql})" for i, sql in enumerate(categories)}
+    nominal = {f"_code{i}": sql for i, sql in enumerate(codes)}
+    indicators = [f"{name}_indicators" for name in nominal]
     inputs = ", ".join(f"{sql} AS {name}" for name, sql in (numeric | nominal).items())
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
-            FeatureHasher(inputCols=list(nominal), outputCol="_hashed", numFeatures=_CATEGORY_SLOTS),
-            VectorAssembler(inputCols=[*numeric, "_hashed"], outputCol="features"),
-            learner,
-        ]
-    )
+    stages = [SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__")]
+    if codes:
+        stages.append(OneHotEncoder(inputCols=list(nominal), outputCols=indicators, handleInvalid="keep"))
+    assembler = VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features")
+    return Pipeline(stages=[*stages, assembler, learner])
 
 
 def _ridge(label: str, penalty: float) -> LinearRegression:
-    # Without standardization the penalty falls on rare categories, and hardly on the rest.
-    return LinearRegression(labelCol=label, regParam=penalty, standardization=False, solver="normal")
+    # Without standardization the penalty falls on rare codes, and hardly on the rest.
+    return LinearRegression(
+        labelCol=label, weightCol="trips", regParam=penalty, standardization=False, solver="normal"
+    )
+
+
+def _fit(learner: Pipeline, pooled: DataFrame) -> PipelineModel | None:
+    return None if pooled.isEmpty() else learner.fit(pooled)
+
+
+def _as_saved(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a model at a path that must not exist yet, and return it as loaded back.
+
+    A freshly fitted classifier holds on to its session, and cannot always be sent to the executors.
+    A loaded one can.
+    """
+    model.save(path)
+    return PipelineModel.load(path)
 
 
-def fare_learner() -> Pipeline:
+def fit_fare_model(rows: DataFrame) -> PipelineModel | None:
     """Each tariff has its own base, mile and minute price, and another on cards, where tips show."""
-    amounts = ("1", "trip_distance", "trip_duration_minutes")
     cases = (*_TARIFFS, *(f"{tariff} AND payment_type = 1" for tariff in _TARIFFS))
-    return _with_encoding(
-        _ridge(TARGET, 0.05),
-        numbers=[
-            *amounts[1:],
-            *(f"IF({case}, {amount}, 0)" for case in cases for amount in amounts),
-            *_AIRPORTS,
-            "passenger_count",
-            "peak_hour_flag",
-            "trip_category = 'long'",
-        ],
-        categories=["pickup_hour", "pulocationid", "dolocationid"],
-    )
+    prices = [f"IF({case}, {amount}, 0)" for case in cases for amount in ("1", _MILES, _MINUTES)]
+    surcharges = ["time_of_day = 'evening'", "time_of_day = 'night'", "trip_category = 'long'"]
+    flags = [*_AIRPORTS, "peak_hour_flag"]
+    amounts = [_MILES, _MINUTES, "passenger_count"]
+    learner = _with_encoding(_ridge(TARGET, 0.05), [*amounts, *prices, *surcharges, *flags], _ZONES)
+    alike = [*ROUTE, *flags, "ratecodeid", "payment_type", "time_of_day", "trip_category"]
+    return _fit(learner, _pooled(rows, alike, [*amounts, TARGET]))
+
+
+def _with_traffic_hour(trips: DataFrame) -> DataFrame:
+    """Number the hours of a working day from 0, and those of a weekend day from 24."""
+    weekend = is_weekend(F.col("pickup_day_of_week")).cast("int")
+    return trips.withColumn("traffic_hour", F.col("pickup_hour") + 24 * weekend)
 
 
-def duration_learner() -> Pipeline:
+def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
     """Traffic multiplies a trip's time, so the logarithm of the minutes is what is learned."""
-    return _with_encoding(
-        _ridge("log_minutes", 0.0002),
-        numbers=[_LOG_MILES, f"pow({_LOG_MILES}, 2)", *_AIRPORTS, "passenger_count"],
-        categories=[
-            "pickup_hour + IF(pickup_day_of_week IN (1, 7), 24, 0)",
-            "pulocationid",
-            "dolocationid",
-        ],
-    )
+    numbers = [_LOG_MILES, f"pow({_LOG_MILES}, 2)", *_AIRPORTS]
+    learner = _with_encoding(_ridge("log_minutes", 0.0002), numbers, ["traffic_hour", *_ZONES])
+    labelled = _with_traffic_hour(trips).withColumn("log_minutes", F.ln(_MINUTES))
+    alike = [*ROUTE, *_AIRPORTS, "traffic_hour", f"floor({_LOG_MILES}) AS distance_class"]
+    return _fit(learner, _pooled(labelled, alike, [_MILES, "log_minutes"]))
 
 
-def tip_learner() -> Pipeline:
+def fit_tip_model(rows: DataFrame) -> PipelineModel | None:
     """Tips are a share of the price, so the inputs are what the price depends on."""
-    return _with_encoding(
-        LogisticRegression(family="binomial", regParam=0.0005, standardization=False, maxIter=25),
-        numbers=[_LOG_MILES, "ln(trip_duration_minutes + 1)", *_AIRPORTS, *_TARIFFS],
-        categories=["time_of_day"],
+    classifier = LogisticRegression(
+        family="binomial", weightCol="trips", regParam=0.0005, standardization=False, maxIter=25
     )
-
-
-def fit_and_save(learner: Pipeline, rows: DataFrame, model_path: str) -> PipelineModel:
-    """Fit a model, save it at a path that must not exist yet, and return it as loaded back.
-
-    A freshly fitted classifier holds on to its session, and cannot always be sent to the executors.
-    A loaded one can.
-    """
-    learner.fit(rows).save(model_path)
-    return PipelineModel.load(model_path)
+    learner = _with_encoding(classifier, [_LOG_MILES, _LOG_MINUTES, *_AIRPORTS, *_TARIFFS])
+    classes = [f"floor({_LOG_MILES} * 10) AS distance_class", f"floor({_LOG_MINUTES} * 10) AS time_class"]
+    alike = ["double(high_tip) AS label", *_AIRPORTS, "ratecodeid", *classes]
+    return _fit(learner, _pooled(rows, alike, [_MILES, _MINUTES]))
 
 
 def learn_fares(warehouse: Warehouse, rows: DataFrame, model_path: str) -> DataFrame:
     """Fit the training side, save the model, and predict the test side with it as loaded back.
 
-    The test metrics are stored. Without training rows there is nothing to learn, and the formula's
-    prediction stands in.
+    The predictions and their metrics are stored. Without training rows there is nothing to learn,
+    and the formula's prediction stands in.
     """
-    training, testing = training_side(rows), held_out(rows)
-    if training.isEmpty():
-        predicted, saved_at = testing.withColumn("prediction", predict()), None
+    testing = held_out(rows).withColumns({ACTUAL: F.col(TARGET), "formula_total_amount": predict()})
+    if model := fit_fare_model(training_side(rows)):
+        predicted = _as_saved(model, model_path).transform(testing)
     else:
-        model = fit_and_save(fare_learner(), training, model_path)
-        predicted, saved_at = model.transform(testing), model_path
-    predictions = predicted.select(
-        "trip_id",
-        F.col(TARGET).alias(ACTUAL),
-        predict().alias("formula_total_amount"),
-        F.col("prediction").alias(PREDICTED),
+        predicted = testing.withColumn("prediction", F.col("formula_total_amount"))
+    stored = warehouse.replace(
+        LEARNED_FARES,
+        predicted.select("trip_id", ACTUAL, "formula_total_amount", F.col("prediction").alias(PREDICTED)),
     )
-    metrics = predictions.agg(
-        F.lit(saved_at).cast("string").alias("model_path"),
-        *error_metrics(F.col(PREDICTED), F.col(ACTUAL), "row_count", "rmse", "mae", "r2"),
+    metrics = stored.agg(
+        F.lit(model_path if model else None).cast("string").alias("model_path"),
+        *error_metrics(PREDICTED, ACTUAL, "row_count", "rmse", "mae", "r2"),
     )
     warehouse.replace(LEARNED_FARE_METRICS, metrics)
-    return predictions
+    return stored
 
 
 def predict_durations(trips: DataFrame, test_from: date) -> DataFrame:
@@ -142,21 +157,19 @@ def predict_durations(trips: DataFrame, test_from: date) -> DataFrame:
     The baseline drives every mile at the earlier trips' overall pace. Without earlier trips there
     are no rows.
     """
-    minutes = F.col("trip_duration_minutes")
     timed = trips.where(has_credible_duration())
     earlier = timed.where(F.col("pickup_date") < F.lit(test_from))
     later = timed.where(F.col("pickup_date") >= F.lit(test_from))
-    pace = earlier.agg(F.sum(minutes) / F.sum("trip_distance")).first()[0]
-    if pace is None:
-        predicted = later.where(F.lit(False)).withColumn("prediction", F.lit(0.0))
+    if model := fit_duration_model(earlier):
+        predicted = model.transform(_with_traffic_hour(later))
     else:
-        model = duration_learner().fit(earlier.withColumn("log_minutes", F.ln(minutes)))
-        predicted = model.transform(later)
+        predicted = later.where(F.lit(False)).withColumn("prediction", F.lit(0.0))
+    pace = earlier.agg(F.sum(_MINUTES) / F.sum(_MILES)).scalar()
     within_bounds = F.least(F.greatest(F.exp("prediction"), F.lit(1 / 60)), F.lit(MAX_TRIP_MINUTES))
     return predicted.select(
         "trip_id",
-        minutes.alias("actual_minutes"),
-        (F.col("trip_distance") * F.lit(pace)).alias("baseline_minutes"),
+        F.col(_MINUTES).alias("actual_minutes"),
+        (F.col(_MILES) * pace).alias("baseline_minutes"),
         within_bounds.alias("predicted_minutes"),
     )
 
@@ -170,10 +183,9 @@ def predict_high_tips(rows: DataFrame, model_path: str) -> DataFrame:
     labelled = rows.where(paid_by("credit") & F.col("tip_amount").isNotNull()).withColumn(
         "high_tip", is_high_tip(F.col("tip_amount"))
     )
-    training, testing = training_side(labelled), held_out(labelled)
-    if training.isEmpty():
+    testing = held_out(labelled)
+    model = fit_tip_model(training_side(labelled))
+    if model is None:
         return testing.select("trip_id", "high_tip", F.lit(0.5).alias("probability"))
-    training = training.withColumn("label", F.col("high_tip").cast("double"))
-    model = fit_and_save(tip_learner(), training, model_path)
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(testing).select("trip_id", "high_tip", chance.alias("probability"))
+    chance = vector_to_array(F.col("probability"))[1].alias("probability")
+    return _as_saved(model, model_path).transform(testing).select("trip_id", "high_tip", chance)

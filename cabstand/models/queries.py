@@ -13,10 +13,10 @@ from cabstand.models import diagnostics, drift, evaluation, fitting, learned, re
 from cabstand.models.dataset import TARGET, compare_splits, held_out, numeric_inputs, read_model_rows
 from cabstand.models.formula import CURRENT_WEIGHTS, ORIGINAL_WEIGHTS
 from cabstand.models.scoring import ACTUAL, ERRORS, FLAGS, PREDICTED, score
-from cabstand.plans.validation import read_valid_trips
+from cabstand.runtime.scratch import scratch_folder
 from cabstand.sources.datasets import read_model_requests
-from cabstand.sources.scratch import scratch_folder
 from cabstand.sources.warehouse import Warehouse
+from cabstand.trips.validation import read_valid_trips
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:

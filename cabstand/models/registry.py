@@ -8,7 +8,6 @@ ordered by time and then id, never by the text of the version.
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -18,10 +17,10 @@ from cabstand.functions.clock import Period, wall_time
 from cabstand.functions.trips import PICKUP
 from cabstand.models.evaluation import compare
 from cabstand.models.fitting import fit_weights
-from cabstand.models.formula import Weights, predict, weights_struct
+from cabstand.models.formula import Weights, predict_with, weights_struct
 from cabstand.models.scoring import PREDICTED
 from cabstand.operators.asof import join_as_of
-from cabstand.operators.frames import small_frame
+from cabstand.operators.frames import small_frame, stack
 from cabstand.operators.keys import first_per_key
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
@@ -123,7 +122,7 @@ def rank_versions(rows: DataFrame, requests: DataFrame, versions_per_scan: int =
     scans = (compare(rows, "registration_id", batch, metrics) for batch in batches or [{None: {}}])
     best_first = Window.partitionBy("model_name").orderBy("rmse", F.desc("registration_id"))
     return (
-        reduce(DataFrame.unionByName, scans)
+        stack(scans)
         .where(F.col("row_count") > 0)
         .join(latest.select(*VERSION, "registration_id"), "registration_id")
         .select(*VERSION, *metrics, F.row_number().over(best_first).alias("rmse_rank"))
@@ -138,7 +137,7 @@ def score_as_deployed(trips: DataFrame, requests: DataFrame, model: str = FARE_M
     deployed = join_as_of(
         trips, timeline, fact_time=PICKUP, entry_time="registered_at", tie_break="registration_id"
     )
-    prediction = F.when(F.col("registration_id").isNotNull(), predict(F.col("weights")))
+    prediction = F.when(F.col("registration_id").isNotNull(), predict_with("weights"))
     return deployed.withColumn(PREDICTED, prediction).drop("weights")
 
 

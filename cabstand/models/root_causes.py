@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import labelled_rows, small_frame
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 # The attributes to search, as the conditions that split each of them. Other values form no segment.
 ATTRIBUTES = (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.cabstand.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -27,17 +27,21 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     raise TypeError(f"cannot measure a column of type {data_type.simpleString()}")
 
 
-def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Compute one side of a join, measure it, and choose the join strategy by the result.
+def hinted_by_size(stored: DataFrame) -> DataFrame:
+    """Measure one side of a join that is cheap to read again, and choose the strategy by the result.
 
     Within the limit it is broadcast, and the other side is never shuffled. Beyond the limit the
     join is a sort-merge, in which adaptive execution splits the partitions of hot keys. Left to
     itself, Spark would only learn the size after it had begun to shuffle the large side.
     """
-    limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    side = materialize(side)
-    size = side.agg(F.sum(_bytes_of(F.struct(*side.columns), side.schema))).first()[0] or 0
-    return F.broadcast(side) if size <= limit else side.hint("merge")
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    size = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0] or 0
+    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Compute one side of a join once, and have it :func:`hinted_by_size`."""
+    return hinted_by_size(materialize(side))
 
 
 def look_up(facts: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:

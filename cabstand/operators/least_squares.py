@@ -63,16 +63,16 @@ def moments_by_fold(
     rows: DataFrame, inputs: Sequence[Column], target: Column, fold: Column
 ) -> dict[int, Moments]:
     """The moments of each fold that has rows. ``fold`` must take only a handful of values."""
-    values = [F.col(f"x{i}") for i in range(len(inputs) + 1)]
+    size = len(inputs) + 1
     numbered = rows.select(
         fold.alias("fold"),
         *(value.cast("double").alias(f"x{i}") for i, value in enumerate([*inputs, target])),
     )
-    upper = np.triu_indices(len(values))
-    sums = numbered.groupBy("fold").agg(*(F.sum(values[i] * values[j]) for i, j in zip(*upper)))
+    upper = np.triu_indices(size)
+    sums = numbered.groupBy("fold").agg(*(F.expr(f"sum(x{i} * x{j})") for i, j in zip(*upper)))
     moments = {}
     for label, *triangle in sums.collect():
-        products = np.zeros((len(values), len(values)))
+        products = np.zeros((size, size))
         products[upper] = products.T[upper] = triangle
         moments[label] = Moments(products)
     return moments

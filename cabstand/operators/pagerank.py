@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import ship_with_tasks
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 ship_with_tasks(__name__)
 

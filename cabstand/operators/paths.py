@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import spread
-from cabstand.sources.scratch import materialize
+from cabstand.operators.joins import hinted_by_size
+from cabstand.runtime.scratch import materialize
 
 
 def _keep_best(candidates: DataFrame, pair: Sequence[str]) -> DataFrame:
@@ -40,7 +41,7 @@ def cheapest_paths(edges: DataFrame, graph: Sequence[str] = ()) -> DataFrame:
         heads = longest.select(
             *graph, "source", F.col("target").alias("via"), F.col("cost").alias("head_cost")
         )
-        tails = paths.withColumnRenamed("source", "via")
+        tails = hinted_by_size(paths).withColumnRenamed("source", "via")
         extended = (
             spread(heads, *graph, "source")
             .join(tails, [*graph, "via"])

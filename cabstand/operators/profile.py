@@ -12,7 +12,7 @@ from cabstand.functions.aggregates import sum_if
 from cabstand.functions.encoding import is_finite
 from cabstand.functions.text import quoted
 from cabstand.operators.frames import labelled_rows, small_frame
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 # Bigints that share a double differ within these bits.
 _LOW_BITS = 0xFFF

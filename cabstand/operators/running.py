@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import join_null_safe
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 _SLICE = "_slice"
 
@@ -56,10 +56,11 @@ def running_totals(
         .drop("_slices")
     )
 
-    piece = Window.partitionBy(_SLICE, *keys).orderBy(*order)
+    piece = Window.partitionBy(*keys, _SLICE).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     entire = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = sliced.withColumns(
+    # Hashing the slices would give some tasks several of them and others none.
+    summed = sliced.repartitionById(sliced.rdd.getNumPartitions() or 1, _SLICE).withColumns(
         {
             name: F.sum(amount).over(so_far if name in running else entire)
             for name, amount in amounts.items()

@@ -1 +1 @@
-"""The two scheduled jobs, fare and demand, and the tables that they keep."""
+"""The scheduled jobs and the tables that they keep."""

@@ -19,12 +19,13 @@ from cabstand.functions.clock import wall_time
 from cabstand.functions.trips import PICKUP
 from cabstand.operators.frames import stack
 from cabstand.operators.rules import WatchedRows
-from cabstand.plans import cleaning, quality_log
+from cabstand.runlog import quality_log
 from cabstand.runlog.recorder import RunRecorder
+from cabstand.runtime.scratch import materialize
 from cabstand.sources.catalog import Table
 from cabstand.sources.files import read_matching
-from cabstand.sources.scratch import materialize
 from cabstand.sources.warehouse import Warehouse
+from cabstand.trips import cleaning
 
 YEAR_TRIPS = Table("bronze_yellow_trips", "The records of one year's trip files, unchanged")
 CLEAN_TRIPS = Table("silver_yellow_trips", "Plausible trips, one per pickup time and zone")

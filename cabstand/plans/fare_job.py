@@ -4,9 +4,9 @@
                                       -> MODEL_ROWS -> MODEL_METRICS -> MODEL_ENTRY
                                                     -> PREDICTIONS
 
-The steps up to the marts are streams that catch up and stop, so a run costs what has landed since
-the last one. Each keeps its own checkpoint, and the later steps replace their tables whole. The job
-can therefore be stopped anywhere and simply started again.
+Up to the marts and the model rows, the steps are streams that catch up and stop, so a run writes only
+what has landed since the last one. Each keeps its own checkpoint, and the three small tables after them
+are replaced whole. The job can therefore be stopped anywhere and simply started again.
 """
 
 from __future__ import annotations
@@ -23,15 +23,15 @@ from cabstand.functions.trips import PICKUP
 from cabstand.models import dataset, evaluation, registry, scoring
 from cabstand.operators.frames import stack
 from cabstand.operators.rules import Rule, enforce, rule_report
-from cabstand.plans import quality_log
 from cabstand.plans.marts import CORE_MARTS, ROUTES, TIME_PATTERNS, ZONE_HOURS, Mart
-from cabstand.plans.validation import TRIP_RULES, checked_trips
+from cabstand.runlog import quality_log
 from cabstand.runlog.recorder import RunRecorder
-from cabstand.session import side_by_side
+from cabstand.runtime.session import side_by_side
 from cabstand.sources.catalog import Table
 from cabstand.sources.files import stream_files
 from cabstand.sources.warehouse import Warehouse, stream_writer
 from cabstand.streaming.sinks import touched_dates
+from cabstand.trips.validation import TRIP_RULES, checked_trips
 
 RAW_TRIPS = Table("bronze_taxi_trips", "Trip records exactly as they landed, each file once")
 VALID_TRIPS = Table(
@@ -71,7 +71,8 @@ def run(
                     log.wrote(table, warehouse.read(table).where(rewritten).count())
 
         def model() -> None:
-            log.rebuild(MODEL_ROWS, store_model_rows, VALID_TRIPS)
+            with log.flow(MODEL_ROWS, inputs=[VALID_TRIPS]):
+                log.wrote(MODEL_ROWS, extend_model_rows(warehouse))
             log.rebuild(MODEL_METRICS, store_metrics, MODEL_ROWS)
             log.rebuild(MODEL_ENTRY, store_entry, MODEL_METRICS)
             log.rebuild(PREDICTIONS, store_predictions, MODEL_ROWS)
@@ -100,15 +101,13 @@ def start_over(warehouse: Warehouse) -> None:
     Readers go first and their inputs after them. Wherever this is interrupted, no table is left
     that would take in the rows of a rebuilt input a second time.
     """
-    for table in (*_MART_TABLES, VALID_TRIPS, RAW_TRIPS):
+    for table in (MODEL_ROWS, *_MART_TABLES, VALID_TRIPS, RAW_TRIPS):
         warehouse.reset(table)
 
 
 def ingest(warehouse: Warehouse, source: str) -> int:
     """Append the files that have landed since the last run to the raw table. Returns their rows."""
-    stream = warehouse.append_stream(RAW_TRIPS, stream_files(warehouse.spark, source))
-    stream.awaitTermination()
-    return sum(batch.numInputRows for batch in stream.recentProgress)
+    return warehouse.catch_up(RAW_TRIPS, stream_files(warehouse.spark, source))
 
 
 def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> list[str]:
@@ -133,7 +132,7 @@ def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> list[s
         writer.foreachBatch(log_counts).start().awaitTermination()
 
     def append() -> None:
-        warehouse.append_stream(VALID_TRIPS, enforce(checked, rules)).awaitTermination()
+        warehouse.catch_up(VALID_TRIPS, enforce(checked, rules))
 
     side_by_side(warehouse.spark, [append, count])
     return load_ids
@@ -164,21 +163,33 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = CORE_MARTS) -> l
     return sorted(rewritten)
 
 
+def extend_model_rows(warehouse: Warehouse) -> int:
+    """Append the new valid trips to the model data set, and return how many it took.
+
+    A row's side follows from its own date and zone, so no earlier row ever has to change.
+    """
+    return warehouse.catch_up(MODEL_ROWS, dataset.model_rows(warehouse.read_stream(VALID_TRIPS)))
+
+
 def store_model_rows(warehouse: Warehouse) -> DataFrame:
+    """Rebuild the model data set from a snapshot of the valid trips, as after a change of the split."""
     return warehouse.replace(MODEL_ROWS, dataset.model_rows(warehouse.read(VALID_TRIPS)))
 
 
 def store_metrics(warehouse: Warehouse) -> DataFrame:
+    """Evaluate the fare formula on the whole stored test side."""
     held_out = dataset.held_out(warehouse.read(MODEL_ROWS))
     return warehouse.replace(MODEL_METRICS, evaluation.evaluate(held_out))
 
 
 def store_entry(warehouse: Warehouse) -> DataFrame:
+    """Register the formula with its stored metrics."""
     entry = registry.entry_for(warehouse.read(MODEL_METRICS), warehouse.catalog, warehouse.schema)
     return warehouse.replace(MODEL_ENTRY, entry)
 
 
 def store_predictions(warehouse: Warehouse, sample_size: int = 1000) -> DataFrame:
+    """Score a repeatable sample of the stored test side, for people to look through."""
     held_out = dataset.held_out(warehouse.read(MODEL_ROWS))
     return warehouse.replace(PREDICTIONS, scoring.prediction_sample(held_out, sample_size))
 

@@ -6,6 +6,7 @@ of that happens in a scratch warehouse, so nothing that is in production use is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +14,44 @@ from pyspark.sql import functions as F
 
 from cabstand.defaults import FORECAST_HISTORY, REPORTING_PERIOD
 from cabstand.functions.clock import wall_time
-from cabstand.plans import cleaning, demand_job, fare_job, marts, one_off
-from cabstand.plans.validation import read_valid_trips
+from cabstand.functions.trips import ROUTE
+from cabstand.models.dataset import FEATURES, TARGET
+from cabstand.models.scoring import SAMPLE_FEATURES
+from cabstand.plans import demand_job, fare_job, marts, one_off
 from cabstand.sources.catalog import Table
 from cabstand.sources.datasets import trips_path
 from cabstand.sources.layouts import read_mixed_layouts
 from cabstand.sources.warehouse import Warehouse
+from cabstand.trips import cleaning
+from cabstand.trips.validation import read_valid_trips
 
 ALL_LAYOUTS = Table("bronze_all_trips", "Trip records of every file layout, in the current types")
 
-
-def _stored_mart(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
-    warehouse = one_off.with_valid_trips(spark, data_dir)
+# What each step reads of the table before it.
+_ROUTE_INPUTS = ("pickup_date", *ROUTE, "trip_distance", "trip_duration_minutes", "fare_amount", "speed_mph")
+_ZONE_HOUR_INPUTS = (
+    *_ROUTE_INPUTS,
+    "pickup_hour",
+    "total_amount",
+    "passenger_count",
+    "is_airport_pickup",
+    "is_airport_dropoff",
+)
+_TIME_PATTERN_INPUTS = (
+    *_ROUTE_INPUTS,
+    "pickup_day_of_week",
+    "time_of_day",
+    "tip_amount",
+    "total_amount",
+    "payment_type",
+)
+_MODEL_ROW_INPUTS = ("trip_id", "fare_amount", "total_amount", *FEATURES)
+_SCORING_INPUTS = ("trip_id", "is_training", TARGET, *SAMPLE_FEATURES)
+_DEMAND_INPUTS = (*cleaning.PICKUP_KEY, "fare_amount", "trip_distance", "passenger_count")
+
+
+def _stored_mart(spark: SparkSession, data_dir: str, mart: marts.Mart, inputs: Sequence[str]) -> DataFrame:
+    warehouse = one_off.with_valid_trips(spark, data_dir, inputs)
     return mart.rebuild(warehouse, warehouse.read(fare_job.VALID_TRIPS))
 
 
@@ -50,17 +77,17 @@ def ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of trips, revenue, averages and airport shares per pickup zone and hour."""
-    return _stored_mart(spark, data_dir, marts.ZONE_HOURS)
+    return _stored_mart(spark, data_dir, marts.ZONE_HOURS, _ZONE_HOUR_INPUTS)
 
 
 def daily_time_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of demand, revenue, zone coverage and payment mix per date and time of day."""
-    return _stored_mart(spark, data_dir, marts.TIME_PATTERNS)
+    return _stored_mart(spark, data_dir, marts.TIME_PATTERNS, _TIME_PATTERN_INPUTS)
 
 
 def location_pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of directed routes that have at least five trips in a day."""
-    return _stored_mart(spark, data_dir, marts.ROUTES)
+    return _stored_mart(spark, data_dir, marts.ROUTES, _ROUTE_INPUTS)
 
 
 def hourly_revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,24 +97,25 @@ def hourly_revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare model's stored data set: target, features and the side of the split."""
-    return fare_job.store_model_rows(one_off.with_valid_trips(spark, data_dir))
+    return fare_job.store_model_rows(one_off.with_valid_trips(spark, data_dir, _MODEL_ROW_INPUTS))
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored RMSE, MAE and correlation of the fare formula over the whole test side."""
-    return fare_job.store_metrics(one_off.with_model_rows(spark, data_dir))
+    return fare_job.store_metrics(one_off.with_model_rows(spark, data_dir, _SCORING_INPUTS))
 
 
 def registry_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored registry row of the evaluated fare formula."""
-    warehouse = one_off.with_model_rows(spark, data_dir)
+    warehouse = one_off.with_model_rows(spark, data_dir, _SCORING_INPUTS)
     fare_job.store_metrics(warehouse)
     return fare_job.store_entry(warehouse)
 
 
 def batch_predictions(spark: SparkSession, data_dir: str, sample_size: int = 1000) -> DataFrame:
     """The stored sample of scored test trips, with their features, errors and flags."""
-    return fare_job.store_predictions(one_off.with_model_rows(spark, data_dir), sample_size)
+    warehouse = one_off.with_model_rows(spark, data_dir, _SCORING_INPUTS)
+    return fare_job.store_predictions(warehouse, sample_size)
 
 
 def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +125,7 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trip counts and averages per pickup zone and hour."""
-    return demand_job.store_hourly_demand(one_off.with_clean_trips(spark, data_dir))
+    return demand_job.store_hourly_demand(one_off.with_clean_trips(spark, data_dir, _DEMAND_INPUTS))
 
 
 def demand_features(

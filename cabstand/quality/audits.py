@@ -12,11 +12,13 @@ from cabstand.defaults import YEAR_FILES
 from cabstand.functions.aggregates import percent, sum_if
 from cabstand.functions.clock import SECONDS_PER_HOUR, seconds_between, wall_time
 from cabstand.functions.trips import DROPOFF, PICKUP, ROUTE, has_route
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.frames import stack
+from cabstand.operators.joins import broadcast_if_small, hinted_by_size, join_null_safe
 from cabstand.operators.quantiles import cumulative_counts, nearest_rank
 from cabstand.operators.rules import DROP, any_failed, with_action
-from cabstand.plans.cleaning import PICKUP_KEY, came_in, is_plausible
-from cabstand.plans.validation import TRIP_RULES, with_trip_columns
+from cabstand.runtime.scratch import materialize
+from cabstand.trips.cleaning import PICKUP_KEY, came_in, is_plausible
+from cabstand.trips.validation import TRIP_RULES, with_trip_columns
 
 
 def removed_duplicates(raw: DataFrame) -> DataFrame:
@@ -24,32 +26,46 @@ def removed_duplicates(raw: DataFrame) -> DataFrame:
 
     A further copy of a record is ``repeated``. Another record with the survivor's dropoff time and
     zone is the same trip, ``resent``. Any other is a different trip that was ``merged`` by mistake.
+
+    Few pickups have more than one record number, and only their records are looked at a second time.
     """
-    journey = (*PICKUP_KEY, DROPOFF, "dolocationid")
     plausible = raw.where(is_plausible())
-    journeys = (
-        plausible.groupBy(*journey, "trip_id", "fare_amount")
-        .agg(F.count("*").alias("rows"))
-        .groupBy(*journey)
+    pickups = plausible.groupBy(*PICKUP_KEY).agg(
+        F.count("*").alias("rows"),
+        (F.min("trip_id") < F.max("trip_id")).alias("contested"),
+        F.min("trip_id").alias("kept_id"),
+        F.min_by(DROPOFF, "trip_id").alias("kept_dropoff"),
+        F.min_by("dolocationid", "trip_id").alias("kept_zone"),
+    )
+    survivor = (*PICKUP_KEY, "kept_id", "kept_dropoff", "kept_zone")
+    # One row per contested pickup, and one per date for all the others.
+    groups = materialize(
+        pickups.groupBy(
+            F.to_date(PICKUP).alias("pickup_date"),
+            *(F.when(F.col("contested"), F.col(name)).alias(name) for name in survivor),
+        ).agg(F.sum("rows").alias("input_rows"), F.count("*").alias("kept_rows"))
+    )
+    contested = hinted_by_size(groups.where(F.col("kept_id").isNotNull()).select("pickup_date", *survivor))
+    same_end = (F.col(DROPOFF) == F.col("kept_dropoff")) & F.equal_null("dolocationid", "kept_zone")
+    displaced = (
+        join_null_safe(plausible, contested, PICKUP_KEY, "inner")
+        .where(F.col("trip_id") != F.col("kept_id"))
+        .select("pickup_date", "trip_id", "fare_amount", same_end.alias("resent"))
+        .distinct()
+    )
+    resent = F.col("resent")
+    return (
+        stack([groups, displaced])
+        .groupBy("pickup_date")
         .agg(
-            F.min("trip_id").alias("trip_id"),
-            F.sum("rows").alias("rows"),
-            F.count("*").alias("records"),
-            F.sum("fare_amount").alias("fare"),
+            F.sum("input_rows").alias("input_rows"),
+            F.sum("kept_rows").alias("kept_rows"),
+            (F.sum("input_rows") - F.sum("kept_rows") - F.count(resent)).alias("repeated_rows"),
+            F.count_if(resent).alias("resent_trips"),
+            F.count_if(~resent).alias("merged_trips"),
+            sum_if(~resent, F.col("fare_amount")).alias("merged_fare"),
         )
     )
-    survivors = plausible.groupBy(*PICKUP_KEY).agg(F.min("trip_id").alias("trip_id"))
-    # The join is on the record number, which is unique on both sides however crowded a pickup is.
-    marked = journeys.join(survivors.select("trip_id", F.lit(True).alias("kept")), "trip_id", "left")
-    kept, records = F.col("kept").isNotNull(), F.col("records")
-    return marked.groupBy(F.to_date(PICKUP).alias("pickup_date")).agg(
-        F.sum("rows").alias("input_rows"),
-        F.count_if(kept).alias("kept_rows"),
-        F.sum(F.col("rows") - records).alias("repeated_rows"),
-        sum_if(kept, records - 1).alias("resent_trips"),
-        sum_if(~kept, records).alias("merged_trips"),
-        sum_if(~kept, F.col("fare")).alias("merged_fare"),
-    )
 
 
 def reconcile_jobs(raw: DataFrame, pattern: str = YEAR_FILES) -> DataFrame:

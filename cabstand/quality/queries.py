@@ -10,13 +10,13 @@ from cabstand.defaults import FRESHNESS_CHECKED_AT
 from cabstand.functions.trips import DROPOFF, PICKUP
 from cabstand.operators.profile import profile_columns
 from cabstand.operators.rules import rule_report
-from cabstand.plans import quality_log
-from cabstand.plans.cleaning import read_year_trips
-from cabstand.plans.validation import TRIP_RULES, checked_trips, read_valid_trips
 from cabstand.quality import audits, reports
+from cabstand.runlog import quality_log
+from cabstand.runtime.scratch import materialize
 from cabstand.sources.datasets import read_trips
-from cabstand.sources.scratch import materialize
 from cabstand.sources.warehouse import Warehouse
+from cabstand.trips.cleaning import read_year_trips
+from cabstand.trips.validation import TRIP_RULES, checked_trips, read_valid_trips
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from cabstand.functions.aggregates import percent, sum_if
 from cabstand.functions.text import quoted
 from cabstand.operators.rules import DROP, Rule, any_failed, failed_names, rule_report, with_action
-from cabstand.plans.cleaning import DEMAND_RULES, clean
-from cabstand.plans.validation import TRIP_RULES, checked_trips, with_trip_columns
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
+from cabstand.trips.cleaning import DEMAND_RULES, clean
+from cabstand.trips.validation import TRIP_RULES, checked_trips, with_trip_columns
 
 QUARANTINE = Table("quarantined_trips", "Records that the fare job drops, whole, with the reasons")
 QUALITY_ALERTS = Table(

@@ -1 +1 @@
-"""The event log of job runs: writing it, and reports on it."""
+"""The logs that job runs keep, and reports on them."""

@@ -16,7 +16,7 @@ from cabstand.functions.text import json_object
 from cabstand.functions.trips import flag
 from cabstand.operators.paths import cheapest_paths
 from cabstand.operators.running import running_totals
-from cabstand.sources.scratch import materialize
+from cabstand.runtime.scratch import materialize
 
 FINAL_STATES = ("COMPLETED", "FAILED", "CANCELED")
 

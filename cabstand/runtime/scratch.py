@@ -10,7 +10,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.sources import filesystem
+from cabstand.runtime import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

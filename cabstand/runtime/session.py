@@ -8,6 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run adds up the rows of all its batches from these.
+    "spark.sql.streaming.numRecentProgressUpdates": "10000",
+}
+
 
 def build_session(app_name: str = "cabstand") -> SparkSession:
     """The active session, or a new one. Master, memory and the rest come from ``spark-submit``.
@@ -15,8 +22,7 @@ def build_session(app_name: str = "cabstand") -> SparkSession:
     The library relies on adaptive execution, which is on by default, to split skewed joins and
     writes. Its results do not depend on the session's time zone or on ANSI mode.
     """
-    settings = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
-    builder = SparkSession.builder.appName(app_name).config(map=settings)
+    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 

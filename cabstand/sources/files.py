@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabstand.operators.frames import small_frame
-from cabstand.sources import filesystem
+from cabstand.runtime import filesystem
 
 BATCH_LIMIT_SETTING = "spark.cabstand.maxBatchBytes"
 DEFAULT_BATCH_LIMIT = 1024**4

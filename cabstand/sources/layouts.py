@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 from cabstand.functions.encoding import exact_cast
 from cabstand.functions.text import quoted
 from cabstand.operators.frames import ship_with_tasks, small_frame, stack
+from cabstand.runtime.filesystem import glob_escape
 from cabstand.sources.files import TRIP_COLUMNS, name_glob
-from cabstand.sources.filesystem import glob_escape
 
 ship_with_tasks(__name__)
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from cabstand.sources import filesystem
+from cabstand.runtime import filesystem
 
 
 @dataclass(frozen=True)

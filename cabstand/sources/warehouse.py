@@ -15,16 +15,17 @@ import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabstand.functions.text import quoted, sql_string
 from cabstand.operators.frames import spread
 from cabstand.operators.keys import require_key
-from cabstand.sources import filesystem
+from cabstand.runtime import filesystem
+from cabstand.runtime.scratch import scratch_folder
 from cabstand.sources.catalog import Table, register
 from cabstand.sources.files import batch_limit
-from cabstand.sources.scratch import scratch_folder
 from cabstand.sources.table_folders import TableFolders, Version
 
 
@@ -119,6 +120,13 @@ class Warehouse:
         writer = stream_writer(_laid_out(table, rows), self.checkpoint(table.name, table), every)
         return writer.format("parquet").partitionBy(*table.partition_by).start(folder)
 
+    def catch_up(self, table: Table, rows: DataFrame) -> int:
+        """Append all that a stream has to offer now, and return the number of rows written."""
+        stream = self.append_stream(table, rows.observe("written", F.count("*")))
+        stream.awaitTermination()
+        observed = (batch.observedMetrics for batch in stream.recentProgress)
+        return sum(metrics["written"][0] for metrics in observed if "written" in metrics)
+
     def ensure(self, table: Table, schema: StructType) -> Version:
         """Create the table, or add the columns that it lacks."""
         folders = self._folders(table)

@@ -19,10 +19,12 @@ from cabstand.models import dataset, evaluation, scoring
 from cabstand.models.dataset import read_model_rows
 from cabstand.operators.frames import labelled_rows
 from cabstand.operators.rules import WARN, failed_names, with_action
-from cabstand.plans import cleaning, demand_job, fare_job, marts, one_off, quality_log, validation
-from cabstand.plans.validation import read_valid_trips
+from cabstand.plans import demand_job, fare_job, marts, one_off
+from cabstand.runlog import quality_log
 from cabstand.sources.datasets import read_trips
 from cabstand.sources.warehouse import Warehouse
+from cabstand.trips import cleaning, validation
+from cabstand.trips.validation import read_valid_trips
 
 
 def _encoded(spark: SparkSession, data_dir: str, columns: dict[str, Column], *inputs: str) -> DataFrame:

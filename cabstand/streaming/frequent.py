@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabstand.functions.trips import ROUTE, has_route
-from cabstand.plans.validation import valid_trips
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
 from cabstand.streaming import sinks
+from cabstand.trips.validation import valid_trips
 
 COUNTERS = 2000
 ROUTE_COUNTERS = Table(

@@ -17,12 +17,12 @@ from cabstand.functions.trips import PICKUP, ROUTE, first_label
 from cabstand.models.scoring import ACTUAL, PREDICTED, score
 from cabstand.operators.keys import first_arrival_per_key
 from cabstand.operators.rules import DROP, WARN, any_failed, with_action
-from cabstand.plans.cleaning import PICKUP_KEY, came_in, is_plausible, zone_hour
 from cabstand.plans.marts import by_route
-from cabstand.plans.validation import TRIP_RULES, valid_trips, with_trip_columns
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
 from cabstand.streaming import sinks
+from cabstand.trips.cleaning import PICKUP_KEY, came_in, is_plausible, zone_hour
+from cabstand.trips.validation import TRIP_RULES, valid_trips, with_trip_columns
 
 CLEAN_TRIPS = Table("live_clean_trips", "Plausible trips as they arrive, each pickup once")
 HOURLY_DEMAND = Table(

@@ -1,6 +1,6 @@
 """The demand job's view of a trip: plausible records, each pickup counted once.
 
-Unlike :mod:`cabstand.plans.validation` it sets no upper limits and needs no vendor, because a badly
+Unlike :mod:`cabstand.trips.validation` it sets no upper limits and needs no vendor, because a badly
 metered trip was still a passenger looking for a cab. It does remove repeats.
 """
 

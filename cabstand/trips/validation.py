@@ -1,7 +1,7 @@
 """The fare job's view of a trip: which records are valid, and the columns derived for them.
 
 Everything here works row by row, so it serves batches and streams alike and never shuffles.
-Repeated records are all kept. The demand job cleans differently, see :mod:`cabstand.plans.cleaning`.
+Repeated records are all kept. The demand job cleans differently, see :mod:`cabstand.trips.cleaning`.
 """
 
 from __future__ import annotations
