@@ -78,4 +78,4 @@ def frequent_routes(warehouse: Warehouse, share: float = 0.005, counters: int =
     summaries = warehouse.read(ROUTE_COUNTERS)
     latest = summaries.where(F.col(sinks.BATCH) == summaries.agg(F.max(sinks.BATCH)).scalar())
     enough = F.col("total_trips") * (share - 1 / counters)
-    return latest.where(F.col("estimated_trips") >= enough).drop(sinks.BATCH)
+    return latest.where(F.col("estimated_trips") >= enough).drop(sinks.BATCH, "slot")
