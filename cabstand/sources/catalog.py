@@ -54,16 +54,19 @@ def register(spark: SparkSession, name: str, table: Table, version: Version) ->
     if table.key:
         properties["primary_key"] = ",".join(table.key)
     partitions = ", ".join(map(quoted, table.partition_by))
+    # Spark drops the schema and partitioning of a table that is created on a stream's partitions.
+    first_location = f"{version.folder}.empty" if partitions else version.folder
     spark.sql(
         f"""
         CREATE TABLE {name} ({version.schema.toNullable().toDDL()})
         USING parquet
         OPTIONS (partitionOverwriteMode 'dynamic')
         {f"PARTITIONED BY ({partitions})" if partitions else ""}
-        LOCATION {sql_string(version.folder)}
+        LOCATION {sql_string(first_location)}
         COMMENT {sql_string(table.comment)}
         TBLPROPERTIES ({", ".join(f"'{key}' = {sql_string(text)}" for key, text in properties.items())})
         """
     )
     if partitions:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.folder)}")
         spark.catalog.recoverPartitions(name)

@@ -34,22 +34,22 @@ def landed_schema(spark: SparkSession, source: str) -> StructType:
         return StructType.fromDDL(TRIP_COLUMNS)
 
 
-def name_glob(folder: str, pattern: str) -> str:
-    """The glob for the names in a folder that fit a pattern in which only ``*`` is special."""
-    name = "*".join(filesystem.glob_escape(piece) for piece in pattern.split("*"))
-    return f"{filesystem.glob_escape(folder.rstrip('/'))}/{name}"
+def matching_globs(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
+    """A glob for each pattern that some name in the folder fits. Only ``*`` is special in a pattern.
 
-
-def read_matching(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The rows of the files whose name fits the pattern. Other files' rows are never read.
-
-    A pattern without a match gives no rows, whereas a folder that does not exist is an error.
+    It is normal for a pattern to have no match, whereas a folder that does not exist is an error.
     """
-    glob = name_glob(folder, pattern)
-    if filesystem.glob_matches(spark, glob):
-        return spark.read.option("mergeSchema", True).parquet(glob)
     if not filesystem.is_folder(spark, folder):
         raise FileNotFoundError(f"no such folder: {folder}")
+    names = ("*".join(map(filesystem.glob_escape, pattern.split("*"))) for pattern in patterns)
+    globs = (f"{filesystem.glob_escape(folder.rstrip('/'))}/{name}" for name in names)
+    return [glob for glob in globs if filesystem.glob_matches(spark, glob)]
+
+
+def read_matching(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The rows of the files whose name fits the pattern. Other files' rows are never read."""
+    if globs := matching_globs(spark, folder, pattern):
+        return spark.read.option("mergeSchema", True).parquet(*globs)
     return small_frame(spark, [], TRIP_COLUMNS)
 
 

@@ -20,7 +20,7 @@ from cabstand.functions.encoding import exact_cast
 from cabstand.functions.text import quoted
 from cabstand.operators.frames import ship_with_tasks, small_frame, stack
 from cabstand.runtime.filesystem import glob_escape
-from cabstand.sources.files import TRIP_COLUMNS, name_glob
+from cabstand.sources.files import TRIP_COLUMNS, matching_globs
 
 ship_with_tasks(__name__)
 
@@ -86,7 +86,7 @@ def read_mixed_layouts(
     declared = StructType.fromDDL(columns)
     scans = [
         spark.read.parquet(*map(glob_escape, paths))
-        for paths in files_by_layout(spark, [name_glob(folder, pattern) for pattern in patterns])
+        for paths in files_by_layout(spark, matching_globs(spark, folder, *patterns))
     ] or [small_frame(spark, [], columns)]
     rows = stack(conform(scan, declared) for scan in scans)
     placed = {name.lower() for name in declared.names} | {UNFIT_COLUMNS}
