@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.aggregates import sum_if
+from cabstand.functions.aggregates import error_metrics, sum_if
 from cabstand.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, Period, from_hour_number, hour_number
 from cabstand.functions.trips import DROPOFF
+from cabstand.operators.frames import labelled_rows, stack
 from cabstand.operators.series import fill_gaps
 from cabstand.runtime.scratch import materialize
 
@@ -65,6 +66,26 @@ def forecast_week(hourly: DataFrame, history: Period, prior_trips: float = 10) -
     )
 
 
+def backtest(hourly: DataFrame, period: Period, weeks: int = 4) -> DataFrame:
+    """The errors of forecast and baseline in each of the last weeks of a period of whole weeks.
+
+    Each week is forecast from all of the period that lies before it, as it would have been at the time.
+    """
+    hourly = materialize(hourly)
+    methods = {name: [F.col(f"{name}_trips").alias("expected")] for name in ("forecast", "baseline")}
+
+    def trial(weeks_back: int) -> DataFrame:
+        history = Period(period.first, period.last - timedelta(weeks=weeks_back))
+        week = F.lit(history.last + timedelta(days=1)).alias("week_start")
+        return forecast_week(hourly, history).select(week, "actual_trips", labelled_rows("method", methods))
+
+    return (
+        stack(map(trial, range(1, weeks + 1)))
+        .groupBy("week_start", "method")
+        .agg(*error_metrics("expected", "actual_trips", "row_count", "rmse", "mae", "bias"))
+    )
+
+
 def freed_cabs_per_hour(clean_trips: DataFrame, turnaround: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Cabs that become free to pick up in each zone and hour, in the shape of hourly demand."""
     free_at = F.col(DROPOFF) + F.lit(turnaround)

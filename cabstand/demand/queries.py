@@ -48,6 +48,11 @@ def demand_forecast(spark: SparkSession, data_dir: str, history: Period = FORECA
     return forecast.forecast_week(read_zone_demand(spark, data_dir), history)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """How the forecast and its baseline would have done in each of the last four weeks."""
+    return forecast.backtest(read_zone_demand(spark, data_dir), period)
+
+
 def surge_pricing(spark: SparkSession, data_dir: str, history: Period = FORECAST_HISTORY) -> DataFrame:
     """Next week's price multiplier per zone and hour, from forecast pickups and forecast free cabs."""
     supply = forecast.freed_cabs_per_hour(read_clean_trips(spark, data_dir))

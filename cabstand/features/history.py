@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.demand.statistics import statistics_by_date
@@ -16,6 +16,7 @@ from cabstand.functions.trips import (
     duration_seconds,
     has_credible_duration,
     has_route,
+    whole_cents,
 )
 from cabstand.operators.frames import labelled_rows
 from cabstand.operators.joins import look_up
@@ -33,7 +34,7 @@ def route_history(trips: DataFrame, look_back: timedelta = timedelta(days=28)) -
     them ``look_back`` later, and each pickup reads the totals as they stand.
     """
     # Whole cents leave a total exactly as they entered it. Rounding only touches the tiny rest.
-    cents = F.floor(F.col("fare_amount") * 100 + 0.5)
+    cents = whole_cents(F.col("fare_amount"))
     amounts = {
         "seconds": duration_seconds(F.col(PICKUP), F.col(DROPOFF)),
         "cents": cents,

@@ -20,6 +20,7 @@ DAYTIME_HOURS = {"morning": (6, 11), "afternoon": (12, 17), "evening": (18, 21)}
 TIMES_OF_DAY = (*DAYTIME_HOURS, "night")
 CATEGORY_MILES_BELOW = {"court": 2, "moyen": 10}
 PAYMENT_CODES = {"credit": (1,), "cash": (2,), "other": (3, 4, 5)}
+METER_RATE_CODE = 1
 SEASON_MONTHS = {"spring": (3, 5), "summer": (6, 8), "autumn": (9, 11)}
 WEEKEND_DAYS = (1, 7)
 MAX_TRIP_MINUTES = 180
@@ -48,6 +49,11 @@ def duration_minutes(pickup: Column, dropoff: Column) -> Column:
     return duration_seconds(pickup, dropoff) / 60
 
 
+def whole_cents(amount: Column) -> Column:
+    """An amount of money to the nearest cent, halves up."""
+    return F.floor(amount * 100 + 0.5)
+
+
 def guarded_speed(miles: Column, minutes: Column) -> Column:
     """Miles per hour, or 0 for a trip that took no time."""
     return F.when(minutes > 0, miles / minutes * 60).otherwise(0.0)

@@ -94,6 +94,25 @@ def _cross_validate(parts: Sequence[Moments], penalty: float) -> tuple[float, fl
     return math.sqrt(pooled), math.sqrt(worst)
 
 
+def weigh_terms(rows: DataFrame) -> DataFrame:
+    """What each term but the intercept is worth: the test RMSE when the formula is refitted without it.
+
+    Unlike a weight's size, this accounts for terms that can stand in for each other. All refits come
+    from one scan. Without rows on both sides there is no result.
+    """
+    sides = moments_by_fold(rows, term_inputs(), F.col(TARGET), F.col("is_training"))
+    report = []
+    if len(sides) == 2:
+        training, testing = sides[True], sides[False]
+        weights = training.fit()
+        complete = testing.rmse(weights)
+        for index, term in list(enumerate(TERMS))[1:]:
+            reduced = testing.without(index).rmse(training.without(index).fit())
+            report.append((term, weights[index], complete, reduced, reduced - complete))
+    columns = "term string, weight double, test_rmse double, test_rmse_without double, rmse_increase double"
+    return small_frame(rows.sparkSession, report, columns)
+
+
 def fit_per_zone(rows: DataFrame, min_rows: int = 30, max_squared_correlation: float = 0.9999) -> DataFrame:
     """A distance-and-time fare model per pickup zone, tested against the city-wide formula.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.defaults import BASELINE_PERIOD, HOLDOUT_START, RETRAINING_PERIOD
 from cabstand.functions.clock import Period, wall_time
-from cabstand.models import diagnostics, drift, evaluation, fitting, learned, registry, root_causes
+from cabstand.models import diagnostics, drift, evaluation, fitting, intervals, learned, registry, root_causes
 from cabstand.models.dataset import TARGET, compare_splits, held_out, numeric_inputs, read_model_rows
 from cabstand.models.formula import CURRENT_WEIGHTS, ORIGINAL_WEIGHTS
 from cabstand.models.scoring import ACTUAL, ERRORS, FLAGS, PREDICTED, score
@@ -148,6 +148,16 @@ def tune_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitting.tune(Warehouse.scratch(spark), read_model_rows(spark, data_dir))
 
 
+def fare_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the test error grows when the formula is refitted without each of its terms."""
+    return fitting.weigh_terms(read_model_rows(spark, data_dir))
+
+
+def fare_quote_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price ranges around the formula that hold nine totals in ten, and how they do on the test side."""
+    return intervals.quote_ranges(score(read_model_rows(spark, data_dir)))
+
+
 def zone_fare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small fare model per pickup zone, next to the city-wide formula."""
     return fitting.fit_per_zone(read_model_rows(spark, data_dir))

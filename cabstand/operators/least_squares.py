@@ -7,6 +7,7 @@ cross-validation costs one scan.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,10 @@ class Moments:
     def rows(self) -> float:
         return float(self.products[0, 0])
 
+    def without(self, index: int) -> Moments:
+        """The moments as they would be if one input had been left out."""
+        return Moments(np.delete(np.delete(self.products, index, axis=0), index, axis=1))
+
     def fit(self, penalty: float = 0.0) -> np.ndarray:
         """Minimise the mean squared error plus ``penalty`` times the squared non-constant weights.
 
@@ -48,6 +53,9 @@ class Moments:
         residual = np.append(weights, -1.0)
         return max(float(residual @ self.products @ residual), 0.0)
 
+    def rmse(self, weights: np.ndarray) -> float:
+        return math.sqrt(self.squared_error(weights) / self.rows)
+
 
 def _independent_inputs(gram: np.ndarray) -> list[int]:
     """Eliminate the inputs in order, and keep those of which something is left at their turn."""

@@ -41,6 +41,14 @@ def with_model_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] =
     return _holding(fare_job.MODEL_ROWS, read_model_rows(spark, data_dir).select(*columns))
 
 
+def with_trip_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The raw trips, the valid trips and the model rows, as the fare job leaves them."""
+    warehouse = with_raw_trips(spark, data_dir)
+    fare_job.validate(warehouse)
+    fare_job.extend_model_rows(warehouse)
+    return warehouse
+
+
 def with_year_trips(spark: SparkSession, data_dir: str) -> Warehouse:
     return _holding(demand_job.YEAR_TRIPS, cleaning.read_year_trips(spark, data_dir))
 

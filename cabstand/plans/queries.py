@@ -12,14 +12,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.defaults import FORECAST_HISTORY, REPORTING_PERIOD
-from cabstand.functions.clock import wall_time
+from cabstand.defaults import BASELINE_PERIOD, FORECAST_HISTORY, REPORTING_PERIOD
+from cabstand.functions.clock import Period, wall_time
 from cabstand.functions.trips import ROUTE
 from cabstand.models.dataset import FEATURES, TARGET
 from cabstand.models.scoring import SAMPLE_FEATURES
-from cabstand.plans import demand_job, fare_job, marts, one_off
+from cabstand.plans import demand_job, fare_job, marts, monitoring_job, one_off
 from cabstand.sources.catalog import Table
 from cabstand.sources.datasets import trips_path
+from cabstand.sources.inventory import describe_columns
 from cabstand.sources.layouts import read_mixed_layouts
 from cabstand.sources.warehouse import Warehouse
 from cabstand.trips import cleaning
@@ -62,6 +63,18 @@ def fare_job_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return fare_job.table_report(warehouse)
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the fare job, and list every column of its tables with its type, role and completeness."""
+    warehouse = Warehouse.scratch(spark)
+    fare_job.run(warehouse, trips_path(data_dir))
+    return describe_columns(warehouse, fare_job.TABLES)
+
+
+def monitoring_alerts(spark: SparkSession, data_dir: str, baseline: Period = BASELINE_PERIOD) -> DataFrame:
+    """Run the monitoring job, and list what its checks of rules, prices, errors and drift flag."""
+    return monitoring_job.run(one_off.with_trip_tables(spark, data_dir), baseline)
+
+
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip files through the raw table into the table of valid trips."""
     warehouse = one_off.with_raw_trips(spark, data_dir)

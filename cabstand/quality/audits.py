@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from cabstand.defaults import YEAR_FILES
 from cabstand.functions.aggregates import percent, sum_if
 from cabstand.functions.clock import SECONDS_PER_HOUR, seconds_between, wall_time
-from cabstand.functions.trips import DROPOFF, PICKUP, ROUTE, has_route
+from cabstand.functions.trips import DROPOFF, PICKUP, ROUTE, has_route, whole_cents
 from cabstand.operators.frames import stack
 from cabstand.operators.joins import broadcast_if_small, hinted_by_size, join_null_safe
 from cabstand.operators.quantiles import cumulative_counts, nearest_rank
-from cabstand.operators.rules import DROP, any_failed, with_action
 from cabstand.runtime.scratch import materialize
 from cabstand.trips.cleaning import PICKUP_KEY, came_in, is_plausible
-from cabstand.trips.validation import TRIP_RULES, with_trip_columns
+from cabstand.trips.validation import is_valid, with_trip_columns
 
 
 def removed_duplicates(raw: DataFrame) -> DataFrame:
@@ -70,9 +69,8 @@ def removed_duplicates(raw: DataFrame) -> DataFrame:
 
 def reconcile_jobs(raw: DataFrame, pattern: str = YEAR_FILES) -> DataFrame:
     """Per pickup date, the records that both jobs keep, that only one does, and that neither does."""
-    for_fares = F.col("vendorid").isNotNull() & ~any_failed(with_action(TRIP_RULES, DROP))
     judged = with_trip_columns(raw).withColumns(
-        {"for_fares": for_fares, "for_demand": came_in(pattern) & is_plausible()}
+        {"for_fares": is_valid(), "for_demand": came_in(pattern) & is_plausible()}
     )
     candidate = F.col("for_demand")
     # Records that the demand job would not even consider fall into one group per date.
@@ -136,7 +134,7 @@ def unusual_fares(trips: DataFrame, min_trips: int = 5, spreads: int = 3) -> Dat
     """
     cents, q1, q3 = F.col("fare_cents"), F.col("q1_cents"), F.col("q3_cents")
     fares = trips.where(has_route()).select(
-        "trip_id", *ROUTE, F.floor(F.col("fare_amount") * 100 + 0.5).alias("fare_cents")
+        "trip_id", *ROUTE, whole_cents(F.col("fare_amount")).alias("fare_cents")
     )
     quartiles = (
         cumulative_counts(fares, ROUTE, cents, few_values=True)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import percent, sum_if
 from cabstand.functions.text import quoted
-from cabstand.operators.rules import DROP, Rule, any_failed, failed_names, rule_report, with_action
+from cabstand.operators.rules import DROP, Rule, failed_names, rule_report, with_action
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
 from cabstand.trips.cleaning import DEMAND_RULES, clean
-from cabstand.trips.validation import TRIP_RULES, checked_trips, with_trip_columns
+from cabstand.trips.validation import TRIP_RULES, checked_trips, is_valid, with_trip_columns
 
 QUARANTINE = Table("quarantined_trips", "Records that the fare job drops, whole, with the reasons")
 QUALITY_ALERTS = Table(
@@ -39,12 +39,11 @@ ALERTING_RULES = tuple(
 
 def rejected(raw: DataFrame, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
     """Exactly the records that are not valid trips, each with all its ``reasons``."""
-    drop_rules = with_action(rules, DROP)
-    no_vendor = F.col("vendorid").isNull()
-    reasons = F.when(no_vendor, F.array(F.lit("missing_vendor"))).otherwise(failed_names(drop_rules))
+    broken = failed_names(with_action(rules, DROP))
+    reasons = F.when(F.col("vendorid").isNull(), F.array(F.lit("missing_vendor"))).otherwise(broken)
     return (
         with_trip_columns(raw)
-        .where(no_vendor | any_failed(drop_rules))
+        .where(~is_valid(rules))
         .select(*map(quoted, raw.columns), reasons.alias("reasons"))
         .withColumns({"reasons": F.array_join("reasons", ","), "reason_count": F.size("reasons")})
     )

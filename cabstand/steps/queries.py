@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from cabstand.defaults import REPORTING_PERIOD
 from cabstand.demand.statistics import zone_statistics
-from cabstand.functions.text import quoted
 from cabstand.functions.trips import DROPOFF, PICKUP, ROUTE, paid_by
 from cabstand.models import dataset, evaluation, scoring
 from cabstand.models.dataset import read_model_rows
-from cabstand.operators.frames import labelled_rows
 from cabstand.operators.rules import WARN, failed_names, with_action
 from cabstand.plans import demand_job, fare_job, marts, one_off
 from cabstand.runlog import quality_log
 from cabstand.sources.datasets import read_trips
+from cabstand.sources.inventory import describe_columns
 from cabstand.sources.warehouse import Warehouse
 from cabstand.trips import cleaning, validation
 from cabstand.trips.validation import read_valid_trips
@@ -43,13 +42,8 @@ def _zone_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types that ingestion found in the files, and how many values each has."""
-    raw = one_off.with_raw_trips(spark, data_dir).read(fare_job.RAW_TRIPS)
-    columns = {
-        name: [F.lit(data_type).alias("data_type"), F.col(quoted(name)).alias("filled_rows")]
-        for name, data_type in raw.dtypes
-    }
-    counts = raw.agg(*(F.count(quoted(name)).alias(name) for name in columns))
-    return counts.select(labelled_rows("column_name", columns))
+    columns = describe_columns(one_off.with_raw_trips(spark, data_dir), [fare_job.RAW_TRIPS])
+    return columns.select("column_name", "data_type", "filled_rows")
 
 
 def sink_stream_append(spark: SparkSession, data_dir: str) -> DataFrame:

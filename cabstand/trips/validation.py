@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions import trips as trip
 from cabstand.functions.trips import DROPOFF, PICKUP
-from cabstand.operators.rules import DROP, WARN, Rule, enforce
+from cabstand.operators.rules import DROP, WARN, Rule, any_failed, enforce, with_action
 from cabstand.sources.datasets import read_trips
 
 # What a valid trip looks like. Odd tips and totals are counted but stay in.
@@ -62,6 +62,11 @@ def checked_trips(raw: DataFrame) -> DataFrame:
     return with_trip_columns(from_known_vendor(raw))
 
 
+def is_valid(rules: Sequence[Rule] = TRIP_RULES) -> Column:
+    """Whether a record with the derived columns is one of the :func:`valid_trips`. Never null."""
+    return F.col("vendorid").isNotNull() & ~any_failed(with_action(rules, DROP))
+
+
 def valid_trips(raw: DataFrame, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
     """The records that pass every drop rule, with all their columns and the derived ones."""
     return enforce(checked_trips(raw), rules)
