@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
+import math
+from contextlib import redirect_stdout
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -45,6 +49,20 @@ def defined(name: str, data_dir: str) -> pa.Table:
     return run_sql(DEFINITIONS[name], data_dir)
 
 
+def defined_frame(name: str, data_dir: str) -> pd.DataFrame:
+    return defined(name, data_dir).to_pandas()
+
+
+def as_pandas(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that the last digits of a double cannot reorder rows."""
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
@@ -71,3 +89,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             raise AssertionError(
                 f"{name} differs in {len(differing)} rows, first:\ngot    {first[0]}\nwanted {first[1]}"
             )
+
+
+def assert_near_in_rank(estimate: float, values: pd.Series, share: float, slack: float) -> None:
+    """The estimate of a quantile is off by no more than ``slack`` of the values, counted in order."""
+    ordered = np.sort(values)
+    places = [math.floor((share - slack) * len(ordered)), math.ceil((share + slack) * len(ordered)) + 1]
+    low, high = ordered[np.clip(places, 1, len(ordered)) - 1]
+    assert low <= estimate <= high

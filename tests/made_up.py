@@ -112,11 +112,14 @@ def land(folder: Path, rows: list[dict] | pa.Table, name: str | None = None) ->
     """Let one more trip file land in a folder."""
     folder.mkdir(exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else as_arrow(rows)
-    pq.write_table(table, folder / (name or f"load-{next(_ids)}.parquet"))
+    # Spark skips hidden names, so a running stream never sees half a file.
+    pq.write_table(table, folder / ".landing")
+    (folder / ".landing").rename(folder / (name or f"load-{next(_ids)}.parquet"))
 
 
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     """Write all input tables. Those that are not given are empty."""
+    folder.mkdir(exist_ok=True)
     for name in SCHEMAS:
         pq.write_table(as_arrow(tables.get(name, []), name), folder / f"{name}.parquet")
     return str(folder)
@@ -235,11 +238,12 @@ def _awkward_events(rng: random.Random) -> list[dict]:
     events = []
     for event_id in rng.sample(range(10_000), 1500):
         kind = rng.choice(kinds)
+        since_midnight = timedelta(minutes=30 * rng.randrange(60), microseconds=rng.choice([0, 0, 7]))
         event = {
             "event_id": event_id,
             "job_id": rng.choice([1, 1, 1, 2, 3]),
             "update_id": rng.choice([None, *range(25)]),
-            "event_time": datetime(2024, 3, 10) + timedelta(minutes=30 * rng.randrange(60), microseconds=rng.choice([0, 0, 7])),
+            "event_time": datetime(2024, 3, 10) + since_midnight,
             "event_type": kind,
             "flow_name": rng.choice(flows),
             "details": details(kind),
