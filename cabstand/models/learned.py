@@ -12,10 +12,8 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,21 +48,30 @@ _ZONE_SLOTS = 270
 _ZONES = tuple(f"coalesce(pmod({zone}, {_ZONE_SLOTS}), 0)" for zone in ROUTE)
 
 
-def _pooled(rows: DataFrame, alike: Sequence[str], averaged: Sequence[str]) -> DataFrame:
-    """One average row, with the number of its ``trips``, per combination of the ``alike`` expressions."""
+def _fit_pooled(
+    learner: Pipeline, rows: DataFrame, alike: Sequence[str], averaged: Sequence[str]
+) -> PipelineModel | None:
+    """Fit one average row per combination of the ``alike`` expressions. Without rows there is no model."""
     means = (F.avg(name).alias(name) for name in averaged)
-    return materialize(rows.groupBy(*map(F.expr, alike)).agg(F.count("*").alias("trips"), *means))
+    pooled = materialize(rows.groupBy(*map(F.expr, alike)).agg(F.count("*").alias("trips"), *means))
+    trips = pooled.agg(F.sum("trips")).first()[0]
+    # Weighted by large counts instead of shares, the logistic solver starts far out and can diverge.
+    return learner.fit(pooled.withColumn("share", F.col("trips") / trips)) if trips else None
 
 
 def _with_encoding(learner: Estimator, numbers: Sequence[str], codes: Sequence[str] = ()) -> Pipeline:
     """Put the encoding in front of a learner. A null number counts as 0, an unseen code as none."""
     numeric = {f"_number{i}": f"coalesce(double({sql}), 0)" for i, sql in enumerate(numbers)}
     nominal = {f"_code{i}": sql for i, sql in enumerate(codes)}
-    indicators = [f"{name}_indicators" for name in nominal]
+    indexes, indicators = ([f"{name}_{kind}" for name in nominal] for kind in ("index", "indicators"))
     inputs = ", ".join(f"{sql} AS {name}" for name, sql in (numeric | nominal).items())
     stages = [SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__")]
     if codes:
-        stages.append(OneHotEncoder(inputCols=list(nominal), outputCols=indicators, handleInvalid="keep"))
+        # Only codes that occur get an indicator. One that is always 0 would defeat the exact solver.
+        stages += [
+            StringIndexer(inputCols=list(nominal), outputCols=indexes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexes, outputCols=indicators),
+        ]
     assembler = VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features")
     return Pipeline(stages=[*stages, assembler, learner])
 
@@ -72,24 +79,10 @@ def _with_encoding(learner: Estimator, numbers: Sequence[str], codes: Sequence[s
 def _ridge(label: str, penalty: float) -> LinearRegression:
     # Without standardization the penalty falls on rare codes, and hardly on the rest.
     return LinearRegression(
-        labelCol=label, weightCol="trips", regParam=penalty, standardization=False, solver="normal"
+        labelCol=label, weightCol="share", regParam=penalty, standardization=False, solver="normal"
     )
 
 
-def _fit(learner: Pipeline, pooled: DataFrame) -> PipelineModel | None:
-    return None if pooled.isEmpty() else learner.fit(pooled)
-
-
-def _as_saved(model: PipelineModel, path: str) -> PipelineModel:
-    """Save a model at a path that must not exist yet, and return it as loaded back.
-
-    A freshly fitted classifier holds on to its session, and cannot always be sent to the executors.
-    A loaded one can.
-    """
-    model.save(path)
-    return PipelineModel.load(path)
-
-
 def fit_fare_model(rows: DataFrame) -> PipelineModel | None:
     """Each tariff has its own base, mile and minute price, and another on cards, where tips show."""
     cases = (*_TARIFFS, *(f"{tariff} AND payment_type = 1" for tariff in _TARIFFS))
@@ -99,7 +92,7 @@ def fit_fare_model(rows: DataFrame) -> PipelineModel | None:
     amounts = [_MILES, _MINUTES, "passenger_count"]
     learner = _with_encoding(_ridge(TARGET, 0.05), [*amounts, *prices, *surcharges, *flags], _ZONES)
     alike = [*ROUTE, *flags, "ratecodeid", "payment_type", "time_of_day", "trip_category"]
-    return _fit(learner, _pooled(rows, alike, [*amounts, TARGET]))
+    return _fit_pooled(learner, rows, alike, [*amounts, TARGET])
 
 
 def _with_traffic_hour(trips: DataFrame) -> DataFrame:
@@ -114,29 +107,28 @@ def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
     learner = _with_encoding(_ridge("log_minutes", 0.0002), numbers, ["traffic_hour", *_ZONES])
     labelled = _with_traffic_hour(trips).withColumn("log_minutes", F.ln(_MINUTES))
     alike = [*ROUTE, *_AIRPORTS, "traffic_hour", f"floor({_LOG_MILES}) AS distance_class"]
-    return _fit(learner, _pooled(labelled, alike, [_MILES, "log_minutes"]))
+    return _fit_pooled(learner, labelled, alike, [_MILES, "log_minutes"])
 
 
 def fit_tip_model(rows: DataFrame) -> PipelineModel | None:
     """Tips are a share of the price, so the inputs are what the price depends on."""
-    classifier = LogisticRegression(
-        family="binomial", weightCol="trips", regParam=0.0005, standardization=False, maxIter=25
-    )
-    learner = _with_encoding(classifier, [_LOG_MILES, _LOG_MINUTES, *_AIRPORTS, *_TARIFFS])
+    logistic = GeneralizedLinearRegression(family="binomial", weightCol="share", regParam=0.0005, tol=1e-3)
+    learner = _with_encoding(logistic, [_LOG_MILES, _LOG_MINUTES, *_AIRPORTS, *_TARIFFS])
     classes = [f"floor({_LOG_MILES} * 10) AS distance_class", f"floor({_LOG_MINUTES} * 10) AS time_class"]
     alike = ["double(high_tip) AS label", *_AIRPORTS, "ratecodeid", *classes]
-    return _fit(learner, _pooled(rows, alike, [_MILES, _MINUTES]))
+    return _fit_pooled(learner, rows, alike, [_MILES, _MINUTES])
 
 
 def learn_fares(warehouse: Warehouse, rows: DataFrame, model_path: str) -> DataFrame:
     """Fit the training side, save the model, and predict the test side with it as loaded back.
 
-    The predictions and their metrics are stored. Without training rows there is nothing to learn,
-    and the formula's prediction stands in.
+    ``model_path`` must not exist yet. The predictions and their metrics are stored. Without training
+    rows there is nothing to learn, and the formula's prediction stands in.
     """
     testing = held_out(rows).withColumns({ACTUAL: F.col(TARGET), "formula_total_amount": predict()})
     if model := fit_fare_model(training_side(rows)):
-        predicted = _as_saved(model, model_path).transform(testing)
+        model.save(model_path)
+        predicted = PipelineModel.load(model_path).transform(testing)
     else:
         predicted = testing.withColumn("prediction", F.col("formula_total_amount"))
     stored = warehouse.replace(
@@ -174,7 +166,7 @@ def predict_durations(trips: DataFrame, test_from: date) -> DataFrame:
     )
 
 
-def predict_high_tips(rows: DataFrame, model_path: str) -> DataFrame:
+def predict_high_tips(rows: DataFrame) -> DataFrame:
     """The chance of a high tip for each card-paid test row. The rows must carry ``tip_amount``.
 
     Cash tips are not recorded, so other trips would teach the model nothing but zeros. Without
@@ -187,5 +179,4 @@ def predict_high_tips(rows: DataFrame, model_path: str) -> DataFrame:
     model = fit_tip_model(training_side(labelled))
     if model is None:
         return testing.select("trip_id", "high_tip", F.lit(0.5).alias("probability"))
-    chance = vector_to_array(F.col("probability"))[1].alias("probability")
-    return _as_saved(model, model_path).transform(testing).select("trip_id", "high_tip", chance)
+    return model.transform(testing).select("trip_id", "high_tip", F.col("prediction").alias("probability"))

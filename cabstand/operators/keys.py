@@ -1,4 +1,4 @@
-"""Checking and enforcing that a key occurs once."""
+"""Checking how often a key occurs, and making it occur once."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.operators.frames import shuffle_partitions
+
 
 class KeyViolation(ValueError):
     """Rows hold a null or repeated primary key."""
@@ -22,6 +24,12 @@ def require_key(rows: DataFrame, keys: Sequence[str]) -> None:
         raise KeyViolation(f"null or repeated key: {example.asDict()}")
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key holds more than half of the rows that an even shuffle gives a task."""
+    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    return total is not None and largest > total / shuffle_partitions(rows.sparkSession) / 2
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     """The first row of each key in the given order. Null is a key value like any other.
 

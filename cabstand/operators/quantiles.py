@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.running import running_totals
+from cabstand.operators.running import running_totals, window_totals
 
 
 def cumulative_counts(
@@ -29,19 +29,8 @@ def cumulative_counts(
         .agg(F.count("*").alias("occurrences"))
     )
     occurrences = F.col("occurrences")
-    if not few_values:
-        return running_totals(
-            counts, keys, ["value"], {"rows_up_to": occurrences}, {"group_rows": occurrences}
-        )
-    group = Window.partitionBy(*keys).orderBy("value")
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    entire = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns(
-        {
-            "rows_up_to": F.sum(occurrences).over(so_far),
-            "group_rows": F.sum(occurrences).over(entire),
-        }
-    )
+    add_up = window_totals if few_values else running_totals
+    return add_up(counts, keys, ["value"], {"rows_up_to": occurrences}, {"group_rows": occurrences})
 
 
 def covers(share: Fraction) -> Column:

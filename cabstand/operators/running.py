@@ -1,8 +1,9 @@
 """Running totals over groups of any size.
 
-A window function sends each group to one task, and without a partition key the whole input. This is
-the parallel prefix sum instead: the sorted rows are cut into even slices, each slice is summed on
-its own, and a group that spans slices starts each of them from what the earlier ones held.
+A window function sends each group to one task, and without a partition key the whole input.
+:func:`running_totals` is the parallel prefix sum instead: the sorted rows are cut into even slices,
+each slice is summed on its own, and a group that spans slices starts each of them from what the
+earlier ones held.
 """
 
 from __future__ import annotations
@@ -15,59 +16,74 @@ from pyspark.sql import functions as F
 from cabstand.operators.joins import join_null_safe
 from cabstand.runtime.scratch import materialize
 
+Amounts = Mapping[str, Column]
+
 _SLICE = "_slice"
 
 
-def running_totals(
+def window_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    running: Mapping[str, Column],
-    overall: Mapping[str, Column] | None = None,
+    running: Amounts,
+    overall: Amounts | None = None,
 ) -> DataFrame:
-    """Add sums of non-null amounts within each group of ``keys``, which may be empty.
+    """Add sums of non-null amounts within each group of ``keys``, for groups that fit a task.
 
     The columns named in ``running`` sum up to and including the row, and those in ``overall`` sum
-    the whole group. Rows that tie in ``order`` stay in one slice and add up in any order, so the
-    order should tell apart all but a modest number of rows.
+    the whole group. Rows that tie in ``order`` add up in any order.
+    """
+    group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    entire = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {name: F.sum(amount).over(so_far) for name, amount in running.items()}
+        | {name: F.sum(amount).over(entire) for name, amount in (overall or {}).items()}
+    )
+
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    running: Amounts,
+    overall: Amounts | None = None,
+) -> DataFrame:
+    """The result of :func:`window_totals` for groups of any size, or without any ``keys``.
+
+    Rows that tie in ``order`` stay in one slice, so the order should tell apart all but a modest
+    number of rows.
     """
     overall = overall or {}
-    amounts = {**running, **overall}
     # The cuts come from a sample. Storing the slices keeps them fixed for both passes and retries.
-    sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-    )
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    # Hashing the slices would give some tasks several of them and others none.
+    one_slice_per_task = sliced.repartitionById(sliced.rdd.getNumPartitions() or 1, _SLICE)
+    summed = window_totals(one_slice_per_task, [*keys, _SLICE], order, running, overall)
+
+    carried = F.broadcast(_held_by_other_slices(sliced, keys, running, overall))
+    whole = {name: F.coalesce(F.col(name) + F.col("_carried")[name], name) for name in [*running, *overall]}
+    joined = join_null_safe(summed, carried, [_SLICE, *keys], "left")
+    return joined.withColumns(whole).drop(_SLICE, "_carried")
+
+
+def _held_by_other_slices(
+    sliced: DataFrame, keys: Sequence[str], running: Amounts, overall: Amounts
+) -> DataFrame:
+    """What each piece of a group that spans slices has to add to its own totals, as ``_carried``.
 
+    Only a slice's first and last group can span slices, so there are at most two rows per slice.
+    """
     group = Window.partitionBy(*keys)
     earlier_slices = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    carried = F.struct(
+        *(F.sum(name).over(earlier_slices).alias(name) for name in running),
+        *((F.sum(name).over(group) - F.col(name)).alias(name) for name in overall),
+    )
+    return (
         sliced.groupBy(_SLICE, *keys)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            _SLICE,
-            *keys,
-            F.count("*").over(group).alias("_slices"),
-            F.struct(
-                *(F.sum(name).over(earlier_slices).alias(name) for name in running),
-                *((F.sum(name).over(group) - F.col(name)).alias(name) for name in overall),
-            ).alias("_carried"),
-        )
+        .agg(*(F.sum(amount).alias(name) for name, amount in {**running, **overall}.items()))
+        .select(_SLICE, *keys, carried.alias("_carried"), F.count("*").over(group).alias("_slices"))
         .where(F.col("_slices") > 1)
         .drop("_slices")
     )
-
-    piece = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    entire = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Hashing the slices would give some tasks several of them and others none.
-    summed = sliced.repartitionById(sliced.rdd.getNumPartitions() or 1, _SLICE).withColumns(
-        {
-            name: F.sum(amount).over(so_far if name in running else entire)
-            for name, amount in amounts.items()
-        }
-    )
-    # Only a slice's first and last group can span slices: at most two carried rows per slice.
-    joined = join_null_safe(summed, F.broadcast(carried), [_SLICE, *keys], "left")
-    return joined.withColumns(
-        {name: F.coalesce(F.col(name) + F.col("_carried")[name], name) for name in amounts}
-    ).drop(_SLICE, "_carried")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from cabstand.functions.text import quoted, sql_string
+from cabstand.runtime import filesystem
 from cabstand.sources.table_folders import Version
 
 _VERSION_PROPERTY = "cabstand.version"
@@ -50,23 +51,30 @@ def register(spark: SparkSession, name: str, table: Table, version: Version) ->
     if registered is not None:
         # The entry is an external table, so its files stay.
         spark.sql(f"DROP TABLE {name}")
+    if not table.partition_by:
+        _create(spark, name, table, version, version.folder)
+        return
+    # Spark drops the schema and partitioning of a table that is created on a stream's partitions.
+    empty_folder = f"{version.folder}.empty"
+    filesystem.make_folder(spark, empty_folder)
+    _create(spark, name, table, version, empty_folder)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.folder)}")
+    spark.catalog.recoverPartitions(name)
+
+
+def _create(spark: SparkSession, name: str, table: Table, version: Version, location: str) -> None:
     properties = {_VERSION_PROPERTY: _fingerprint(version)}
     if table.key:
         properties["primary_key"] = ",".join(table.key)
     partitions = ", ".join(map(quoted, table.partition_by))
-    # Spark drops the schema and partitioning of a table that is created on a stream's partitions.
-    first_location = f"{version.folder}.empty" if partitions else version.folder
     spark.sql(
         f"""
         CREATE TABLE {name} ({version.schema.toNullable().toDDL()})
         USING parquet
         OPTIONS (partitionOverwriteMode 'dynamic')
         {f"PARTITIONED BY ({partitions})" if partitions else ""}
-        LOCATION {sql_string(first_location)}
+        LOCATION {sql_string(location)}
         COMMENT {sql_string(table.comment)}
         TBLPROPERTIES ({", ".join(f"'{key}' = {sql_string(text)}" for key, text in properties.items())})
         """
     )
-    if partitions:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.folder)}")
-        spark.catalog.recoverPartitions(name)

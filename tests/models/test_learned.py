@@ -14,6 +14,9 @@ from cabstand.models import learned, queries
 from cabstand.models.dataset import FEATURES, TARGET, held_out, read_model_rows
 from cabstand.trips.validation import read_valid_trips, with_trip_columns
 from tests.comparing import as_pandas, assert_same_rows, defined
+from tests.made_up import trip, write_data_folder
+
+LEARNERS = [queries.learned_fare_predictions, queries.eta_model, queries.high_tip_model]
 
 
 def mean_miss(rows, predicted, actual):
@@ -81,17 +84,27 @@ def test_the_tip_model_ranks_trips_and_beats_the_overall_share(spark, sample_dir
     assert ((rows.probability - rows.high_tip) ** 2).mean() < rows.high_tip.var(ddof=0)
 
 
-def test_tips_on_the_test_side_change_no_probability(spark, awkward_dir, tmp_path):
+def test_tips_on_the_test_side_change_no_probability(spark, awkward_dir):
     rows = read_model_rows(spark, awkward_dir, carry=["tip_amount"]).dropna(subset="tip_amount")
-    variants = {"real": rows, "other": rows.withColumn("tip_amount", on_the_test_side("tip_amount", 9.0))}
-    first, second = (
-        learned.predict_high_tips(variant, str(tmp_path / name)).drop("high_tip")
-        for name, variant in variants.items()
-    )
+    other_tips = rows.withColumn("tip_amount", on_the_test_side("tip_amount", 9.0))
+    first, second = (learned.predict_high_tips(variant).drop("high_tip") for variant in (rows, other_tips))
     assert_same_rows(first, second)
     assert as_pandas(first).probability.between(0, 1).all()
 
 
-@pytest.mark.parametrize("query", [queries.learned_fare_predictions, queries.eta_model, queries.high_tip_model])
+def test_the_tip_model_is_the_same_for_many_times_the_trips(spark, awkward_dir):
+    rows = read_model_rows(spark, awkward_dir, carry=["tip_amount"])
+    many = rows.withColumn("copy", F.expr("explode(sequence(1, IF(is_training, 500, 1)))"))
+    assert_same_rows(learned.predict_high_tips(many), learned.predict_high_tips(rows))
+
+
+@pytest.mark.parametrize("query", LEARNERS)
+def test_a_single_training_trip_is_enough_to_predict_an_unseen_zone(spark, tmp_path, query):
+    records = [trip("2024-01-01", pulocationid=132), trip("2024-03-23", pulocationid=1, dolocationid=None)]
+    (row,) = query(spark, write_data_folder(tmp_path, taxi_trips=records)).collect()
+    assert 0 <= row[-1] < 100
+
+
+@pytest.mark.parametrize("query", LEARNERS)
 def test_without_trips_nothing_is_predicted(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
