@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from cabstand import defaults
 from cabstand.functions.clock import Period
 from cabstand.models import registry
-from cabstand.plans import demand_job, fare_job, monitoring_job
+from cabstand.plans import demand_job, fare_job, monitoring_job, planning_job, scoring_job
 from cabstand.queries import TOPICS, all_queries, queries_on
 from cabstand.runlog.recorder import RUN_EVENTS
 from cabstand.runlog.reports import run_outcomes
 from cabstand.runtime.session import build_session
-from cabstand.sources import inventory
+from cabstand.sources import inventory, layouts
 from cabstand.sources.files import stream_files
 from cabstand.sources.warehouse import Warehouse
 from cabstand.streaming import frequent, live
@@ -77,6 +77,23 @@ def _retrain(options: Namespace) -> None:
     _show(registry.retrain(warehouse, warehouse.read(fare_job.MODEL_ROWS), Period(*options.period)))
 
 
+def _score(options: Namespace) -> None:
+    """Price the new valid trips with the registered model that was active at their pickup."""
+    scoring_job.run(_warehouse(options), options.model)
+
+
+def _plan(options: Namespace) -> None:
+    """Store next week's prices, the travel times and the moves of empty cabs."""
+    planning_job.run(_warehouse(options), Period(*options.history))
+
+
+def _archive(options: Namespace) -> None:
+    """Load a folder that mixes older and current file layouts into one table."""
+    warehouse = _warehouse(options)
+    rows = layouts.read_mixed_layouts(warehouse.spark, options.source)
+    _show(warehouse.replace(layouts.ALL_LAYOUTS, rows).groupBy(layouts.UNFIT_COLUMNS).count())
+
+
 def _live(options: Namespace) -> None:
     """Keep one of the live tables current while files land."""
     if (options.table == "fare-alerts") != bool(options.zones):
@@ -91,7 +108,7 @@ def _status(options: Namespace) -> None:
     """Show how the latest runs ended, and how much storage the jobs' tables take."""
     warehouse = _warehouse(options)
     _show(run_outcomes(warehouse.read(RUN_EVENTS)).orderBy("started_at", ascending=False))
-    if built := list(filter(warehouse.exists, (*fare_job.TABLES, *demand_job.TABLES))):
+    if built := list(filter(warehouse.exists, fare_job.TABLES + demand_job.TABLES + planning_job.TABLES)):
         _show(inventory.storage_use(warehouse, built))
 
 
@@ -148,6 +165,14 @@ def _parser() -> ArgumentParser:
     retrain = command("retrain", _retrain, target)
     retrain.add_argument("--period", **period, required=True, help="dates to fit on; later ones test")
 
+    score = command("score", _score, target)
+    score.add_argument("--model", default=registry.FARE_MODEL, help="name in the registry (%(default)s)")
+
+    plan = command("plan", _plan, target)
+    plan.add_argument("--history", **period, required=True, help="whole weeks to forecast from")
+
+    command("archive", _archive, source, target)
+
     keep = command("live", _live, source, target)
     keep.add_argument("table", choices=LIVE_TABLES)
     keep.add_argument("--every", help="an interval such as '15 minutes'; without it, catch up and stop")

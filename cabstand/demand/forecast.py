@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import error_metrics, sum_if
 from cabstand.functions.clock import HOURS_PER_DAY, HOURS_PER_WEEK, Period, from_hour_number, hour_number
-from cabstand.functions.trips import DROPOFF
+from cabstand.functions.trips import DROPOFF, PICKUP
 from cabstand.operators.frames import labelled_rows, stack
 from cabstand.operators.series import fill_gaps
 from cabstand.runtime.scratch import materialize
@@ -86,20 +86,6 @@ def backtest(hourly: DataFrame, period: Period, weeks: int = 4) -> DataFrame:
     )
 
 
-def freed_cabs_per_hour(clean_trips: DataFrame, turnaround: timedelta = timedelta(minutes=5)) -> DataFrame:
-    """Cabs that become free to pick up in each zone and hour, in the shape of hourly demand."""
-    free_at = F.col(DROPOFF) + F.lit(turnaround)
-    return (
-        clean_trips.where(F.col("dolocationid").isNotNull())
-        .groupBy(
-            F.to_date(free_at).alias("date"),
-            F.hour(free_at).alias("hour"),
-            F.col("dolocationid").alias("pickup_zone"),
-        )
-        .agg(F.count("*").alias("trip_count"))
-    )
-
-
 def price_week(
     demand: DataFrame,
     supply: DataFrame,
@@ -133,3 +119,21 @@ def price_week(
             F.greatest(wanted / multiplier**elasticity - available, F.lit(0.0)).alias("unserved_trips"),
         )
     )
+
+
+def price_from_trips(
+    clean_trips: DataFrame, history: Period, turnaround: timedelta = timedelta(minutes=5)
+) -> DataFrame:
+    """The prices of :func:`price_week`. Each trip asks for a cab, and frees one soon after it ends."""
+    ends = {
+        "demand": [F.col(PICKUP).alias("time"), F.col("pulocationid").alias("pickup_zone")],
+        "supply": [(F.col(DROPOFF) + turnaround).alias("time"), F.col("dolocationid").alias("pickup_zone")],
+    }
+    hourly = materialize(
+        clean_trips.select(labelled_rows("side", ends))
+        .where(F.col("pickup_zone").isNotNull())
+        .groupBy("side", F.to_date("time").alias("date"), F.hour("time").alias("hour"), "pickup_zone")
+        .agg(F.count("*").alias("trip_count"))
+    )
+    demand, supply = (hourly.where(F.col("side") == side) for side in ends)
+    return price_week(demand, supply, history)

@@ -55,8 +55,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, period: Period = REPOR
 
 def surge_pricing(spark: SparkSession, data_dir: str, history: Period = FORECAST_HISTORY) -> DataFrame:
     """Next week's price multiplier per zone and hour, from forecast pickups and forecast free cabs."""
-    supply = forecast.freed_cabs_per_hour(read_clean_trips(spark, data_dir))
-    return forecast.price_week(read_zone_demand(spark, data_dir), supply, history)
+    return forecast.price_from_trips(read_clean_trips(spark, data_dir), history)
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str, kinds: int = 4) -> DataFrame:

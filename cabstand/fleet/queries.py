@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.fleet import revenue, routes, supply, traffic
+from cabstand.plans.marts import SPEEDS
 from cabstand.sources.datasets import read_weather, read_zones
 from cabstand.sources.warehouse import Warehouse
 from cabstand.trips.validation import read_valid_trips
@@ -65,6 +66,5 @@ def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small speed summary per date and zone, and merge them into monthly quantiles."""
-    sketches = traffic.daily_speed_sketches(read_valid_trips(spark, data_dir))
-    stored = Warehouse.scratch(spark).replace(traffic.SPEED_SKETCHES, sketches)
+    stored = SPEEDS.rebuild(Warehouse.scratch(spark), read_valid_trips(spark, data_dir))
     return traffic.monthly_speed_quantiles(stored)

@@ -135,6 +135,11 @@ def plan_moves(balances: DataFrame, paths: DataFrame) -> DataFrame:
     )
 
 
+def plan_from_trips(trips: DataFrame, paths: DataFrame) -> DataFrame:
+    """The plan of :func:`plan_moves` for valid trips."""
+    return plan_moves(materialize(daily_balances(trips)), paths)
+
+
 def rebalance(warehouse: Warehouse, trips: DataFrame, paths: DataFrame) -> DataFrame:
     """Store the plan of :func:`plan_moves`, and return each date's spare cabs, moves and time."""
     balances = materialize(daily_balances(trips))

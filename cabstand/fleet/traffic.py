@@ -10,14 +10,6 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import month_start
 from cabstand.functions.trips import PICKUP, first_label, has_credible_duration
 from cabstand.operators.asof import join_as_of
-from cabstand.sources.catalog import Table
-
-SPEED_SKETCHES = Table(
-    "daily_speed_sketches",
-    "A mergeable KLL summary of trip speeds per date and pickup zone",
-    partition_by=("pickup_date",),
-    summary=True,
-)
 
 
 def speeds_by_weather(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import epoch_seconds
@@ -27,6 +27,11 @@ MAX_TRIP_MINUTES = 180
 HIGH_TIP = 5
 
 
+def record_number(trips: DataFrame) -> list[str]:
+    """The column that the landing step numbers records with, or none in files straight from meters."""
+    return ["trip_id"] if "trip_id" in trips.columns else []
+
+
 def first_label(cases: Mapping[str, Column], otherwise: str) -> Column:
     """The label of the first condition that is true. A null condition is not true."""
     label = F.lit(otherwise)

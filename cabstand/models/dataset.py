@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import percent
 from cabstand.functions.encoding import capped_scale, one_hot
-from cabstand.functions.trips import PAYMENT_CODES, TIMES_OF_DAY, has_credible_duration
+from cabstand.functions.trips import PAYMENT_CODES, TIMES_OF_DAY, has_credible_duration, record_number
 from cabstand.operators.frames import labelled_rows
 from cabstand.trips.validation import read_valid_trips
 
@@ -66,8 +66,7 @@ def trains(*, signed: bool = True, below: int = 80) -> Column:
 
 def target_and_features(trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The record number if there is one, the target, the features and the columns in ``carry``."""
-    identity = ["trip_id"] if "trip_id" in trips.columns else []
-    return trips.select(*identity, F.col("total_amount").alias(TARGET), *FEATURES, *carry)
+    return trips.select(*record_number(trips), F.col("total_amount").alias(TARGET), *FEATURES, *carry)
 
 
 def model_rows(trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.aggregates import varies
 from cabstand.models.dataset import TARGET, training_side
 from cabstand.models.formula import TERMS, Weights, predict, term_inputs
-from cabstand.operators.frames import labelled_rows, small_frame
+from cabstand.operators.frames import small_frame
 from cabstand.operators.least_squares import Moments, moments_by_fold
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
@@ -26,6 +26,12 @@ def _named(weights: Iterable[float]) -> Weights:
     return dict(zip(TERMS, map(float, weights), strict=True))
 
 
+def _moments_of_sides(rows: DataFrame) -> tuple[Moments | None, Moments | None]:
+    """The moments of the training side and of the test side. An empty side has none."""
+    sides = moments_by_fold(rows, term_inputs(), F.col(TARGET), F.col("is_training"))
+    return sides.get(True), sides.get(False)
+
+
 def fit_weights(rows: DataFrame) -> Weights:
     """The least-squares weights for model rows. Empty if there are no rows."""
     moments = moments_by_fold(rows, term_inputs(), F.col(TARGET), F.lit(0))
@@ -44,22 +50,15 @@ def load_weights(warehouse: Warehouse) -> Weights:
 
 def train(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Fit the training side and store the weights. Returns each with the RMSE on both sides."""
-    store_weights(warehouse, fit_weights(training_side(rows)))
-    weights = load_weights(warehouse)
-
-    def rmse(side: Column) -> Column:
-        return F.sqrt(F.avg(F.when(side, F.col("error") * F.col("error"))))
-
-    per_term = {term: [F.lit(weights.get(term)).cast("double").alias("weight")] for term in TERMS}
-    return (
-        rows.select("is_training", (predict(weights) - F.col(TARGET)).alias("error"))
-        .agg(
-            rmse(F.col("is_training")).alias("train_rmse"),
-            rmse(~F.col("is_training")).alias("test_rmse"),
-        )
-        .select(labelled_rows("term", per_term), "train_rmse", "test_rmse")
-        .where(F.col("weight").isNotNull())
-    )
+    training, testing = _moments_of_sides(rows)
+    report = []
+    if training:
+        weights = training.fit()
+        store_weights(warehouse, _named(weights))
+        errors = (training.rmse(weights), testing.rmse(weights) if testing else None)
+        report = [(term, weight, *errors) for term, weight in load_weights(warehouse).items()]
+    columns = "term string, weight double, train_rmse double, test_rmse double"
+    return small_frame(warehouse.spark, report, columns)
 
 
 def tune(
@@ -100,10 +99,9 @@ def weigh_terms(rows: DataFrame) -> DataFrame:
     Unlike a weight's size, this accounts for terms that can stand in for each other. All refits come
     from one scan. Without rows on both sides there is no result.
     """
-    sides = moments_by_fold(rows, term_inputs(), F.col(TARGET), F.col("is_training"))
+    training, testing = _moments_of_sides(rows)
     report = []
-    if len(sides) == 2:
-        training, testing = sides[True], sides[False]
+    if training and testing:
         weights = training.fit()
         complete = testing.rmse(weights)
         for index, term in list(enumerate(TERMS))[1:]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.aggregates import percent
-from cabstand.functions.trips import flag
+from cabstand.functions.trips import flag, record_number
 from cabstand.models.dataset import TARGET
 from cabstand.models.formula import CURRENT_WEIGHTS, Weights, predict
 
@@ -58,12 +58,10 @@ def repeatable_sample(rows: DataFrame, size: int) -> DataFrame:
 
     Each task keeps only its own best rows, so nothing is sorted as a whole.
     """
-    order = F.col("trip_id") if "trip_id" in rows.columns else F.xxhash64(*rows.columns)
-    return rows.orderBy(order).limit(size)
+    return rows.orderBy(record_number(rows) or F.xxhash64(*rows.columns)).limit(size)
 
 
 def prediction_sample(rows: DataFrame, size: int, weights: Weights = CURRENT_WEIGHTS) -> DataFrame:
     """A repeatable sample of model rows with features, prediction, errors and flags."""
-    identity = ["trip_id"] if "trip_id" in rows.columns else []
     scored = score(repeatable_sample(rows, size), weights=weights)
-    return scored.select(*identity, *SAMPLE_FEATURES, ACTUAL, PREDICTED, *ERRORS, *FLAGS)
+    return scored.select(*record_number(rows), *SAMPLE_FEATURES, ACTUAL, PREDICTED, *ERRORS, *FLAGS)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # An input is redundant if the earlier ones explain all but this share of its sum of squares.
 _REDUNDANT_SHARE = 1e-10
+# A fit is exact if no more than this share is left of the sums that cancel in its error.
+_ROUNDING_SHARE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,9 @@ class Moments:
     def squared_error(self, weights: np.ndarray) -> float:
         """The sum of squared errors that the weights make on these rows."""
         residual = np.append(weights, -1.0)
-        return max(float(residual @ self.products @ residual), 0.0)
+        squared = float(residual @ self.products @ residual)
+        cancelled = abs(residual) @ abs(self.products) @ abs(residual)
+        return squared if squared > _ROUNDING_SHARE * cancelled else 0.0
 
     def rmse(self, weights: np.ndarray) -> float:
         return math.sqrt(self.squared_error(weights) / self.rows)

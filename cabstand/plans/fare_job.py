@@ -12,7 +12,6 @@ are replaced whole. The job can therefore be stopped anywhere and simply started
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -86,7 +85,7 @@ def update_marts(
     *,
     full_refresh: bool = False,
     rules: Sequence[Rule] = TRIP_RULES,
-) -> list[date]:
+) -> list[str]:
     """The job without its model steps. Returns the dates that were rewritten in the marts."""
     if full_refresh:
         start_over(warehouse)
@@ -138,13 +137,13 @@ def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> list[s
     return load_ids
 
 
-def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = CORE_MARTS) -> list[date]:
+def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = CORE_MARTS) -> list[str]:
     """Rewrite the dates that new valid trips touch, however late they are, and return these dates.
 
     New trips only count as handled once every mart has been written. After a stop the same dates
     come up again, and rewriting a date twice does no harm.
     """
-    rewritten: set[date] = set()
+    rewritten: set[str] = set()
     new_trips = warehouse.read_stream(VALID_TRIPS, in_one_batch=True)
     for mart in marts:
         warehouse.ensure(mart.table, mart.aggregate(new_trips).schema)
@@ -168,7 +167,7 @@ def extend_model_rows(warehouse: Warehouse) -> int:
 
     A row's side follows from its own date and zone, so no earlier row ever has to change.
     """
-    return warehouse.catch_up(MODEL_ROWS, dataset.model_rows(warehouse.read_stream(VALID_TRIPS)))
+    return warehouse.follow(MODEL_ROWS, VALID_TRIPS, dataset.model_rows)
 
 
 def store_model_rows(warehouse: Warehouse) -> DataFrame:

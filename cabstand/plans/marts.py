@@ -1,4 +1,4 @@
-"""The fare job's marts: aggregates of valid trips, each laid out by pickup date.
+"""The marts: aggregates of valid trips, each laid out by pickup date.
 
 Every mart has the pickup date in its key. A date can therefore be recomputed on its own, and
 exactly, including distinct counts and thresholds that no running total could maintain.
@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.fleet.traffic import daily_speed_sketches
 from cabstand.functions.aggregates import percent
 from cabstand.functions.trips import ROUTE, paid_by
 from cabstand.sources.catalog import Table
@@ -145,4 +146,9 @@ PAYMENTS = Mart(
     "Trips, revenue and mean fare per hour and payment type",
     by_payment_and_hour,
 )
+SPEEDS = Mart(
+    "gold_daily_speed_sketches",
+    "A mergeable summary of trip speeds per date and pickup zone",
+    daily_speed_sketches,
+)
 CORE_MARTS = (ZONE_HOURS, TIME_PATTERNS, ROUTES)

@@ -10,14 +10,12 @@ quarantine takes in new records only. The reports are replaced whole, as late tr
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.billing.meters import vendor_markups
-from cabstand.defaults import BASELINE_PERIOD
 from cabstand.functions.clock import Period
 from cabstand.models import diagnostics, drift
 from cabstand.models.dataset import held_out
@@ -41,50 +39,47 @@ ALERTS = Table("monitor_alerts", "Everything that a check has flagged", key=("ch
 MIN_DRIFT_ROWS = 200
 
 
-def run(warehouse: Warehouse, baseline: Period = BASELINE_PERIOD) -> DataFrame:
+def run(warehouse: Warehouse, baseline: Period) -> DataFrame:
     """Run all checks, measuring drift against ``baseline``, and return the stored alerts."""
-    feature_drift = partial(drift.population_stability, baseline=baseline)
-    error_drift = partial(_error_drift, baseline=baseline)
+
+    def daily_errors(rows: DataFrame) -> DataFrame:
+        return diagnostics.errors_per_day(score(held_out(rows)))
+
+    def feature_drift(rows: DataFrame) -> DataFrame:
+        return drift.population_stability(rows, baseline)
+
+    def error_drift(rows: DataFrame) -> DataFrame:
+        return drift.error_stability(score(held_out(rows)), baseline)
+
     with RunRecorder(warehouse, "monitoring", full_refresh=False) as log:
 
         def quarantine() -> None:
             with log.flow(QUARANTINE, inputs=[RAW_TRIPS]):
-                rejected = reports.rejected(warehouse.read_stream(RAW_TRIPS))
-                log.wrote(QUARANTINE, warehouse.catch_up(QUARANTINE, rejected))
-
-        def report(table: Table, source: Table, check: Callable[[DataFrame], DataFrame]) -> None:
-            log.rebuild(table, lambda _: warehouse.replace(table, check(warehouse.read(source))), source)
+                log.wrote(QUARANTINE, warehouse.follow(QUARANTINE, RAW_TRIPS, reports.rejected))
 
         steps = [
             quarantine,
             partial(log.rebuild, QUALITY_ALERTS, _store_quality_alerts, RAW_TRIPS),
-            partial(report, VENDOR_PRICES, VALID_TRIPS, vendor_markups),
-            partial(report, DAILY_ERRORS, MODEL_ROWS, _daily_errors),
-            partial(report, FEATURE_DRIFT, MODEL_ROWS, feature_drift),
-            partial(report, ERROR_DRIFT, MODEL_ROWS, error_drift),
+            partial(log.derive, VENDOR_PRICES, vendor_markups, VALID_TRIPS),
+            partial(log.derive, DAILY_ERRORS, daily_errors, MODEL_ROWS),
+            partial(log.derive, FEATURE_DRIFT, feature_drift, MODEL_ROWS),
+            partial(log.derive, ERROR_DRIFT, error_drift, MODEL_ROWS),
         ]
         side_by_side(warehouse.spark, steps)
-        checks = (QUALITY_ALERTS, VENDOR_PRICES, DAILY_ERRORS, FEATURE_DRIFT, ERROR_DRIFT)
-        log.rebuild(ALERTS, _store_alerts, *checks)
+        log.derive(ALERTS, _findings, QUALITY_ALERTS, VENDOR_PRICES, DAILY_ERRORS, FEATURE_DRIFT, ERROR_DRIFT)
     return warehouse.read(ALERTS)
 
 
-def _daily_errors(rows: DataFrame) -> DataFrame:
-    return diagnostics.errors_per_day(score(held_out(rows)))
-
-
-def _error_drift(rows: DataFrame, baseline: Period) -> DataFrame:
-    return drift.error_stability(score(held_out(rows)), baseline)
-
-
 def _store_quality_alerts(warehouse: Warehouse) -> DataFrame:
     return reports.raise_alerts(warehouse, reports.daily_failure_rates(warehouse.read(RAW_TRIPS)))
 
 
-def _store_alerts(warehouse: Warehouse) -> DataFrame:
-    """One row per finding. Weekly checks are dated by their Monday."""
+def _findings(
+    rules: DataFrame, vendors: DataFrame, days: DataFrame, features: DataFrame, errors: DataFrame
+) -> DataFrame:
+    """One row for each thing that a check flags. Weekly checks are dated by their Monday."""
 
-    def findings(check: str, rows: DataFrame, subject: Column, day: str, measure: str) -> DataFrame:
+    def listed(check: str, rows: DataFrame, subject: Column, day: str, measure: str) -> DataFrame:
         return rows.select(
             F.lit(check).alias("check"),
             subject.cast("string").alias("subject"),
@@ -93,16 +88,13 @@ def _store_alerts(warehouse: Warehouse) -> DataFrame:
             F.col(measure).alias("value"),
         )
 
-    rules = warehouse.read(QUALITY_ALERTS)
-    vendors, days = (warehouse.read(table).where("alert") for table in (VENDOR_PRICES, DAILY_ERRORS))
-    drifted = F.col("drifted") & (F.col("row_count") >= MIN_DRIFT_ROWS)
-    inputs, errors = (warehouse.read(table).where(drifted) for table in (FEATURE_DRIFT, ERROR_DRIFT))
-    formula = F.lit("fare formula")
-    alerts = [
-        findings("rule_failures", rules, F.col("rule_name"), "arrival_date", "fail_pct"),
-        findings("vendor_prices", vendors, F.col("vendorid"), "pickup_date", "markup_pct"),
-        findings("daily_errors", days, formula, "pickup_date", "rmse"),
-        findings("feature_drift", inputs, F.col("feature"), "week_start", "psi"),
-        findings("error_drift", errors, formula, "week_start", "ks_statistic"),
-    ]
-    return warehouse.replace(ALERTS, stack(alerts))
+    drifted, formula = F.col("drifted") & (F.col("row_count") >= MIN_DRIFT_ROWS), F.lit("fare formula")
+    return stack(
+        [
+            listed("rule_failures", rules, F.col("rule_name"), "arrival_date", "fail_pct"),
+            listed("vendor_prices", vendors.where("alert"), F.col("vendorid"), "pickup_date", "markup_pct"),
+            listed("daily_errors", days.where("alert"), formula, "pickup_date", "rmse"),
+            listed("feature_drift", features.where(drifted), F.col("feature"), "week_start", "psi"),
+            listed("error_drift", errors.where(drifted), formula, "week_start", "ks_statistic"),
+        ]
+    )

@@ -18,16 +18,13 @@ from cabstand.functions.trips import ROUTE
 from cabstand.models.dataset import FEATURES, TARGET
 from cabstand.models.scoring import SAMPLE_FEATURES
 from cabstand.plans import demand_job, fare_job, marts, monitoring_job, one_off
-from cabstand.sources.catalog import Table
 from cabstand.sources.datasets import trips_path
 from cabstand.sources.inventory import describe_columns
-from cabstand.sources.layouts import read_mixed_layouts
+from cabstand.sources.layouts import ALL_LAYOUTS, read_mixed_layouts
 from cabstand.sources.warehouse import Warehouse
 from cabstand.trips import cleaning
 from cabstand.trips.validation import read_valid_trips
 
-ALL_LAYOUTS = Table("bronze_all_trips", "Trip records of every file layout, in the current types")
-
 # What each step reads of the table before it.
 _ROUTE_INPUTS = ("pickup_date", *ROUTE, "trip_distance", "trip_duration_minutes", "fare_amount", "speed_mph")
 _ZONE_HOUR_INPUTS = (

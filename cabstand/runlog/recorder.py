@@ -84,6 +84,14 @@ class RunRecorder:
         with self.flow(output, inputs=inputs):
             self.wrote(output, store(self._warehouse).count())
 
+    def derive(self, output: Table, build: Callable[..., DataFrame], *inputs: Table) -> None:
+        """Replace a table with what ``build`` makes of the inputs' content, and record that step."""
+
+        def store(warehouse: Warehouse) -> DataFrame:
+            return warehouse.replace(output, build(*map(warehouse.read, inputs)))
+
+        self.rebuild(output, store, *inputs)
+
     def wrote(self, table: Table, rows: int) -> None:
         """Record how many rows a step wrote."""
         self._note("flow_progress", {"status": "RUNNING", "num_output_rows": rows}, table.name)

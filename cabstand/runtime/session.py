@@ -8,11 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run adds up the rows of all its batches from these.
     "spark.sql.streaming.numRecentProgressUpdates": "10000",
+    # A job is many short queries. These let them share generated code, and build plans faster.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,7 +26,7 @@ def build_session(app_name: str = "cabstand") -> SparkSession:
     The library relies on adaptive execution, which is on by default, to split skewed joins and
     writes. Its results do not depend on the session's time zone or on ANSI mode.
     """
-    builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 

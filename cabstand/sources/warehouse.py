@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,19 +115,32 @@ class Warehouse:
         writer = _laid_out(table, rows.selectExpr(*map(quoted, in_table_order))).write
         writer.insertInto(self.name_of(table), overwrite=True)
 
-    def append_stream(self, table: Table, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+    def append_stream(
+        self, table: Table, rows: DataFrame, *sources: Table, every: str | None = None
+    ) -> StreamingQuery:
         """Start to append a stream to a table. Each batch lands exactly once, across restarts."""
         folder = self.ensure(table, rows.schema).folder
-        writer = stream_writer(_laid_out(table, rows), self.checkpoint(table.name, table), every)
+        writer = stream_writer(_laid_out(table, rows), self.checkpoint(table.name, table, *sources), every)
         return writer.format("parquet").partitionBy(*table.partition_by).start(folder)
 
-    def catch_up(self, table: Table, rows: DataFrame) -> int:
+    def catch_up(self, table: Table, rows: DataFrame, *sources: Table) -> int:
         """Append all that a stream has to offer now, and return the number of rows written."""
-        stream = self.append_stream(table, rows.observe("written", F.count("*")))
+        stream = self.append_stream(table, rows.observe("written", F.count("*")), *sources)
         stream.awaitTermination()
         observed = (batch.observedMetrics for batch in stream.recentProgress)
         return sum(metrics["written"][0] for metrics in observed if "written" in metrics)
 
+    def follow(self, table: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> int:
+        """Catch up with what ``derive`` makes of an append-only table's new rows.
+
+        If the source has been rebuilt since the last time, the table starts again from nothing.
+        """
+        if self.exists(table):
+            followed_before = filesystem.is_folder(self.spark, self.checkpoint(table.name, table, source))
+            if not followed_before:
+                self.reset(table)
+        return self.catch_up(table, derive(self.read_stream(source)), source)
+
     def ensure(self, table: Table, schema: StructType) -> Version:
         """Create the table, or add the columns that it lacks."""
         folders = self._folders(table)

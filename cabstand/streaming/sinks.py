@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +42,13 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def touched_dates(batch: DataFrame, column: str) -> list[date]:
-    """The dates in a batch. Each names one partition folder, so they are as few as those."""
-    return sorted(day for (day,) in batch.select(column).distinct().collect())
+def touched_dates(batch: DataFrame, column: str) -> list[str]:
+    """The dates in a batch. Each names one partition folder, so they are as few as those.
+
+    They come as text, because a broken meter can report a year that Python's dates cannot hold.
+    """
+    days = batch.select(column).distinct().select(F.col(column).cast("string"))
+    return sorted(day for (day,) in days.collect())
 
 
 def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
@@ -55,7 +58,7 @@ def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
 def append(warehouse: Warehouse, table: Table, rows: DataFrame, every: str | None) -> StreamingQuery:
     """Start to append the rows of a stateful stream to a table."""
     with state_on_disk(warehouse.spark):
-        return warehouse.append_stream(table, rows, every)
+        return warehouse.append_stream(table, rows, every=every)
 
 
 def summarize_batches(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabstand.defaults import YEAR_FILES
 from cabstand.functions.text import matches_pattern, quoted
-from cabstand.functions.trips import DROPOFF, PICKUP, duration_minutes, smoothed_speed
+from cabstand.functions.trips import DROPOFF, PICKUP, duration_minutes, record_number, smoothed_speed
 from cabstand.operators.keys import first_per_key
 from cabstand.operators.rules import WARN, Rule
 from cabstand.sources.datasets import read_trips
@@ -48,8 +48,7 @@ def one_per_pickup(trips: DataFrame) -> DataFrame:
 
     For files without that column, the values of the other columns decide.
     """
-    order = ["trip_id"] if "trip_id" in trips.columns else list(map(quoted, trips.columns))
-    return first_per_key(trips, PICKUP_KEY, order)
+    return first_per_key(trips, PICKUP_KEY, record_number(trips) or list(map(quoted, trips.columns)))
 
 
 def clean(raw: DataFrame) -> DataFrame:

@@ -42,9 +42,8 @@ def test_the_forecast_beats_the_weekly_mean_in_every_backtested_week(spark, samp
 def test_later_trips_change_no_forecast(spark, awkward_dir):
     hourly = read_zone_demand(spark, awkward_dir)
     history_only = hourly.where(F.col("date") <= F.lit(FORECAST_HISTORY.last))
-    assert_same_rows(
-        *(forecast.forecast_week(rows, FORECAST_HISTORY).drop("actual_trips") for rows in (hourly, history_only))
-    )
+    first, second = (forecast.forecast_week(rows, FORECAST_HISTORY) for rows in (hourly, history_only))
+    assert_same_rows(first.drop("actual_trips"), second.drop("actual_trips"))
 
 
 def test_the_history_must_be_whole_weeks(spark):

@@ -134,6 +134,9 @@ def _awkward_trips(rng: random.Random, rows: int) -> list[dict]:
         datetime(2023, 12, 31, 23, 59, 59, 999_999),
         datetime(2024, 3, 17, 23, 59, 59, 999_999),
         datetime(2031, 5, 4),
+        datetime(1, 2, 3, 4, 5, 6, 7),
+        datetime(1582, 10, 10),
+        datetime(9999, 10, 1),
     ]
     odd_values = {
         "vendorid": [None, -1],

@@ -4,10 +4,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cabstand.models import queries
 from cabstand.models.dataset import model_rows
-from cabstand.models.formula import CURRENT_WEIGHTS, prediction_sql
+from cabstand.models.formula import predict
 from cabstand.models.root_causes import explain_errors
 from cabstand.models.scoring import score
 from cabstand.trips.validation import valid_trips
@@ -58,12 +59,12 @@ def test_bootstrap_intervals_do_not_depend_on_partitioning(spark, configure, awk
 def test_the_search_finds_the_charges_that_the_formula_lacks(spark):
     cases = product(range(1, 29), (1.0, 5.0, 12.0), (1, 1, 2), (1, 2), (161, 132))
     records = [
-        trip(f"2024-01-{day:02} 10:00", trip_distance=miles, ratecodeid=rate, payment_type=paid, pulocationid=zone)
+        trip(f"2024-01-{day:02}", trip_distance=miles, ratecodeid=rate, payment_type=paid, pulocationid=zone)
         for day, miles, rate, paid, zone in cases
     ]
     hidden = "IF(ratecodeid = 2 AND payment_type = 1, 30, 0) + IF(ratecodeid = 1, trip_distance, 0)"
     rows = model_rows(valid_trips(frame(spark, records)))
-    scored = score(rows.selectExpr("*", f"{prediction_sql(CURRENT_WEIGHTS)} + {hidden} AS paid"), actual="paid")
+    scored = score(rows.withColumn("paid", predict() + F.expr(hidden)), actual="paid")
     causes = explain_errors(scored, causes=2).collect()
     assert [(row.segment, row.suggested_term, row.suggested_weight) for row in causes] == [
         ("payment_type = 1 AND ratecodeid = 2", "flat", pytest.approx(30)),

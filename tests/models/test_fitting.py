@@ -55,8 +55,7 @@ def test_weights_are_those_of_ordinary_least_squares(spark, filled_dir):
     training, testing = sides(filled_dir)
     weights = solve(training)
     found = as_pandas(queries.fit_fare_weights(spark, filled_dir))
-    assert list(found.term) == list(TERMS)
-    assert list(found.weight) == pytest.approx(weights)
+    assert found.set_index("term").weight.to_dict() == pytest.approx(dict(zip(TERMS, weights, strict=True)))
     assert list(found.train_rmse) == pytest.approx([rmse(errors(training, weights))] * 10)
     assert list(found.test_rmse) == pytest.approx([rmse(errors(testing, weights))] * 10)
 

@@ -30,7 +30,8 @@ def test_null_keys_can_be_made_to_match(spark):
 
 
 def test_gaps_are_filled_for_groups_with_a_row_in_range(spark):
-    rows = small_frame(spark, [("a", 2, 7), ("a", 4, 8), ("a", 9, 1), ("b", 0, 1)], "key string, n int, v int")
+    sparse = [("a", 2, 7), ("a", 4, 8), ("a", 9, 1), ("b", 0, 1)]
+    rows = small_frame(spark, sparse, "key string, n int, v int")
     filled = fill_gaps(rows, ["key"], "n", range(1, 6)).orderBy("n").collect()
     assert [(row.n, row.v) for row in filled] == [(1, None), (2, 7), (3, None), (4, 8), (5, None)]
 

@@ -20,7 +20,8 @@ def test_a_rerun_after_a_stop_leaves_no_partial_or_doubled_rows(warehouse, tmp_p
         found = {row.dataset: row.row_count for row in demand_job.table_report(warehouse).collect()}
         return [found[table.name] for table in demand_job.TABLES]
 
-    land(tmp_path, [trip(), trip(), trip(pulocationid=7, passenger_count=9)], "yellow_tripdata_2024-01.parquet")
+    january = [trip(), trip(), trip(pulocationid=7, passenger_count=9)]
+    land(tmp_path, january, "yellow_tripdata_2024-01.parquet")
     land(tmp_path, [trip(pulocationid=8)], "yellow_tripdata_2023-12.parquet")
     demand_job.run(warehouse, str(tmp_path), as_of=AS_OF)
     assert row_counts() == [3, 2, 2, 2]
@@ -71,7 +72,8 @@ def test_applying_an_update_twice_changes_no_feature(spark, warehouse):
     def update():
         trips = clean(frame(spark, earlier + later))
         stored = demand_job.update_features(warehouse, trips, date(2024, 1, 15), as_of=AS_OF)
-        return [(row.demand_mean, row.as_of.day, row.last_action) for row in stored.sort("pickup_zone").collect()]
+        zones = stored.orderBy("pickup_zone").collect()
+        return [(zone.demand_mean, zone.as_of.day, zone.last_action) for zone in zones]
 
     assert update() == [(1.0, 11, "kept"), (2.0, 20, "updated"), (3.0, 20, "inserted")]
     assert update() == [(1.0, 11, "kept"), (2.0, 20, "updated"), (3.0, 20, "updated")]

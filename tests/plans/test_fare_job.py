@@ -3,7 +3,6 @@
 import os
 from collections import Counter
 from dataclasses import replace
-from datetime import date
 
 import pyarrow as pa
 import pytest
@@ -58,7 +57,7 @@ def test_a_late_trip_rewrites_its_own_date_and_no_other(warehouse, tmp_path):
     assert len(untouched) == len(CORE_MARTS)
 
     land(tmp_path, SECOND_LOAD)
-    assert fare_job.update_marts(warehouse, str(tmp_path)) == [date(2024, 1, 10), date(2024, 1, 13)]
+    assert fare_job.update_marts(warehouse, str(tmp_path)) == ["2024-01-10", "2024-01-13"]
     assert sorted(row.pickup_date.day for row in warehouse.read(ROUTES.table).collect()) == [10, 11]
     assert mart_files(warehouse, "2024-01-11") == untouched
     assert fare_job.update_marts(warehouse, str(tmp_path)) == []
@@ -101,7 +100,7 @@ def test_a_job_that_is_stopped_at_every_step_ends_up_like_one_that_never_was(spa
 def test_a_full_refresh_leaves_nothing_of_the_old_rules_even_if_it_is_stopped(warehouse, tmp_path):
     lax = [replace(rule, condition="true") if "passenger_count" in rule.name else rule for rule in TRIP_RULES]
     land(tmp_path, FIRST_LOAD)
-    assert date(2024, 1, 12) in fare_job.update_marts(warehouse, str(tmp_path), rules=lax)
+    assert "2024-01-12" in fare_job.update_marts(warehouse, str(tmp_path), rules=lax)
 
     with stopped("after", "reset", ROUTES.table):
         fare_job.run(warehouse, str(tmp_path), full_refresh=True)
@@ -123,6 +122,18 @@ def test_each_file_is_ingested_once_however_old_it_looks(warehouse, tmp_path):
     assert fare_job.ingest(warehouse, str(tmp_path)) == 0
 
 
+def test_a_meter_with_an_absurd_calendar_does_not_block_the_job(warehouse, tmp_path):
+    year = 365 * 24 * 3600 * 10**6
+    pickups = [-3000 * year, 0, 20_000 * year]
+    records = [trip(tpep_pickup_datetime=at, tpep_dropoff_datetime=at + 10**9) for at in pickups]
+    land(tmp_path, records)
+    assert len(fare_job.update_marts(warehouse, str(tmp_path))) == 3
+    assert_same_rows(
+        warehouse.read(TIME_PATTERNS.table),
+        TIME_PATTERNS.aggregate(valid_trips(frame(warehouse.spark, records))),
+    )
+
+
 def test_files_that_a_lost_task_left_behind_are_never_read(warehouse, tmp_path):
     land(tmp_path, FIRST_LOAD)
     fare_job.ingest(warehouse, str(tmp_path))

@@ -9,12 +9,14 @@ import pytest
 import cabstand
 from cabstand.cli import main
 from cabstand.models.registry import REGISTRY
-from cabstand.plans import demand_job, monitoring_job
+from cabstand.plans import demand_job, monitoring_job, planning_job
+from cabstand.plans.marts import PAYMENTS
 from cabstand.quality.reports import QUARANTINE
 from cabstand.queries import all_queries
+from cabstand.sources.layouts import ALL_LAYOUTS
 from cabstand.streaming import live
 from tests.comparing import assert_same_rows, defined
-from tests.made_up import land
+from tests.made_up import as_arrow, land
 
 
 @pytest.fixture
@@ -29,13 +31,12 @@ def source(tmp_path, awkward):
 
 
 def test_a_day_in_the_life_of_the_fare_model(warehouse, source, target, awkward_dir, capsys):
-    monitor = ["monitor", "--baseline", "2024-01-01", "2024-01-31"]
     commands = [
         ["fare", *source],
-        monitor,
-        monitor,
+        ["monitor", "--baseline", "2024-01-01", "2024-01-31"],
         ["register", f"{awkward_dir}/model_versions.parquet"],
         ["retrain", "--period", "2024-02-01", "2024-02-29"],
+        ["score"],
         ["status"],
     ]
     for command in commands:
@@ -46,9 +47,20 @@ def test_a_day_in_the_life_of_the_fare_model(warehouse, source, target, awkward_
     assert warehouse.read(REGISTRY).where("model_version = 'retrained_2024_03_01'").count() == 1
 
 
-def test_the_demand_job_takes_its_pattern_and_date(warehouse, source, target):
+def test_planning_builds_on_the_tables_of_both_jobs(warehouse, source, target, awkward_dir):
     assert main(["demand", *source, *target, "--pattern", "trips_*.parquet", "--as-of", "2024-03-17"]) == 0
     assert {str(row.as_of) for row in warehouse.read(demand_job.ZONE_FEATURES).collect()} == {"2024-03-17"}
+    assert main(["fare", *source, *target]) == 0
+    assert main(["plan", "--history", "2024-01-01", "2024-03-10", *target]) == 0
+    assert [table.name for table in planning_job.TABLES if warehouse.read(table).isEmpty()] == []
+    assert_same_rows(warehouse.read(planning_job.ZONE_PATHS), defined("fastest_zone_paths", awkward_dir))
+    assert_same_rows(warehouse.read(PAYMENTS.table), defined("hourly_revenue_by_payment", awkward_dir))
+
+
+def test_an_archive_of_both_layouts_becomes_one_table(warehouse, source, target, awkward, awkward_dir):
+    land(Path(source[-1]), as_arrow(awkward["legacy_trips"], "legacy_trips"))
+    assert main(["archive", *source, *target]) == 0
+    assert_same_rows(warehouse.read(ALL_LAYOUTS), defined("ingest_schema_drift", awkward_dir))
 
 
 def test_a_live_table_catches_up_and_stops(warehouse, source, target, awkward_dir):
