@@ -14,7 +14,7 @@ from cabstand.functions.clock import Period
 from cabstand.models import registry
 from cabstand.plans import demand_job, fare_job, monitoring_job, planning_job, scoring_job
 from cabstand.queries import TOPICS, all_queries, queries_on
-from cabstand.runlog.recorder import RUN_EVENTS
+from cabstand.runlog.recorder import RUN_EVENTS, job_names
 from cabstand.runlog.reports import run_outcomes
 from cabstand.runtime.session import build_session
 from cabstand.sources import inventory, layouts
@@ -107,7 +107,9 @@ def _live(options: Namespace) -> None:
 def _status(options: Namespace) -> None:
     """Show how the latest runs ended, and how much storage the jobs' tables take."""
     warehouse = _warehouse(options)
-    _show(run_outcomes(warehouse.read(RUN_EVENTS)).orderBy("started_at", ascending=False))
+    events = warehouse.read(RUN_EVENTS)
+    runs = job_names(events).join(run_outcomes(events), "job_id").drop("job_id")
+    _show(runs.orderBy("started_at", ascending=False))
     if built := list(filter(warehouse.exists, fare_job.TABLES + demand_job.TABLES + planning_job.TABLES)):
         _show(inventory.storage_use(warehouse, built))
 

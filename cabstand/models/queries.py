@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabstand.defaults import BASELINE_PERIOD, HOLDOUT_START, RETRAINING_PERIOD
 from cabstand.functions.clock import Period, wall_time
 from cabstand.models import diagnostics, drift, evaluation, fitting, intervals, learned, registry, root_causes
+from cabstand.models.calibration import reliability
 from cabstand.models.dataset import TARGET, compare_splits, held_out, numeric_inputs, read_model_rows
 from cabstand.models.formula import CURRENT_WEIGHTS, ORIGINAL_WEIGHTS
 from cabstand.models.scoring import ACTUAL, ERRORS, FLAGS, PREDICTED, score
@@ -84,8 +85,8 @@ def daily_model_metrics(spark: SparkSession, data_dir: str, max_rmse: float = 20
 
 
 def error_root_causes(spark: SparkSession, data_dir: str, causes: int = 5) -> DataFrame:
-    """The kinds of trip that best explain the formula's errors, each with a term to add."""
-    return root_causes.explain_errors(score(read_model_rows(spark, data_dir)), causes)
+    """The kinds of trip that best explain the formula's large errors, each with a term to add."""
+    return root_causes.explain_errors(score(read_model_rows(spark, data_dir, carry=["vendorid"])), causes)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, baseline: Period = BASELINE_PERIOD) -> DataFrame:
@@ -177,3 +178,8 @@ def eta_model(spark: SparkSession, data_dir: str, test_from: date = HOLDOUT_STAR
 def high_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each card-paid test trip, the chance of a high tip and whether it came."""
     return learned.predict_high_tips(read_model_rows(spark, data_dir, carry=["tip_amount"]))
+
+
+def tip_model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether high tips come as often on the test side as the tip model says they will."""
+    return reliability(high_tip_model(spark, data_dir), "high_tip")

@@ -1,81 +1,133 @@
-"""Finding the kinds of trip that explain a formula's errors, and the terms that would fix them.
+"""Finding the kinds of trip that explain a formula's large errors, and the terms that would fix them.
+
+A *segment* is a combination of up to three attribute values. The search has three stages:
+
+1. One scan finds the *suspects*: the values that carry a fair share of the large errors. A segment
+   with any other value carries less than that, so no other needs to be looked at.
+2. A second scan sums the errors per combination of suspects. The number of these *cells* is bounded
+   whatever the number of trips, zones or dates, and the trips are not read again.
+3. Forward selection takes the flat or per-mile surcharge, on any segment, that removes the most
+   squared error. It then goes on with what is left, so near-copies of a finding do not crowd the list.
 
-The search is forward selection. Each step looks at every combination of a few attribute values, and
-takes the flat or per-mile surcharge that removes the most squared error, which large errors
-dominate. The next step works on what is left, so near-copies of one finding do not crowd the list.
 Terms are chosen on the training side and judged on the test side.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabstand.operators.frames import labelled_rows, small_frame
+from cabstand.operators.frames import labelled_rows, small_frame, spread
 from cabstand.runtime.scratch import materialize
 
-# The attributes to search, as the conditions that split each of them. Other values form no segment.
 ATTRIBUTES = (
-    ("trip_category = 'court'", "trip_category = 'moyen'", "trip_category = 'long'"),
-    (
-        "time_of_day = 'morning'",
-        "time_of_day = 'afternoon'",
-        "time_of_day = 'evening'",
-        "time_of_day = 'night'",
-    ),
-    ("peak_hour_flag = 1", "peak_hour_flag = 0"),
-    ("pickup_day_of_week IN (1, 7)", "pickup_day_of_week NOT IN (1, 7)"),
-    ("is_airport_pickup", "NOT is_airport_pickup"),
-    ("is_airport_dropoff", "NOT is_airport_dropoff"),
-    ("payment_type = 1", "payment_type <> 1"),
-    ("ratecodeid = 1", "ratecodeid = 2", "ratecodeid IN (3, 4, 5)"),
+    "trip_category",
+    "time_of_day",
+    "peak_hour_flag",
+    "is_airport_pickup",
+    "is_airport_dropoff",
+    "payment_type",
+    "ratecodeid",
+    "vendorid",
+    "pulocationid",
+    "dolocationid",
+    "pickup_date",
 )
-_COLUMNS = """
+
+# What a cell sums. The last three follow the terms that are added, and the others never change.
+_SUMS = {
+    "rows": "1",
+    "high_rows": "high_error_flag",
+    "high_squared": "high_error_flag * prediction_error * prediction_error",
+    "first_error": "prediction_error",
+    "miles": "trip_distance",
+    "miles_squared": "trip_distance * trip_distance",
+    "error": "prediction_error",
+    "error_miles": "prediction_error * trip_distance",
+    "squared": "prediction_error * prediction_error",
+}
+_REPORT_COLUMNS = """
     cause_rank int, segment string, suggested_term string, suggested_weight double,
     row_count bigint, bias double, high_error_pct double, high_error_lift double,
     squared_error_removed_pct double, test_rmse_before double, test_rmse_after double
 """
-_SUMS = ("rows", "high", "first_error", "miles", "miles_squared", "error", "error_miles", "squared")
-
-
-def _cells(scored: DataFrame) -> DataFrame:
-    """Sums per side and combination of all attributes. Their number is fixed by ``ATTRIBUTES``."""
-    levels = [
-        F.coalesce(*(F.when(F.expr(sql), level) for level, sql in enumerate(conditions))).alias(f"a{i}")
-        for i, conditions in enumerate(ATTRIBUTES)
-    ]
-    error, miles = F.col("prediction_error"), F.col("trip_distance")
-    amounts = (F.lit(1), "high_error_flag", error, miles, miles * miles, error, error * miles, error * error)
-    cells = scored.groupBy("is_training", *levels).agg(
-        *(F.sum(amount).alias(name) for name, amount in zip(_SUMS, amounts, strict=True))
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """What a segment has to show on the training side to count as a cause."""
+
+    rows: int = 30
+    # Its part of the squared errors of all trips with a high error.
+    error_share: float = 0.05
+    # How many times as often as the average trip its trips have a high error.
+    lift: float = 1.5
+
+
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _SUMS]
+
+
+def _suspects(scored: DataFrame, attributes: Sequence[str], error_share: float) -> list[Column]:
+    """Each attribute, null but for its suspects. It can have ``1 / error_share`` of them at most."""
+    values = {name: [F.col(name).cast("string").alias("value")] for name in attributes}
+    carried = materialize(
+        scored.where("is_training AND high_error_flag = 1")
+        .select("prediction_error", labelled_rows("attribute", values))
+        .groupBy("attribute", "value")
+        .agg(F.sum(F.expr(_SUMS["squared"])).alias("squared"))
     )
-    held = (F.get(F.lit(list(conditions)), F.col(f"a{i}")) for i, conditions in enumerate(ATTRIBUTES))
-    return cells.select("is_training", F.array(*held).alias("conditions"), *_SUMS)
+    enough = carried.agg(F.sum("squared") / len(attributes) * error_share).scalar()
+    found = carried.where(F.col("squared") >= enough).collect()
 
+    def if_suspect(name: str) -> Column:
+        own = [F.lit(row.value).cast(scored.schema[name].dataType) for row in found if row.attribute == name]
+        return F.when(F.col(name).isin(own), F.col(name)).alias(name)
 
-def _best_term(cells: DataFrame, max_conditions: int, min_rows: int) -> Row | None:
-    subsets = [
-        list(subset)
-        for size in range(1, max_conditions + 1)
-        for subset in combinations(range(len(ATTRIBUTES)), size)
-    ]
-    as_sql = ", ".join(f"array({', '.join(map(str, subset))})" for subset in subsets)
-    chosen = F.transform("subset", lambda attribute: F.get("conditions", attribute))
+    return list(map(if_suspect, attributes))
 
-    def term(error: str, size: str) -> list[Column]:
+
+def _cells(scored: DataFrame, attributes: Sequence[str], error_share: float) -> DataFrame:
+    """The sums per side and combination of suspects, which ``conditions`` lists as SQL."""
+    sums = (F.sum(F.expr(amount)).alias(name) for name, amount in _SUMS.items())
+    cells = scored.groupBy("is_training", *_suspects(scored, attributes, error_share)).agg(*sums)
+    held = (F.concat(F.lit(f"{name} = '"), F.col(name).cast("string"), F.lit("'")) for name in attributes)
+    return cells.select("is_training", F.array_compact(F.array(*held)).alias("conditions"), *_SUMS)
+
+
+def _segments(cells: DataFrame) -> DataFrame:
+    """The sums of every ``segment`` of one, two or three conditions."""
+    # Three places are chosen in ascending order. The two nulls in front stand for no condition.
+    options = F.concat(F.array(F.lit(None), F.lit(None)), "conditions")
+    i, j, k = map(F.col, "ijk")
+    return (
+        cells.withColumn("options", options)
+        .select("*", F.posexplode("options").alias("i", "first"))
+        .select("*", F.posexplode("options").alias("j", "second"))
+        .where((i < j) & (i != 1))
+        .select("*", F.posexplode("options").alias("k", "third"))
+        .where(j < k)
+        .groupBy("first", "second", "third")
+        .agg(F.array_compact(F.array("first", "second", "third")).alias("segment"), *_totals())
+    )
+
+
+def _best_term(cells: DataFrame, overall: Row, evidence: Evidence) -> Row | None:
+    def fitted(error: str, size: str) -> list[Column]:
         weight = -F.try_divide(error, size)
         return [weight.alias("weight"), (-weight * F.col(error)).alias("removed")]
 
-    terms = {"flat": term("error", "rows"), "per_mile": term("error_miles", "miles_squared")}
+    terms = {"flat": fitted("error", "rows"), "per_mile": fitted("error_miles", "miles_squared")}
     return (
-        cells.where("is_training")
-        .withColumn("subset", F.explode(F.expr(f"array({as_sql})")))
-        .groupBy(chosen.alias("segment"))
-        .agg(*(F.sum(name).alias(name) for name in _SUMS))
-        .where((F.col("rows") >= min_rows) & F.forall("segment", F.isnotnull))
+        _segments(cells.where("is_training"))
+        .where(F.col("rows") >= evidence.rows)
+        .where(F.col("high_squared") >= evidence.error_share * overall.high_squared)
+        .withColumn("lift", F.col("high_rows") / F.col("rows") / (overall.high_rows / overall.rows))
+        .where(F.col("lift") >= evidence.lift)
         .select("*", labelled_rows("term", terms))
         # Segments with the same trips differ in the last digits only. The simplest should win.
         .orderBy(F.col("removed").cast("float").desc(), F.size("segment"), "segment", "term")
@@ -83,14 +135,14 @@ def _best_term(cells: DataFrame, max_conditions: int, min_rows: int) -> Row | No
     )
 
 
-def _after(cells: DataFrame, found: Row) -> DataFrame:
+def _with_term(cells: DataFrame, found: Row) -> DataFrame:
     """The cells' error sums as they would be with the term added to the formula."""
-    applies = F.size(F.array_except(F.lit(found["segment"]), "conditions")) == 0
-    weight = F.when(applies, found["weight"]).otherwise(0.0)
+    applies = F.size(F.array_except(F.lit(found.segment), "conditions")) == 0
+    weight = F.when(applies, found.weight).otherwise(0.0)
     alone, with_miles, with_itself, with_error = map(
         F.col,
         ("rows", "miles", "rows", "error")
-        if found["term"] == "flat"
+        if found.term == "flat"
         else ("miles", "miles_squared", "miles_squared", "error_miles"),
     )
     return cells.withColumns(
@@ -102,44 +154,47 @@ def _after(cells: DataFrame, found: Row) -> DataFrame:
     )
 
 
+def _test_rmse(cells: DataFrame) -> float | None:
+    (mean_square,) = cells.where("NOT is_training").agg(F.sum("squared") / F.sum("rows")).first()
+    return None if mean_square is None else math.sqrt(max(mean_square, 0))
+
+
 def explain_errors(
-    scored: DataFrame, causes: int = 5, max_conditions: int = 3, min_rows: int = 30
+    scored: DataFrame,
+    causes: int = 5,
+    attributes: Sequence[str] = ATTRIBUTES,
+    evidence: Evidence = Evidence(),
 ) -> DataFrame:
     """The best few terms to add, in order, from scored model rows of both sides.
 
     ``segment`` is a SQL condition on a trip. ``suggested_weight`` is to be added to the prediction
-    of those trips, once (``flat``) or for each mile (``per_mile``). Row count, bias and high errors
-    describe the segment's training rows under the unchanged formula, and the lift compares their
-    rate of high errors with that of all training rows. The test RMSE is given without and with the
-    term, earlier terms included.
+    of those trips, once (``flat``) or for each mile (``per_mile``). A segment that names a date is
+    an incident to look into, more than a term to keep. Row count, bias, high errors and their lift
+    describe the segment's training rows under the unchanged formula. The test RMSE is given without
+    and with the term, earlier terms included.
     """
-    cells = materialize(_cells(scored))
-    overall = cells.where("is_training").agg(*(F.sum(name).alias(name) for name in _SUMS)).first()
-    findings = []
-    for step in range(causes):
-        found = _best_term(cells, max_conditions, min_rows)
-        if found is None or not found["removed"]:
+    cells = materialize(spread(_cells(scored, attributes, evidence.error_share), "conditions"))
+    overall = cells.where("is_training").agg(*_totals()).first()
+    report, rmse = [], _test_rmse(cells)
+    while overall.high_rows and len(report) < causes:
+        found = _best_term(cells, overall, evidence)
+        if found is None or math.isclose(overall.squared - found.removed, overall.squared):
             break
-        findings.append(found)
-        cells = _after(cells.withColumn(f"squared_{step}", F.col("squared")), found)
-
-    history = [*(f"squared_{step}" for step in range(len(findings))), "squared"]
-    test_mse = cells.where("NOT is_training").agg(*(F.sum(name) / F.sum("rows") for name in history))
-    test_rmse = [None if mse is None else math.sqrt(max(mse, 0)) for mse in test_mse.first()]
-    report = [
-        (
-            step + 1,
-            " AND ".join(found["segment"]),
-            found["term"],
-            found["weight"],
-            found["rows"],
-            found["first_error"] / found["rows"],
-            found["high"] / found["rows"] * 100,
-            found["high"] / found["rows"] * overall["rows"] / overall["high"] if overall["high"] else None,
-            found["removed"] / overall["squared"] * 100,
-            test_rmse[step],
-            test_rmse[step + 1],
+        cells = _with_term(cells, found)
+        rmse_before, rmse = rmse, _test_rmse(cells)
+        report.append(
+            (
+                len(report) + 1,
+                " AND ".join(found.segment),
+                found.term,
+                found.weight,
+                found.rows,
+                found.first_error / found.rows,
+                found.high_rows / found.rows * 100,
+                found.lift,
+                found.removed / overall.squared * 100,
+                rmse_before,
+                rmse,
+            )
         )
-        for step, found in enumerate(findings)
-    ]
-    return small_frame(scored.sparkSession, report, _COLUMNS)
+    return small_frame(scored.sparkSession, report, _REPORT_COLUMNS)

@@ -28,9 +28,10 @@ EVENT_COLUMNS = """
 """
 
 
-def job_id_of(job_name: str) -> int:
-    """The number under which a job appears in the log."""
-    return zlib.crc32(job_name.encode())
+def job_names(events: DataFrame) -> DataFrame:
+    """The name, as ``job``, behind each ``job_id`` of the recorded runs."""
+    starts = events.where("event_type = 'create_update'")
+    return starts.selectExpr("job_id", "message AS job").distinct()
 
 
 class RunRecorder:
@@ -123,13 +124,13 @@ class RunRecorder:
             self._events.append(
                 (
                     self.update_id + len(self._events),
-                    job_id_of(self._job_name),
+                    zlib.crc32(self._job_name.encode()),
                     self.update_id,
                     datetime.now(UTC).replace(tzinfo=None),
                     event_type,
                     "INFO" if error is None else "ERROR",
                     flow_name,
-                    f"{self._job_name} job" if error is None else f"{type(error).__name__}: {error}",
+                    self._job_name if error is None else f"{type(error).__name__}: {error}",
                     json.dumps(details),
                 )
             )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,7 @@ from cabstand.functions.text import quoted, sql_string
 from cabstand.runtime import filesystem
 from cabstand.sources.table_folders import Version
 
-_VERSION_PROPERTY = "cabstand.version"
+_FINGERPRINT_PROPERTY = "cabstand.fingerprint"
 
 
 @dataclass(frozen=True)
@@ -29,41 +30,43 @@ class Table:
     summary: bool = False
 
 
-def _fingerprint(version: Version) -> str:
-    # Spark hides property values that contain "url", as the path of every hourly table does.
-    return hashlib.sha256(f"{version.folder} {len(version.schema)}".encode()).hexdigest()
+def register(spark: SparkSession, name: str, table: Table, version: Version) -> None:
+    """Make the catalog entry ``name`` point to a version of the table.
+
+    As a rule the entry moves in one step. It is made anew if its definition has changed, or if it has
+    partitions, each of which would keep its old location.
+    """
+    fingerprint = _fingerprint(table, version)
+    registered = _registered_fingerprint(spark, name)
+    if registered != fingerprint:
+        if registered is not None:
+            # The entry is an external table, so its files stay.
+            spark.sql(f"DROP TABLE {name}")
+        _create_empty(spark, name, table, version, fingerprint)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.folder)}")
+    if table.partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
+def _fingerprint(table: Table, version: Version) -> str:
+    definition = (table, version.schema.toNullable().toDDL(), version.folder if table.partition_by else None)
+    return hashlib.sha256(repr(definition).encode()).hexdigest()
 
 
 def _registered_fingerprint(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(name):
         return None
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    if _VERSION_PROPERTY not in properties:
+    if _FINGERPRINT_PROPERTY not in properties:
         raise ValueError(f"{name} exists and was not made by this library")
-    return properties[_VERSION_PROPERTY]
+    return properties[_FINGERPRINT_PROPERTY]
 
 
-def register(spark: SparkSession, name: str, table: Table, version: Version) -> None:
-    """Make the catalog entry ``name`` point to a version of the table, unless it already does."""
-    registered = _registered_fingerprint(spark, name)
-    if registered == _fingerprint(version):
-        return
-    if registered is not None:
-        # The entry is an external table, so its files stay.
-        spark.sql(f"DROP TABLE {name}")
-    if not table.partition_by:
-        _create(spark, name, table, version, version.folder)
-        return
-    # Spark drops the schema and partitioning of a table that is created on a stream's partitions.
-    empty_folder = f"{version.folder}.empty"
+def _create_empty(spark: SparkSession, name: str, table: Table, version: Version, fingerprint: str) -> None:
+    # Created on the partitions that a stream wrote, a table would lose its schema and partitioning.
+    empty_folder = f"{posixpath.dirname(version.folder)}/empty"
     filesystem.make_folder(spark, empty_folder)
-    _create(spark, name, table, version, empty_folder)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(version.folder)}")
-    spark.catalog.recoverPartitions(name)
-
-
-def _create(spark: SparkSession, name: str, table: Table, version: Version, location: str) -> None:
-    properties = {_VERSION_PROPERTY: _fingerprint(version)}
+    properties = {_FINGERPRINT_PROPERTY: fingerprint}
     if table.key:
         properties["primary_key"] = ",".join(table.key)
     partitions = ", ".join(map(quoted, table.partition_by))
@@ -73,7 +76,7 @@ def _create(spark: SparkSession, name: str, table: Table, version: Version, loca
         USING parquet
         OPTIONS (partitionOverwriteMode 'dynamic')
         {f"PARTITIONED BY ({partitions})" if partitions else ""}
-        LOCATION {sql_string(location)}
+        LOCATION {sql_string(empty_folder)}
         COMMENT {sql_string(table.comment)}
         TBLPROPERTIES ({", ".join(f"'{key}' = {sql_string(text)}" for key, text in properties.items())})
         """

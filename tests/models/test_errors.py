@@ -1,18 +1,19 @@
 """The analyses of the formula's errors that estimate, resample or search."""
 
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cabstand.models import queries
-from cabstand.models.dataset import model_rows
+from cabstand.models.dataset import model_rows, read_model_rows
 from cabstand.models.formula import predict
-from cabstand.models.root_causes import explain_errors
+from cabstand.models.root_causes import ATTRIBUTES, explain_errors
 from cabstand.models.scoring import score
 from cabstand.trips.validation import valid_trips
-from tests.comparing import assert_near_in_rank, assert_same_rows, defined_frame
+from tests.comparing import as_pandas, assert_near_in_rank, assert_same_rows, defined_frame
 from tests.made_up import frame, trip
 
 
@@ -57,26 +58,46 @@ def test_bootstrap_intervals_do_not_depend_on_partitioning(spark, configure, awk
 
 
 def test_the_search_finds_the_charges_that_the_formula_lacks(spark):
-    cases = product(range(1, 29), (1.0, 5.0, 12.0), (1, 1, 2), (1, 2), (161, 132))
+    cases = product(range(1, 29), (1.0, 5.0, 12.0), (1, 1, 2), (1, 2), (161, 7, 8))
     records = [
         trip(f"2024-01-{day:02}", trip_distance=miles, ratecodeid=rate, payment_type=paid, pulocationid=zone)
         for day, miles, rate, paid, zone in cases
     ]
-    hidden = "IF(ratecodeid = 2 AND payment_type = 1, 30, 0) + IF(ratecodeid = 1, trip_distance, 0)"
-    rows = model_rows(valid_trips(frame(spark, records)))
-    scored = score(rows.withColumn("paid", predict() + F.expr(hidden)), actual="paid")
-    causes = explain_errors(scored, causes=2).collect()
+    hidden = """
+        IF(payment_type = 1 AND ratecodeid = 2, 30, 0)
+        + IF(payment_type = 2 AND ratecodeid = 1 AND pulocationid = 7, 3 * trip_distance, 0)
+    """
+    rows = model_rows(valid_trips(frame(spark, records)), carry=["vendorid"])
+    causes = explain_errors(score(rows.withColumn("paid", predict() + F.expr(hidden)), "paid")).collect()
     assert [(row.segment, row.suggested_term, row.suggested_weight) for row in causes] == [
-        ("payment_type = 1 AND ratecodeid = 2", "flat", pytest.approx(30)),
-        ("ratecodeid = 1", "per_mile", pytest.approx(1)),
+        ("payment_type = '1' AND ratecodeid = '2'", "flat", pytest.approx(30)),
+        ("payment_type = '2' AND ratecodeid = '1' AND pulocationid = '7'", "per_mile", pytest.approx(3)),
     ]
     assert causes[0].high_error_pct == 100
+    assert causes[1].row_count == rows.where("is_training").where(causes[1].segment).count()
     assert sum(row.squared_error_removed_pct for row in causes) == pytest.approx(100)
     assert causes[-1].test_rmse_after == pytest.approx(0, abs=1e-5)
 
 
+def test_pruning_the_search_misses_nothing_that_trying_every_segment_finds(spark, awkward_dir):
+    scored = score(read_model_rows(spark, awkward_dir, carry=["vendorid"]))
+    rows = as_pandas(scored.where("is_training"))
+    error, miles, high = rows.prediction_error, rows.trip_distance, rows.high_error_flag
+    amounts = pd.DataFrame(
+        {"n": 1, "high": high, "large": high * error**2, "e": error, "em": error * miles, "mm": miles**2}
+    )
+    subsets = (subset for size in (1, 2, 3) for subset in combinations(ATTRIBUTES, size))
+    sums = pd.concat(amounts.groupby([rows[name] for name in subset]).sum() for subset in subsets)
+    sums = sums[(sums.n >= 30) & (sums.large >= 0.05 * amounts.large.sum())]
+    sums = sums[sums.high / sums.n >= 1.5 * high.mean()]
+    best = np.maximum(sums.e**2 / sums.n, sums.em**2 / sums.mm).max()
+    (found,) = explain_errors(scored, causes=1).collect()
+    assert found.squared_error_removed_pct == pytest.approx(best / (error**2).sum() * 100)
+
+
 def test_suggested_terms_also_help_on_the_test_side(spark, sample_dir):
     causes = queries.error_root_causes(spark, sample_dir).collect()
+    assert causes[0].segment == "vendorid = '1' AND pickup_date = '2023-12-20'"
     assert causes[0].test_rmse_before == pytest.approx(defined_frame("formula_metrics", sample_dir).rmse[0])
     assert all(row.test_rmse_after < row.test_rmse_before for row in causes)
 

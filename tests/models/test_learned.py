@@ -11,7 +11,9 @@ from cabstand.defaults import HOLDOUT_START
 from cabstand.functions.clock import wall_time
 from cabstand.functions.trips import DROPOFF, PICKUP, has_credible_duration
 from cabstand.models import learned, queries
+from cabstand.models.calibration import reliability
 from cabstand.models.dataset import FEATURES, TARGET, held_out, read_model_rows
+from cabstand.operators.frames import small_frame
 from cabstand.trips.validation import read_valid_trips, with_trip_columns
 from tests.comparing import as_pandas, assert_same_rows, defined
 from tests.made_up import trip, write_data_folder
@@ -98,6 +100,21 @@ def test_the_tip_model_is_the_same_for_many_times_the_trips(spark, awkward_dir):
     assert_same_rows(learned.predict_high_tips(many), learned.predict_high_tips(rows))
 
 
+def test_probabilities_are_calibrated_where_outcomes_come_that_often(spark):
+    honest, boastful = [(0.25, n < 20) for n in range(100)], [(1.0, n < 5) for n in range(10)]
+    predictions = small_frame(spark, honest + boastful, "probability double, came boolean")
+    assert [tuple(row) for row in reliability(predictions, "came").orderBy("probability_from").collect()] == [
+        pytest.approx((0.2, 100, 0.25, 0.2, 0.1334, 0.2888, True), abs=1e-4),
+        pytest.approx((0.9, 10, 1.0, 0.5, 0.2366, 0.7634, False), abs=1e-4),
+    ]
+
+
+def test_the_tip_model_is_off_by_a_few_points_on_average(spark, sample_dir):
+    ranges = as_pandas(queries.tip_model_calibration(spark, sample_dir))
+    gaps = (ranges.mean_probability - ranges.observed_share).abs()
+    assert np.average(gaps, weights=ranges.row_count) < 0.05
+
+
 @pytest.mark.parametrize("query", LEARNERS)
 def test_a_single_training_trip_is_enough_to_predict_an_unseen_zone(spark, tmp_path, query):
     records = [trip("2024-01-01", pulocationid=132), trip("2024-03-23", pulocationid=1, dolocationid=None)]

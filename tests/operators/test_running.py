@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cabstand.operators.keys import has_hot_key
 from cabstand.operators.quantiles import cumulative_counts, interpolated, nearest_rank
 from cabstand.operators.running import running_totals
 from tests.comparing import as_pandas, assert_same_rows
@@ -36,6 +37,12 @@ def test_totals_equal_those_of_a_window(skewed, keys, direction):
     assert_same_rows(found, expected)
 
 
+def test_a_count_tells_whether_a_key_is_hot(skewed):
+    assert has_hot_key(skewed, ["key"])
+    assert not has_hot_key(skewed, ["amount"])
+    assert not has_hot_key(skewed.where("false"), ["key"])
+
+
 def test_a_hot_group_is_shared_by_several_tasks(skewed):
     summed = running_totals(skewed, ["key"], ["place"], {"so_far": F.col("amount")})
     rows_per_task = as_pandas(summed.withColumn("task", F.spark_partition_id()))["task"].value_counts()

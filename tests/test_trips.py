@@ -4,12 +4,13 @@ from datetime import datetime
 
 import pytest
 
+from cabstand.functions.trips import DROPOFF, PICKUP
 from cabstand.models.dataset import model_rows
 from cabstand.models.scoring import score
 from cabstand.quality.reports import rejected
 from cabstand.trips.cleaning import clean, read_clean_trips, read_zone_demand
 from cabstand.trips.validation import read_valid_trips, valid_trips
-from tests.comparing import as_pandas, physical_plan
+from tests.comparing import as_pandas, assert_same_rows, physical_plan
 from tests.made_up import NAN, frame, trip
 
 WORKED = [
@@ -69,6 +70,13 @@ def test_the_demand_job_smooths_speeds(spark):
     assert list(speeds) == pytest.approx([16.666667, 7.5, 6.666667])
 
 
+def test_timestamps_with_a_zone_are_read_on_the_session_clock(spark):
+    raw = frame(spark, WORKED)
+    zoned = raw.withColumns({name: raw[name].cast("timestamp") for name in (PICKUP, DROPOFF)})
+    for view in (valid_trips, clean):
+        assert_same_rows(view(zoned).drop(PICKUP, DROPOFF), view(raw).drop(PICKUP, DROPOFF))
+
+
 def test_who_keeps_a_trip_at_each_limit(spark):
     records = [
         trip(datetime(2024, 1, 10, 10, number), trip_id=number, **change)
