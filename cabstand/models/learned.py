@@ -1,18 +1,14 @@
-"""MLlib models for a trip's total, its duration and its chance of a high tip.
+"""Learned models for a trip's total, its duration and its chance of a high tip.
 
-All three are linear in well-chosen inputs, as tariffs are by design. The trips are read once, to pool
-those that look alike into weighted rows. Every trip counts, but the learner's own passes cost the
-same for a million trips as for a trillion. The inputs are SQL expressions inside the model, so a
-saved model carries its whole encoding.
+All three are linear in well-chosen inputs, as tariffs are by design. Each is fitted on all its
+training trips, see :mod:`cabstand.operators.regression`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +25,7 @@ from cabstand.functions.trips import (
 from cabstand.models.dataset import TARGET, held_out, training_side
 from cabstand.models.formula import predict
 from cabstand.models.scoring import ACTUAL, PREDICTED
-from cabstand.runtime.scratch import materialize
+from cabstand.operators.regression import fit_pooled, pool
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
 
@@ -48,75 +44,21 @@ _ZONE_SLOTS = 270
 _ZONES = tuple(f"coalesce(pmod({zone}, {_ZONE_SLOTS}), 0)" for zone in ROUTE)
 
 
-def _fit_pooled(
-    learner: Pipeline, rows: DataFrame, alike: Sequence[str], averaged: Sequence[str]
-) -> PipelineModel | None:
-    """Fit one average row per combination of the ``alike`` expressions. Without rows there is no model."""
-    means = (F.avg(name).alias(name) for name in averaged)
-    pooled = materialize(rows.groupBy(*map(F.expr, alike)).agg(F.count("*").alias("trips"), *means))
-    trips = pooled.agg(F.sum("trips")).first()[0]
-    # Weighted by large counts instead of shares, the logistic solver starts far out and can diverge.
-    return learner.fit(pooled.withColumn("share", F.col("trips") / trips)) if trips else None
-
-
-def _with_encoding(learner: Estimator, numbers: Sequence[str], codes: Sequence[str] = ()) -> Pipeline:
-    """Put the encoding in front of a learner. A null number counts as 0, an unseen code as none."""
-    numeric = {f"_number{i}": f"coalesce(double({sql}), 0)" for i, sql in enumerate(numbers)}
-    nominal = {f"_code{i}": sql for i, sql in enumerate(codes)}
-    indexes, indicators = ([f"{name}_{kind}" for name in nominal] for kind in ("index", "indicators"))
-    inputs = ", ".join(f"{sql} AS {name}" for name, sql in (numeric | nominal).items())
-    stages = [SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__")]
-    if codes:
-        # Only codes that occur get an indicator. One that is always 0 would defeat the exact solver.
-        stages += [
-            StringIndexer(inputCols=list(nominal), outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=indicators),
-        ]
-    assembler = VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features")
-    return Pipeline(stages=[*stages, assembler, learner])
-
-
 def _ridge(label: str, penalty: float) -> LinearRegression:
     # Without standardization the penalty falls on rare codes, and hardly on the rest.
-    return LinearRegression(
-        labelCol=label, weightCol="share", regParam=penalty, standardization=False, solver="normal"
-    )
+    return LinearRegression(labelCol=label, regParam=penalty, standardization=False, solver="normal")
 
 
-def fit_fare_model(rows: DataFrame) -> PipelineModel | None:
+def fit_fare_model(rows: DataFrame) -> SQLTransformer | None:
     """Each tariff has its own base, mile and minute price, and another on cards, where tips show."""
     cases = (*_TARIFFS, *(f"{tariff} AND payment_type = 1" for tariff in _TARIFFS))
     prices = [f"IF({case}, {amount}, 0)" for case in cases for amount in ("1", _MILES, _MINUTES)]
     surcharges = ["time_of_day = 'evening'", "time_of_day = 'night'", "trip_category = 'long'"]
     flags = [*_AIRPORTS, "peak_hour_flag"]
     amounts = [_MILES, _MINUTES, "passenger_count"]
-    learner = _with_encoding(_ridge(TARGET, 0.05), [*amounts, *prices, *surcharges, *flags], _ZONES)
     alike = [*ROUTE, *flags, "ratecodeid", "payment_type", "time_of_day", "trip_category"]
-    return _fit_pooled(learner, rows, alike, [*amounts, TARGET])
-
-
-def _with_traffic_hour(trips: DataFrame) -> DataFrame:
-    """Number the hours of a working day from 0, and those of a weekend day from 24."""
-    weekend = is_weekend(F.col("pickup_day_of_week")).cast("int")
-    return trips.withColumn("traffic_hour", F.col("pickup_hour") + 24 * weekend)
-
-
-def fit_duration_model(trips: DataFrame) -> PipelineModel | None:
-    """Traffic multiplies a trip's time, so the logarithm of the minutes is what is learned."""
-    numbers = [_LOG_MILES, f"pow({_LOG_MILES}, 2)", *_AIRPORTS]
-    learner = _with_encoding(_ridge("log_minutes", 0.0002), numbers, ["traffic_hour", *_ZONES])
-    labelled = _with_traffic_hour(trips).withColumn("log_minutes", F.ln(_MINUTES))
-    alike = [*ROUTE, *_AIRPORTS, "traffic_hour", f"floor({_LOG_MILES}) AS distance_class"]
-    return _fit_pooled(learner, labelled, alike, [_MILES, "log_minutes"])
-
-
-def fit_tip_model(rows: DataFrame) -> PipelineModel | None:
-    """Tips are a share of the price, so the inputs are what the price depends on."""
-    logistic = GeneralizedLinearRegression(family="binomial", weightCol="share", regParam=0.0005, tol=1e-3)
-    learner = _with_encoding(logistic, [_LOG_MILES, _LOG_MINUTES, *_AIRPORTS, *_TARIFFS])
-    classes = [f"floor({_LOG_MILES} * 10) AS distance_class", f"floor({_LOG_MINUTES} * 10) AS time_class"]
-    alike = ["double(high_tip) AS label", *_AIRPORTS, "ratecodeid", *classes]
-    return _fit_pooled(learner, rows, alike, [_MILES, _MINUTES])
+    pooled = pool(rows, alike, [*amounts, TARGET])
+    return fit_pooled(pooled, _ridge(TARGET, 0.05), [*amounts, *prices, *surcharges, *flags], _ZONES)
 
 
 def learn_fares(warehouse: Warehouse, rows: DataFrame, model_path: str) -> DataFrame:
@@ -128,7 +70,7 @@ def learn_fares(warehouse: Warehouse, rows: DataFrame, model_path: str) -> DataF
     testing = held_out(rows).withColumns({ACTUAL: F.col(TARGET), "formula_total_amount": predict()})
     if model := fit_fare_model(training_side(rows)):
         model.save(model_path)
-        predicted = PipelineModel.load(model_path).transform(testing)
+        predicted = SQLTransformer.load(model_path).transform(testing)
     else:
         predicted = testing.withColumn("prediction", F.col("formula_total_amount"))
     stored = warehouse.replace(
@@ -143,26 +85,56 @@ def learn_fares(warehouse: Warehouse, rows: DataFrame, model_path: str) -> DataF
     return stored
 
 
+def fit_duration_model(trips: DataFrame) -> tuple[SQLTransformer | None, float | None]:
+    """A model of the minutes of trips with a ``traffic_hour``, and their overall minutes per mile.
+
+    Traffic multiplies a trip's time, so the logarithm of the minutes is what is learned.
+    """
+    alike = [*ROUTE, *_AIRPORTS, "traffic_hour", f"floor({_LOG_MILES}) AS distance_class"]
+    pooled = pool(trips.withColumn("log_minutes", F.ln(_MINUTES)), alike, [_MILES, _MINUTES, "log_minutes"])
+    model = fit_pooled(
+        pooled,
+        _ridge("log_minutes", 0.0002),
+        numbers=[_LOG_MILES, f"pow({_LOG_MILES}, 2)", *_AIRPORTS],
+        codes=["traffic_hour", *_ZONES],
+        link=f"least(greatest(exp({{}}), 1 / 60), {MAX_TRIP_MINUTES})",
+    )
+    count = F.col("pooled_rows")
+    (pace,) = pooled.agg(F.sum(count * F.col(_MINUTES)) / F.sum(count * F.col(_MILES))).first()
+    return model, pace
+
+
 def predict_durations(trips: DataFrame, test_from: date) -> DataFrame:
     """Learn durations from the trips before a date, and predict all later ones at their pickup.
 
     The baseline drives every mile at the earlier trips' overall pace. Without earlier trips there
     are no rows.
     """
-    timed = trips.where(has_credible_duration())
-    earlier = timed.where(F.col("pickup_date") < F.lit(test_from))
-    later = timed.where(F.col("pickup_date") >= F.lit(test_from))
-    if model := fit_duration_model(earlier):
-        predicted = model.transform(_with_traffic_hour(later))
+    # The hours of a working day count from 0, and those of a weekend day from 24.
+    traffic_hour = F.col("pickup_hour") + 24 * is_weekend(F.col("pickup_day_of_week")).cast("int")
+    timed = trips.where(has_credible_duration()).withColumn("traffic_hour", traffic_hour)
+    is_later = F.col("pickup_date") >= F.lit(test_from)
+    model, pace = fit_duration_model(timed.where(~is_later))
+    if model:
+        predicted = model.transform(timed.where(is_later))
     else:
-        predicted = later.where(F.lit(False)).withColumn("prediction", F.lit(0.0))
-    pace = earlier.agg(F.sum(_MINUTES) / F.sum(_MILES)).scalar()
-    within_bounds = F.least(F.greatest(F.exp("prediction"), F.lit(1 / 60)), F.lit(MAX_TRIP_MINUTES))
+        predicted = timed.where(F.lit(False)).withColumn("prediction", F.lit(0.0))
     return predicted.select(
         "trip_id",
         F.col(_MINUTES).alias("actual_minutes"),
-        (F.col(_MILES) * pace).alias("baseline_minutes"),
-        within_bounds.alias("predicted_minutes"),
+        (F.col(_MILES) * F.lit(pace)).alias("baseline_minutes"),
+        F.col("prediction").alias("predicted_minutes"),
+    )
+
+
+def fit_tip_model(rows: DataFrame) -> SQLTransformer | None:
+    """Tips are a share of the price, so the inputs are what the price depends on."""
+    classes = [f"floor({_LOG_MILES} * 10) AS distance_class", f"floor({_LOG_MINUTES} * 10) AS time_class"]
+    return fit_pooled(
+        pool(rows, ["double(high_tip) AS label", *_AIRPORTS, "ratecodeid", *classes], [_MILES, _MINUTES]),
+        GeneralizedLinearRegression(family="binomial", regParam=0.0005, tol=1e-3),
+        numbers=[_LOG_MILES, _LOG_MINUTES, *_AIRPORTS, *_TARIFFS],
+        link="1 / (1 + exp(-({})))",
     )
 
 

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from cabstand.defaults import HOLDOUT_START
@@ -51,7 +51,8 @@ def test_the_saved_fare_model_needs_only_features_and_never_saw_the_test_side(
 
     other_targets = rows.withColumn(TARGET, on_the_test_side(TARGET, 400.0))
     learned.learn_fares(warehouse, other_targets, str(tmp_path / "other"))
-    again = PipelineModel.load(str(tmp_path / "other")).transform(held_out(rows).select("trip_id", *FEATURES))
+    features_only = held_out(rows).select("trip_id", *FEATURES)
+    again = SQLTransformer.load(str(tmp_path / "other")).transform(features_only)
     assert_same_rows(
         again.select("trip_id", F.col("prediction").alias("predicted_total_amount")),
         stored.select("trip_id", "predicted_total_amount"),
@@ -64,6 +65,11 @@ def test_the_duration_model_beats_a_constant_pace(spark, sample_dir):
     assert mean_miss(rows, "predicted_minutes", "actual_minutes") <= 0.8 * baseline_miss
 
 
+def test_every_later_trip_gets_its_minutes_and_the_baseline(spark, awkward_dir):
+    found = queries.eta_model(spark, awkward_dir).drop("predicted_minutes")
+    assert_same_rows(found, defined("constant_pace_minutes", awkward_dir))
+
+
 def test_later_durations_change_no_predicted_duration(spark, awkward_dir):
     trips = read_valid_trips(spark, awkward_dir).where(has_credible_duration())
     is_later = F.col(PICKUP) >= wall_time(HOLDOUT_START)
