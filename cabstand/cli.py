@@ -44,6 +44,10 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _purpose(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
 def _fare(options: Namespace) -> None:
     """Bring the fare job's nine tables up to date with the landed files."""
     warehouse = _warehouse(options)
@@ -96,12 +100,12 @@ def _archive(options: Namespace) -> None:
 
 def _live(options: Namespace) -> None:
     """Keep one of the live tables current while files land."""
-    if (options.table == "fare-alerts") != bool(options.zones):
-        raise ValueError("--zones is needed for fare-alerts, and for no other table")
-    warehouse = _warehouse(options)
-    raw = stream_files(warehouse.spark, options.source)
-    lookups = [warehouse.spark.read.parquet(options.zones)] if options.zones else []
-    LIVE_TABLES[options.table](warehouse, raw, *lookups, every=options.every).awaitTermination()
+    warehouse, settings = _warehouse(options), {"every": options.every}
+    if "pattern" in options:
+        settings["pattern"] = options.pattern
+    if "zones" in options:
+        settings["zones"] = warehouse.spark.read.parquet(options.zones)
+    options.keep(warehouse, stream_files(warehouse.spark, options.source), **settings).awaitTermination()
 
 
 def _status(options: Namespace) -> None:
@@ -128,7 +132,22 @@ def _list(_options: Namespace) -> None:
     for topic in TOPICS:
         print(f"{topic}:")
         for name, query in queries_on(topic).items():
-            print(f"  {name:28}{query.__doc__.splitlines()[0]}")
+            print(f"  {name:28}{_purpose(query)}")
+
+
+def _add_pattern(command: ArgumentParser) -> None:
+    command.add_argument("--pattern", default=defaults.YEAR_FILES, help="file names that count (%(default)s)")
+
+
+def _add_live_tables(command: ArgumentParser, *shared: ArgumentParser) -> None:
+    tables = command.add_subparsers(required=True, metavar="TABLE")
+    for name, keep in LIVE_TABLES.items():
+        table = tables.add_parser(name, help=_purpose(keep), parents=shared)
+        table.add_argument("--every", help="an interval such as '15 minutes'; without it, catch up and stop")
+        table.set_defaults(keep=keep)
+    _add_pattern(tables.choices["clean-trips"])
+    _add_pattern(tables.choices["hourly-demand"])
+    tables.choices["fare-alerts"].add_argument("--zones", required=True, help="Parquet file of zone names")
 
 
 def _parser() -> ArgumentParser:
@@ -152,7 +171,7 @@ def _parser() -> ArgumentParser:
     fare.add_argument("--full-refresh", action="store_true", help="read all files again and rebuild")
 
     demand = command("demand", _demand, source, target)
-    demand.add_argument("--pattern", default=defaults.YEAR_FILES, help="file names to load (%(default)s)")
+    _add_pattern(demand)
     demand.add_argument("--as-of", **day, help="date from which recent demand is counted back (today)")
     demand.add_argument(
         "--since", **day, default=defaults.REPORTING_PERIOD.first, help="first date to count (%(default)s)"
@@ -174,12 +193,7 @@ def _parser() -> ArgumentParser:
     plan.add_argument("--history", **period, required=True, help="whole weeks to forecast from")
 
     command("archive", _archive, source, target)
-
-    keep = command("live", _live, source, target)
-    keep.add_argument("table", choices=LIVE_TABLES)
-    keep.add_argument("--every", help="an interval such as '15 minutes'; without it, catch up and stop")
-    keep.add_argument("--zones", help="Parquet file of the zone lookup")
-
+    _add_live_tables(command("live", _live), source, target)
     command("status", _status, target)
 
     query = command("query", _query)

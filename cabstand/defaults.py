@@ -9,6 +9,9 @@ YEAR_FILES = "yellow_tripdata_2024-*.parquet"
 # Eleven whole weeks, Monday to Sunday. Forecasts learn from the first ten and cover the last.
 REPORTING_PERIOD = Period(date(2024, 1, 1), date(2024, 3, 17))
 FORECAST_HISTORY = Period(date(2024, 1, 1), date(2024, 3, 10))
+
+# When the zone features were last published, and when the data's age is measured.
+FEATURES_PUBLISHED_ON = date(2024, 3, 10)
 FRESHNESS_CHECKED_AT = datetime(2024, 3, 20)
 
 # Drift is measured against January. Models are retrained on February and tested on what follows.

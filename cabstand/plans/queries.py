@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.defaults import BASELINE_PERIOD, FORECAST_HISTORY, REPORTING_PERIOD
+from cabstand.defaults import BASELINE_PERIOD, FEATURES_PUBLISHED_ON, REPORTING_PERIOD
 from cabstand.functions.clock import Period, wall_time
 from cabstand.functions.trips import ROUTE
 from cabstand.models.dataset import FEATURES, TARGET
@@ -152,7 +152,7 @@ def demand_features(
 def demand_features_upsert(
     spark: SparkSession,
     data_dir: str,
-    published_on: date = FORECAST_HISTORY.last,
+    published_on: date = FEATURES_PUBLISHED_ON,
     as_of: date = REPORTING_PERIOD.last,
     since: date = REPORTING_PERIOD.first,
 ) -> DataFrame:

@@ -142,10 +142,14 @@ class Warehouse:
         return self.catch_up(table, derive(self.read_stream(source)), source)
 
     def ensure(self, table: Table, schema: StructType) -> Version:
-        """Create the table, or add the columns that it lacks."""
+        """Create the table, or add the columns that it lacks. A column cannot change its type."""
         folders = self._folders(table)
         version = folders.live() or folders.unused(StructType())
-        known = {name.lower() for name in version.schema.names}
+        known = {field.name.lower(): field.dataType.simpleString() for field in version.schema}
+        for field in schema:
+            offered = field.dataType.simpleString()
+            if (stored := known.get(field.name.lower(), offered)) != offered:
+                raise TypeError(f"{table.name} holds {field.name} as {stored}, not as {offered}")
         if added := [field for field in schema if field.name.lower() not in known]:
             version = Version(version.name, version.folder, StructType([*version.schema, *added]))
             folders.publish(version)

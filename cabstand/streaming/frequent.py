@@ -58,7 +58,7 @@ def merge_counters(earlier: DataFrame, routes: DataFrame, counters: int) -> Data
 def keep_route_counters(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None, counters: int = COUNTERS
 ) -> StreamingQuery:
-    """Start the stream.
+    """Maintain the bounded summary of how often each route is driven.
 
     Batches write to two slots in turn. Each builds on the other slot, so a replay starts from the
     same summary again, and the table never grows.

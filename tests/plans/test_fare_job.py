@@ -154,6 +154,14 @@ def test_a_column_that_later_files_add_passes_through(warehouse, tmp_path):
     assert [row["cab colour"] for row in stored] == [None, "green"]
 
 
+def test_files_with_other_types_are_refused_before_anything_is_written(warehouse, tmp_path):
+    fare_job.ingest(warehouse, str(tmp_path))
+    land(tmp_path, as_arrow([trip()], "legacy_trips"))
+    with pytest.raises(TypeError, match="holds vendorid as int, not as bigint"):
+        fare_job.ingest(warehouse, str(tmp_path))
+    assert warehouse.read(RAW_TRIPS).collect() == []
+
+
 def test_files_straight_from_the_meters_need_no_landing_columns(warehouse, tmp_path):
     on_the_test_side = trip("2024-01-02 10:00", pulocationid=1)
     plain = as_arrow([*FIRST_LOAD, on_the_test_side]).drop_columns(["trip_id", "source_file", "arrived_at"])

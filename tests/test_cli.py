@@ -64,10 +64,11 @@ def test_an_archive_of_both_layouts_becomes_one_table(warehouse, source, target,
 
 
 def test_a_live_table_catches_up_and_stops(warehouse, source, target, awkward_dir):
-    command = ["live", "fare-alerts", *source, *target]
-    assert main(command) == 1
-    assert main([*command, "--zones", f"{awkward_dir}/taxi_zones.parquet"]) == 0
+    zones = f"{awkward_dir}/taxi_zones.parquet"
+    assert main(["live", "fare-alerts", *source, *target, "--zones", zones]) == 0
     assert_same_rows(warehouse.read(live.FARE_ALERTS), defined("stream_fare_alerts", awkward_dir))
+    assert main(["live", "clean-trips", *source, *target, "--pattern", "*_2025-*"]) == 0
+    assert warehouse.read(live.CLEAN_TRIPS).isEmpty()
 
 
 def test_a_failed_run_exits_with_one_and_is_logged(target, tmp_path, capsys):

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly what DuckDB makes of that definition."""
 
+from pathlib import Path
+
 import pytest
 
 from cabstand.queries import all_queries, queries_on
@@ -30,5 +32,6 @@ def test_single_step_matches_its_definition(spark, name, awkward_dir):
     check(spark, name, awkward_dir)
 
 
-def test_every_query_says_what_it_is_for():
-    assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+def test_the_documentation_says_what_every_query_returns():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in text] == []
