@@ -25,12 +25,12 @@ def _known_zones(hourly: DataFrame) -> DataFrame:
     return hourly.where(F.col("pickup_zone").isNotNull())
 
 
-def zone_statistics(hourly: DataFrame, as_of: Column) -> DataFrame:
+def zone_statistics(hourly: DataFrame, as_of: Column, recent_days: int = RECENT_DAYS) -> DataFrame:
     """Mean and standard deviation of each zone's counts, and maximum and mean of the recent ones.
 
-    Recent is from seven days before ``as_of`` on, with no upper limit.
+    Recent is from ``recent_days`` before ``as_of`` on, with no upper limit.
     """
-    recent = F.when(F.col("date") >= F.date_sub(as_of, RECENT_DAYS), F.col("trip_count"))
+    recent = F.when(F.col("date") >= F.date_sub(as_of, recent_days), F.col("trip_count"))
     return (
         _known_zones(hourly)
         .groupBy("pickup_zone")
@@ -43,7 +43,7 @@ def zone_statistics(hourly: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def statistics_by_date(hourly: DataFrame, period: Period) -> DataFrame:
+def statistics_by_date(hourly: DataFrame, period: Period, recent_days: int = RECENT_DAYS) -> DataFrame:
     """The same statistics for every date of a period, each from the period's counts up to it.
 
     A zone has a row for every date from its first trip on. Sums per day are accumulated, so the cost
@@ -63,7 +63,7 @@ def statistics_by_date(hourly: DataFrame, period: Period) -> DataFrame:
     )
     by_day = Window.partitionBy("pickup_zone").orderBy("day")
     so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    recent = by_day.rowsBetween(-RECENT_DAYS, Window.currentRow)
+    recent = by_day.rowsBetween(-recent_days, Window.currentRow)
     hours, trips, squares = (F.sum(name).over(so_far) for name in ("hours", "trips", "squares"))
     # In whole decimals this difference of two large numbers loses nothing.
     spread = (squares * hours - trips.cast("decimal(18, 0)") * trips).cast("double")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,10 +44,10 @@ SCALE_CAPS = {
 }
 
 
-def without_outliers(trips: DataFrame) -> DataFrame:
+def without_outliers(trips: DataFrame, below: Mapping[str, float] = ORDINARY_BELOW) -> DataFrame:
     """The valid trips that are ordinary enough to learn from."""
     ordinary = has_credible_duration() & (F.col("fare_amount") > 0)
-    for name, limit in ORDINARY_BELOW.items():
+    for name, limit in below.items():
         ordinary &= (F.col(name) > 0) & (F.col(name) < limit)
     return trips.where(ordinary)
 
@@ -69,9 +69,10 @@ def target_and_features(trips: DataFrame, carry: Sequence[str] = ()) -> DataFram
     return trips.select(*record_number(trips), F.col("total_amount").alias(TARGET), *FEATURES, *carry)
 
 
-def model_rows(trips: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def model_rows(trips: DataFrame, carry: Sequence[str] = (), *, signed_split: bool = True) -> DataFrame:
     """The data set from valid trips: ordinary trips, their model columns and ``is_training``."""
-    return target_and_features(without_outliers(trips), carry).withColumn("is_training", trains())
+    rows = target_and_features(without_outliers(trips), carry)
+    return rows.withColumn("is_training", trains(signed=signed_split))
 
 
 def training_side(rows: DataFrame) -> DataFrame:

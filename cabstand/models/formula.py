@@ -42,6 +42,7 @@ ORIGINAL_WEIGHTS: Weights = {
     "per_passenger": 0.5,
 }
 CURRENT_WEIGHTS: Weights = {**ORIGINAL_WEIGHTS, "peak_per_mile": 0.8, "long_trip": 4.0}
+CURRENT_VERSION = "v1.0"
 
 
 def _term(name: str, weight: str) -> str:

@@ -17,7 +17,7 @@ from cabstand.functions.clock import Period, wall_time
 from cabstand.functions.trips import PICKUP
 from cabstand.models.evaluation import compare
 from cabstand.models.fitting import fit_weights
-from cabstand.models.formula import Weights, predict_with, weights_struct
+from cabstand.models.formula import CURRENT_VERSION, Weights, predict_with, weights_struct
 from cabstand.models.scoring import PREDICTED
 from cabstand.operators.asof import join_as_of
 from cabstand.operators.frames import small_frame, stack
@@ -49,7 +49,7 @@ def entry_for(
     catalog: str,
     schema: str,
     name: str = FARE_MODEL,
-    version: str = "v1.0",
+    version: str = CURRENT_VERSION,
     description: str = "Predicts a trip's total from its distance, time, zones and passengers",
 ) -> DataFrame:
     """The registry row of a model that has just been evaluated. Its metrics are copied as they are."""

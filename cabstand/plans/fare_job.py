@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.aggregates import total
 from cabstand.functions.trips import PICKUP
 from cabstand.models import dataset, evaluation, registry, scoring
+from cabstand.models.formula import CURRENT_VERSION, CURRENT_WEIGHTS, Weights
 from cabstand.operators.frames import stack
 from cabstand.operators.rules import Rule, enforce, rule_report
 from cabstand.plans.marts import CORE_MARTS, ROUTES, TIME_PATTERNS, ZONE_HOURS, Mart
@@ -52,8 +53,14 @@ def run(
     *,
     full_refresh: bool = False,
     rules: Sequence[Rule] = TRIP_RULES,
+    weights: Weights = CURRENT_WEIGHTS,
+    model_version: str = CURRENT_VERSION,
 ) -> None:
-    """Bring all nine tables up to date with the files in ``source``, and log the run."""
+    """Bring all nine tables up to date with the files in ``source``, and log the run.
+
+    Other ``rules`` only apply to new files, unless the run is a full refresh. Other ``weights`` apply
+    to the metrics and the predictions at once, and are registered as ``model_version``.
+    """
     with RunRecorder(warehouse, "fare", full_refresh) as log:
         if full_refresh:
             start_over(warehouse)
@@ -72,9 +79,9 @@ def run(
         def model() -> None:
             with log.flow(MODEL_ROWS, inputs=[VALID_TRIPS]):
                 log.wrote(MODEL_ROWS, extend_model_rows(warehouse))
-            log.rebuild(MODEL_METRICS, store_metrics, MODEL_ROWS)
-            log.rebuild(MODEL_ENTRY, store_entry, MODEL_METRICS)
-            log.rebuild(PREDICTIONS, store_predictions, MODEL_ROWS)
+            log.rebuild(MODEL_METRICS, partial(store_metrics, weights=weights), MODEL_ROWS)
+            log.rebuild(MODEL_ENTRY, partial(store_entry, version=model_version), MODEL_METRICS)
+            log.rebuild(PREDICTIONS, partial(store_predictions, weights=weights), MODEL_ROWS)
 
         side_by_side(warehouse.spark, [marts, model])
 
@@ -95,13 +102,13 @@ def update_marts(
 
 
 def start_over(warehouse: Warehouse) -> None:
-    """Empty the incrementally kept tables and forget which files were read, as after a rule change.
+    """Empty the two trip tables and forget which files were read, as after a rule change.
 
-    Readers go first and their inputs after them. Wherever this is interrupted, no table is left
-    that would take in the rows of a rebuilt input a second time.
+    The valid trips go first, so that a stop in between cannot leave them to take in all raw rows
+    again. Tables further down stay readable until their own step finds its source rebuilt.
     """
-    for table in (MODEL_ROWS, *_MART_TABLES, VALID_TRIPS, RAW_TRIPS):
-        warehouse.reset(table)
+    warehouse.reset(VALID_TRIPS)
+    warehouse.reset(RAW_TRIPS)
 
 
 def ingest(warehouse: Warehouse, source: str) -> int:
@@ -144,6 +151,8 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = CORE_MARTS) -> l
     come up again, and rewriting a date twice does no harm.
     """
     rewritten: set[str] = set()
+    stream, tables = "+".join(mart.name for mart in marts), [mart.table for mart in marts]
+    warehouse.reset_if_outdated(stream, tables, VALID_TRIPS)
     new_trips = warehouse.read_stream(VALID_TRIPS, in_one_batch=True)
     for mart in marts:
         warehouse.ensure(mart.table, mart.aggregate(new_trips).schema)
@@ -154,9 +163,7 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = CORE_MARTS) -> l
         side_by_side(warehouse.spark, [partial(mart.refresh, warehouse, trips, dates) for mart in marts])
         rewritten.update(dates)
 
-    checkpoint = warehouse.checkpoint(
-        "+".join(mart.name for mart in marts), VALID_TRIPS, *(mart.table for mart in marts)
-    )
+    checkpoint = warehouse.checkpoint(stream, *tables, VALID_TRIPS)
     writer = stream_writer(new_trips.select("pickup_date"), checkpoint)
     writer.foreachBatch(rewrite).start().awaitTermination()
     return sorted(rewritten)
@@ -171,26 +178,29 @@ def extend_model_rows(warehouse: Warehouse) -> int:
 
 
 def store_model_rows(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the model data set from a snapshot of the valid trips, as after a change of the split."""
+    """Build the model data set in one batch, from a snapshot of the valid trips."""
     return warehouse.replace(MODEL_ROWS, dataset.model_rows(warehouse.read(VALID_TRIPS)))
 
 
-def store_metrics(warehouse: Warehouse) -> DataFrame:
+def store_metrics(warehouse: Warehouse, weights: Weights = CURRENT_WEIGHTS) -> DataFrame:
     """Evaluate the fare formula on the whole stored test side."""
     held_out = dataset.held_out(warehouse.read(MODEL_ROWS))
-    return warehouse.replace(MODEL_METRICS, evaluation.evaluate(held_out))
+    return warehouse.replace(MODEL_METRICS, evaluation.evaluate(held_out, weights))
 
 
-def store_entry(warehouse: Warehouse) -> DataFrame:
+def store_entry(warehouse: Warehouse, version: str = CURRENT_VERSION) -> DataFrame:
     """Register the formula with its stored metrics."""
-    entry = registry.entry_for(warehouse.read(MODEL_METRICS), warehouse.catalog, warehouse.schema)
+    metrics = warehouse.read(MODEL_METRICS)
+    entry = registry.entry_for(metrics, warehouse.catalog, warehouse.schema, version=version)
     return warehouse.replace(MODEL_ENTRY, entry)
 
 
-def store_predictions(warehouse: Warehouse, sample_size: int = 1000) -> DataFrame:
+def store_predictions(
+    warehouse: Warehouse, sample_size: int = 1000, weights: Weights = CURRENT_WEIGHTS
+) -> DataFrame:
     """Score a repeatable sample of the stored test side, for people to look through."""
     held_out = dataset.held_out(warehouse.read(MODEL_ROWS))
-    return warehouse.replace(PREDICTIONS, scoring.prediction_sample(held_out, sample_size))
+    return warehouse.replace(PREDICTIONS, scoring.prediction_sample(held_out, sample_size, weights))
 
 
 def table_report(warehouse: Warehouse) -> DataFrame:

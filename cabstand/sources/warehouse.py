@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,14 +131,8 @@ class Warehouse:
         return sum(metrics["written"][0] for metrics in observed if "written" in metrics)
 
     def follow(self, table: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> int:
-        """Catch up with what ``derive`` makes of an append-only table's new rows.
-
-        If the source has been rebuilt since the last time, the table starts again from nothing.
-        """
-        if self.exists(table):
-            followed_before = filesystem.is_folder(self.spark, self.checkpoint(table.name, table, source))
-            if not followed_before:
-                self.reset(table)
+        """Catch up with what ``derive`` makes of an append-only table, from its start if it was reset."""
+        self.reset_if_outdated(table.name, [table], source)
         return self.catch_up(table, derive(self.read_stream(source)), source)
 
     def ensure(self, table: Table, schema: StructType) -> Version:
@@ -161,6 +155,14 @@ class Warehouse:
         folders = self._folders(table)
         folders.publish(folders.unused(StructType()))
 
+    def reset_if_outdated(self, stream: str, tables: Sequence[Table], source: Table) -> None:
+        """Reset the tables, unless that stream has been filling them from the source as it is now."""
+        built = list(filter(self.exists, tables))
+        complete = len(built) == len(tables)
+        if not (complete and filesystem.is_folder(self.spark, self.checkpoint(stream, *tables, source))):
+            for table in built:
+                self.reset(table)
+
     def version(self, table: Table) -> str:
         """Names the table's current folder. It changes when the table is replaced or reset."""
         return self._live(table).name

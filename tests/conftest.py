@@ -18,6 +18,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         **SETTINGS,
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries spend their time on planning, which these two speed up.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

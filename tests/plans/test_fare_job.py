@@ -12,7 +12,7 @@ from cabstand.models.dataset import model_rows
 from cabstand.operators.rules import rule_report
 from cabstand.plans import fare_job, queries
 from cabstand.plans.fare_job import MODEL_ROWS, PREDICTIONS, RAW_TRIPS, VALID_TRIPS
-from cabstand.plans.marts import CORE_MARTS, ROUTES, TIME_PATTERNS
+from cabstand.plans.marts import CORE_MARTS, PAYMENTS, ROUTES, TIME_PATTERNS
 from cabstand.runlog import quality_log, reports
 from cabstand.runlog.recorder import RUN_EVENTS
 from cabstand.sources.inventory import storage_use
@@ -101,11 +101,16 @@ def test_a_full_refresh_leaves_nothing_of_the_old_rules_even_if_it_is_stopped(wa
     lax = [replace(rule, condition="true") if "passenger_count" in rule.name else rule for rule in TRIP_RULES]
     land(tmp_path, FIRST_LOAD)
     assert "2024-01-12" in fare_job.update_marts(warehouse, str(tmp_path), rules=lax)
+    fare_job.extend_model_rows(warehouse)
+    fare_job.refresh_marts(warehouse, [PAYMENTS])
 
-    with stopped("after", "reset", ROUTES.table):
-        fare_job.run(warehouse, str(tmp_path), full_refresh=True)
-    fare_job.run(warehouse, str(tmp_path), full_refresh=True)
+    for table in (VALID_TRIPS, TIME_PATTERNS.table):
+        with stopped("after", "reset", table):
+            fare_job.run(warehouse, str(tmp_path), full_refresh=True)
+    fare_job.run(warehouse, str(tmp_path))
     assert_equal_to_a_batch_build(warehouse, FIRST_LOAD)
+    fare_job.refresh_marts(warehouse, [PAYMENTS])
+    assert_same_rows(warehouse.read(PAYMENTS.table), PAYMENTS.aggregate(warehouse.read(VALID_TRIPS)))
 
     land(tmp_path, SECOND_LOAD)
     fare_job.run(warehouse, str(tmp_path))
@@ -181,6 +186,18 @@ def test_files_straight_from_the_meters_need_no_landing_columns(warehouse, tmp_p
     assert upstream == [MODEL_ROWS.name, VALID_TRIPS.name, RAW_TRIPS.name]
 
 
+def test_one_set_of_weights_serves_metrics_registry_and_predictions(spark, warehouse, tmp_path):
+    land(tmp_path, [trip("2024-01-02 10:00", pulocationid=1, total_amount=15.0)])
+    fare_job.run(warehouse, str(tmp_path), weights={"intercept": 19.0}, model_version="flat")
+
+    def in_plain_sql(columns, table):
+        return tuple(spark.sql(f"SELECT {columns} FROM {warehouse.schema}.{table}").first())
+
+    assert in_plain_sql("model_version, rmse", "ml_model_registry") == ("flat", 4)
+    assert in_plain_sql("percentile(absolute_error, 0.95)", "ml_predictions") == (4,)
+    assert in_plain_sql("string(max(pickup_date)), count(*)", "silver_taxi_features") == ("2024-01-02", 1)
+
+
 def test_the_registry_entry_carries_the_stored_metrics(spark, data_dir):
     entry = queries.registry_entry(spark, data_dir)
     metrics = defined("formula_metrics", data_dir)

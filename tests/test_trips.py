@@ -100,6 +100,14 @@ def test_an_implausible_record_does_not_displace_a_plausible_one(spark):
     assert list(as_pandas(clean(frame(spark, records)))["trip_id"]) == [2]
 
 
+@pytest.mark.parametrize(("signed", "share"), [(True, 0.9), (False, 0.8)])
+def test_the_split_keeps_each_date_and_zone_on_one_side(spark, sample_dir, signed, share):
+    rows = as_pandas(model_rows(read_valid_trips(spark, sample_dir), signed_split=signed))
+    sides = rows.groupby(["pickup_date", "pulocationid"], dropna=False).is_training.mean()
+    assert set(sides) == {0, 1}
+    assert sides.mean() == pytest.approx(share, abs=0.015)
+
+
 def test_model_rows_need_no_shuffle_and_their_rules_reach_the_scan(spark, sample_dir):
     plan = physical_plan(model_rows(read_valid_trips(spark, sample_dir)))
     assert "Exchange" not in plan
