@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cabstand.functions.aggregates import total
 from cabstand.functions.trips import ROUTE, has_route
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
@@ -48,10 +49,11 @@ def merge_counters(earlier: DataFrame, routes: DataFrame, counters: int) -> Data
     )
     excess = leaders.agg(F.when(F.count("*") > counters, F.min(count)).otherwise(0))
     total_before = earlier.agg(F.coalesce(F.max("total_trips"), F.lit(0)))
+    added = new.agg(total(count))
     return leaders.select(
         *ROUTE,
         (count - excess.scalar()).alias("estimated_trips"),
-        (total_before.scalar() + routes.agg(F.count("*")).scalar()).alias("total_trips"),
+        (total_before.scalar() + added.scalar()).alias("total_trips"),
     )
 
 

@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 
 from cabstand.fleet import queries, routes, supply
-from cabstand.trips.validation import read_valid_trips
+from cabstand.trips.validation import read_valid_trips, valid_trips
 from tests import brute_force
 from tests.comparing import as_pandas, defined_frame
+from tests.made_up import frame, trip
 
 
 def test_zone_scores_are_the_stationary_distribution_of_each_time_of_day(spark, data_dir):
@@ -19,6 +20,13 @@ def test_zone_scores_are_the_stationary_distribution_of_each_time_of_day(spark,
     assert found == pytest.approx(expected, abs=1e-10)
 
 
+def test_a_trip_that_ends_as_another_begins_does_not_overlap_it(spark):
+    records = [trip("2024-01-10 09:30", 90), trip("2024-01-10 10:10", 10), trip("2024-01-10 10:20", 10)]
+    hours = supply.occupancy(valid_trips(frame(spark, records))).orderBy("hour_start").collect()
+    found = [(h.trips_started, h.peak_trips, f"{h.peak_at:%H:%M}", h.occupied_seconds) for h in hours]
+    assert found == [(1, 1, "09:30", 1800), (2, 2, "10:10", 4800)]
+
+
 def test_each_stored_plan_is_possible_and_the_best(spark, warehouse, awkward_dir):
     trips = read_valid_trips(spark, awkward_dir)
     report = supply.rebalance(warehouse, trips, routes.fastest_paths(trips))
