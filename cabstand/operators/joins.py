@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from cabstand.runtime.scratch import materialize
 
@@ -20,6 +20,10 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         fields = (_bytes_of(value[field.name], field.dataType) for field in data_type)
         return sum(fields, F.lit(_WORD_BYTES).cast("long"))
+    if isinstance(data_type, ArrayType):
+        header = F.lit(2 * _WORD_BYTES).cast("long")
+        items = F.aggregate(value, header, lambda size, item: size + _bytes_of(item, data_type.elementType))
+        return F.coalesce(items, header)
     if isinstance(data_type, StringType | BinaryType):
         return _WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(data_type, AtomicType):

@@ -47,3 +47,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     if not (context.getCheckpointDir() or "").startswith(folder):
         context.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to the shared folder as Parquet, and return them as read back.
+
+    Unlike a checkpoint, the result has its true size as its estimate, and its scans can be pruned.
+    That suits loops, in which the estimates of joins would otherwise multiply from pass to pass.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
