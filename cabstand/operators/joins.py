@@ -31,16 +31,16 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     raise TypeError(f"cannot measure a column of type {data_type.simpleString()}")
 
 
-def hinted_by_size(stored: DataFrame) -> DataFrame:
+def hinted_by_size(stored: DataFrame, otherwise: str = "merge") -> DataFrame:
     """Measure one side of a join that is cheap to read again, and choose the strategy by the result.
 
     Within the limit it is broadcast, and the other side is never shuffled. Beyond the limit the
-    join is a sort-merge, in which adaptive execution splits the partitions of hot keys. Left to
-    itself, Spark would only learn the size after it had begun to shuffle the large side.
+    join shuffles, with the hint ``otherwise``, and adaptive execution splits the partitions of hot
+    keys. Left to itself, Spark would only learn the size after it had begun to shuffle the large side.
     """
     limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     size = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return F.broadcast(stored) if size <= limit else stored.hint(otherwise)
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
