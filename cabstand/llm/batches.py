@@ -18,10 +18,10 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
 
-def slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with at most ``max_bytes`` of a column, besides their first row."""
+def slices(batches: Batches, *columns: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with at most ``max_bytes`` in the columns, besides their first row."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+        sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() + _ROW_BYTES for name in columns)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
@@ -43,18 +43,20 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.Table]:
 def derive(
     rows: DataFrame,
     keep: Sequence[Column | str],
-    value: Column,
-    compute: Callable[[pa.Array], Sequence],
+    values: Sequence[Column | str],
+    compute: Callable[..., Sequence],
     columns: str,
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The ``keep`` columns, followed by the ``columns`` that ``compute`` makes of slices of ``value``."""
-    source = rows.select(*keep, value.alias("_value"))
-    schema = StructType([*source.schema[:-1], *StructType.fromDDL(columns)])
+    """The ``keep`` columns, followed by the ``columns`` that ``compute`` makes of slices of ``values``."""
+    kept, inputs = rows.select(*keep).schema, [f"_value_{place}" for place in range(len(values))]
+    source = rows.select(*keep, *values).toDF(*kept.names, *inputs)
+    schema = StructType([*kept, *StructType.fromDDL(columns)])
     names = schema.names
 
     def derived(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_value", max_bytes):
-            yield pa.record_batch([*batch.columns[:-1], *compute(batch["_value"])], names=names)
+        for batch in slices(batches, *inputs, max_bytes=max_bytes):
+            results = compute(*batch.select(inputs).columns)
+            yield pa.record_batch([*batch.drop_columns(inputs).columns, *results], names=names)
 
     return source.mapInArrow(derived, schema)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.llm.columns import brought_back, set_aside
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
 
 MAX_RATIO = 0.05
@@ -31,7 +32,7 @@ def boilerplate_lines(
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
-    pages = docs.select(site, "text").toDF("site", "text")
+    pages = docs.select(_site_column(site), "text")
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     counted = (
         pages.select("site", F.explode_outer(F.array_distinct(_line_hashes())).alias("line_hash"))
@@ -66,19 +67,20 @@ def strip_boilerplate(
     """
     listed = boilerplate_lines(docs, site, max_ratio, min_pages)
     per_site = listed.groupBy("site").agg(F.collect_list("line_hash").alias("boilerplate"))
-    pages = docs.select(F.struct("*"), site, "text").toDF("row", "site", "text")
+    pages = docs.select(*set_aside(docs), _site_column(site), F.split("text", "\n").alias("lines"))
 
     def stays(line: Column) -> Column:
         return ~F.array_contains("boilerplate", _line_hash(line)).eqNullSafe(True)
 
-    lines = F.split("text", "\n")
-    split = join_null_safe(pages, broadcast_if_small(per_site), ["site"], "left").select(
-        "row", F.inline(F.array(F.struct(F.size(lines).alias("before"), F.filter(lines, stays).alias("kept"))))
-    )
-    row = F.col("row").withField("text", F.array_join("kept", "\n"))
+    joined = join_null_safe(pages, broadcast_if_small(per_site), ["site"], "left")
+    changed = {"text": F.array_join("kept", "\n")}
     if count_as:
-        row = row.withField(count_as, F.coalesce(F.col("before") - F.size("kept"), F.lit(0)).cast("long"))
-    return split.select(row.alias("row")).select("row.*")
+        changed[count_as] = F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).cast("long")
+    return joined.withColumn("kept", F.filter("lines", stays)).select(*brought_back(docs, **changed))
+
+
+def _site_column(site: Column | str) -> Column:
+    return (F.col(site) if isinstance(site, str) else site).alias("site")
 
 
 def _line_hash(line: Column) -> Column:

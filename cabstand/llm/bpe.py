@@ -48,7 +48,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
         return [pc.binary_length(ids).to_numpy().astype(np.int64) // TOKEN_ID.itemsize, ids]
 
     text = F.make_valid_utf8(text_or_empty())
-    return derive(docs, keep, text, tokenize, "n_tokens long, token_ids binary", _SLICE_BYTES)
+    return derive(docs, keep, [text], tokenize, "n_tokens long, token_ids binary", _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -58,7 +58,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("d
     in the vocabulary, with spaces between them. Unknown ids are skipped, and null gives the empty text.
     """
     ids = F.coalesce("token_ids", F.lit(b""))
-    decoded = derive(encoded, keep, ids, lambda packed: [vocabulary.decode(packed)], "decoded binary")
+    decoded = derive(encoded, keep, [ids], lambda packed: [vocabulary.decode(packed)], "decoded binary")
     return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 

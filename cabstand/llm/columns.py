@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.text import quoted
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -25,6 +27,17 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def set_aside(docs: DataFrame) -> list[Column]:
+    """All columns under neutral names, so that none can clash with the working columns beside them."""
+    return [F.col(quoted(name)).alias(f"_aside_{place}") for place, name in enumerate(docs.columns)]
+
+
+def brought_back(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns that were :func:`set_aside`, with the ``changed`` ones in their place or after them."""
+    columns = {name.lower(): F.col(f"_aside_{place}").alias(name) for place, name in enumerate(docs.columns)}
+    return list((columns | {name.lower(): value.alias(name) for name, value in changed.items()}).values())
+
+
 def uniform(*seeds: Column | str) -> Column:
     """A number from [0, 1) that depends on the seeds alone, so that a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)

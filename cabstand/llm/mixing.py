@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.columns import document_key, uniform, words
+from cabstand.llm.columns import brought_back, document_key, set_aside, uniform, words
 from cabstand.operators.frames import stack
 from cabstand.operators.joins import hinted_by_size, join_null_safe
 from cabstand.runtime.scratch import store
@@ -64,8 +64,7 @@ def plan_mix(
     a null or blank text. Rows that are equal in id, source and text are rounded as one, and each is
     returned. Ids may be null. No rows give no rows.
     """
-    planned = _planned(docs, weights, share, max_epochs, seed, fan_in)
-    each_row = planned.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    each_row = _repeated(_planned(docs, weights, share, max_epochs, seed, fan_in), "rows")
     return each_row.select("key.doc_id", "source", "size", "source_size", "target", "copies")
 
 
@@ -80,9 +79,13 @@ def mix(
 ) -> DataFrame:
     """The mix itself: every row with all its columns, as many times as :func:`plan_mix` says."""
     taken = _planned(docs, weights, share, max_epochs, seed, fan_in).where(F.col("copies") > 0)
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"), "source")
+    rows = docs.select(*set_aside(docs), document_key().alias("key"), "source")
     joined = join_null_safe(rows, taken.select("key", "source", "copies"), ["key", "source"], "inner")
-    return joined.select(F.inline(F.array_repeat("row", F.col("copies"))))
+    return _repeated(joined, "copies").select(*brought_back(docs))
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), times)))
 
 
 def _planned(

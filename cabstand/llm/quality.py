@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.columns import WORD, once, text_or_empty, words
+from cabstand.llm.columns import WORD, brought_back, once, set_aside, text_or_empty, words
 from cabstand.operators.frames import labelled_rows
 
 SYMBOL = r"[#*$%&|<>]"
@@ -83,7 +83,7 @@ def ledger(docs: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     """The rows that the policy keeps, with all their columns."""
-    return _judged(docs, F.struct("*").alias("row")).where(policy.keeps()).select("row.*")
+    return _judged(docs, *set_aside(docs)).where(policy.keeps()).select(*brought_back(docs))
 
 
 def ablations(entries: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -130,9 +130,9 @@ def _sum_if(condition: Column, amount: str) -> Column:
     return F.sum(F.when(condition, F.col(amount)).otherwise(0))
 
 
-def _judged(docs: DataFrame, carried: Column) -> DataFrame:
+def _judged(docs: DataFrame, *carried: Column) -> DataFrame:
     # Out of a generator, the measurements cannot be copied into each expression and filter that uses them.
-    measured = docs.select(carried, F.inline(F.array(_measurements(text_or_empty()))))
+    measured = docs.select(*carried, F.inline(F.array(_measurements(text_or_empty()))))
     failures = sum(F.when(F.expr(fails), BITS[name]).otherwise(0) for name, fails in RULES.items())
     return measured.withColumn("failures", failures.cast("long"))
 

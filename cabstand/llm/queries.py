@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm import boilerplate, bpe, mixing, quality, sharding, simhash, substrings
+from cabstand.llm import boilerplate, bpe, mixing, quality, sharding, simhash, substrings, toxicity
 from cabstand.llm.columns import text_or_empty
 from cabstand.operators.running import running_totals
 from cabstand.sources.datasets import dataset_path
@@ -38,6 +38,15 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, learned from the labels of four fifths of the ids."""
+    docs, labels = read_documents(spark, data_dir), spark.read.parquet(dataset_path(data_dir, "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 13-word windows of earlier ones, with a digest of what it keeps."""
     cut = substrings.remove_repeated_passages(read_documents(spark, data_dir))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.llm.columns import long_array, range_of, text_or_empty, uniform
+from cabstand.llm.columns import brought_back, long_array, range_of, set_aside, text_or_empty, uniform
 from cabstand.runtime.scratch import store
 
 ID_BYTES = 8
@@ -55,7 +55,8 @@ def assign_shards(
     key_bits = F.shiftrightunsigned(F.xxhash64(key), 64 - _KEY_BITS)
     id_bits = F.pmod(F.xxhash64("doc_id"), F.lit(1 << _ID_BITS))
     placed = docs.select(
-        F.struct("*").alias("row"),
+        *set_aside(docs),
+        "doc_id",
         (F.shiftleft(key_bits, _ID_BITS) + id_bits).alias("place"),
         F.greatest(record_bytes() if size is None else size, F.lit(1)).cast("long").alias("size"),
     )
@@ -65,17 +66,10 @@ def assign_shards(
     def of_range(column: str) -> Column:
         return F.get(long_array(ranges[column]), "range")
 
-    in_range = F.row_number().over(Window.partitionBy("range").orderBy("place", "row.doc_id", "size"))
-    numbered = placed.withColumn("range", range_of(F.col("place"), ranges["low"][1:])).withColumn(
-        "slot", of_range("first_slot") + in_range - 1
-    )
-    row = (
-        F.col("row")
-        .withField("size", F.col("size"))
-        .withField("shard", of_range("shard").cast("int"))
-        .withField("slot", F.col("slot"))
-    )
-    return numbered.select(row.alias("row")).select("row.*")
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy("place", "doc_id", "size"))
+    shard, slot = of_range("shard").cast("int"), of_range("first_slot") + in_range - 1
+    ranged = placed.withColumn("range", range_of(F.col("place"), ranges["low"][1:]))
+    return ranged.select(*brought_back(docs, size=F.col("size"), shard=shard, slot=slot))
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

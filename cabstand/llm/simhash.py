@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm import golay
 from cabstand.llm.batches import Batches, derive, whole_groups
-from cabstand.llm.columns import document_key, uniform
+from cabstand.llm.columns import brought_back, document_key, set_aside, uniform
 from cabstand.llm.components import connected_components, unite
 from cabstand.llm.ragged import Words, ranges
 from cabstand.operators.frames import spread
@@ -95,9 +95,10 @@ def drop_near_duplicates(
     members = _members(docs, document_key().alias("key"), shingle_words, max_distance, cell_size)
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     keepers = members.groupBy("root").agg(first.alias("key"))
-    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
-    single = first_per_key(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))])
-    return single.join(keepers, "key", "left_semi").select("row.*")
+    content = F.xxhash64(F.struct("*").cast("string")).alias("content")
+    rows = docs.select(*set_aside(docs), document_key().alias("key"), content)
+    single = first_per_key(rows, ["key"], ["content"])
+    return single.join(keepers, "key", "left_semi").select(*brought_back(docs))
 
 
 def fingerprint_components(
@@ -131,7 +132,7 @@ def _members(
     def fingerprint(texts: pa.Array) -> list[np.ndarray]:
         return [simhashes(texts, shingle_words)]
 
-    printed = store(derive(docs, [identity], F.col("text"), fingerprint, "fingerprint long"), "simhashes")
+    printed = store(derive(docs, [identity], ["text"], fingerprint, "fingerprint long"), "simhashes")
     return _with_root(printed, fingerprint_components(printed, max_distance, cell_size))
 
 

@@ -166,7 +166,7 @@ class _Steps:
 
     def cut_passages(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """The open passages with their blocks, and without a text the spans that neighbours settle."""
-        for batch in slices(batches, "text", _NEIGHBOUR_BYTES):
+        for batch in slices(batches, "text", max_bytes=_NEIGHBOUR_BYTES):
             words = Words.of(batch["text"])
             settled = Block(words, batch["rank"].to_numpy(), self.width).repeated_windows()
             spans = _spans(batch, words, *ragged.runs(settled, words.bounds))
