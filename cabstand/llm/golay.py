@@ -15,7 +15,7 @@ A fingerprint is cut into three segments, over which four errors can fall in onl
   key, and it can be chosen to hold an own codeword of each fingerprint.
 
 That is about a hundred keys of 33 to 36 bits. Two random fingerprints share one with a chance of
-about two in ten million, where five plain bands of 13 bits would give seven in ten thousand.
+about five in ten million, where five plain bands of 13 bits would give seven in ten thousand.
 """
 
 from __future__ import annotations

@@ -50,7 +50,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to 13-word windows of earlier ones, with a digest of what it keeps."""
     cut = substrings.remove_repeated_passages(read_documents(spark, data_dir))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "spans")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def boilerplate_free_texts(spark: SparkSession, data_dir: str) -> DataFrame:
