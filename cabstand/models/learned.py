@@ -7,6 +7,7 @@ training trips, see :mod:`cabstand.operators.regression`.
 from __future__ import annotations
 
 from datetime import date
+from itertools import pairwise
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
@@ -22,10 +23,11 @@ from cabstand.functions.trips import (
     is_weekend,
     paid_by,
 )
-from cabstand.models.dataset import TARGET, held_out, training_side
-from cabstand.models.formula import predict
+from cabstand.models.dataset import FEATURES, TARGET, held_out, training_side
+from cabstand.models.formula import CURRENT_WEIGHTS, predict, prediction_sql
 from cabstand.models.scoring import ACTUAL, PREDICTED
-from cabstand.operators.regression import fit_pooled, pool
+from cabstand.operators.regression import fit_linear
+from cabstand.runtime.scratch import store
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
 
@@ -39,14 +41,13 @@ _LOG_MILES, _LOG_MINUTES = f"ln({_MILES} + 0.1)", f"ln({_MINUTES} + 1)"
 _AIRPORTS = ("is_airport_pickup", "is_airport_dropoff")
 # Rate codes of the meter, the flat airport fare and the special fares.
 _TARIFFS = ("ratecodeid = 1", "ratecodeid = 2", "ratecodeid IN (3, 4, 5)")
-# Zone ids beyond this number share slots, which bounds a model's size whatever the meters send.
-_ZONE_SLOTS = 270
-_ZONES = tuple(f"coalesce(pmod({zone}, {_ZONE_SLOTS}), 0)" for zone in ROUTE)
+# Between these prices of the formula, the chance of a high tip has a slope of its own.
+_PRICE_KNOTS = (3, 16, 22, 28, 36, 50, 500)
 
 
 def _ridge(label: str, penalty: float) -> LinearRegression:
     # Without standardization the penalty falls on rare codes, and hardly on the rest.
-    return LinearRegression(labelCol=label, regParam=penalty, standardization=False, solver="normal")
+    return LinearRegression(labelCol=label, regParam=penalty, standardization=False)
 
 
 def fit_fare_model(rows: DataFrame) -> SQLTransformer | None:
@@ -56,9 +57,7 @@ def fit_fare_model(rows: DataFrame) -> SQLTransformer | None:
     surcharges = ["time_of_day = 'evening'", "time_of_day = 'night'", "trip_category = 'long'"]
     flags = [*_AIRPORTS, "peak_hour_flag"]
     amounts = [_MILES, _MINUTES, "passenger_count"]
-    alike = [*ROUTE, *flags, "ratecodeid", "payment_type", "time_of_day", "trip_category"]
-    pooled = pool(rows, alike, [*amounts, TARGET])
-    return fit_pooled(pooled, _ridge(TARGET, 0.05), [*amounts, *prices, *surcharges, *flags], _ZONES)
+    return fit_linear(rows, _ridge(TARGET, 0.05), [*amounts, *prices, *surcharges, *flags], ROUTE)
 
 
 def learn_fares(warehouse: Warehouse, rows: DataFrame, model_path: str) -> DataFrame:
@@ -90,17 +89,14 @@ def fit_duration_model(trips: DataFrame) -> tuple[SQLTransformer | None, float |
 
     Traffic multiplies a trip's time, so the logarithm of the minutes is what is learned.
     """
-    alike = [*ROUTE, *_AIRPORTS, "traffic_hour", f"floor({_LOG_MILES}) AS distance_class"]
-    pooled = pool(trips.withColumn("log_minutes", F.ln(_MINUTES)), alike, [_MILES, _MINUTES, "log_minutes"])
-    model = fit_pooled(
-        pooled,
+    model = fit_linear(
+        trips.withColumn("log_minutes", F.ln(_MINUTES)),
         _ridge("log_minutes", 0.0002),
         numbers=[_LOG_MILES, f"pow({_LOG_MILES}, 2)", *_AIRPORTS],
-        codes=["traffic_hour", *_ZONES],
+        codes=["traffic_hour", *ROUTE],
         link=f"least(greatest(exp({{}}), 1 / 60), {MAX_TRIP_MINUTES})",
     )
-    count = F.col("pooled_rows")
-    (pace,) = pooled.agg(F.sum(count * F.col(_MINUTES)) / F.sum(count * F.col(_MILES))).first()
+    (pace,) = trips.agg(F.sum(_MINUTES) / F.sum(_MILES)).first()
     return model, pace
 
 
@@ -128,12 +124,22 @@ def predict_durations(trips: DataFrame, test_from: date) -> DataFrame:
 
 
 def fit_tip_model(rows: DataFrame) -> SQLTransformer | None:
-    """Tips are a share of the price, so the inputs are what the price depends on."""
-    classes = [f"floor({_LOG_MILES} * 10) AS distance_class", f"floor({_LOG_MINUTES} * 10) AS time_class"]
-    return fit_pooled(
-        pool(rows, ["double(high_tip) AS label", *_AIRPORTS, "ratecodeid", *classes], [_MILES, _MINUTES]),
-        GeneralizedLinearRegression(family="binomial", regParam=0.0005, tol=1e-3),
-        numbers=[_LOG_MILES, _LOG_MINUTES, *_AIRPORTS, *_TARIFFS],
+    """Tips are a share of the price, so the inputs are the price and what else it depends on.
+
+    Some riders never tip, so the chance levels off well below 1. Several slopes let the curve do so.
+    """
+    price = prediction_sql(CURRENT_WEIGHTS)
+    # Each input runs from 0 to 1 across its own range of prices, which keeps the fit well-conditioned.
+    slopes = [
+        f"log({high / low}D, least(greatest({price}, {low}), {high}) / {low})"
+        for low, high in pairwise(_PRICE_KNOTS)
+    ]
+    # The solver makes several passes.
+    inputs = store(rows.select(F.col("high_tip").cast("double").alias("label"), *FEATURES), "tip-inputs")
+    return fit_linear(
+        inputs,
+        GeneralizedLinearRegression(family="binomial", regParam=0.0001, tol=1e-3),
+        numbers=[*slopes, f"{_LOG_MILES} - {_LOG_MINUTES}", *_AIRPORTS, *_TARIFFS],
         link="1 / (1 + exp(-({})))",
     )
 

@@ -1,8 +1,7 @@
 """Linear models with many categorical inputs: fitted by MLlib, and applied as one SQL expression.
 
-The rows are read once, to pool those that look alike into weighted rows. Every row counts, but the
-learner's own passes cost the same for a million rows as for a trillion. The fitted weights are then
-written into SQL together with the encoding, so predicting builds no vectors and stays in generated code.
+The learner sees every row. The fitted weights are then written into SQL together with the encoding, so
+predicting builds no vectors and stays in generated code.
 """
 
 from __future__ import annotations
@@ -14,34 +13,25 @@ from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, Vec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.runtime.scratch import materialize
+_NULL_CODE = "null"
 
 
-def pool(rows: DataFrame, alike: Sequence[str], averaged: Sequence[str]) -> DataFrame:
-    """One average row, with its ``pooled_rows``, per combination of the SQL expressions ``alike``."""
-    means = (F.avg(name).alias(name) for name in averaged)
-    return materialize(rows.groupBy(*map(F.expr, alike)).agg(F.count("*").alias("pooled_rows"), *means))
-
-
-def fit_pooled(
-    pooled: DataFrame, learner: Estimator, numbers: Sequence[str], codes: Sequence[str] = (), link: str = "{}"
+def fit_linear(
+    rows: DataFrame, learner: Estimator, numbers: Sequence[str], codes: Sequence[str] = (), link: str = "{}"
 ) -> SQLTransformer | None:
     """A model that adds a ``prediction`` to rows and can be saved. Without rows there is none.
 
-    Inputs are SQL expressions. Of the ``numbers``, null counts as 0. The ``codes`` are small,
-    non-negative integers, and each value gets a weight of its own, or none if the fit never saw it.
-    ``link`` is the SQL around the weighted sum.
+    Inputs are SQL expressions. Of the ``numbers``, null counts as 0. The ``codes`` are integers. Each of
+    their values gets a weight of its own, null included, or none if the fit never saw it. ``link`` is the
+    SQL around the weighted sum.
     """
-    total = pooled.agg(F.sum("pooled_rows")).first()[0]
-    if not total:
+    if rows.isEmpty():
         return None
     numbers = [f"coalesce(double({sql}), 0)" for sql in numbers]
     numeric = {f"_number{i}": F.expr(sql) for i, sql in enumerate(numbers)}
-    nominal = {f"_code{i}": F.expr(sql) for i, sql in enumerate(codes)}
-    # Weighted by large counts instead of shares, the logistic solver starts far out and can diverge.
-    inputs = pooled.withColumns({**numeric, **nominal, "_share": F.col("pooled_rows") / total})
-    weighted = learner.copy().setWeightCol("_share")
-    fitted = Pipeline(stages=[*_encoders(list(numeric), list(nominal)), weighted]).fit(inputs)
+    nominal = {f"_code{i}": F.expr(f"coalesce(string({sql}), '{_NULL_CODE}')") for i, sql in enumerate(codes)}
+    stages = [*_encoders(list(numeric), list(nominal)), learner]
+    fitted = Pipeline(stages=stages).fit(rows.withColumns(numeric | nominal))
     prediction = link.format(_weighted_sum(fitted, numbers, codes))
     return SQLTransformer(statement=f"SELECT *, {prediction} AS prediction FROM __THIS__")
 
@@ -62,7 +52,10 @@ def _weighted_sum(fitted: PipelineModel, numbers: Sequence[str], codes: Sequence
     weights = (f"{weight}D" for weight in linear.coefficients.toArray().tolist())
     terms = [f"{linear.intercept}D", *(f"{next(weights)} * {sql}" for sql in numbers)]
     for place, sql in enumerate(codes):
-        own = {int(label): next(weights) for label in indexer.labelsArray[place]}
-        by_code = ", ".join(own.get(code, "0D") for code in range(max(own) + 1))
-        terms.append(f"coalesce(get(array({by_code}), int({sql})), 0)")
+        # The most frequent codes come first, where the lookup finds them soonest.
+        own = {label: next(weights) for label in indexer.labelsArray[place]}
+        of_null = own.pop(_NULL_CODE, "0D")
+        entries = ", ".join(f"{code}L, {weight}" for code, weight in own.items())
+        of_code = f"try_element_at(CAST(map({entries}) AS map<bigint, double>), {sql})"
+        terms.append(f"IF({sql} IS NULL, {of_null}, coalesce({of_code}, 0))")
     return " + ".join(terms)

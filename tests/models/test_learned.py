@@ -12,11 +12,11 @@ from cabstand.functions.clock import wall_time
 from cabstand.functions.trips import DROPOFF, PICKUP, has_credible_duration
 from cabstand.models import learned, queries
 from cabstand.models.calibration import reliability
-from cabstand.models.dataset import FEATURES, TARGET, held_out, read_model_rows
+from cabstand.models.dataset import FEATURES, TARGET, held_out, model_rows, read_model_rows
 from cabstand.operators.frames import small_frame
-from cabstand.trips.validation import read_valid_trips, with_trip_columns
+from cabstand.trips.validation import read_valid_trips, valid_trips, with_trip_columns
 from tests.comparing import as_pandas, assert_same_rows, defined
-from tests.made_up import trip, write_data_folder
+from tests.made_up import frame, trip, write_data_folder
 
 LEARNERS = [queries.learned_fare_predictions, queries.eta_model, queries.high_tip_model]
 
@@ -59,6 +59,22 @@ def test_the_saved_fare_model_needs_only_features_and_never_saw_the_test_side(
     )
 
 
+def fitted_totals(spark, records):
+    rows = model_rows(valid_trips(frame(spark, records)))
+    return [row.prediction for row in learned.fit_fare_model(rows).transform(rows).sort("trip_id").collect()]
+
+
+def test_every_zone_gets_a_weight_of_its_own(spark):
+    totals = {189: 10.0, 999: 90.0, 0: 30.0, None: 60.0, -(2**31): 45.0}
+    records = [trip(pulocationid=zone, total_amount=total) for zone, total in totals.items()]
+    assert fitted_totals(spark, records) == pytest.approx(list(totals.values()), abs=1)
+
+
+def test_the_price_per_mile_is_learned_within_a_single_route(spark):
+    records = [trip(trip_distance=miles / 5, total_amount=3.0 + miles) for miles in range(10, 50)]
+    assert fitted_totals(spark, records) == pytest.approx([row["total_amount"] for row in records], abs=0.1)
+
+
 def test_the_duration_model_beats_a_constant_pace(spark, sample_dir):
     rows = as_pandas(queries.eta_model(spark, sample_dir))
     baseline_miss = mean_miss(rows, "baseline_minutes", "actual_minutes")
