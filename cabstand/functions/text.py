@@ -35,10 +35,12 @@ def json_object(text: Column, fields: str) -> Column:
 
     A field that is missing, or is no integer where one is asked for, is null on its own. Text that
     is not valid JSON from start to end has no fields at all. ``from_json`` alone ignores whatever
-    follows the first value, so the text is put in an envelope whose last field has to be reached.
+    follows the first value, so the text is put in an envelope whose last field has to be reached. A tail
+    that passes for more fields of the envelope is caught by reading the text as a list's only item.
     """
     envelope = F.concat(F.lit('{"body":'), text, F.lit(',"reached_end":true}'))
     parsed = F.from_json(envelope, f"body struct<{fields}>, reached_end boolean", _STRICT_JSON)
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     # The lambda binds the parsed value, which keeps the optimizer from parsing once per use.
-    complete = F.filter(F.array(parsed), lambda value: value["reached_end"])
+    complete = F.filter(F.array(parsed), lambda value: value["reached_end"] & is_one_value)
     return F.get(complete, 0)["body"]

@@ -15,8 +15,10 @@ Terms are chosen on the training side and judged on the test side.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -72,8 +74,14 @@ def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in _SUMS]
 
 
+def _condition(attribute: str) -> Column:
+    """The SQL that selects the trips with this trip's value of the attribute. Null is a value too."""
+    equals = F.concat(F.lit(f"{attribute} = '"), F.col(attribute).cast("string"), F.lit("'"))
+    return F.coalesce(equals, F.lit(f"{attribute} IS NULL"))
+
+
 def _suspects(scored: DataFrame, attributes: Sequence[str], error_share: float) -> list[Column]:
-    """Each attribute, null but for its suspects. It can have ``1 / error_share`` of them at most."""
+    """Each attribute's condition, null but for its suspects, of which it has ``1 / error_share`` at most."""
     values = {name: [F.col(name).cast("string").alias("value")] for name in attributes}
     carried = materialize(
         scored.where("is_training AND high_error_flag = 1")
@@ -86,7 +94,8 @@ def _suspects(scored: DataFrame, attributes: Sequence[str], error_share: float)
 
     def if_suspect(name: str) -> Column:
         own = [F.lit(row.value).cast(scored.schema[name].dataType) for row in found if row.attribute == name]
-        return F.when(F.col(name).isin(own), F.col(name)).alias(name)
+        is_suspect = reduce(operator.or_, map(F.col(name).eqNullSafe, own), F.lit(False))
+        return F.when(is_suspect, _condition(name)).alias(name)
 
     return list(map(if_suspect, attributes))
 
@@ -95,8 +104,7 @@ def _cells(scored: DataFrame, attributes: Sequence[str], error_share: float) ->
     """The sums per side and combination of suspects, which ``conditions`` lists as SQL."""
     sums = (F.sum(F.expr(amount)).alias(name) for name, amount in _SUMS.items())
     cells = scored.groupBy("is_training", *_suspects(scored, attributes, error_share)).agg(*sums)
-    held = (F.concat(F.lit(f"{name} = '"), F.col(name).cast("string"), F.lit("'")) for name in attributes)
-    return cells.select("is_training", F.array_compact(F.array(*held)).alias("conditions"), *_SUMS)
+    return cells.select("is_training", F.array_compact(F.array(*attributes)).alias("conditions"), *_SUMS)
 
 
 def _segments(cells: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ def test_json_counts_only_if_it_is_valid_from_start_to_end(spark):
         '{"inner": {"state": "ok"}}': (None, None),
         '{"state": "ok", "rows": 3': (None, None),
         '{"state": "ok"} and more': (None, None),
+        '{"state": "ok"},"x":1': (None, None),
+        '{"state": "ok"}],[1': (None, None),
         "{'state': 'ok'}": (None, None),
         '[{"state": "ok"}]': (None, None),
         None: (None, None),

@@ -235,6 +235,7 @@ def _awkward_events(rng: random.Random) -> list[dict]:
         }
         text = json.dumps({name: value for name, value in fields.items() if rng.random() < 0.9})
         broken = [None, "", text[:-1], text[:40], text + "x", text * 2, f"[{text}]", text.replace('"', "'")]
+        broken.append(text + ',"x":1')
         return rng.choice(broken) if rng.random() < 0.15 else text
 
     kinds = ["flow_progress"] * 4 + ["update_progress", "flow_definition", "Flow_progress ", "user_action"]

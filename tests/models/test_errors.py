@@ -79,6 +79,15 @@ def test_the_search_finds_the_charges_that_the_formula_lacks(spark):
     assert causes[-1].test_rmse_after == pytest.approx(0, abs=1e-5)
 
 
+def test_the_search_finds_a_charge_on_a_missing_value(spark):
+    cases = product(range(1, 29), (1.0, 5.0, 12.0), (1, 2, None))
+    records = [trip(f"2024-01-{day:02}", trip_distance=miles, ratecodeid=rate) for day, miles, rate in cases]
+    rows = model_rows(valid_trips(frame(spark, records)), carry=["vendorid"])
+    paid = predict() + F.expr("IF(ratecodeid IS NULL, 30, 0)")
+    (cause,) = explain_errors(score(rows.withColumn("paid", paid), "paid")).collect()
+    assert (cause.segment, cause.suggested_weight) == ("ratecodeid IS NULL", pytest.approx(30))
+
+
 def test_pruning_the_search_misses_nothing_that_trying_every_segment_finds(spark, awkward_dir):
     scored = score(read_model_rows(spark, awkward_dir, carry=["vendorid"]))
     rows = as_pandas(scored.where("is_training"))
@@ -87,7 +96,8 @@ def test_pruning_the_search_misses_nothing_that_trying_every_segment_finds(spark
         {"n": 1, "high": high, "large": high * error**2, "e": error, "em": error * miles, "mm": miles**2}
     )
     subsets = (subset for size in (1, 2, 3) for subset in combinations(ATTRIBUTES, size))
-    sums = pd.concat(amounts.groupby([rows[name] for name in subset]).sum() for subset in subsets)
+    groupings = (amounts.groupby([rows[name] for name in subset], dropna=False) for subset in subsets)
+    sums = pd.concat(groups.sum() for groups in groupings)
     sums = sums[(sums.n >= 30) & (sums.large >= 0.05 * amounts.large.sum())]
     sums = sums[sums.high / sums.n >= 1.5 * high.mean()]
     best = np.maximum(sums.e**2 / sums.n, sums.em**2 / sums.mm).max()
