@@ -20,8 +20,7 @@ from cabstand.functions.trips import (
 )
 from cabstand.operators.frames import labelled_rows
 from cabstand.operators.joins import look_up
-from cabstand.operators.keys import has_hot_key
-from cabstand.operators.running import running_totals, window_totals
+from cabstand.operators.running import bucketed_totals
 from cabstand.runtime.scratch import materialize
 
 
@@ -32,8 +31,8 @@ def route_history(trips: DataFrame, look_back: timedelta = timedelta(days=28)) -
     ``look_back`` before. A trip with an unknown zone has none.
 
     No trip is paired with another. Each enters its route's running totals at its dropoff and leaves
-    them ``look_back`` later, and each pickup reads the totals as they stand. Routes are cut into
-    slices only if a count shows that one of them is too busy for a single task.
+    them ``look_back`` later, and each pickup reads the totals as they stand. Routes are summed
+    hour by hour, so a busy one is shared by many tasks.
     """
     # Whole cents leave a total exactly as they entered it. Rounding only touches the tiny rest.
     cents = whole_cents(F.col("fare_amount"))
@@ -49,12 +48,11 @@ def route_history(trips: DataFrame, look_back: timedelta = timedelta(days=28)) -
         .withColumn("ended", F.when(has_route() & has_credible_duration(), F.col(DROPOFF)))
         .select("*", labelled_rows("step", {key: [time.alias("time")] for key, time in times.items()}))
         .where(F.col("time").isNotNull())
-        # Any number of trips may share an instant. Their input partition lets them be cut apart.
-        .select("trip_id", *ROUTE, *amounts, "step", "time", F.spark_partition_id().alias("origin"))
+        .select("trip_id", *ROUTE, *amounts, "step", "time")
     )
     sums = {"history_trips": step, **{f"history_{name}": step * F.col(name) for name in amounts}}
-    add_up = running_totals if has_hot_key(trips, ROUTE) else window_totals
-    totals = add_up(events, ROUTE, ["time", step != 0, "origin"], sums)
+    hour = hour_number(F.to_date("time"), F.hour("time"))
+    totals = bucketed_totals(events, ROUTE, hour, ["time", step != 0], sums)
     count, fares = F.col("history_trips"), F.col("history_cents") / 100 + F.col("history_rest")
     return totals.where(step == 0).select(
         "trip_id",

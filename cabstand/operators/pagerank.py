@@ -4,90 +4,64 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.frames import ship_with_tasks
-from cabstand.runtime.scratch import materialize
+from cabstand.operators.joins import hinted_by_size
+from cabstand.runtime.scratch import store
 
-ship_with_tasks(__name__)
+_STEPS_PER_CHECK = 8
 
 
-def page_rank(
-    edges: DataFrame,
-    graph: str,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_edges_per_task: int = 1_000_000,
-) -> DataFrame:
+def page_rank(edges: DataFrame, graph: str, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """Each ``node``'s long-run share of a random walk, as ``score``, per value of ``graph``.
 
     ``edges`` has one row per graph, ``source`` and ``target``, with a positive ``weight``. With
     probability ``damping`` the walk takes an edge in proportion to its weight. Otherwise, and
     always from a node without edges, it jumps to any node alike. Iteration ends when a step moves
-    less than ``tolerance`` of probability in all.
+    less than ``tolerance`` of probability in every graph.
 
-    If every graph is counted to be small, each is iterated within a task, which saves two shuffles
-    per step. Otherwise the steps are joins.
+    A step is one join and one aggregate. What the jumps bring to a node only scales the solution, so it
+    is renewed every few steps, when the scores are stored and checked.
     """
-    edges = materialize(edges.select(graph, "source", "target", "weight"))
-    largest = edges.groupBy(graph).count().agg(F.max("count")).first()[0] or 0
-    iterate = _iterate_in_tasks if largest <= max_edges_per_task else _iterate_by_joins
-    return iterate(edges, graph, damping, tolerance)
-
-
-def _enough_steps(damping: float, tolerance: float) -> int:
-    """Every step shrinks the change by the damping factor at least, from at most 2."""
-    return math.ceil(math.log(tolerance / 2, damping)) + 1
-
-
-def _iterate_in_tasks(edges: DataFrame, graph: str, damping: float, tolerance: float) -> DataFrame:
-    def rank(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([links["source"], links["target"]]))
-        source, target = np.split(codes, 2)
-        count, weight = len(nodes), links["weight"].to_numpy(float)
-        chance = damping * weight / np.bincount(source, weight, count)[source]
-        score = np.full(count, 1 / count)
-        for _ in range(_enough_steps(damping, tolerance)):
-            inflow = np.bincount(target, score[source] * chance, count)
-            previous, score = score, inflow + (1 - inflow.sum()) / count
-            if np.abs(score - previous).sum() < tolerance:
-                break
-        return pd.DataFrame({graph: key[0], "node": nodes, "score": score})
-
-    result = edges.select(graph, F.col("source").alias("node"), F.lit(0.0).alias("score"))
-    return edges.groupBy(graph).applyInPandas(rank, result.schema)
-
-
-def _iterate_by_joins(edges: DataFrame, graph: str, damping: float, tolerance: float) -> DataFrame:
-    leaving = edges.groupBy(graph, "source").agg(F.sum("weight").alias("leaving"))
-    links = materialize(
-        edges.join(leaving, [graph, "source"]).select(
-            graph,
-            F.col("source").alias("node"),
-            "target",
-            (damping * F.col("weight") / F.col("leaving")).alias("chance"),
+    links = hinted_by_size(store(_links(edges, graph, damping), "links"))
+    score, jump = F.col("score"), F.col("jump")
+
+    def step(scores: DataFrame) -> DataFrame:
+        return (
+            scores.select(graph, "node", "score", "jump")
+            .join(links, [graph, "node"])
+            .groupBy(graph, F.col("target").alias("node"))
+            .agg(
+                (F.sum(score * F.col("chance")) + F.max(jump)).alias("score"),
+                F.max(jump).alias("jump"),
+                F.max("jump_chance").alias("jump_chance"),
+                F.max(F.when(F.col("jump_chance").isNotNull(), score)).alias("previous"),
+            )
         )
-    )
-    nodes = edges.select(graph, F.explode(F.array("source", "target")).alias("node")).distinct()
-    nothing = F.lit(0.0)
-    flows = nodes.withColumns({"inflow": nothing, "previous": nothing})
 
-    for _ in range(_enough_steps(damping, tolerance) + 1):
-        flows = materialize(flows)
-        jumps = flows.groupBy(graph).agg(((1 - F.sum("inflow")) / F.count("*")).alias("jump"))
-        scores = flows.join(jumps, graph).withColumn("score", F.col("inflow") + F.col("jump"))
-        if (scores.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0] or 0) < tolerance:
+    scores = links.where(F.col("jump_chance").isNotNull()).withColumn("score", F.lit(1.0))
+    # Every step shrinks the change by the damping factor at least, from at most 2.
+    for _ in range(math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_CHECK) + 1):
+        jumps = scores.groupBy(graph).agg(F.avg(score * F.col("jump_chance")).alias("jump"))
+        scores = scores.drop("jump").join(jumps, graph)
+        for _ in range(_STEPS_PER_CHECK):
+            scores = step(scores)
+        scores = store(scores, "scores")
+        moved = F.sum(F.abs(score - F.col("previous"))) / F.sum(score)
+        totals = scores.groupBy(graph).agg(F.sum(score).alias("total"), moved.alias("moved"))
+        if totals.where(F.col("moved") >= tolerance).isEmpty():
             break
-        sent = links.join(scores, [graph, "node"]).select(
-            graph, "target", F.col("score") * F.col("chance"), nothing
-        )
-        held = scores.select(graph, "node", nothing.alias("inflow"), F.col("score").alias("previous"))
-        flows = (
-            held.union(sent)
-            .groupBy(graph, "node")
-            .agg(F.sum("inflow").alias("inflow"), F.sum("previous").alias("previous"))
-        )
-    return scores.select(graph, "node", "score")
+    return scores.join(totals, graph).select(graph, "node", (score / F.col("total")).alias("score"))
+
+
+def _links(edges: DataFrame, graph: str, damping: float) -> DataFrame:
+    """Each edge with its ``chance``, and for each node a link to itself that holds its ``jump_chance``."""
+    edges = store(edges.select(graph, F.col("source").alias("node"), "target", "weight"), "edges")
+    ends = edges.select(graph, "node", "weight").union(edges.select(graph, "target", F.lit(0)))
+    nodes = ends.groupBy(graph, "node").agg(F.sum("weight").alias("leaving"))
+    chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
+    jump_chance = F.when(F.col("leaving") > 0, 1 - damping).otherwise(1.0).alias("jump_chance")
+    stays = nodes.select(graph, "node", F.col("node").alias("target"), F.lit(0.0).alias("chance"), jump_chance)
+    moves = edges.join(nodes, [graph, "node"]).select(graph, "node", "target", chance)
+    return stays.unionByName(moves, allowMissingColumns=True)

@@ -3,7 +3,8 @@
 A window function sends each group to one task, and without a partition key the whole input.
 :func:`running_totals` is the parallel prefix sum instead: the sorted rows are cut into even slices,
 each slice is summed on its own, and a group that spans slices starts each of them from what the
-earlier ones held.
+earlier ones held. Where the order is by time, :func:`bucketed_totals` and :func:`with_next_event` let
+the calendar make the cuts, and need no sample.
 """
 
 from __future__ import annotations
@@ -87,3 +88,35 @@ def _held_by_other_slices(
         .where(F.col("_slices") > 1)
         .drop("_slices")
     )
+
+
+def bucketed_totals(
+    rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column | str], running: Amounts
+) -> DataFrame:
+    """The running sums of :func:`window_totals`, where only a ``bucket`` of a group has to fit a task.
+
+    The bucket, such as the hour, must never fall as the rows go on in ``order``. Each starts from a
+    running total over the buckets' own sums. Rows with a null key start from nothing in every bucket.
+    """
+    bucketed = rows.withColumn(_SLICE, bucket)
+    earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in running)).alias("_carried")
+    sums = bucketed.groupBy(*keys, _SLICE).agg(*(F.sum(amount).alias(name) for name, amount in running.items()))
+    joined = bucketed.join(sums.select(*keys, _SLICE, carried), [*keys, _SLICE], "left")
+    whole = {name: F.coalesce(F.col(name) + F.col("_carried")[name], name) for name in running}
+    return window_totals(joined, [*keys, _SLICE], order, running).withColumns(whole).drop(_SLICE, "_carried")
+
+
+def with_next_event(rows: DataFrame, keys: Sequence[str], time: str, is_event: Column, name: str) -> DataFrame:
+    """Add the earliest time, strictly after each row's own, of the events in its group. Null keys count.
+
+    No two events of a group may share a time. A task holds one day of a group, or one row per day.
+    """
+    dated = rows.withColumns({_SLICE: F.to_date(time), "_event": F.when(is_event, F.col(time))})
+    later = Window.rowsBetween(Window.unboundedPreceding, -1)
+    later_days = later.partitionBy(*keys).orderBy(F.desc(_SLICE))
+    later_that_day = later.partitionBy(*keys, _SLICE).orderBy(F.desc(time), F.asc_nulls_first("_event"))
+    days = dated.groupBy(*keys, _SLICE).agg(F.min(F.min("_event")).over(later_days).alias("_carried"))
+    that_day = dated.withColumn(name, F.min("_event").over(later_that_day))
+    joined = join_null_safe(that_day, days, [*keys, _SLICE], "left")
+    return joined.withColumn(name, F.coalesce(name, "_carried")).drop(_SLICE, "_event", "_carried")

@@ -38,15 +38,11 @@ def test_cheapest_paths_of_several_graphs(spark):
         assert found == brute_force.cheapest_paths(edges), name
 
 
-@pytest.mark.parametrize(
-    ("max_edges_per_task", "damping", "tolerance"),
-    [pytest.param(1000, 0.85, 1e-12, id="in tasks"), pytest.param(0, 0.3, 1e-4, id="by joins")],
-)
-def test_page_rank_reaches_the_stationary_distribution(spark, max_edges_per_task, damping, tolerance):
-    ranks = page_rank(as_edges(spark, "weight"), "graph", damping, tolerance, max_edges_per_task).collect()
+def test_page_rank_reaches_the_stationary_distribution(spark):
+    ranks = page_rank(as_edges(spark, "weight"), "graph", damping=0.85, tolerance=1e-12).collect()
     for name, edges in GRAPHS.items():
         found = {row.node: row.score for row in ranks if row.graph == name}
-        assert found == pytest.approx(brute_force.page_rank(edges, damping), abs=tolerance / (1 - damping))
+        assert found == pytest.approx(brute_force.page_rank(edges, 0.85), abs=1e-12 / 0.15)
 
 
 @st.composite

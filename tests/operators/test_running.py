@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.keys import has_hot_key
 from cabstand.operators.quantiles import cumulative_counts, interpolated, nearest_rank
-from cabstand.operators.running import running_totals
+from cabstand.operators.running import bucketed_totals, running_totals
 from tests.comparing import as_pandas, assert_same_rows
 
 ROWS = 6000
@@ -37,10 +36,15 @@ def test_totals_equal_those_of_a_window(skewed, keys, direction):
     assert_same_rows(found, expected)
 
 
-def test_a_count_tells_whether_a_key_is_hot(skewed):
-    assert has_hot_key(skewed, ["key"])
-    assert not has_hot_key(skewed, ["amount"])
-    assert not has_hot_key(skewed.where("false"), ["key"])
+@pytest.mark.parametrize("partitions", [8, 200])
+def test_buckets_spread_a_hot_group_and_give_the_totals_of_a_window(skewed, configure, partitions):
+    configure("spark.sql.shuffle.partitions", partitions)
+    rows, amount = skewed.dropna(), F.col("amount")
+    found = bucketed_totals(rows, ["key"], F.floor(F.col("place") / 50), ["place"], {"so_far": amount})
+    found = found.withColumn("task", F.spark_partition_id()).toArrow()
+    expected = rows.withColumn("so_far", F.sum(amount).over(Window.partitionBy("key").orderBy("place")))
+    assert_same_rows(found.drop_columns("task"), expected)
+    assert found["task"].to_pandas().value_counts().max() < ROWS / 4
 
 
 def test_a_hot_group_is_shared_by_several_tasks(skewed):
