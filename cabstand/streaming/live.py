@@ -15,7 +15,6 @@ from cabstand.fleet.routes import with_zone_detail
 from cabstand.functions.aggregates import percent
 from cabstand.functions.trips import PICKUP, ROUTE, first_label
 from cabstand.models.scoring import ACTUAL, PREDICTED, score
-from cabstand.operators.keys import first_arrival_per_key
 from cabstand.operators.rules import DROP, WARN, any_failed, with_action
 from cabstand.plans.marts import by_route
 from cabstand.sources.catalog import Table
@@ -24,7 +23,10 @@ from cabstand.streaming import sinks
 from cabstand.trips.cleaning import PICKUP_KEY, came_in, is_plausible, zone_hour
 from cabstand.trips.validation import TRIP_RULES, valid_trips, with_trip_columns
 
-CLEAN_TRIPS = Table("live_clean_trips", "Plausible trips as they arrive, each pickup once")
+_BY_ARRIVAL = ("pickup_date", sinks.BATCH)
+
+CLEAN_TRIPS = Table("live_clean_trips", "Plausible trips as they arrive, each pickup once", _BY_ARRIVAL)
+PICKUPS = Table("live_pickups", "The pickups that the live hourly demand has counted", _BY_ARRIVAL)
 HOURLY_DEMAND = Table(
     "live_hourly_demand",
     "Deduplicated pickups per zone and hour, corrected as late trips arrive",
@@ -43,36 +45,49 @@ SLIDING_DEMAND = Table(
     partition_by=("window_date",),
     summary=True,
 )
-FARE_ALERTS = Table("live_fare_alerts", "Trips whose total is far from the predicted fare, each once")
+FARE_ALERTS = Table("live_fare_alerts", "Trips far from their predicted fare, each once", _BY_ARRIVAL)
 FILE_COUNTS = Table(
     "live_file_counts", "What became of each landed file's rows, per batch", partition_by=(sinks.BATCH,)
 )
 
 
+def _dated(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("pickup_date", F.to_date(PICKUP))
+
+
+def emitted(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows of the clean trips or the fare alerts, without the columns that only lay them out."""
+    return warehouse.read(table).drop(*_BY_ARRIVAL)
+
+
 def keep_clean_trips(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None, pattern: str = YEAR_FILES
 ) -> StreamingQuery:
     """Append the first plausible record of each pickup time and zone. It is never taken back."""
     plausible = raw.where(came_in(pattern) & is_plausible())
     trips = plausible.select(*PICKUP_KEY, "trip_id", "dolocationid", "fare_amount")
-    return sinks.append(warehouse, CLEAN_TRIPS, first_arrival_per_key(trips, PICKUP_KEY), every)
+    return sinks.append_unseen(warehouse, CLEAN_TRIPS, _dated(trips), PICKUP_KEY, every)
 
 
 def keep_hourly_demand(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None, pattern: str = YEAR_FILES
 ) -> StreamingQuery:
     """Count each pickup once in its zone and hour, however late and however often it arrives."""
-    pickups = raw.where(came_in(pattern) & is_plausible()).select(*PICKUP_KEY)
-    hours = (
-        first_arrival_per_key(pickups, PICKUP_KEY)
-        .groupBy(*zone_hour())
-        .agg(
+
+    def per_hour(pickups: DataFrame) -> DataFrame:
+        return pickups.groupBy(*zone_hour()).agg(
             F.count("*").alias("trip_count"),
             F.min(PICKUP).alias("first_pickup"),
             F.max(PICKUP).alias("last_pickup"),
         )
-    )
-    return sinks.upsert(warehouse, HOURLY_DEMAND, hours, ["hour", "pickup_zone"], every)
+
+    def recount(dates: list[str]) -> None:
+        of_dates = warehouse.read(PICKUPS).where(F.col("pickup_date").isin(dates))
+        warehouse.replace_partitions(HOURLY_DEMAND, per_hour(of_dates))
+
+    arriving = raw.where(came_in(pattern) & is_plausible()).select(*PICKUP_KEY)
+    warehouse.ensure(HOURLY_DEMAND, per_hour(arriving).schema)
+    return sinks.append_unseen(warehouse, PICKUPS, _dated(arriving), PICKUP_KEY, every, recount)
 
 
 def keep_route_metrics(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -103,18 +118,16 @@ def keep_sliding_demand(warehouse: Warehouse, raw: DataFrame, every: str | None
 def keep_fare_alerts(
     warehouse: Warehouse, raw: DataFrame, zones: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append one alert per trip with a high prediction error. Only alerting trips take up state."""
+    """Append one alert per trip with a high prediction error."""
     amounts = (ACTUAL, PREDICTED, "prediction_error")
     far_off = (
         score(valid_trips(raw), actual="total_amount")
         .where(F.col("high_error_flag") == 1)
         .select("trip_id", *PICKUP_KEY, *amounts)
     )
-    alerts = with_zone_detail(
-        first_arrival_per_key(far_off, ["trip_id"]), zones, "pulocationid", pickup_zone_name="zone_name"
-    )
+    alerts = with_zone_detail(far_off, zones, "pulocationid", pickup_zone_name="zone_name")
     in_order = alerts.select("trip_id", *PICKUP_KEY, "pickup_zone_name", *amounts)
-    return sinks.append(warehouse, FARE_ALERTS, in_order, every)
+    return sinks.append_unseen(warehouse, FARE_ALERTS, _dated(in_order), ["trip_id"], every)
 
 
 def _count_fates(judged: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _caught_up(
 
 def stream_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible trips, each pickup once even if it is sent again days later."""
-    return _caught_up(spark, data_dir, live.keep_clean_trips).read(live.CLEAN_TRIPS)
+    return live.emitted(_caught_up(spark, data_dir, live.keep_clean_trips), live.CLEAN_TRIPS)
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_sliding_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fare_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each trip whose total is more than 10 off the predicted fare."""
     warehouse = _caught_up(spark, data_dir, live.keep_fare_alerts, read_zones(spark, data_dir))
-    return warehouse.read(live.FARE_ALERTS)
+    return live.emitted(warehouse, live.FARE_ALERTS)
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Writing stateful streams to tables, so that stops and replayed batches do no harm."""
+"""Writing streams to tables, so that stops and replayed batches do no harm."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cabstand.operators.joins import join_null_safe
+from cabstand.operators.keys import first_per_key
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse, stream_writer
 
@@ -55,10 +56,37 @@ def of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH, F.lit(batch_id).cast("long"))
 
 
-def append(warehouse: Warehouse, table: Table, rows: DataFrame, every: str | None) -> StreamingQuery:
-    """Start to append the rows of a stateful stream to a table."""
-    with state_on_disk(warehouse.spark):
-        return warehouse.append_stream(table, rows, every=every)
+def append_unseen(
+    warehouse: Warehouse,
+    table: Table,
+    stream: DataFrame,
+    keys: Sequence[str],
+    every: str | None,
+    after_batch: Callable[[list[str]], None] | None = None,
+) -> StreamingQuery:
+    """Start to append one row per key, however far apart its copies arrive, without any stream state.
+
+    The table is laid out by a date that follows from the key, and by :data:`BATCH`. It is its own memory:
+    a batch is reduced to one row per key on the map side, and held against the stored keys of only the
+    dates that it touches. A replay picks the same rows and overwrites its own partitions.
+    ``after_batch`` is called with those dates.
+    """
+    day, _ = table.partition_by
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_per_key(batch, keys, batch.columns).persist()
+        try:
+            dates = touched_dates(firsts, day)
+            seen = warehouse.read(table).where(F.col(day).isin(dates) & (F.col(BATCH) < batch_id))
+            unseen = join_null_safe(firsts, seen.select(*keys), keys, "left_anti")
+            warehouse.replace_partitions(table, of_batch(unseen, batch_id))
+        finally:
+            firsts.unpersist()
+        if after_batch:
+            after_batch(dates)
+
+    warehouse.ensure(table, of_batch(stream, 0).schema)
+    return stream_writer(stream, warehouse.checkpoint(table.name, table), every).foreachBatch(append).start()
 
 
 def summarize_batches(

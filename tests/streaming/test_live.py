@@ -38,7 +38,8 @@ def assert_one_whole_record_per_pickup(emitted, data_dir):
 
 def test_a_pickup_is_emitted_once_however_far_apart_its_copies_come(feed, warehouse, awkward_dir):
     feed(live.keep_clean_trips)
-    assert_one_whole_record_per_pickup(warehouse.read(live.CLEAN_TRIPS), awkward_dir)
+    assert_one_whole_record_per_pickup(live.emitted(warehouse, live.CLEAN_TRIPS), awkward_dir)
+    assert not list(folder_of(warehouse).glob("_checkpoints/*/*/state"))
 
 
 def test_clean_trips_of_a_data_folder(spark, data_dir):
@@ -60,7 +61,7 @@ def test_a_live_aggregate_ends_up_equal_to_a_batch(feed, warehouse, awkward_dir,
 
 def test_a_trip_raises_one_alert(spark, feed, warehouse, awkward_dir):
     feed(live.keep_fare_alerts, read_zones(spark, awkward_dir))
-    assert_same_rows(warehouse.read(live.FARE_ALERTS), defined("stream_fare_alerts", awkward_dir))
+    assert_same_rows(live.emitted(warehouse, live.FARE_ALERTS), defined("stream_fare_alerts", awkward_dir))
 
 
 def test_a_file_that_spans_batches_is_counted_once(feed, warehouse, awkward_dir):
