@@ -47,5 +47,6 @@ def store_extended_features(warehouse: Warehouse, trips: DataFrame) -> DataFrame
     columns = extended_columns()
     watched = WatchedRows(trips.withColumns(columns), EXTENDED_RULES)
     stored = warehouse.replace(EXTENDED_FEATURES, watched.rows.select("trip_id", *columns))
-    quality_log.record(warehouse, EXTENDED_FEATURES.name, watched.report())
+    load_id = quality_log.load_of(warehouse, EXTENDED_FEATURES)
+    quality_log.record(warehouse, EXTENDED_FEATURES.name, watched.report(), load_id)
     return stored

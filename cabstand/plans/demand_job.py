@@ -23,11 +23,11 @@ from cabstand.runlog import quality_log
 from cabstand.runlog.recorder import RunRecorder
 from cabstand.runtime.scratch import materialize
 from cabstand.sources.catalog import Table
-from cabstand.sources.files import read_matching
+from cabstand.sources.layouts import read_matching
 from cabstand.sources.warehouse import Warehouse
 from cabstand.trips import cleaning
 
-YEAR_TRIPS = Table("bronze_yellow_trips", "The records of one year's trip files, unchanged")
+YEAR_TRIPS = Table("bronze_yellow_trips", "The records of one year's trip files, uncleaned")
 CLEAN_TRIPS = Table("silver_yellow_trips", "Plausible trips, one per pickup time and zone")
 HOURLY_DEMAND = Table("gold_hourly_demand", "Trip counts and averages per pickup zone and hour")
 ZONE_FEATURES = Table(
@@ -48,8 +48,8 @@ def run(
     with RunRecorder(warehouse, "demand", full_refresh=True) as log:
         log.rebuild(YEAR_TRIPS, partial(load_files, folder=folder, pattern=pattern))
         with log.flow(CLEAN_TRIPS, inputs=[YEAR_TRIPS]):
-            load_id = f"run-{log.update_id}"
-            store_clean_trips(warehouse, load_id)
+            store_clean_trips(warehouse)
+            load_id = quality_log.load_of(warehouse, CLEAN_TRIPS)
             log.checked(CLEAN_TRIPS, quality_log.recorded(warehouse, load_id))
         log.rebuild(HOURLY_DEMAND, store_hourly_demand, CLEAN_TRIPS)
         log.rebuild(ZONE_FEATURES, partial(store_features, as_of=as_of, since=since), HOURLY_DEMAND)
@@ -60,11 +60,11 @@ def load_files(warehouse: Warehouse, folder: str, pattern: str = YEAR_FILES) ->
     return warehouse.replace(YEAR_TRIPS, read_matching(warehouse.spark, folder, pattern))
 
 
-def store_clean_trips(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
+def store_clean_trips(warehouse: Warehouse) -> DataFrame:
     """Clean the stored raw trips, and log how the result fares under the warn rules."""
     watched = WatchedRows(cleaning.clean(warehouse.read(YEAR_TRIPS)), cleaning.DEMAND_RULES)
     stored = warehouse.replace(CLEAN_TRIPS, watched.rows)
-    quality_log.record(warehouse, CLEAN_TRIPS.name, watched.report(), load_id)
+    quality_log.record(warehouse, CLEAN_TRIPS.name, watched.report(), quality_log.load_of(warehouse, CLEAN_TRIPS))
     return stored
 
 

@@ -16,6 +16,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabstand.functions.aggregates import total
 from cabstand.functions.trips import PICKUP
@@ -26,20 +27,26 @@ from cabstand.operators.rules import Rule, enforce, rule_report
 from cabstand.plans.marts import CORE_MARTS, ROUTES, TIME_PATTERNS, ZONE_HOURS, Mart
 from cabstand.runlog import quality_log
 from cabstand.runlog.recorder import RunRecorder
+from cabstand.runtime.filesystem import glob_escape
 from cabstand.runtime.session import side_by_side
 from cabstand.sources.catalog import Table
-from cabstand.sources.files import stream_files
+from cabstand.sources.files import TRIP_COLUMNS, stream_paths
+from cabstand.sources.layouts import read_conformed
 from cabstand.sources.warehouse import Warehouse, stream_writer
 from cabstand.streaming.sinks import touched_dates
 from cabstand.trips.validation import TRIP_RULES, checked_trips
 
-RAW_TRIPS = Table("bronze_taxi_trips", "Trip records exactly as they landed, each file once")
+RAW_TRIPS = Table("bronze_taxi_trips", "Trip records as they landed, each file once", in_loads=True)
 VALID_TRIPS = Table(
     "silver_taxi_features",
     "Trips that pass the drop rules, with derived time, speed and zone columns",
     partition_by=("pickup_date",),
 )
-MODEL_ROWS = Table("ml_training_data", "Target and features of the fare model, split by date and zone")
+MODEL_ROWS = Table(
+    "ml_training_data",
+    "Target and features of the fare model, split by date and zone",
+    partition_by=("is_training",),
+)
 MODEL_METRICS = Table("ml_model_training", "Error metrics of the fare formula on the test side")
 MODEL_ENTRY = Table("ml_model_registry", "The fare model in use, with its metrics")
 PREDICTIONS = Table("ml_predictions", "A repeatable sample of scored test trips with diagnostics")
@@ -112,8 +119,26 @@ def start_over(warehouse: Warehouse) -> None:
 
 
 def ingest(warehouse: Warehouse, source: str) -> int:
-    """Append the files that have landed since the last run to the raw table. Returns their rows."""
-    return warehouse.catch_up(RAW_TRIPS, stream_files(warehouse.spark, source))
+    """Append the files that have landed since the last run to the raw table. Returns their rows.
+
+    The stream carries only the paths of new files, a bounded batch at a time. Each batch finds its own
+    files' layouts and brings them to the table's types, so a file is never opened again once it is in.
+    """
+    spark, written = warehouse.spark, []
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if paths := sorted(glob_escape(path) for (path,) in batch.collect()):
+            stored = warehouse.read(RAW_TRIPS).schema if warehouse.exists(RAW_TRIPS) else ()
+            written.append(warehouse.append_load(RAW_TRIPS, read_conformed(spark, paths, stored), batch_id))
+
+    landed = stream_paths(spark, source)
+    if not warehouse.exists(RAW_TRIPS):
+        warehouse.reset(RAW_TRIPS)
+    writer = stream_writer(landed, warehouse.checkpoint(RAW_TRIPS.name, RAW_TRIPS))
+    writer.foreachBatch(load).start().awaitTermination()
+    if not warehouse.exists(RAW_TRIPS):
+        warehouse.ensure(RAW_TRIPS, StructType.fromDDL(TRIP_COLUMNS))
+    return sum(written)
 
 
 def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> list[str]:
@@ -123,15 +148,15 @@ def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> list[s
     if the job stopped between its commit and the log's.
     """
     checked = checked_trips(warehouse.read_stream(RAW_TRIPS))
-    version = warehouse.ensure(VALID_TRIPS, checked.schema)
+    warehouse.ensure(VALID_TRIPS, checked.schema)
     # One boolean per rule is all that the counting stream needs, which prunes its scan.
     verdicts = checked.select(*((~rule.failed).alias(f"rule_{i}") for i, rule in enumerate(rules)))
     on_verdicts = [Rule(rule.name, f"rule_{i}", rule.action) for i, rule in enumerate(rules)]
     load_ids = []
 
     def log_counts(batch: DataFrame, batch_id: int) -> None:
-        report, load_id = rule_report(batch, on_verdicts), f"{version.name}-batch-{batch_id}"
-        load_ids.append(quality_log.record(warehouse, VALID_TRIPS.name, report, load_id))
+        load_ids.append(quality_log.load_of(warehouse, VALID_TRIPS, batch_id))
+        quality_log.record(warehouse, VALID_TRIPS.name, rule_report(batch, on_verdicts), load_ids[-1])
 
     def count() -> None:
         writer = stream_writer(verdicts, warehouse.checkpoint("rule_counts", VALID_TRIPS))
@@ -148,24 +173,32 @@ def refresh_marts(warehouse: Warehouse, marts: Sequence[Mart] = CORE_MARTS) -> l
     """Rewrite the dates that new valid trips touch, however late they are, and return these dates.
 
     New trips only count as handled once every mart has been written. After a stop the same dates
-    come up again, and rewriting a date twice does no harm.
+    come up again, and rewriting a date twice does no harm. If the valid trips have been rebuilt, so is
+    each mart, and it keeps its old rows until the new ones are ready.
     """
     rewritten: set[str] = set()
-    stream, tables = "+".join(mart.name for mart in marts), [mart.table for mart in marts]
-    warehouse.reset_if_outdated(stream, tables, VALID_TRIPS)
-    new_trips = warehouse.read_stream(VALID_TRIPS, in_one_batch=True)
-    for mart in marts:
-        warehouse.ensure(mart.table, mart.aggregate(new_trips).schema)
+    stream = "+".join(mart.name for mart in marts)
 
-    def rewrite(batch: DataFrame, _batch_id: int) -> None:
-        dates = touched_dates(batch, "pickup_date")
+    def write(dates: list[str], from_scratch: bool) -> None:
         trips = warehouse.read(VALID_TRIPS)
-        side_by_side(warehouse.spark, [partial(mart.refresh, warehouse, trips, dates) for mart in marts])
+
+        def update(mart: Mart) -> None:
+            if from_scratch or not warehouse.exists(mart.table):
+                mart.rebuild(warehouse, trips)
+            else:
+                mart.refresh(warehouse, trips, dates)
+
+        side_by_side(warehouse.spark, [partial(update, mart) for mart in marts])
         rewritten.update(dates)
 
-    checkpoint = warehouse.checkpoint(stream, *tables, VALID_TRIPS)
-    writer = stream_writer(new_trips.select("pickup_date"), checkpoint)
-    writer.foreachBatch(rewrite).start().awaitTermination()
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        write(touched_dates(batch, "pickup_date"), from_scratch=batch_id == 0)
+
+    new_trips = warehouse.read_stream(VALID_TRIPS, in_one_batch=True)
+    writer = stream_writer(new_trips.select("pickup_date"), warehouse.checkpoint(stream, VALID_TRIPS))
+    writer.foreachBatch(write_batch).start().awaitTermination()
+    if not warehouse.has_started(stream, VALID_TRIPS):
+        write([], from_scratch=True)
     return sorted(rewritten)
 
 

@@ -106,11 +106,12 @@ def by_payment_and_hour(trips: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored aggregate of valid trips."""
+    """A stored aggregate of valid trips, with one row per pickup date and ``key``."""
 
     name: str
     comment: str
     aggregate: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
 
     @property
     def table(self) -> Table:
@@ -130,25 +131,30 @@ ZONE_HOURS = Mart(
     "gold_hourly_location_metrics",
     "Trips, revenue, averages and airport shares per pickup zone and hour",
     by_zone_and_hour,
+    key=("pickup_hour", "pulocationid"),
 )
 TIME_PATTERNS = Mart(
     "gold_daily_time_patterns",
     "Demand, revenue, zone coverage and payment mix per date and time of day",
     by_time_of_day,
+    key=("time_of_day",),
 )
 ROUTES = Mart(
     "gold_location_pair_metrics",
     "Distance, time, fare and speed per day and regularly served route",
     by_route,
+    key=ROUTE,
 )
 PAYMENTS = Mart(
     "gold_hourly_revenue_by_payment",
     "Trips, revenue and mean fare per hour and payment type",
     by_payment_and_hour,
+    key=("pickup_hour", "payment_type"),
 )
 SPEEDS = Mart(
     "gold_daily_speed_sketches",
     "A mergeable summary of trip speeds per date and pickup zone",
     daily_speed_sketches,
+    key=("pulocationid",),
 )
 CORE_MARTS = (ZONE_HOURS, TIME_PATTERNS, ROUTES)

@@ -1,13 +1,7 @@
-"""Scratch warehouses that hold what one step of a job reads, filled from a data folder.
-
-Only that one step will read the table, so a caller may name the ``columns`` that are worth storing.
-"""
+"""Scratch warehouses that hold what one step of a job reads, filled from a data folder."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.models.dataset import read_model_rows
@@ -31,14 +25,12 @@ def with_raw_trips(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def with_valid_trips(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> Warehouse:
-    # These trips will be read whole, so the shuffle that lays them out by date is saved.
-    unpartitioned = replace(fare_job.VALID_TRIPS, partition_by=())
-    return _holding(unpartitioned, read_valid_trips(spark, data_dir).select(*columns))
+def with_valid_trips(spark: SparkSession, data_dir: str) -> Warehouse:
+    return _holding(fare_job.VALID_TRIPS, read_valid_trips(spark, data_dir))
 
 
-def with_model_rows(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> Warehouse:
-    return _holding(fare_job.MODEL_ROWS, read_model_rows(spark, data_dir).select(*columns))
+def with_model_rows(spark: SparkSession, data_dir: str) -> Warehouse:
+    return _holding(fare_job.MODEL_ROWS, read_model_rows(spark, data_dir))
 
 
 def with_trip_tables(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -53,8 +45,8 @@ def with_year_trips(spark: SparkSession, data_dir: str) -> Warehouse:
     return _holding(demand_job.YEAR_TRIPS, cleaning.read_year_trips(spark, data_dir))
 
 
-def with_clean_trips(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> Warehouse:
-    return _holding(demand_job.CLEAN_TRIPS, cleaning.read_clean_trips(spark, data_dir).select(*columns))
+def with_clean_trips(spark: SparkSession, data_dir: str) -> Warehouse:
+    return _holding(demand_job.CLEAN_TRIPS, cleaning.read_clean_trips(spark, data_dir))
 
 
 def with_hourly_demand(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.sources.catalog import Table
@@ -17,6 +17,11 @@ QUALITY_LOG = Table(
 )
 
 
+def load_of(warehouse: Warehouse, table: Table, batch: int = 0) -> str:
+    """The id of a load into a table. It starts with the table's version, which names the build."""
+    return f"{warehouse.version(table)}-{table.name}-{batch}"
+
+
 def record(warehouse: Warehouse, dataset: str, report: DataFrame, load_id: str | None = None) -> str:
     """Add a rule report to the log, stamped with its load and the time, and return the load's id.
 
@@ -35,6 +40,9 @@ def recorded(warehouse: Warehouse, load_id: str) -> DataFrame:
 
 
 def totals(warehouse: Warehouse) -> DataFrame:
-    """Passed and failed records per checked table and rule, over all its logged loads."""
+    """Passed and failed records per checked table and rule, over the loads of the table's latest build."""
     counts = (F.sum(name).alias(name) for name in ("passed_records", "failed_records"))
-    return warehouse.read(QUALITY_LOG).groupBy("dataset", "rule_name").agg(*counts)
+    build = F.substring_index("load_id", "-", 1)
+    is_latest = build == F.max(build).over(Window.partitionBy("dataset"))
+    loads = warehouse.read(QUALITY_LOG).withColumn("is_latest", is_latest).where("is_latest")
+    return loads.groupBy("dataset", "rule_name").agg(*counts)

@@ -43,6 +43,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(handle)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name. Fails if that name is taken."""
+    (file_system, handle), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(handle, target):
+        raise FileExistsError(new_path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, handle = _resolve(spark, path)
     with closing(file_system.open(handle)) as stream:
@@ -55,8 +62,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     draft = handle.suffix(f".{uuid.uuid4().hex}")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if file_system.exists(handle) or not file_system.rename(draft, handle):
-        raise FileExistsError(path)
+    rename(spark, draft.toString(), path)
 
 
 def glob_escape(text: str) -> str:

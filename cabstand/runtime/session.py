@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A run adds up the rows of all its batches from these.
-    "spark.sql.streaming.numRecentProgressUpdates": "10000",
     # A job is many short queries. These let them share generated code, and build plans faster.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

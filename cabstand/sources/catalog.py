@@ -21,6 +21,7 @@ class Table:
 
     ``key`` is a primary key: content with a null or repeated key is refused. ``summary`` marks an
     aggregate whose partitions do not grow with the number of trips, so one file each is enough.
+    ``in_loads`` marks a table without partitions that grows by one folder per load.
     """
 
     name: str
@@ -28,6 +29,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     summary: bool = False
+    in_loads: bool = False
 
 
 def register(spark: SparkSession, name: str, table: Table, version: Version) -> None:
@@ -74,7 +76,7 @@ def _create_empty(spark: SparkSession, name: str, table: Table, version: Version
         f"""
         CREATE TABLE {name} ({version.schema.toNullable().toDDL()})
         USING parquet
-        OPTIONS (partitionOverwriteMode 'dynamic')
+        OPTIONS (partitionOverwriteMode 'dynamic', recursiveFileLookup '{table.in_loads}')
         {f"PARTITIONED BY ({partitions})" if partitions else ""}
         LOCATION {sql_string(empty_folder)}
         COMMENT {sql_string(table.comment)}

@@ -6,7 +6,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cabstand.operators.frames import small_frame
 from cabstand.runtime import filesystem
 
 BATCH_LIMIT_SETTING = "spark.cabstand.maxBatchBytes"
@@ -46,13 +45,6 @@ def matching_globs(spark: SparkSession, folder: str, *patterns: str) -> list[str
     return [glob for glob in globs if filesystem.glob_matches(spark, glob)]
 
 
-def read_matching(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The rows of the files whose name fits the pattern. Other files' rows are never read."""
-    if globs := matching_globs(spark, folder, pattern):
-        return spark.read.option("mergeSchema", True).parquet(*globs)
-    return small_frame(spark, [], TRIP_COLUMNS)
-
-
 def batch_limit(spark: SparkSession) -> dict[str, str]:
     """Reader options that commit a large backlog in pieces, so that a stop loses only one of them."""
     return {"maxBytesPerTrigger": spark.conf.get(BATCH_LIMIT_SETTING, str(DEFAULT_BATCH_LIMIT))}
@@ -60,11 +52,21 @@ def batch_limit(spark: SparkSession) -> dict[str, str]:
 
 def stream_files(spark: SparkSession, source: str) -> DataFrame:
     """A stream of the Parquet files in a folder, or of one file, with the files' own schema."""
-    reader = spark.readStream.schema(landed_schema(spark, source)).options(**batch_limit(spark))
+    return _stream(spark, source, "parquet", landed_schema(spark, source))
+
+
+def stream_paths(spark: SparkSession, source: str) -> DataFrame:
+    """A stream with the ``path`` of each file that lands in a folder, or of one file. None is opened."""
+    listing = StructType.fromDDL("path string, modificationTime timestamp, length bigint, content binary")
+    return _stream(spark, source, "binaryFile", listing).select("path")
+
+
+def _stream(spark: SparkSession, source: str, file_format: str, schema: StructType) -> DataFrame:
+    reader = spark.readStream.format(file_format).schema(schema).options(**batch_limit(spark))
     # By default a file is skipped if it is dated a week before the newest, as a restored one can be.
     reader = reader.option("maxFileAge", "36500d")
     if filesystem.is_file(spark, source):
         # File streams take folders and globs only.
         folder, name = filesystem.qualified(spark, source).rsplit("/", 1)
         source = f"{filesystem.glob_escape(folder)}/{{{filesystem.glob_escape(name)}}}"
-    return reader.parquet(source)
+    return reader.load(source)

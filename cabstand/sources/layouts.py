@@ -1,96 +1,89 @@
-"""Reading a folder whose files were written with different column types.
+"""Reading trip files that were written with different columns and types.
 
-Spark's schema merging stops at the first column that is ``int`` in one file and ``double`` in
-another. Here the executors read each file's footer, the files of each layout become one scan, and
-the scans are brought to the declared types and put together.
+Spark's schema merging reads the footers on the executors, but stops at the first column that is ``int``
+in one file and ``double`` in another. So whatever merges is one scan, and only what does not is halved
+until it does. Files of one layout tend to be neighbours by name, so that takes few steps. The scans are
+then brought to the declared types and put together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from cabstand.functions.encoding import exact_cast
 from cabstand.functions.text import quoted
-from cabstand.operators.frames import ship_with_tasks, small_frame, stack
+from cabstand.operators.frames import small_frame, stack
 from cabstand.runtime.filesystem import glob_escape
 from cabstand.sources.catalog import Table
 from cabstand.sources.files import TRIP_COLUMNS, matching_globs
 
-ship_with_tasks(__name__)
-
 ALL_LAYOUTS = Table("bronze_all_trips", "Trip records of every file layout, in the current types")
 UNFIT_COLUMNS = "unfit_columns"
 
 
-def _layout_of(uri: str) -> str:
-    # Hadoop and Arrow have different names for the same object store.
-    if uri.startswith("s3a:"):
-        uri = "s3:" + uri.removeprefix("s3a:")
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-    schema = pyarrow.parquet.read_schema(path, filesystem=file_system)
-    return repr(sorted((field.name, str(field.type)) for field in schema))
-
-
-def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        layouts = pa.array([_layout_of(uri) for uri in batch["uri"].to_pylist()], pa.string())
-        yield pa.record_batch({"path": batch["path"], "layout": layouts})
-
-
-def files_by_layout(spark: SparkSession, globs: list[str]) -> list[list[str]]:
-    """The paths of the files under the globs, in one list per layout. Only footers are read.
-
-    One short row per file is collected, which is less than Spark keeps to plan a scan of them.
-    """
-    listing = spark.read.format("binaryFile").load(globs)
-    described = listing.select("path", F.col("_metadata.file_path").alias("uri")).mapInArrow(
-        _with_layouts, "path string, layout string"
-    )
-    groups: dict[str, list[str]] = {}
-    for path, layout in described.select("path", F.md5("layout")).collect():
-        groups.setdefault(layout, []).append(path)
-    return [groups[layout] for layout in sorted(groups)]
-
-
-def conform(rows: DataFrame, declared: StructType) -> DataFrame:
-    """Give the rows every declared column, in its declared type. Other columns pass through.
+def read_conformed(spark: SparkSession, globs: Sequence[str], stored: Sequence[StructField] = ()) -> DataFrame:
+    """All rows and columns of the files under some globs. Files in the current layout stay as they are.
 
-    Names match in any case. A value that its new type cannot hold exactly becomes null, and
-    ``unfit_columns`` lists the columns to which that happened in the row.
+    A column of the current layout takes its type from there, and any other from the ``stored`` columns
+    or else from the first file that has it. Names match in any case. A value that its new type cannot
+    hold exactly becomes null, and ``unfit_columns`` lists the columns to which that happened in the row.
+    That column is only added if some file needs converting.
     """
-    found = {field.name.lower(): field.dataType for field in rows.schema}
-    columns, unfit = {}, []
-    for field in sorted(declared, key=lambda field: field.name):
-        source = found.get(field.name.lower())
-        if source is None:
-            columns[field.name] = F.lit(None).cast(field.dataType)
-        elif source != field.dataType:
-            value = F.col(field.name)
-            columns[field.name] = exact_cast(value, source, field.dataType)
-            unfit.append(F.when(value.isNotNull() & columns[field.name].isNull(), field.name))
-    return rows.withColumns({**columns, UNFIT_COLUMNS: F.nullif(F.concat_ws(",", *unfit), F.lit(""))})
-
-
-def read_mixed_layouts(
-    spark: SparkSession,
-    folder: str,
-    patterns: Sequence[str] = ("*.parquet",),
-    columns: str = TRIP_COLUMNS,
-) -> DataFrame:
-    """All rows of the matching files: the declared columns, any others, and ``unfit_columns``."""
-    declared = StructType.fromDDL(columns)
-    scans = [
-        spark.read.parquet(*map(glob_escape, paths))
-        for paths in files_by_layout(spark, matching_globs(spark, folder, *patterns))
-    ] or [small_frame(spark, [], columns)]
-    rows = stack(conform(scan, declared) for scan in scans)
-    placed = {name.lower() for name in declared.names} | {UNFIT_COLUMNS}
-    others = sorted(name for name in rows.columns if name.lower() not in placed)
-    return rows.select(*declared.names, *map(quoted, others), UNFIT_COLUMNS)
+    layouts: dict[str, tuple[StructType, list[str]]] = {}
+    for schema, alike in _uniform_runs(spark, list(globs)):
+        layouts.setdefault(schema.simpleString(), (schema, []))[1].extend(alike)
+
+    types: dict[str, DataType] = {}
+    for schema in (StructType.fromDDL(TRIP_COLUMNS), stored, *(schema for schema, _ in layouts.values())):
+        types = {field.name.lower(): field.dataType for field in schema} | types
+    return stack(_conform(spark.read.schema(schema).parquet(*alike), types) for schema, alike in layouts.values())
+
+
+def read_matching(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
+    """The conformed rows of the files whose name fits a pattern. Other files are never opened."""
+    if globs := matching_globs(spark, folder, *patterns):
+        return read_conformed(spark, globs)
+    return small_frame(spark, [], TRIP_COLUMNS)
+
+
+def read_mixed_layouts(spark: SparkSession, folder: str, patterns: Sequence[str] = ("*.parquet",)) -> DataFrame:
+    """The matching rows with every column of the current layout, then any others, then ``unfit_columns``."""
+    always = small_frame(spark, [], f"{TRIP_COLUMNS}, {UNFIT_COLUMNS} string")
+    rows = stack([always, read_matching(spark, folder, *patterns)])
+    others = sorted(rows.columns[len(always.columns) :])
+    return rows.select(*always.columns[:-1], *map(quoted, others), UNFIT_COLUMNS)
+
+
+def _uniform_runs(spark: SparkSession, globs: list[str]) -> Iterator[tuple[StructType, list[str]]]:
+    """Runs of globs whose files merge, each with its schema. Only a mixed glob is listed file by file."""
+    try:
+        schema = spark.read.option("mergeSchema", True).parquet(*globs).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    else:
+        yield schema, globs
+        return
+    if len(globs) == 1:
+        listing = spark.read.format("binaryFile").load(globs).select("path")
+        globs = sorted(glob_escape(path) for (path,) in listing.collect())
+    yield from _uniform_runs(spark, globs[: len(globs) // 2])
+    yield from _uniform_runs(spark, globs[len(globs) // 2 :])
+
+
+def _conform(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
+    converted, unfit = {}, []
+    for field in sorted(rows.schema, key=lambda field: field.name.lower()):
+        value, target = F.col(quoted(field.name)), types[field.name.lower()]
+        if field.dataType != target:
+            converted[field.name] = exact_cast(value, field.dataType, target)
+            unfit.append(F.when(value.isNotNull() & converted[field.name].isNull(), field.name.lower()))
+    if not converted:
+        return rows
+    return rows.withColumns({**converted, UNFIT_COLUMNS: F.nullif(F.concat_ws(",", *unfit), F.lit(""))})

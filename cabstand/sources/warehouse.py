@@ -16,14 +16,14 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from cabstand.functions.text import quoted, sql_string
 from cabstand.operators.frames import spread
 from cabstand.operators.keys import require_key
 from cabstand.runtime import filesystem
+from cabstand.runtime.progress import run_counting
 from cabstand.runtime.scratch import scratch_folder
 from cabstand.sources.catalog import Table, register
 from cabstand.sources.files import batch_limit
@@ -32,7 +32,8 @@ from cabstand.sources.table_folders import TableFolders, Version
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together, so that not every task writes to every partition."""
-    if not table.partition_by:
+    # A flag makes two files per task, which is not worth a shuffle.
+    if all(rows.schema[name].dataType == BooleanType() for name in table.partition_by):
         return rows
     if table.summary:
         return spread(rows, *table.partition_by)
@@ -125,14 +126,28 @@ class Warehouse:
 
     def catch_up(self, table: Table, rows: DataFrame, *sources: Table) -> int:
         """Append all that a stream has to offer now, and return the number of rows written."""
-        stream = self.append_stream(table, rows.observe("written", F.count("*")), *sources)
-        stream.awaitTermination()
-        observed = (batch.observedMetrics for batch in stream.recentProgress)
-        return sum(metrics["written"][0] for metrics in observed if "written" in metrics)
+        return run_counting(rows, lambda counted: self.append_stream(table, counted, *sources))
+
+    def append_load(self, table: Table, rows: DataFrame, number: int) -> int:
+        """Add a numbered load, which appears whole or not at all, and return the number of rows written.
+
+        If that load is there already, nothing is written, so a replayed batch does no harm.
+        """
+        folder = self.ensure(table, rows.schema).folder
+        if not table.in_loads or filesystem.is_folder(self.spark, f"{folder}/_spark_metadata"):
+            raise ValueError(f"{table.name} is not kept in loads; if a stream wrote it, refresh it in full")
+        # Readers skip names that start with an underscore.
+        load, draft = f"{folder}/load-{number:09d}", f"{folder}/_draft-{uuid.uuid4().hex}"
+        if filesystem.is_folder(self.spark, load):
+            return 0
+        rows.write.parquet(draft)
+        filesystem.rename(self.spark, draft, load)
+        return self.spark.read.schema(rows.schema).parquet(load).count()
 
     def follow(self, table: Table, source: Table, derive: Callable[[DataFrame], DataFrame]) -> int:
         """Catch up with what ``derive`` makes of an append-only table, from its start if it was reset."""
-        self.reset_if_outdated(table.name, [table], source)
+        if self.exists(table) and not self.has_started(table.name, table, source):
+            self.reset(table)
         return self.catch_up(table, derive(self.read_stream(source)), source)
 
     def ensure(self, table: Table, schema: StructType) -> Version:
@@ -155,22 +170,18 @@ class Warehouse:
         folders = self._folders(table)
         folders.publish(folders.unused(StructType()))
 
-    def reset_if_outdated(self, stream: str, tables: Sequence[Table], source: Table) -> None:
-        """Reset the tables, unless that stream has been filling them from the source as it is now."""
-        built = list(filter(self.exists, tables))
-        complete = len(built) == len(tables)
-        if not (complete and filesystem.is_folder(self.spark, self.checkpoint(stream, *tables, source))):
-            for table in built:
-                self.reset(table)
-
     def version(self, table: Table) -> str:
         """Names the table's current folder. It changes when the table is replaced or reset."""
-        return self._live(table).name
+        return (self._folders(table).live() or self._live(table)).name
 
     def checkpoint(self, stream: str, *tables: Table) -> str:
         """Where a stream keeps its progress. Resetting any of the tables makes it start over."""
         return f"{self.root}/_checkpoints/{stream}/{'-'.join(map(self.version, tables))}"
 
+    def has_started(self, stream: str, *tables: Table) -> bool:
+        """Whether a stream has taken up any batch of the tables as they are now."""
+        return bool(filesystem.child_names(self.spark, f"{self.checkpoint(stream, *tables)}/offsets"))
+
     def superseded_folders(self, table: Table) -> list[str]:
         """The table's earlier folders, which it no longer needs."""
         return self._folders(table).superseded()

@@ -6,7 +6,8 @@ Repeated records are all kept. The demand job cleans differently, see :mod:`cabs
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ TRIP_RULES = (
 )
 
 
+def rules_with(conditions: Mapping[str, str]) -> list[Rule]:
+    """The trip rules, with other conditions for the named ones."""
+    if unknown := conditions.keys() - {rule.name for rule in TRIP_RULES}:
+        raise ValueError(f"unknown rules: {sorted(unknown)}")
+    return [replace(rule, condition=conditions.get(rule.name, rule.condition)) for rule in TRIP_RULES]
+
+
 def from_known_vendor(raw: DataFrame) -> DataFrame:
     """Records without a vendor are set aside before any rule sees them."""
     return raw.where(F.col("vendorid").isNotNull())

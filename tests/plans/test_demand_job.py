@@ -34,6 +34,7 @@ def test_a_rerun_after_a_stop_leaves_no_partial_or_doubled_rows(warehouse, tmp_p
     assert row_counts() == [4, 3, 2, 2]
     demand_job.run(warehouse, str(tmp_path), as_of=AS_OF)
     assert row_counts() == [4, 3, 3, 2]
+    assert {row.passed_records + row.failed_records for row in quality_log.totals(warehouse).collect()} == {3}
 
 
 def test_without_record_numbers_the_survivor_does_not_depend_on_the_order(spark, tmp_path):

@@ -1,6 +1,7 @@
 """The fare job across loads, reruns, stops and rule changes."""
 
 import os
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -8,17 +9,18 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cabstand.models.dataset import model_rows
+from cabstand.models.dataset import held_out, model_rows
 from cabstand.operators.rules import rule_report
-from cabstand.plans import fare_job, queries
+from cabstand.plans import demand_job, fare_job, one_off, queries
 from cabstand.plans.fare_job import MODEL_ROWS, PREDICTIONS, RAW_TRIPS, VALID_TRIPS
 from cabstand.plans.marts import CORE_MARTS, PAYMENTS, ROUTES, TIME_PATTERNS
 from cabstand.runlog import quality_log, reports
 from cabstand.runlog.recorder import RUN_EVENTS
+from cabstand.sources.files import BATCH_LIMIT_SETTING
 from cabstand.sources.inventory import storage_use
 from cabstand.sources.warehouse import Warehouse
 from cabstand.trips.validation import TRIP_RULES, checked_trips, valid_trips
-from tests.comparing import assert_same_rows, defined
+from tests.comparing import assert_same_rows, defined, physical_plan
 from tests.made_up import as_arrow, frame, land, trip
 from tests.stopping import folder_of, forget_last_commits, stopped
 
@@ -77,7 +79,7 @@ def test_a_job_that_is_stopped_at_every_step_ends_up_like_one_that_never_was(spa
     fare_job.run(warehouse, str(tmp_path))
     land(tmp_path, SECOND_LOAD)
     stops = [
-        ("after", "catch_up", RAW_TRIPS),
+        ("after", "append_load", RAW_TRIPS),
         ("after", "replace_partitions", quality_log.QUALITY_LOG),
         ("before", "replace_partitions", TIME_PATTERNS.table),
         ("before", "replace", PREDICTIONS),
@@ -103,12 +105,15 @@ def test_a_full_refresh_leaves_nothing_of_the_old_rules_even_if_it_is_stopped(wa
     assert "2024-01-12" in fare_job.update_marts(warehouse, str(tmp_path), rules=lax)
     fare_job.extend_model_rows(warehouse)
     fare_job.refresh_marts(warehouse, [PAYMENTS])
+    old_mart = warehouse.read(TIME_PATTERNS.table).toArrow()
 
-    for table in (VALID_TRIPS, TIME_PATTERNS.table):
-        with stopped("after", "reset", table):
+    for stop in (("after", "reset", VALID_TRIPS), ("before", "replace", TIME_PATTERNS.table)):
+        with stopped(*stop):
             fare_job.run(warehouse, str(tmp_path), full_refresh=True)
+        assert_same_rows(warehouse.read(TIME_PATTERNS.table), old_mart)
     fare_job.run(warehouse, str(tmp_path))
     assert_equal_to_a_batch_build(warehouse, FIRST_LOAD)
+    assert {row.passed_records + row.failed_records for row in quality_log.totals(warehouse).collect()} == {10}
     fare_job.refresh_marts(warehouse, [PAYMENTS])
     assert_same_rows(warehouse.read(PAYMENTS.table), PAYMENTS.aggregate(warehouse.read(VALID_TRIPS)))
 
@@ -142,7 +147,7 @@ def test_a_meter_with_an_absurd_calendar_does_not_block_the_job(warehouse, tmp_p
 def test_files_that_a_lost_task_left_behind_are_never_read(warehouse, tmp_path):
     land(tmp_path, FIRST_LOAD)
     fare_job.ingest(warehouse, str(tmp_path))
-    land(folder_of(warehouse) / RAW_TRIPS.name / warehouse.version(RAW_TRIPS), FIRST_LOAD)
+    land(folder_of(warehouse) / RAW_TRIPS.name / warehouse.version(RAW_TRIPS) / "_draft-lost", FIRST_LOAD)
     fare_job.validate(warehouse)
     written = next(folder_of(warehouse).glob(f"{VALID_TRIPS.name}/*/pickup_date=*/*.parquet"))
     written.with_name("left-behind.parquet").write_bytes(written.read_bytes())
@@ -159,12 +164,63 @@ def test_a_column_that_later_files_add_passes_through(warehouse, tmp_path):
     assert [row["cab colour"] for row in stored] == [None, "green"]
 
 
-def test_files_with_other_types_are_refused_before_anything_is_written(warehouse, tmp_path):
+@pytest.mark.parametrize("older_comes", [0, 1], ids=["first", "between"])
+def test_an_older_layout_reaches_the_marts_exactly_once(spark, warehouse, tmp_path, older_comes):
+    sound, unfit = trip(passenger_count=2, surcharge=0.5), trip(dolocationid=2**40, surcharge=0.5)
+    loads = [FIRST_LOAD, SECOND_LOAD]
+    loads.insert(older_comes, as_arrow([sound, unfit], "legacy_trips"))
+    for load in loads:
+        land(tmp_path, load)
+        fare_job.update_marts(warehouse, str(tmp_path))
+
+    converted = frame(spark, [*FIRST_LOAD, *SECOND_LOAD, sound, {**unfit, "dolocationid": None}])
+    assert_same_rows(warehouse.read(RAW_TRIPS).select(converted.columns), converted)
+    assert_same_rows(warehouse.read(TIME_PATTERNS.table), TIME_PATTERNS.aggregate(valid_trips(converted)))
+    older = warehouse.read(VALID_TRIPS).where("surcharge IS NOT NULL").orderBy("trip_id").collect()
+    assert [row.unfit_columns for row in older] == [None, "dolocationid"]
+
+
+def test_a_file_that_is_in_is_never_opened_again(warehouse, tmp_path):
+    land(tmp_path, FIRST_LOAD, "first.parquet")
     fare_job.ingest(warehouse, str(tmp_path))
-    land(tmp_path, as_arrow([trip()], "legacy_trips"))
-    with pytest.raises(TypeError, match="holds vendorid as int, not as bigint"):
-        fare_job.ingest(warehouse, str(tmp_path))
-    assert warehouse.read(RAW_TRIPS).collect() == []
+    (tmp_path / "first.parquet").write_text("corrupted on purpose")
+    assert fare_job.ingest(warehouse, str(tmp_path)) == 0
+    land(tmp_path, SECOND_LOAD, "100% [odd] name.parquet")
+    assert fare_job.ingest(warehouse, str(tmp_path)) == len(SECOND_LOAD)
+
+
+def test_rows_are_counted_over_more_batches_than_spark_remembers(configure, warehouse, tmp_path):
+    configure(BATCH_LIMIT_SETTING, 1)
+    configure("spark.sql.streaming.numRecentProgressUpdates", 3)
+    land(tmp_path, [trip(f"2024-01-0{day} 10:00") for day in range(1, 7)])
+    fare_job.ingest(warehouse, str(tmp_path))
+    fare_job.validate(warehouse)
+    assert fare_job.extend_model_rows(warehouse) == 6
+
+
+def test_a_full_refresh_that_keeps_no_trip_empties_the_marts(warehouse, tmp_path):
+    land(tmp_path, FIRST_LOAD)
+    fare_job.update_marts(warehouse, str(tmp_path))
+    strict = [replace(TRIP_RULES[0], condition="false")]
+    fare_job.update_marts(warehouse, str(tmp_path), full_refresh=True, rules=strict)
+    assert all(warehouse.read(mart.table).isEmpty() for mart in CORE_MARTS)
+
+
+@pytest.mark.parametrize(
+    ("stage", "table", "definition"),
+    [
+        (one_off.with_valid_trips, VALID_TRIPS, "trip_features"),
+        (one_off.with_model_rows, MODEL_ROWS, "training_data"),
+        (one_off.with_clean_trips, demand_job.CLEAN_TRIPS, "clean_trips"),
+    ],
+)
+def test_a_step_on_its_own_reads_the_whole_table_before_it(spark, awkward_dir, stage, table, definition):
+    assert_same_rows(stage(spark, awkward_dir).read(table), defined(definition, awkward_dir))
+
+
+def test_the_test_side_is_read_without_the_training_side(spark, awkward_dir):
+    plan = physical_plan(held_out(one_off.with_model_rows(spark, awkward_dir).read(MODEL_ROWS)))
+    assert re.search(r"PartitionFilters: .*NOT is_training", plan)
 
 
 def test_files_straight_from_the_meters_need_no_landing_columns(warehouse, tmp_path):
@@ -217,7 +273,8 @@ def test_the_evaluation_is_stamped_with_its_time(spark, awkward_dir):
 def test_the_data_dictionary_covers_every_column_of_every_table(spark, awkward_dir):
     entries = queries.data_dictionary(spark, awkward_dir).orderBy("position").collect()
     assert {row.dataset: row.description for row in entries} == {t.name: t.comment for t in fare_job.TABLES}
-    assert Counter(row.column_name for row in entries if row.role == "partition") == {"pickup_date": 4}
+    layout = {"pickup_date": 4, "is_training": 1}
+    assert Counter(row.column_name for row in entries if row.role == "partition") == layout
 
     trips = defined("trip_features", awkward_dir)
     own = [row for row in entries if row.dataset == VALID_TRIPS.name]

@@ -1,8 +1,7 @@
 import pyarrow as pa
 import pytest
 
-from cabstand.sources.files import read_matching
-from cabstand.sources.layouts import read_mixed_layouts
+from cabstand.sources.layouts import read_matching, read_mixed_layouts
 from tests.made_up import NAN, as_arrow, land, trip
 
 
