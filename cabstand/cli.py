@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from cabstand import defaults
 from cabstand.functions.clock import Period
 from cabstand.models import registry
-from cabstand.plans import demand_job, fare_job, monitoring_job, planning_job, scoring_job
+from cabstand.plans import demand_job, dry_run, fare_job, model_loop, monitoring_job, planning_job, scoring_job
 from cabstand.queries import TOPICS, all_queries, queries_on
+from cabstand.runlog.alerts import OPERATIONS_ALERTS
 from cabstand.runlog.recorder import RUN_EVENTS, job_names
 from cabstand.runlog.reports import run_outcomes
 from cabstand.runtime.session import build_session
@@ -21,6 +22,7 @@ from cabstand.sources import inventory, layouts
 from cabstand.sources.files import stream_files
 from cabstand.sources.warehouse import Warehouse
 from cabstand.streaming import frequent, live
+from cabstand.trips.validation import rules_with
 
 logger = logging.getLogger(__name__)
 
@@ -50,8 +52,8 @@ def _purpose(function: Callable) -> str:
 
 def _fare(options: Namespace) -> None:
     """Bring the fare job's nine tables up to date with the landed files."""
-    warehouse = _warehouse(options)
-    fare_job.run(warehouse, options.source, full_refresh=options.full_refresh)
+    warehouse, rules = _warehouse(options), rules_with(dict(options.rule))
+    fare_job.run(warehouse, options.source, full_refresh=options.full_refresh, rules=rules)
     _show(fare_job.table_report(warehouse))
 
 
@@ -63,9 +65,23 @@ def _demand(options: Namespace) -> None:
 
 
 def _monitor(options: Namespace) -> None:
-    """Check the fare job's tables for failing rules, overcharging and drift."""
-    alerts = monitoring_job.run(_warehouse(options), Period(*options.baseline))
+    """Check for failing rules, overcharging, drift, failed runs and stale data."""
+    warehouse = _warehouse(options)
+    alerts = monitoring_job.run(warehouse, Period(*options.baseline))
     _show(alerts.orderBy("date", ascending=False))
+    _show(warehouse.read(OPERATIONS_ALERTS).where("resolved_at IS NULL").orderBy("raised_at"))
+
+
+def _dry_run(options: Namespace) -> None:
+    """Show what other rules would change in the fare job's tables, without touching them."""
+    live = _warehouse(options)
+    trial = Warehouse(live.spark, options.trial_namespace, options.trial_root)
+    _show(dry_run.run(live, trial, rules_with(dict(options.rule))).groupBy("dataset").sum())
+
+
+def _cycle(options: Namespace) -> None:
+    """Score, retrain and promote the fare model for each of the weeks that is not done yet."""
+    _show(model_loop.run(_warehouse(options), options.weeks).orderBy("week_start", ascending=False))
 
 
 def _register(options: Namespace) -> None:
@@ -166,9 +182,16 @@ def _parser() -> ArgumentParser:
     source.add_argument("--source", required=True, help="folder in which the trip files land")
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     period = {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST", "LAST")}
+    rule = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "CONDITION")}
 
     fare = command("fare", _fare, source, target)
     fare.add_argument("--full-refresh", action="store_true", help="read all files again and rebuild")
+    fare.add_argument("--rule", **rule, help="another SQL condition for a quality rule")
+
+    trial = command("dry-run", _dry_run, target)
+    trial.add_argument("--rule", **rule, required=True, help="a SQL condition to try for a quality rule")
+    trial.add_argument("--trial-namespace", required=True, help="schema of the trial's tables")
+    trial.add_argument("--trial-root", required=True, help="folder that holds the trial's tables")
 
     demand = command("demand", _demand, source, target)
     _add_pattern(demand)
@@ -186,6 +209,9 @@ def _parser() -> ArgumentParser:
     retrain = command("retrain", _retrain, target)
     retrain.add_argument("--period", **period, required=True, help="dates to fit on; later ones test")
 
+    cycle = command("cycle", _cycle, target)
+    cycle.add_argument("--weeks", **day, nargs="+", required=True, help="the first date of each week")
+
     score = command("score", _score, target)
     score.add_argument("--model", default=registry.FARE_MODEL, help="name in the registry (%(default)s)")
 

@@ -1,6 +1,6 @@
 """The dates and names that the ready-made queries use unless they are given others."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from cabstand.functions.clock import Period
 
@@ -18,3 +18,12 @@ FRESHNESS_CHECKED_AT = datetime(2024, 3, 20)
 BASELINE_PERIOD = Period(date(2024, 1, 1), date(2024, 1, 31))
 RETRAINING_PERIOD = Period(date(2024, 2, 1), date(2024, 2, 29))
 HOLDOUT_START = date(2024, 3, 1)
+
+# The Mondays on which the fare model's weekly cycle runs.
+MODEL_WEEKS = tuple(REPORTING_PERIOD.first + timedelta(days=day) for day in range(0, REPORTING_PERIOD.days, 7))
+
+# The new conditions that a dry run tries out, by the name of their rule.
+RULE_CHANGES = {
+    "valid_trip_distance": "trip_distance > 0.1 AND trip_distance < 100",
+    "valid_passenger_count": "passenger_count BETWEEN 1 AND 8",
+}

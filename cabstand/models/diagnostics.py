@@ -24,6 +24,7 @@ SEGMENT_DIMENSIONS = (
 )
 # The formula knows nothing of these, so they often explain a large miss.
 UNMODELLED_CHARGES = ("fare_amount", "tip_amount", "tolls_amount")
+MAX_RMSE = 20
 
 
 def error_summary(scored: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def worst_per_category(scored: DataFrame, count: int = 100) -> DataFrame:
     )
 
 
-def errors_per_day(scored: DataFrame, max_rmse: float = 20) -> DataFrame:
+def errors_per_day(scored: DataFrame, max_rmse: float = MAX_RMSE) -> DataFrame:
     """Each date's metrics, the RMSE pooled over the week that ends with it, and an alert."""
     metrics = ("row_count", "rmse", "mae", "bias", "r2")
     daily = scored.groupBy("pickup_date").agg(

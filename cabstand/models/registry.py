@@ -7,7 +7,7 @@ ordered by time and then id, never by the text of the version.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -28,7 +28,7 @@ from cabstand.sources.warehouse import Warehouse
 FARE_MODEL = "taxi_fare_prediction_model"
 VERSION = ("model_name", "model_version")
 # Requests that people file are numbered from 1.
-RETRAINING_REQUEST_ID = 0
+JOB_REQUEST_ID = 0
 
 REQUESTS = Table(
     "model_requests", "Every request to register a model version", key=(*VERSION, "registration_id")
@@ -40,7 +40,7 @@ def _newest_first() -> list[Column]:
     return [F.desc("registered_at"), F.desc("registration_id")]
 
 
-def _weights_of(request: Row) -> Weights:
+def weights_of(request: Row) -> Weights:
     return request["weights"].asDict() if request["weights"] else {}
 
 
@@ -109,26 +109,69 @@ def merge_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
 def rank_versions(rows: DataFrame, requests: DataFrame, versions_per_scan: int = 24) -> DataFrame:
     """Every registered version's errors on the same rows, ranked by RMSE within its model.
 
-    Weights are fetched a batch at a time and compiled into the scan as constants, so the trips are
-    neither joined nor copied per version. Ties go to the later registration id.
+    The different sets of weights are fetched a batch at a time and compiled into the scan as constants,
+    so the trips are neither joined nor copied per version. Ties go to the later registration id, and
+    between retrained versions to the later time.
     """
     metrics = ("row_count", "rmse", "mae", "bias")
-    latest = first_per_key(requests, VERSION, _newest_first())
-    fetched = latest.select("registration_id", "weights").orderBy("weights").toLocalIterator()
+    formula = F.coalesce(F.to_json("weights"), F.lit("{}"))
+    latest = first_per_key(requests, VERSION, _newest_first()).withColumn("formula", formula)
+    fetched = latest.select("formula", "weights").dropDuplicates(["formula"]).orderBy("formula")
     batches = [
-        {request["registration_id"]: _weights_of(request) for request in batch}
-        for batch in batched(fetched, versions_per_scan)
+        {request["formula"]: weights_of(request) for request in batch}
+        for batch in batched(fetched.toLocalIterator(), versions_per_scan)
     ]
-    scans = (compare(rows, "registration_id", batch, metrics) for batch in batches or [{None: {}}])
-    best_first = Window.partitionBy("model_name").orderBy("rmse", F.desc("registration_id"))
+    scans = (compare(rows, "formula", batch, metrics) for batch in batches or [{"{}": {}}])
+    later = F.desc("registration_id"), F.desc("registered_at")
+    best_first = Window.partitionBy("model_name").orderBy("rmse", *later)
     return (
         stack(scans)
         .where(F.col("row_count") > 0)
-        .join(latest.select(*VERSION, "registration_id"), "registration_id")
+        .join(latest.select(*VERSION, "formula", "registration_id", "registered_at"), "formula")
         .select(*VERSION, *metrics, F.row_number().over(best_first).alias("rmse_rank"))
     )
 
 
+def activations(warehouse: Warehouse) -> DataFrame:
+    """The logged requests that put a version to use."""
+    return warehouse.read(REQUESTS).where("activates")
+
+
+def request_in_force(warehouse: Warehouse, model: str = FARE_MODEL, among: Column | None = None) -> Row | None:
+    """The request that activated the model last, of all or of those that meet a condition."""
+    if not warehouse.exists(REQUESTS):
+        return None
+    own = activations(warehouse).where(F.col("model_name") == model)
+    return (own if among is None else own.where(among)).orderBy(*_newest_first()).first()
+
+
+def file_version(
+    warehouse: Warehouse,
+    version: str,
+    weights: Weights,
+    since: date,
+    description: str,
+    *,
+    rmse: float | None = None,
+    mae: float | None = None,
+    activates: bool = True,
+    model: str = FARE_MODEL,
+) -> None:
+    """Register a version that a job has made. Filing the same version again replaces its request."""
+    request = warehouse.spark.range(1, numPartitions=1).select(
+        F.lit(JOB_REQUEST_ID).cast("long").alias("registration_id"),
+        F.lit(model).alias("model_name"),
+        F.lit(version).alias("model_version"),
+        wall_time(since).alias("registered_at"),
+        weights_struct(weights).alias("weights"),
+        F.lit(description).alias("description"),
+        F.lit(rmse).cast("double").alias("rmse"),
+        F.lit(mae).cast("double").alias("mae"),
+        F.lit(activates).alias("activates"),
+    )
+    merge_requests(warehouse, request)
+
+
 def score_as_deployed(trips: DataFrame, requests: DataFrame, model: str = FARE_MODEL) -> DataFrame:
     """Price each trip with the version that was active at its pickup, or null before the first."""
     timeline = requests.where(F.col("model_name") == model).select(
@@ -152,12 +195,9 @@ def retrain(
     """
     cutoff = period.last + timedelta(days=1)
     versions, formulas = {}, {}
-    if warehouse.exists(REQUESTS):
-        earlier = F.col("activates") & (F.col("registered_at") < wall_time(cutoff))
-        own = warehouse.read(REQUESTS).where((F.col("model_name") == model) & earlier)
-        if champion := own.orderBy(*_newest_first()).first():
-            versions["champion"] = champion["model_version"]
-            formulas["champion"] = _weights_of(champion)
+    if champion := request_in_force(warehouse, model, F.col("registered_at") < wall_time(cutoff)):
+        versions["champion"] = champion["model_version"]
+        formulas["champion"] = weights_of(champion)
     if fitted := fit_weights(rows.where(period.contains(F.col("pickup_date")))):
         versions["challenger"] = f"retrained_{cutoff:%Y_%m_%d}"
         formulas["challenger"] = fitted
@@ -177,16 +217,16 @@ def retrain(
         "model_status string",
     )
     if fitted:
-        request = outcome.where(F.col("contender") == "challenger").select(
-            F.lit(RETRAINING_REQUEST_ID).cast("long").alias("registration_id"),
-            F.lit(model).alias("model_name"),
-            "model_version",
-            wall_time(cutoff).alias("registered_at"),
-            weights_struct(fitted).alias("weights"),
-            F.lit(f"Least-squares fit to {period.first} through {period.last}").alias("description"),
-            "rmse",
-            "mae",
-            (F.col("model_status") == "active").alias("activates"),
+        (place,) = (place for place, row in enumerate(standings) if row.contender == "challenger")
+        file_version(
+            warehouse,
+            versions["challenger"],
+            fitted,
+            cutoff,
+            f"Least-squares fit to {period.first} through {period.last}",
+            rmse=standings[place].rmse,
+            mae=standings[place].mae,
+            activates=place == 0,
+            model=model,
         )
-        merge_requests(warehouse, request)
     return outcome

@@ -1,55 +1,90 @@
-"""The monitoring job: checks on what the fare job has stored, and one list of all they flag.
+"""The monitoring job: checks on what the other jobs have stored, and one list of all they flag.
 
-    RAW_TRIPS   -> QUARANTINE, QUALITY_ALERTS
-    VALID_TRIPS -> VENDOR_PRICES                              -> ALERTS
-    MODEL_ROWS  -> DAILY_ERRORS, FEATURE_DRIFT, ERROR_DRIFT
+    RAW_TRIPS               -> QUARANTINE, QUALITY_ALERTS
+    VALID_TRIPS             -> VENDOR_PRICES
+    VALID_TRIPS, REQUESTS   -> DEPLOYED_ERRORS                           -> ALERTS
+    MODEL_ROWS              -> DAILY_ERRORS, FEATURE_DRIFT, ERROR_DRIFT
+    RUN_EVENTS, VALID_TRIPS -> OPERATIONS_ALERTS
 
 It runs after the fare job, in the same warehouse, and changes none of that job's tables. The
 quarantine takes in new records only. The reports are replaced whole, as late trips can change any date.
+Errors are those of the registry's active version, or of the hand-set formula while there is none.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.billing.meters import vendor_markups
 from cabstand.functions.clock import Period
-from cabstand.models import diagnostics, drift
+from cabstand.models import deployment, diagnostics, drift, registry
 from cabstand.models.dataset import held_out
+from cabstand.models.formula import CURRENT_WEIGHTS
 from cabstand.models.scoring import score
 from cabstand.operators.frames import stack
 from cabstand.plans.fare_job import MODEL_ROWS, RAW_TRIPS, VALID_TRIPS
 from cabstand.quality import reports
 from cabstand.quality.reports import QUALITY_ALERTS, QUARANTINE
-from cabstand.runlog.recorder import RunRecorder
+from cabstand.runlog.alerts import OPERATIONS_ALERTS, STALE_AFTER, find_alerts, store_alerts
+from cabstand.runlog.recorder import RUN_EVENTS, RunRecorder
 from cabstand.runtime.session import side_by_side
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
 
 VENDOR_PRICES = Table("monitor_vendor_prices", "Each vendor's daily price level, next to the cheapest")
-DAILY_ERRORS = Table("monitor_daily_errors", "The fare formula's test metrics per pickup date")
+DAILY_ERRORS = Table("monitor_daily_errors", "The active fare formula's test metrics per pickup date")
+DEPLOYED_ERRORS = Table("monitor_deployed_errors", "Daily metrics of the version that was in use at the time")
 FEATURE_DRIFT = Table("monitor_feature_drift", "Weekly stability of the fare model's inputs and target")
-ERROR_DRIFT = Table("monitor_error_drift", "Weekly stability of the fare formula's errors")
+ERROR_DRIFT = Table("monitor_error_drift", "Weekly stability of the active fare formula's errors")
 ALERTS = Table("monitor_alerts", "Everything that a check has flagged", key=("check", "subject", "date"))
 
-# In a week with fewer rows, such as one made of stray dates, chance alone looks like drift.
-MIN_DRIFT_ROWS = 200
+# On fewer rows, as in a week made of stray dates, chance alone can set off a check.
+MIN_SUPPORT = 200
 
 
-def run(warehouse: Warehouse, baseline: Period) -> DataFrame:
-    """Run all checks, measuring drift against ``baseline``, and return the stored alerts."""
+@dataclass(frozen=True)
+class _Check:
+    """Which rows of a report are alerts, and how to list them, in SQL. A week is dated by its Monday."""
+
+    report: Table
+    flagged: str
+    subject: str
+    date: str
+    measure: str
+    rows: str = "row_count"
+
+
+_FORMULA, _REQUEST = "'fare formula'", "concat(model_version, ' #', registration_id)"
+_CHECKS = {
+    "rule_failures": _Check(QUALITY_ALERTS, "true", "rule_name", "arrival_date", "fail_pct", "checked_records"),
+    "vendor_prices": _Check(VENDOR_PRICES, "alert", "vendorid", "pickup_date", "markup_pct", "trip_count"),
+    "daily_errors": _Check(DAILY_ERRORS, "alert", _FORMULA, "pickup_date", "rmse"),
+    "feature_drift": _Check(FEATURE_DRIFT, "drifted", "feature", "week_start", "psi"),
+    "error_drift": _Check(ERROR_DRIFT, "drifted", _FORMULA, "week_start", "ks_statistic"),
+    "deployed_model": _Check(DEPLOYED_ERRORS, "high_error OR drifted", _REQUEST, "pickup_date", "rmse"),
+}
+
+
+def run(
+    warehouse: Warehouse, baseline: Period, *, now: datetime | None = None, min_support: int = MIN_SUPPORT
+) -> DataFrame:
+    """Run all checks, measuring drift against ``baseline``, and return the stored alerts on the data."""
+    active = registry.request_in_force(warehouse)
+    weights = registry.weights_of(active) if active else CURRENT_WEIGHTS
 
     def daily_errors(rows: DataFrame) -> DataFrame:
-        return diagnostics.errors_per_day(score(held_out(rows)))
+        return diagnostics.errors_per_day(score(held_out(rows), weights=weights))
 
     def feature_drift(rows: DataFrame) -> DataFrame:
         return drift.population_stability(rows, baseline)
 
     def error_drift(rows: DataFrame) -> DataFrame:
-        return drift.error_stability(score(held_out(rows)), baseline)
+        return drift.error_stability(score(held_out(rows), weights=weights), baseline)
 
     with RunRecorder(warehouse, "monitoring", full_refresh=False) as log:
 
@@ -57,6 +92,7 @@ def run(warehouse: Warehouse, baseline: Period) -> DataFrame:
             with log.flow(QUARANTINE, inputs=[RAW_TRIPS]):
                 log.wrote(QUARANTINE, warehouse.follow(QUARANTINE, RAW_TRIPS, reports.rejected))
 
+        operations = partial(check_operations, events=warehouse.read(RUN_EVENTS), now=now)
         steps = [
             quarantine,
             partial(log.rebuild, QUALITY_ALERTS, _store_quality_alerts, RAW_TRIPS),
@@ -64,37 +100,48 @@ def run(warehouse: Warehouse, baseline: Period) -> DataFrame:
             partial(log.derive, DAILY_ERRORS, daily_errors, MODEL_ROWS),
             partial(log.derive, FEATURE_DRIFT, feature_drift, MODEL_ROWS),
             partial(log.derive, ERROR_DRIFT, error_drift, MODEL_ROWS),
+            partial(log.rebuild, OPERATIONS_ALERTS, operations, RUN_EVENTS, VALID_TRIPS),
         ]
+        if active:
+            steps.append(partial(log.rebuild, DEPLOYED_ERRORS, check_deployment, VALID_TRIPS, registry.REQUESTS))
         side_by_side(warehouse.spark, steps)
-        log.derive(ALERTS, _findings, QUALITY_ALERTS, VENDOR_PRICES, DAILY_ERRORS, FEATURE_DRIFT, ERROR_DRIFT)
+        inputs = [check.report for check in _CHECKS.values()]
+        log.rebuild(ALERTS, partial(list_alerts, min_support=min_support), *filter(warehouse.exists, inputs))
     return warehouse.read(ALERTS)
 
 
-def _store_quality_alerts(warehouse: Warehouse) -> DataFrame:
-    return reports.raise_alerts(warehouse, reports.daily_failure_rates(warehouse.read(RAW_TRIPS)))
+def check_deployment(warehouse: Warehouse, drift_factor: float = deployment.DRIFT_FACTOR) -> DataFrame:
+    """Store the daily errors of the versions in use, through every promotion and rollback in the registry."""
+    trips, requests = warehouse.read(VALID_TRIPS), registry.activations(warehouse)
+    return warehouse.replace(DEPLOYED_ERRORS, deployment.deployed_errors(trips, requests, drift_factor))
 
 
-def _findings(
-    rules: DataFrame, vendors: DataFrame, days: DataFrame, features: DataFrame, errors: DataFrame
+def check_operations(
+    warehouse: Warehouse, events: DataFrame, now: datetime | None = None, stale_after: timedelta = STALE_AFTER
 ) -> DataFrame:
-    """One row for each thing that a check flags. Weekly checks are dated by their Monday."""
-
-    def listed(check: str, rows: DataFrame, subject: Column, day: str, measure: str) -> DataFrame:
-        return rows.select(
-            F.lit(check).alias("check"),
-            subject.cast("string").alias("subject"),
-            F.col(day).alias("date"),
-            F.lit(measure).alias("measure"),
-            F.col(measure).alias("value"),
+    """Raise and close the stored alerts on runs and stale data. The time is UTC by default, like the log's."""
+    now = now or datetime.now(UTC).replace(tzinfo=None)
+    return store_alerts(warehouse, find_alerts(events, warehouse.read(VALID_TRIPS), now, stale_after))
+
+
+def list_alerts(warehouse: Warehouse, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """Store all that the stored reports flag. An alert on fewer rows than ``min_support`` is marked so."""
+
+    def listed(name: str, check: _Check) -> DataFrame:
+        flagged = warehouse.read(check.report).where(check.flagged)
+        return flagged.select(
+            F.lit(name).alias("check"),
+            F.expr(check.subject).cast("string").alias("subject"),
+            F.col(check.date).alias("date"),
+            F.lit(check.measure).alias("measure"),
+            F.col(check.measure).alias("value"),
+            F.col(check.rows).alias("row_count"),
+            (F.col(check.rows) < min_support).alias("low_support"),
         )
 
-    drifted, formula = F.col("drifted") & (F.col("row_count") >= MIN_DRIFT_ROWS), F.lit("fare formula")
-    return stack(
-        [
-            listed("rule_failures", rules, F.col("rule_name"), "arrival_date", "fail_pct"),
-            listed("vendor_prices", vendors.where("alert"), F.col("vendorid"), "pickup_date", "markup_pct"),
-            listed("daily_errors", days.where("alert"), formula, "pickup_date", "rmse"),
-            listed("feature_drift", features.where(drifted), F.col("feature"), "week_start", "psi"),
-            listed("error_drift", errors.where(drifted), formula, "week_start", "ks_statistic"),
-        ]
-    )
+    found = (listed(name, check) for name, check in _CHECKS.items() if warehouse.exists(check.report))
+    return warehouse.replace(ALERTS, stack(found))
+
+
+def _store_quality_alerts(warehouse: Warehouse) -> DataFrame:
+    return reports.raise_alerts(warehouse, reports.daily_failure_rates(warehouse.read(RAW_TRIPS)))

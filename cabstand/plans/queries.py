@@ -6,50 +6,35 @@ of that happens in a scratch warehouse, so nothing that is in production use is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.defaults import BASELINE_PERIOD, FEATURES_PUBLISHED_ON, REPORTING_PERIOD
+from cabstand.defaults import (
+    BASELINE_PERIOD,
+    FEATURES_PUBLISHED_ON,
+    FRESHNESS_CHECKED_AT,
+    MODEL_WEEKS,
+    REPORTING_PERIOD,
+    RULE_CHANGES,
+)
 from cabstand.functions.clock import Period, wall_time
-from cabstand.functions.trips import ROUTE
-from cabstand.models.dataset import FEATURES, TARGET
-from cabstand.models.scoring import SAMPLE_FEATURES
-from cabstand.plans import demand_job, fare_job, marts, monitoring_job, one_off
-from cabstand.sources.datasets import trips_path
+from cabstand.models.deployment import DRIFT_FACTOR
+from cabstand.models.registry import merge_requests
+from cabstand.plans import demand_job, dry_run, fare_job, marts, model_loop, monitoring_job, one_off
+from cabstand.runlog.alerts import STALE_AFTER
+from cabstand.sources.datasets import read_model_requests, read_run_events, trips_path
 from cabstand.sources.inventory import describe_columns
 from cabstand.sources.layouts import ALL_LAYOUTS, read_mixed_layouts
 from cabstand.sources.warehouse import Warehouse
 from cabstand.trips import cleaning
-from cabstand.trips.validation import read_valid_trips
-
-# What each step reads of the table before it.
-_ROUTE_INPUTS = ("pickup_date", *ROUTE, "trip_distance", "trip_duration_minutes", "fare_amount", "speed_mph")
-_ZONE_HOUR_INPUTS = (
-    *_ROUTE_INPUTS,
-    "pickup_hour",
-    "total_amount",
-    "passenger_count",
-    "is_airport_pickup",
-    "is_airport_dropoff",
-)
-_TIME_PATTERN_INPUTS = (
-    *_ROUTE_INPUTS,
-    "pickup_day_of_week",
-    "time_of_day",
-    "tip_amount",
-    "total_amount",
-    "payment_type",
-)
-_MODEL_ROW_INPUTS = ("trip_id", "fare_amount", "total_amount", *FEATURES)
-_SCORING_INPUTS = ("trip_id", "is_training", TARGET, *SAMPLE_FEATURES)
-_DEMAND_INPUTS = (*cleaning.PICKUP_KEY, "fare_amount", "trip_distance", "passenger_count")
+from cabstand.trips.validation import read_valid_trips, rules_with
 
 
-def _stored_mart(spark: SparkSession, data_dir: str, mart: marts.Mart, inputs: Sequence[str]) -> DataFrame:
-    warehouse = one_off.with_valid_trips(spark, data_dir, inputs)
+def _stored_mart(spark: SparkSession, data_dir: str, mart: marts.Mart) -> DataFrame:
+    warehouse = one_off.with_valid_trips(spark, data_dir)
     return mart.rebuild(warehouse, warehouse.read(fare_job.VALID_TRIPS))
 
 
@@ -72,6 +57,42 @@ def monitoring_alerts(spark: SparkSession, data_dir: str, baseline: Period = BAS
     return monitoring_job.run(one_off.with_trip_tables(spark, data_dir), baseline)
 
 
+def deployed_model_monitoring(
+    spark: SparkSession, data_dir: str, drift_factor: float = DRIFT_FACTOR
+) -> DataFrame:
+    """Daily errors of the model version in use, with alerts where they are high or have grown."""
+    warehouse = one_off.with_valid_trips(spark, data_dir)
+    merge_requests(warehouse, read_model_requests(spark, data_dir))
+    report = monitoring_job.check_deployment(warehouse, drift_factor)
+    monitoring_job.list_alerts(warehouse)
+    return report
+
+
+def operations_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = FRESHNESS_CHECKED_AT,
+    stale_after: timedelta = STALE_AFTER,
+) -> DataFrame:
+    """The stored alerts on failed and overlong runs, stale tables and missing deliveries, open or resolved."""
+    warehouse = one_off.with_valid_trips(spark, data_dir)
+    return monitoring_job.check_operations(warehouse, read_run_events(spark, data_dir), now, stale_after)
+
+
+def model_loop_end_to_end(spark: SparkSession, data_dir: str, weeks: Sequence[date] = MODEL_WEEKS) -> DataFrame:
+    """Score, retrain and promote the fare model week after week, and report each week's contest."""
+    return model_loop.run(one_off.with_valid_trips(spark, data_dir), weeks)
+
+
+def rule_change_dry_run(
+    spark: SparkSession, data_dir: str, conditions: Mapping[str, str] = RULE_CHANGES
+) -> DataFrame:
+    """The rows that other quality rules would add to, remove from or change in each table and date."""
+    live = Warehouse.scratch(spark)
+    fare_job.update_marts(live, trips_path(data_dir))
+    return dry_run.run(live, Warehouse.scratch(spark), rules_with(conditions))
+
+
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the trip files through the raw table into the table of valid trips."""
     warehouse = one_off.with_raw_trips(spark, data_dir)
@@ -87,17 +108,17 @@ def ingest_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of trips, revenue, averages and airport shares per pickup zone and hour."""
-    return _stored_mart(spark, data_dir, marts.ZONE_HOURS, _ZONE_HOUR_INPUTS)
+    return _stored_mart(spark, data_dir, marts.ZONE_HOURS)
 
 
 def daily_time_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of demand, revenue, zone coverage and payment mix per date and time of day."""
-    return _stored_mart(spark, data_dir, marts.TIME_PATTERNS, _TIME_PATTERN_INPUTS)
+    return _stored_mart(spark, data_dir, marts.TIME_PATTERNS)
 
 
 def location_pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of directed routes that have at least five trips in a day."""
-    return _stored_mart(spark, data_dir, marts.ROUTES, _ROUTE_INPUTS)
+    return _stored_mart(spark, data_dir, marts.ROUTES)
 
 
 def hourly_revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,24 +128,24 @@ def hourly_revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fare model's stored data set: target, features and the side of the split."""
-    return fare_job.store_model_rows(one_off.with_valid_trips(spark, data_dir, _MODEL_ROW_INPUTS))
+    return fare_job.store_model_rows(one_off.with_valid_trips(spark, data_dir))
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored RMSE, MAE and correlation of the fare formula over the whole test side."""
-    return fare_job.store_metrics(one_off.with_model_rows(spark, data_dir, _SCORING_INPUTS))
+    return fare_job.store_metrics(one_off.with_model_rows(spark, data_dir))
 
 
 def registry_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored registry row of the evaluated fare formula."""
-    warehouse = one_off.with_model_rows(spark, data_dir, _SCORING_INPUTS)
+    warehouse = one_off.with_model_rows(spark, data_dir)
     fare_job.store_metrics(warehouse)
     return fare_job.store_entry(warehouse)
 
 
 def batch_predictions(spark: SparkSession, data_dir: str, sample_size: int = 1000) -> DataFrame:
     """The stored sample of scored test trips, with their features, errors and flags."""
-    warehouse = one_off.with_model_rows(spark, data_dir, _SCORING_INPUTS)
+    warehouse = one_off.with_model_rows(spark, data_dir)
     return fare_job.store_predictions(warehouse, sample_size)
 
 
@@ -135,7 +156,7 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trip counts and averages per pickup zone and hour."""
-    return demand_job.store_hourly_demand(one_off.with_clean_trips(spark, data_dir, _DEMAND_INPUTS))
+    return demand_job.store_hourly_demand(one_off.with_clean_trips(spark, data_dir))
 
 
 def demand_features(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.trips import PICKUP, ROUTE, record_number
-from cabstand.models.registry import FARE_MODEL, REQUESTS, score_as_deployed
+from cabstand.models.registry import FARE_MODEL, REQUESTS, activations, score_as_deployed
 from cabstand.models.scoring import ACTUAL, PREDICTED
 from cabstand.plans.fare_job import VALID_TRIPS
 from cabstand.runlog.recorder import RunRecorder
@@ -27,7 +27,7 @@ def run(warehouse: Warehouse, model: str = FARE_MODEL) -> None:
     """Score the trips that have become valid since the last run, and log the run."""
 
     def score(trips: DataFrame) -> DataFrame:
-        priced = score_as_deployed(trips, warehouse.read(REQUESTS).where("activates"), model)
+        priced = score_as_deployed(trips, activations(warehouse), model)
         actual = F.col("total_amount").alias(ACTUAL)
         return priced.select(*record_number(trips), PICKUP, *ROUTE, "model_version", PREDICTED, actual)
 

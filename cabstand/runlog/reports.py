@@ -19,6 +19,7 @@ from cabstand.operators.running import running_totals
 from cabstand.runtime.scratch import materialize
 
 FINAL_STATES = ("COMPLETED", "FAILED", "CANCELED")
+MAX_RUN_SECONDS = 3600
 
 
 def _detail(fields: str) -> Column:
@@ -100,8 +101,15 @@ def layer_metrics(events: DataFrame) -> DataFrame:
     )
 
 
-def run_outcomes(events: DataFrame, max_seconds: float = 3600) -> DataFrame:
-    """How each run ended and how long it took, and how many of its job's runs failed in a row."""
+def refreshes(events: DataFrame) -> DataFrame:
+    """Each different ``event_time`` at which a job completed one of its named flows."""
+    completed = (_detail("status string")["status"] == "COMPLETED") & F.col("flow_name").isNotNull()
+    progress = _of_type(events, "flow_progress")
+    return progress.where(completed).select("job_id", "flow_name", "event_time").distinct()
+
+
+def runs_of(events: DataFrame, max_seconds: float = MAX_RUN_SECONDS) -> DataFrame:
+    """When each run started, how and when it ended, and whether it took too long."""
     state = F.when(F.col("event_type") == "update_progress", _detail("state string")["state"])
     ending = F.when(F.col("state").isin(*FINAL_STATES), F.struct("event_time", "event_id", "state"))
     runs = (
@@ -115,9 +123,14 @@ def run_outcomes(events: DataFrame, max_seconds: float = 3600) -> DataFrame:
         )
     )
     seconds = seconds_between(F.col("started_at"), F.col("ended_at"))
-    runs = runs.withColumns(
+    return runs.withColumns(
         {"duration_seconds": seconds, "overlong": F.coalesce(seconds > max_seconds, F.lit(False))}
     )
+
+
+def run_outcomes(events: DataFrame, max_seconds: float = MAX_RUN_SECONDS) -> DataFrame:
+    """How each run ended and how long it took, and how many of its job's runs failed in a row."""
+    runs = runs_of(events, max_seconds)
     # Every run that did not fail opens a new stretch, and a streak counts the failures within it.
     failed, in_order = F.col("outcome") == "FAILED", ["started_at", "update_id"]
     stretches = running_totals(runs, ["job_id"], in_order, {"stretch": flag(~failed)})

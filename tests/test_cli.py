@@ -31,17 +31,20 @@ def source(tmp_path, awkward):
 
 
 def test_a_day_in_the_life_of_the_fare_model(warehouse, source, target, awkward_dir, capsys):
+    trial = ["--trial-namespace", f"{warehouse.schema}_trial", "--trial-root", f"{warehouse.root}-trial"]
     commands = [
         ["fare", *source],
         ["monitor", "--baseline", "2024-01-01", "2024-01-31"],
         ["register", f"{awkward_dir}/model_versions.parquet"],
         ["retrain", "--period", "2024-02-01", "2024-02-29"],
         ["score"],
+        ["cycle", "--weeks", "2024-03-04"],
+        ["dry-run", "--rule", "valid_fare", "fare_amount > 5", *trial],
         ["status"],
     ]
     for command in commands:
         assert main([*command, *target]) == 0, command
-    assert capsys.readouterr().out.count("COMPLETED") == 3
+    assert capsys.readouterr().out.count("COMPLETED") == 4
     assert_same_rows(warehouse.read(monitoring_job.ALERTS), defined("monitoring_alerts", awkward_dir))
     assert warehouse.read(QUARANTINE).count() == defined("rejected_trips", awkward_dir).num_rows
     assert warehouse.read(REGISTRY).where("model_version = 'retrained_2024_03_01'").count() == 1
@@ -66,7 +69,7 @@ def test_an_archive_of_both_layouts_becomes_one_table(warehouse, source, target,
 def test_a_live_table_catches_up_and_stops(warehouse, source, target, awkward_dir):
     zones = f"{awkward_dir}/taxi_zones.parquet"
     assert main(["live", "fare-alerts", *source, *target, "--zones", zones]) == 0
-    assert_same_rows(warehouse.read(live.FARE_ALERTS), defined("stream_fare_alerts", awkward_dir))
+    assert_same_rows(live.emitted(warehouse, live.FARE_ALERTS), defined("stream_fare_alerts", awkward_dir))
     assert main(["live", "clean-trips", *source, *target, "--pattern", "*_2025-*"]) == 0
     assert warehouse.read(live.CLEAN_TRIPS).isEmpty()
 
