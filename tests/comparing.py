@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 import math
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from functools import cache
 from pathlib import Path
 
@@ -14,7 +15,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from cabstand.definitions import sql_definitions
 
@@ -25,6 +28,8 @@ INPUT_TABLES = (
     "taxi_zones",
     "weather_readings",
     "model_versions",
+    "documents",
+    "pages",
 )
 DEFINITIONS = sql_definitions()
 
@@ -63,6 +68,30 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def plans_run() -> Iterator[list[str]]:
+    """Collect the plan of every frame that is written, checkpointed or fetched within the block."""
+    plans: list[str] = []
+
+    def noting(action: Callable) -> Callable:
+        def noted(self, *arguments, **options):
+            rows = self._df if isinstance(self, DataFrameWriter) else self
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(self, *arguments, **options)
+
+        return noted
+
+    actions = {
+        DataFrameWriter: ("parquet", "insertInto"),
+        ClassicDataFrame: ("checkpoint", "collect", "toArrow", "toLocalIterator"),
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in actions.items():
+            for name in names:
+                patch.setattr(owner, name, noting(getattr(owner, name)))
+        yield plans
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that the last digits of a double cannot reorder rows."""
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]

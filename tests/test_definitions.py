@@ -1,11 +1,14 @@
 """Every query that has a SQL definition returns exactly what DuckDB makes of that definition."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from cabstand.plans import marts
 from cabstand.queries import all_queries, queries_on
-from tests.comparing import DEFINITIONS, assert_same_rows, defined, physical_plan
+from tests.comparing import DEFINITIONS, assert_same_rows, defined, plans_run
 
 QUERIES = all_queries()
 STEPS = queries_on("steps")
@@ -15,10 +18,24 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, defined(name, data_dir))
-    plan = physical_plan(result)
-    assert not [node for node in UNSCALABLE if node in plan]
+    with plans_run() as plans:
+        assert_same_rows(QUERIES[name](spark, data_dir), defined(name, data_dir))
+    assert not {node for plan in plans for node in UNSCALABLE if node in plan}, "a plan does not scale"
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda trips: trips.crossJoin(trips.sparkSession.range(1)),
+        lambda trips: trips.withColumn("fare_amount", F.udf(lambda fare: fare, "double")("fare_amount")),
+    ],
+    ids=["cross join", "row-wise Python"],
+)
+def test_a_bad_plan_is_noticed_behind_a_stored_table(spark, monkeypatch, awkward_dir, spoil):
+    spoiled = replace(marts.ROUTES, aggregate=lambda trips: marts.by_route(spoil(trips)))
+    monkeypatch.setattr(marts, "ROUTES", spoiled)
+    with pytest.raises(AssertionError, match="a plan does not scale"):
+        check(spark, "location_pair_metrics", awkward_dir)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
