@@ -29,7 +29,7 @@ class BlockedBloomFilter:
         wanted = math.ceil(keys.count() * bits_per_key / _BLOCK_BITS)
         self.blocks = max(min(wanted, 8 * max_bytes // _BLOCK_BITS), 1)
         block, picks = self._hashes(keys[0])
-        bits = (F.shiftright(picks, _BITS_PER_PICK * word).bitwiseAND(63).cast("int") for word in range(_WORDS))
+        bits = (F.shiftright(picks, _BITS_PER_PICK * i).bitwiseAND(63).cast("int") for i in range(_WORDS))
         words = (F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)) for bit in bits)
         numbers, *filled = keys.groupBy(block).agg(*words).toArrow().columns
 

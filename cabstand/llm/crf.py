@@ -79,7 +79,8 @@ def fit(sequences: list[list[str]], tags: list[list[bool]], penalty: float = 0.3
     """Maximize the conditional likelihood of the tags, less an L2 penalty, by resilient gradient steps."""
     bounds = ragged.bounds_of([len(sequence) for sequence in sequences])
     letters, origins = _letters([token for sequence in sequences for token in sequence])
-    features, slots = np.unique(_features(letters, origins[:-1], origins[1:] - 1, bounds), return_inverse=True)
+    hashes = _features(letters, origins[:-1], origins[1:] - 1, bounds)
+    features, slots = np.unique(hashes, return_inverse=True)
     tagged = np.array([tag for sequence in tags for tag in sequence], bool)
     pairs = (tagged[1:] & tagged[:-1] & _follows(bounds)[1:-1]).sum()
 

@@ -116,7 +116,8 @@ def compare_versions(
             columns += [_packed(after), scheme.likeness(before, after)]
         return columns
 
-    added = (f"{quoted(name + '_fingerprint')} binary, {quoted(name + '_likeness')} double" for name in versions)
+    types = {"_fingerprint": "binary", "_likeness": "double"}
+    added = (f"{quoted(name + suffix)} {kind}" for name in versions for suffix, kind in types.items())
     columns = ", ".join(["fingerprint binary", *added])
     return derive(docs, keep, ["text", *map(quoted, versions)], compared, columns)
 

@@ -78,7 +78,8 @@ class Block:
         while len(growing):
             stride = max(min(2 * stride, _WORDS_PER_STEP // len(growing)), 1)
             ahead = lengths[growing, None] + np.arange(stride)
-            own, theirs = (self.codes.take(at[growing, None] + ahead, mode="clip") for at in (places, sources))
+            own = self.codes.take(places[growing, None] + ahead, mode="clip")
+            theirs = self.codes.take(sources[growing, None] + ahead, mode="clip")
             agree = (own == theirs) & (ahead < limits[growing, None])
             unbroken = agree.all(axis=1)
             lengths[growing] += np.where(unbroken, stride, agree.argmin(axis=1))

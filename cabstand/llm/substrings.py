@@ -45,7 +45,7 @@ _LAST_RANK = (1 << 63) - 1
 
 # The windows from ``first`` up to ``end`` of one text. ``edition`` tells apart the texts of a repeated id.
 _SPAN = "rank long, edition int, first int, end int"
-_RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start: long, end: long>>, text string"
+_RESULT = "doc_id long, n_words long, n_removed long, spans array<struct<start long, end long>>, text string"
 
 
 def remove_repeated_passages(
@@ -113,7 +113,8 @@ def _own_spans() -> Column:
 
 def _later_copies(texts: DataFrame) -> DataFrame:
     """A span over all windows of each text that a document of lower rank has too."""
-    digests = store(texts.select(_rank(), _edition(), F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = store(texts.select(_rank(), _edition(), digest), "digests")
     groups = digests.groupBy("digest").agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
     copied = store(groups.where(F.col("earliest") < F.col("latest")), "copies")
     return (
@@ -130,7 +131,8 @@ def _anchors(texts: DataFrame, steps: _Steps) -> DataFrame:
 def _crowded_anchors(texts: DataFrame, steps: _Steps, block_passages: int) -> DataFrame:
     rate = min(_SAMPLES_PER_BLOCK / block_passages, 1.0)
     counted = _anchors(texts.where(uniform("doc_id", "text") < rate), steps).groupBy("anchor").count()
-    return counted.where(F.col("count") > block_passages * rate).select("anchor", F.lit(True).alias("crowded"))
+    crowded = counted.where(F.col("count") > block_passages * rate)
+    return crowded.select("anchor", F.lit(True).alias("crowded"))
 
 
 def _shared_anchors(texts: DataFrame, crowded: DataFrame, steps: _Steps) -> DataFrame:
@@ -221,13 +223,13 @@ class _Steps:
             kept = ragged.to_arrow(kept_data, ragged.bounds_of(kept_bytes)[words.bounds]).cast(pa.binary())
             starts, ends = ragged.runs(removed, words.bounds)
             rows = ragged.owners(starts, words.bounds)
-            origins = words.bounds[rows]
+            starts, ends = starts - words.bounds[rows], ends - words.bounds[rows]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_words": words.counts,
                     "n_removed": np.diff(ragged.bounds_of(removed)[words.bounds]),
-                    "spans": ragged.struct_lists(rows, len(batch), start=starts - origins, end=ends - origins),
+                    "spans": ragged.struct_lists(rows, len(batch), start=starts, end=ends),
                     "text": pc.ascii_rtrim(kept.view(pa.string()), " "),
                 }
             )

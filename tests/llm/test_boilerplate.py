@@ -25,7 +25,8 @@ def test_a_line_goes_only_where_it_is_common_for_the_site(spark):
     shop = [(n, f"Home\n\nitem {n}\n  Home\r" + "\nSale" * (n < 5), "shop") for n in range(10)]
     news = [(n, f"story {n}" + "\nHome" * (n < 110), "news") for n in range(100, 200)]
     tiny = [(n, "Home", "tiny") for n in (300, 301)]
-    found = dict(strip_boilerplate(documents(spark, shop + news + tiny), max_ratio=0.5)["doc_id", "text"].collect())
+    cleaned = strip_boilerplate(documents(spark, shop + news + tiny), max_ratio=0.5)
+    found = {row.doc_id: row.text for row in cleaned.collect()}
     assert (found[0], found[100], found[300]) == ("\nitem 0\nSale", "story 100\nHome", "Home")
 
 

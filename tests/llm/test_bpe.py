@@ -90,8 +90,8 @@ def test_forgetting_words_changes_no_id(monkeypatch):
 
 def test_unknown_ids_are_skipped_and_broken_bytes_are_marked(spark):
     vocabulary, library = ours_and_theirs(BYTE_LEVEL)
-    ids = [*library.encode("ok").ids, 2**31, library.encode("🦆").ids[0]]
-    rows = small_frame(spark, [(1, np.array(ids, "<u4").tobytes()), (2, None)], "doc_id long, token_ids binary")
+    ids = np.array([*library.encode("ok").ids, 2**31, library.encode("🦆").ids[0]], "<u4")
+    rows = small_frame(spark, [(1, ids.tobytes()), (2, None)], "doc_id long, token_ids binary")
     assert dict(bpe.decode(rows, vocabulary).collect()) == {1: "ok�", 2: ""}
 
 

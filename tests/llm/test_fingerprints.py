@@ -24,7 +24,7 @@ def test_odd_rows_get_the_sum_of_their_paragraphs(odd_docs):
 def test_order_does_not_count_but_repeats_do(spark):
     many = [f"line {n}" for n in range(5000)]
     texts = ["a\nb\nc", "c\n\na\nb\n", "a\nb\nc\nc", "a b\nc", "\n".join(many), "\n".join(reversed(many))]
-    found = [row.fingerprint for row in fingerprints(documents(spark, enumerate(texts))).sort("doc_id").collect()]
+    found = [value for _, value in sorted(fingerprints(documents(spark, enumerate(texts))).collect())]
     assert [found.index(value) for value in found] == [0, 0, 2, 3, 4, 4]
 
 
@@ -38,7 +38,8 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     own, foreign = (prose(seed, 2000).split("\n") for seed in (1, 2))
     rows = [(n, "\n".join(own), "\n".join(own[:n] + foreign[n:])) for n in range(0, 101, 10)]
     rows += [(100, None, ""), (0, "something", None)]
-    found = compare_versions(small_frame(spark, rows, "doc_id long, text string, new string"), ["new"]).collect()
+    versions = small_frame(spark, rows, "doc_id long, text string, new string")
+    found = compare_versions(versions, ["new"]).collect()
     assert bag(row[:3] for row in found) == bag((n, summed(text), summed(new)) for n, text, new in rows)
     for row in found:
         assert row.new_likeness == pytest.approx(row.doc_id / 100, abs=0.15)

@@ -56,7 +56,8 @@ def test_kept_rows_come_back_whole_without_python_or_a_shuffle(odd_docs):
 
 
 def test_a_ledger_answers_for_rules_and_policies_without_the_text(spark):
-    few, symbols, lines, letters = map(BITS.get, ["too_few_words", "many_symbols", "short_lines", "few_letters"])
+    few, symbols = BITS["too_few_words"], BITS["many_symbols"]
+    lines, letters = BITS["short_lines"], BITS["few_letters"]
     rows = [(0, 100), (lines, 50), (lines | letters, 40), (symbols, 30), (symbols | few, 5), (few, 2)]
     entries = small_frame(spark, rows, "failures long, n_words long")
 
@@ -77,8 +78,8 @@ def test_a_policy_with_an_unknown_rule_is_refused():
 
 def test_the_current_policy_agrees_with_the_labels_of_the_sample(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
-    rows = as_pandas(queries.quality_verdicts(spark, sample_dir).where("NOT base_failed").join(labels, "doc_id"))
-    kept_share = rows.groupby("quality").kept.mean()
+    rows = as_pandas(queries.quality_verdicts(spark, sample_dir).join(labels, "doc_id"))
+    kept_share = rows[~rows.base_failed].groupby("quality").kept.mean()
     assert kept_share[1] > 0.99
     assert kept_share[0] < 0.1
 

@@ -31,7 +31,8 @@ def smallest_reachable(nodes, links):
 
 def roots_of(fingerprints, distance=4):
     pairs = combinations(set(fingerprints), 2)
-    return smallest_reachable(fingerprints, [p for p in pairs if ((p[0] ^ p[1]) % 2**64).bit_count() <= distance])
+    links = [(one, other) for one, other in pairs if ((one ^ other) % 2**64).bit_count() <= distance]
+    return smallest_reachable(fingerprints, links)
 
 
 def groups_of(rows):

@@ -27,7 +27,8 @@ def insulting(seed, n_words):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, (prose if n % 4 else insulting)(n, 30 + n % 200)) for n in range(1000, 1300)]
-    labels = [(n, int(n % 4 == 0)) for n, _ in rows] * 2 + [(None, 1), (1001, None), (-20, 1), (-13, 0), (5, 1)]
+    labels = [(n, int(n % 4 == 0)) for n, _ in rows] * 2
+    labels += [(None, 1), (1001, None), (-20, 1), (-13, 0), (5, 1)]
     docs = with_clashing_columns(documents(spark, rows + rows[:9] + odd_rows()))
     return toxicity.train(docs, small_frame(spark, labels, "doc_id long, toxic int"))
 
@@ -60,7 +61,7 @@ def test_labelled_tokens_teach_spans_that_depend_on_their_context(spark):
 
 
 def test_unseen_documents_are_told_apart_and_their_insults_located(spark, model):
-    texts = [(prose if n % 2 else insulting)(n, length) for n, length in enumerate([20, 20, 300, 300, 9000, 9000])]
+    texts = [(prose if n % 2 else insulting)(n, length) for n, length in enumerate([20, 300, 9000] * 2)]
     for row in toxicity.score(documents(spark, enumerate(texts)), model).collect():
         text = texts[row.doc_id]
         assert (row.score >= 0.5) == (row.doc_id % 2 == 0)

@@ -29,7 +29,8 @@ def test_the_filter_passes_every_key_and_few_others(spark):
 
 def test_the_longest_rule_that_fits_decides(spark):
     rules = [("org/", "allow"), ("Example.org/es/", "block"), ("example.org/es/ok", "allow")] * 2
-    rules += [("tie.example", "allow"), ("tie.example", "block"), (None, "block"), ("", "block"), ("net/", None)]
+    rules += [("tie.example", "allow"), ("tie.example", "block")]
+    rules += [(None, "block"), ("", "block"), ("net/", None)]
     deep, long = "a." * 5000 + "org", "/" + "x" * 100_000
     expected = {
         "https://WWW.Example.org/es/1?a=/b#c": ("www.example.org", "/es/1", "example.org/es/", "block"),
