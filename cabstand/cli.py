@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from cabstand import defaults
 from cabstand.functions.clock import Period
 from cabstand.models import registry
-from cabstand.plans import demand_job, dry_run, fare_job, model_loop, monitoring_job, planning_job, scoring_job
+from cabstand.plans import (
+    demand_job,
+    dry_run,
+    fare_job,
+    model_loop,
+    monitoring_job,
+    planning_job,
+    scoring_job,
+)
 from cabstand.queries import TOPICS, all_queries, queries_on
 from cabstand.runlog.alerts import OPERATIONS_ALERTS
 from cabstand.runlog.recorder import RUN_EVENTS, job_names

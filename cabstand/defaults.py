@@ -20,7 +20,7 @@ RETRAINING_PERIOD = Period(date(2024, 2, 1), date(2024, 2, 29))
 HOLDOUT_START = date(2024, 3, 1)
 
 # The Mondays on which the fare model's weekly cycle runs.
-MODEL_WEEKS = tuple(REPORTING_PERIOD.first + timedelta(days=day) for day in range(0, REPORTING_PERIOD.days, 7))
+MODEL_WEEKS = tuple(REPORTING_PERIOD.first + timedelta(weeks=n) for n in range(REPORTING_PERIOD.days // 7))
 
 # The new conditions that a dry run tries out, by the name of their rule.
 RULE_CHANGES = {

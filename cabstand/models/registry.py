@@ -137,7 +137,9 @@ def activations(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(REQUESTS).where("activates")
 
 
-def request_in_force(warehouse: Warehouse, model: str = FARE_MODEL, among: Column | None = None) -> Row | None:
+def request_in_force(
+    warehouse: Warehouse, model: str = FARE_MODEL, among: Column | None = None
+) -> Row | None:
     """The request that activated the model last, of all or of those that meet a condition."""
     if not warehouse.exists(REQUESTS):
         return None

@@ -62,6 +62,7 @@ def _links(edges: DataFrame, graph: str, damping: float) -> DataFrame:
     nodes = ends.groupBy(graph, "node").agg(F.sum("weight").alias("leaving"))
     chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
     jump_chance = F.when(F.col("leaving") > 0, 1 - damping).otherwise(1.0).alias("jump_chance")
-    stays = nodes.select(graph, "node", F.col("node").alias("target"), F.lit(0.0).alias("chance"), jump_chance)
+    loop = F.col("node").alias("target"), F.lit(0.0).alias("chance")
+    stays = nodes.select(graph, "node", *loop, jump_chance)
     moves = edges.join(nodes, [graph, "node"]).select(graph, "node", "target", chance)
     return stays.unionByName(moves, allowMissingColumns=True)

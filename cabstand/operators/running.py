@@ -101,13 +101,16 @@ def bucketed_totals(
     bucketed = rows.withColumn(_SLICE, bucket)
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in running)).alias("_carried")
-    sums = bucketed.groupBy(*keys, _SLICE).agg(*(F.sum(amount).alias(name) for name, amount in running.items()))
-    joined = bucketed.join(sums.select(*keys, _SLICE, carried), [*keys, _SLICE], "left")
+    sums = (F.sum(amount).alias(name) for name, amount in running.items())
+    per_bucket = bucketed.groupBy(*keys, _SLICE).agg(*sums).select(*keys, _SLICE, carried)
+    joined = bucketed.join(per_bucket, [*keys, _SLICE], "left")
     whole = {name: F.coalesce(F.col(name) + F.col("_carried")[name], name) for name in running}
     return window_totals(joined, [*keys, _SLICE], order, running).withColumns(whole).drop(_SLICE, "_carried")
 
 
-def with_next_event(rows: DataFrame, keys: Sequence[str], time: str, is_event: Column, name: str) -> DataFrame:
+def with_next_event(
+    rows: DataFrame, keys: Sequence[str], time: str, is_event: Column, name: str
+) -> DataFrame:
     """Add the earliest time, strictly after each row's own, of the events in its group. Null keys count.
 
     No two events of a group may share a time. A task holds one day of a group, or one row per day.

@@ -43,7 +43,8 @@ def run(live: Warehouse, trial: Warehouse, rules: Sequence[Rule]) -> DataFrame:
     trips = trial.replace(VALID_TRIPS, valid_trips(live.read(RAW_TRIPS), rules))
     side_by_side(trial.spark, [partial(mart.rebuild, trial, trips) for mart in CORE_MARTS])
 
-    keys = {VALID_TRIPS: record_number(trips) or trips.columns} | {mart.table: mart.key for mart in CORE_MARTS}
+    keys = {VALID_TRIPS: record_number(trips) or trips.columns}
+    keys |= {mart.table: mart.key for mart in CORE_MARTS}
     compared = (
         _compare(live.read(table), trial.read(table), key).select(F.lit(table.name).alias("dataset"), "*")
         for table, key in keys.items()

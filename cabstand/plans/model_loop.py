@@ -30,7 +30,9 @@ from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
 
 WEEKLY_PREDICTIONS = Table(
-    "model_weekly_predictions", "Each week's trips, priced by the active version and its challenger", ("week_start",)
+    "model_weekly_predictions",
+    "Each week's trips, priced by the active version and its challenger",
+    partition_by=("week_start",),
 )
 CYCLES = Table("model_cycles", "Each week's errors, and whether its challenger took over", ("week_start",))
 TRAINING_DAYS = 28

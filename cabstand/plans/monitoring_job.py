@@ -25,6 +25,7 @@ from cabstand.functions.clock import Period
 from cabstand.models import deployment, diagnostics, drift, registry
 from cabstand.models.dataset import held_out
 from cabstand.models.formula import CURRENT_WEIGHTS
+from cabstand.models.registry import REQUESTS
 from cabstand.models.scoring import score
 from cabstand.operators.frames import stack
 from cabstand.plans.fare_job import MODEL_ROWS, RAW_TRIPS, VALID_TRIPS
@@ -61,7 +62,9 @@ class _Check:
 
 _FORMULA, _REQUEST = "'fare formula'", "concat(model_version, ' #', registration_id)"
 _CHECKS = {
-    "rule_failures": _Check(QUALITY_ALERTS, "true", "rule_name", "arrival_date", "fail_pct", "checked_records"),
+    "rule_failures": _Check(
+        QUALITY_ALERTS, "true", "rule_name", "arrival_date", "fail_pct", rows="checked_records"
+    ),
     "vendor_prices": _Check(VENDOR_PRICES, "alert", "vendorid", "pickup_date", "markup_pct", "trip_count"),
     "daily_errors": _Check(DAILY_ERRORS, "alert", _FORMULA, "pickup_date", "rmse"),
     "feature_drift": _Check(FEATURE_DRIFT, "drifted", "feature", "week_start", "psi"),
@@ -103,7 +106,7 @@ def run(
             partial(log.rebuild, OPERATIONS_ALERTS, operations, RUN_EVENTS, VALID_TRIPS),
         ]
         if active:
-            steps.append(partial(log.rebuild, DEPLOYED_ERRORS, check_deployment, VALID_TRIPS, registry.REQUESTS))
+            steps.append(partial(log.rebuild, DEPLOYED_ERRORS, check_deployment, VALID_TRIPS, REQUESTS))
         side_by_side(warehouse.spark, steps)
         inputs = [check.report for check in _CHECKS.values()]
         log.rebuild(ALERTS, partial(list_alerts, min_support=min_support), *filter(warehouse.exists, inputs))
@@ -119,7 +122,7 @@ def check_deployment(warehouse: Warehouse, drift_factor: float = deployment.DRIF
 def check_operations(
     warehouse: Warehouse, events: DataFrame, now: datetime | None = None, stale_after: timedelta = STALE_AFTER
 ) -> DataFrame:
-    """Raise and close the stored alerts on runs and stale data. The time is UTC by default, like the log's."""
+    """Raise and close the stored alerts on runs and stale data. Like the log, the clock is UTC."""
     now = now or datetime.now(UTC).replace(tzinfo=None)
     return store_alerts(warehouse, find_alerts(events, warehouse.read(VALID_TRIPS), now, stale_after))
 

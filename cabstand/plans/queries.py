@@ -74,12 +74,14 @@ def operations_alerts(
     now: datetime = FRESHNESS_CHECKED_AT,
     stale_after: timedelta = STALE_AFTER,
 ) -> DataFrame:
-    """The stored alerts on failed and overlong runs, stale tables and missing deliveries, open or resolved."""
+    """Open and resolved alerts on failed and overlong runs, stale tables and missing deliveries."""
     warehouse = one_off.with_valid_trips(spark, data_dir)
     return monitoring_job.check_operations(warehouse, read_run_events(spark, data_dir), now, stale_after)
 
 
-def model_loop_end_to_end(spark: SparkSession, data_dir: str, weeks: Sequence[date] = MODEL_WEEKS) -> DataFrame:
+def model_loop_end_to_end(
+    spark: SparkSession, data_dir: str, weeks: Sequence[date] = MODEL_WEEKS
+) -> DataFrame:
     """Score, retrain and promote the fare model week after week, and report each week's contest."""
     return model_loop.run(one_off.with_valid_trips(spark, data_dir), weeks)
 

@@ -40,7 +40,7 @@ def find_alerts(
 
 
 def store_alerts(warehouse: Warehouse, alerts: DataFrame) -> DataFrame:
-    """Add new alerts to their table and close the resolved ones. Each is there once, however often this runs."""
+    """Add new alerts to their table and close the resolved ones. A rerun doubles none of them."""
     if warehouse.exists(OPERATIONS_ALERTS):
         older = join_null_safe(warehouse.read(OPERATIONS_ALERTS), alerts, ALERT_KEY, "left_anti")
         alerts = alerts.unionByName(older)
@@ -54,10 +54,10 @@ def _run_alerts(events: DataFrame) -> DataFrame:
         "run_failed": [F.when(outcome == "FAILED", F.col("ended_at")).alias("raised_at")],
         "run_timeout": [F.when(F.col("overlong") | (outcome == "UNFINISHED"), deadline).alias("raised_at")],
     }
-    alerts = runs.select("job_id", "update_id", labelled_rows("alert_type", raised)).dropna(subset="raised_at")
+    alerts = runs.select("job_id", "update_id", labelled_rows("alert_type", raised))
     recoveries = runs.where(outcome == "COMPLETED").select("job_id", F.col("ended_at").alias("raised_at"))
     is_recovery = F.col("alert_type").isNull()
-    timeline = stack([alerts, recoveries.distinct()])
+    timeline = stack([alerts.dropna(subset="raised_at"), recoveries.distinct()])
     return with_next_event(timeline, ["job_id"], "raised_at", is_recovery, "resolved_at").where(~is_recovery)
 
 

@@ -27,7 +27,9 @@ ALL_LAYOUTS = Table("bronze_all_trips", "Trip records of every file layout, in t
 UNFIT_COLUMNS = "unfit_columns"
 
 
-def read_conformed(spark: SparkSession, globs: Sequence[str], stored: Sequence[StructField] = ()) -> DataFrame:
+def read_conformed(
+    spark: SparkSession, globs: Sequence[str], stored: Sequence[StructField] = ()
+) -> DataFrame:
     """All rows and columns of the files under some globs. Files in the current layout stay as they are.
 
     A column of the current layout takes its type from there, and any other from the ``stored`` columns
@@ -42,7 +44,8 @@ def read_conformed(spark: SparkSession, globs: Sequence[str], stored: Sequence[S
     types: dict[str, DataType] = {}
     for schema in (StructType.fromDDL(TRIP_COLUMNS), stored, *(schema for schema, _ in layouts.values())):
         types = {field.name.lower(): field.dataType for field in schema} | types
-    return stack(_conform(spark.read.schema(schema).parquet(*alike), types) for schema, alike in layouts.values())
+    scans = (spark.read.schema(schema).parquet(*alike) for schema, alike in layouts.values())
+    return stack(_conform(scan, types) for scan in scans)
 
 
 def read_matching(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
@@ -52,7 +55,9 @@ def read_matching(spark: SparkSession, folder: str, *patterns: str) -> DataFrame
     return small_frame(spark, [], TRIP_COLUMNS)
 
 
-def read_mixed_layouts(spark: SparkSession, folder: str, patterns: Sequence[str] = ("*.parquet",)) -> DataFrame:
+def read_mixed_layouts(
+    spark: SparkSession, folder: str, patterns: Sequence[str] = ("*.parquet",)
+) -> DataFrame:
     """The matching rows with every column of the current layout, then any others, then ``unfit_columns``."""
     always = small_frame(spark, [], f"{TRIP_COLUMNS}, {UNFIT_COLUMNS} string")
     rows = stack([always, read_matching(spark, folder, *patterns)])

@@ -113,7 +113,8 @@ def test_a_full_refresh_leaves_nothing_of_the_old_rules_even_if_it_is_stopped(wa
         assert_same_rows(warehouse.read(TIME_PATTERNS.table), old_mart)
     fare_job.run(warehouse, str(tmp_path))
     assert_equal_to_a_batch_build(warehouse, FIRST_LOAD)
-    assert {row.passed_records + row.failed_records for row in quality_log.totals(warehouse).collect()} == {10}
+    totals = quality_log.totals(warehouse).collect()
+    assert {row.passed_records + row.failed_records for row in totals} == {10}
     fare_job.refresh_marts(warehouse, [PAYMENTS])
     assert_same_rows(warehouse.read(PAYMENTS.table), PAYMENTS.aggregate(warehouse.read(VALID_TRIPS)))
 

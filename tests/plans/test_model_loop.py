@@ -18,7 +18,7 @@ from tests.stopping import stopped
 
 
 def test_the_cycles_of_the_sample_equal_a_loop_over_single_trips(spark, sample_dir):
-    terms = (f"if({applies or True}, {amount}, 0)::DOUBLE AS {name}" for name, (amount, applies) in TERMS.items())
+    terms = (f"if({when or True}, {amount}, 0)::DOUBLE AS {name}" for name, (amount, when) in TERMS.items())
     sql = f"SELECT pickup_date, {TARGET}, {', '.join(terms)} FROM ({DEFINITIONS['training_data']})"
     rows = run_sql(sql, sample_dir).to_pandas()
 
@@ -32,7 +32,8 @@ def test_the_cycles_of_the_sample_equal_a_loop_over_single_trips(spark, sample_d
         fitted, (inputs, totals) = np.linalg.lstsq(*days(week - timedelta(days=28), 28))[0], days(week, 7)
         own, rival = (np.sqrt(np.mean((inputs @ each - totals) ** 2)) for each in (weights, fitted))
         name = f"retrained_{week:%Y_%m_%d}"
-        assert cycle == (week, len(totals), version, pytest.approx(own), name, pytest.approx(rival), rival < own)
+        assert cycle[:4] == (week, len(totals), version, pytest.approx(own))
+        assert cycle[4:] == (name, pytest.approx(rival), rival < own)
         if rival < own:
             version, weights = name, fitted
 

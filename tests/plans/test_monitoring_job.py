@@ -12,12 +12,12 @@ from tests.stopping import stopped
 
 
 def test_the_checks_follow_the_version_in_use(warehouse, tmp_path):
-    days = ("2023-12-30", "2024-01-02", "2024-01-06")
-    land(tmp_path, [trip(f"{day} 10:00", pulocationid=1, total_amount=15.0 + n) for n, day in enumerate(days)])
+    totals = {"2023-12-30 10:00": 15.0, "2024-01-02 10:00": 16.0, "2024-01-06 10:00": 17.0}
+    land(tmp_path, [trip(pickup, pulocationid=1, total_amount=total) for pickup, total in totals.items()])
     fare_job.run(warehouse, str(tmp_path))
     registry.file_version(warehouse, "near", {"intercept": 14.0}, date(2024, 1, 1), "Made up")
     registry.file_version(warehouse, "far", {"intercept": 66.0}, date(2024, 1, 5), "Made up")
-    registry.file_version(warehouse, "unused", {"intercept": 17.0}, date(2024, 1, 6), "Made up", activates=False)
+    registry.file_version(warehouse, "unused", {}, date(2024, 1, 6), "Made up", activates=False)
 
     alerts = monitoring_job.run(warehouse, BASELINE_PERIOD).where("measure = 'rmse'").collect()
     assert {(row.check, row.subject, row.date.day, row.value, row.low_support) for row in alerts} == {
@@ -29,8 +29,9 @@ def test_the_checks_follow_the_version_in_use(warehouse, tmp_path):
 
 def test_a_failed_run_and_stale_data_raise_alerts_that_a_recovery_closes(warehouse, tmp_path):
     def alerts(kind, hours_later=0):
-        now = warehouse.read(RUN_EVENTS).selectExpr("max(event_time)").first()[0] + timedelta(hours=hours_later)
-        monitoring_job.check_operations(warehouse, warehouse.read(RUN_EVENTS), now)
+        events = warehouse.read(RUN_EVENTS)
+        (latest,) = events.selectExpr("max(event_time)").first()
+        monitoring_job.check_operations(warehouse, events, latest + timedelta(hours=hours_later))
         return warehouse.read(OPERATIONS_ALERTS).where(f"alert_type = '{kind}'").sort("raised_at").collect()
 
     land(tmp_path, [trip("2024-01-10 00:00"), trip("2024-01-11 12:00"), trip("2024-01-14 00:00")])
