@@ -4,11 +4,16 @@ Each piece of text has a tree with one leaf per symbol. A leaf holds the rank of
 there, followed by its own number, and an inner node holds the smaller of its children. So the root
 names the pair of lowest rank, and of equal ones the leftmost. Merging it changes three leaves, and
 each change climbs to the root in logarithmic time. A piece of ``n`` symbols thus takes ``n log n``
-steps, however long it is. Trees of equal size are the rows of one array, and merge in step.
+steps, however long it is.
+
+Trees of equal size are the rows of one array, and merge in step. A very long piece has no company in
+which that would pay, so its tree takes the same steps in a plain list.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pandas as pd
 
@@ -17,8 +22,8 @@ from cabstand.llm.ragged import bounds_of
 _NO_SYMBOL = -1
 _LOW_HALF = (1 << 32) - 1
 _NO_PAIR = np.iinfo(np.int64).max
-# The most leaves that merge in step, unless a single piece has more.
-_LEAVES_AT_ONCE = 1 << 16
+# The most leaves that merge in step, and the deepest trees that do.
+_LEAVES_AT_ONCE, _DEEPEST_IN_STEP = 1 << 16, 8
 
 
 class Merges:
@@ -33,8 +38,11 @@ class Merges:
         """Merge within each piece until no pair has a rank. Returns the tokens and their new bounds."""
         symbols, lengths = symbols.astype(np.int64), np.diff(bounds)
         depths = np.ceil(np.log2(np.maximum(lengths, 1))).astype(np.int64)
-        for depth in np.unique(depths[depths > 0]).tolist():
-            pieces, at_once = np.flatnonzero(depths == depth), max(_LEAVES_AT_ONCE >> depth, 1)
+        for piece in np.flatnonzero(depths > _DEEPEST_IN_STEP):
+            own = symbols[bounds[piece] : bounds[piece + 1]]
+            own[:] = self._merge_alone(own.tolist())
+        for depth in range(1, _DEEPEST_IN_STEP + 1):
+            pieces, at_once = np.flatnonzero(depths == depth), _LEAVES_AT_ONCE >> depth
             for start in range(0, len(pieces), at_once):
                 some = pieces[start : start + at_once, None]
                 filled = np.arange(1 << depth) < lengths[some]
@@ -45,8 +53,36 @@ class Merges:
         alive = symbols != _NO_SYMBOL
         return symbols[alive], bounds_of(alive)[bounds]
 
-    def _merge_rows(self, leaves: np.ndarray, depth: int) -> np.ndarray:
+    @cached_property
+    def _ranks(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+
+    def _merge_alone(self, piece: list[int]) -> list[int]:
         """Each merge leaves its token in the place of its left symbol, and empties that of its right."""
+        size, symbols, ranks = len(piece), [*piece, _NO_SYMBOL], self._ranks
+        before, after, tree = list(range(-1, size)), list(range(1, size + 1)), [_NO_PAIR] * (2 * size)
+
+        def renew(place: int) -> None:
+            rank = ranks.get(symbols[place] << 32 | symbols[after[place]])
+            node, value = size + place, _NO_PAIR if rank is None else rank << 32 | place
+            while node and tree[node] != value:
+                tree[node] = value
+                node, value = node >> 1, min(value, tree[node ^ 1])
+
+        for place in range(size):
+            renew(place)
+        while tree[1] != _NO_PAIR:
+            left = tree[1] & _LOW_HALF
+            right = after[left]
+            symbols[left], symbols[right] = int(self.merged[tree[1] >> 32]), _NO_SYMBOL
+            after[left], before[after[right]] = after[right], left
+            for place in (right, left, before[left]):
+                if place >= 0:
+                    renew(place)
+        return symbols[:-1]
+
+    def _merge_rows(self, leaves: np.ndarray, depth: int) -> np.ndarray:
+        """What :meth:`_merge_alone` makes of each row."""
         # A row has its root at 1, the children of node i at 2i and 2i + 1, and its leaves in the second
         # half. Symbols and links lie in the same places as their leaves, between places that stay empty.
         n_rows, width = leaves.shape

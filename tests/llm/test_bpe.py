@@ -46,7 +46,7 @@ def test_the_trees_merge_the_leftmost_pair_of_lowest_rank_first(seed):
     rng = random.Random(seed)
     rules = [(rng.randrange(token), rng.randrange(token), token) for token in range(2, 14) for _ in range(3)]
     rng.shuffle(rules)
-    pieces = [rng.choices((0, 1), k=length) for length in [*range(70), 128, 129, 700]]
+    pieces = [rng.choices((0, 1), k=length) for length in [*range(70), 128, 129, 256, 257, 700]]
     flat = np.array([symbol for piece in pieces for symbol in piece])
     tokens, bounds = Merges(np.array(rules)).apply(flat, bounds_of(list(map(len, pieces))))
     found = [tokens[start:end].tolist() for start, end in pairwise(bounds)]
@@ -79,6 +79,12 @@ def test_digests_equal_those_of_the_tokenizers_library(spark, request, folder):
     assert bag(queries.token_digests(spark, data_dir)) == bag(expected)
 
 
+def test_a_single_word_of_a_hundred_thousand_letters():
+    word = "".join(random.Random(1).choices("aaabcdeéhinost", k=100_000))
+    (ids,) = ours_and_theirs(WORD_LEVEL)[0].encode(pa.array([word]), {}).to_pylist()
+    assert ids == expected_of(word, WORD_LEVEL)[0]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 3)
     remembered = {}
