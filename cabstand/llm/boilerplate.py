@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.columns import brought_back, set_aside
+from cabstand.llm.columns import brought_back, count_up_to, once, set_aside
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
 
 MAX_RATIO = 0.05
@@ -66,11 +66,14 @@ def strip_boilerplate(
     No rows give no rows.
     """
     listed = boilerplate_lines(docs, site, max_ratio, min_pages)
-    per_site = listed.groupBy("site").agg(F.collect_list("line_hash").alias("boilerplate"))
+    per_site = listed.groupBy("site").agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate"))
     pages = docs.select(*set_aside(docs), _site_column(site), F.split("text", "\n").alias("lines"))
 
+    def is_listed(line_hash: Column) -> Column:
+        return F.get("boilerplate", count_up_to(F.col("boilerplate"), line_hash) - 1) == line_hash
+
     def stays(line: Column) -> Column:
-        return ~F.array_contains("boilerplate", _line_hash(line)).eqNullSafe(True)
+        return ~once(_line_hash(line), is_listed).eqNullSafe(True)
 
     joined = join_null_safe(pages, broadcast_if_small(per_site), ["site"], "left")
     changed = {"text": F.array_join("kept", "\n")}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +54,17 @@ def long_array(values: Iterable[int]) -> Column:
     return (F.split(F.lit(listed), ",") if listed else F.array()).cast("array<long>")
 
 
-def range_of(key: Column, splitters: Sequence[int]) -> Column:
-    """How many of the ascending splitters are at or below the key, found by binary search."""
-    table = long_array(splitters)
-    steps = long_array(1 << bit for bit in reversed(range(len(splitters).bit_length())))
+def count_up_to(ascending: Column, key: Column) -> Column:
+    """How many items of a sorted array are at or below the key, found by binary search."""
+    highest_bit = F.log2(F.greatest(F.size(ascending), F.lit(1)) + 0.5).cast("int")
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= key, passed + step).otherwise(passed)
+    def advance(passed: Column, bit: Column) -> Column:
+        further = passed + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) <= key, further).otherwise(passed)
 
-    return F.aggregate(steps.cast("array<int>"), F.lit(0), advance)
+    return F.aggregate(F.sequence(highest_bit, F.lit(0)), F.lit(0), advance)
+
+
+def range_of(key: Column, splitters: Iterable[int]) -> Column:
+    """The number of the key's range, where each of the ascending splitters starts a new one."""
+    return count_up_to(long_array(splitters), key)

@@ -47,5 +47,11 @@ def test_odd_rows_keep_their_other_columns(spark, configure, odd_docs, broadcast
     assert bag(found.drop("text", "kept")) == bag(thrice.drop("text", "kept"))
 
 
+def test_a_very_long_page_of_nothing_but_boilerplate_becomes_empty(spark):
+    listing = "\n".join(f"entry {n}" for n in range(50_000))
+    found = strip_boilerplate(documents(spark, enumerate([listing, listing, f"own\n{listing}"])))
+    assert sorted(row.text for row in found.collect()) == ["", "", "own"]
+
+
 def test_no_rows_give_no_rows(no_docs):
     assert strip_boilerplate(no_docs).collect() == []
