@@ -1,5 +1,7 @@
 """From raw documents to a tokenized training mix, in five stages.
 
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns that they were given. The operators' docstrings say how each of them treats
 nulls, empty and very long texts, ties and repeated rows; no rows give no rows throughout.
@@ -7,12 +9,15 @@ nulls, empty and very long texts, ties and repeated rows; no rows give no rows t
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm import boilerplate, bpe, mixing, quality, simhash
 from cabstand.llm.queries import cycling_weights, default_vocabulary, read_documents
 from cabstand.runtime.scratch import store
+from cabstand.runtime.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder to write the tokenized mix to, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
