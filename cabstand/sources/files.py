@@ -24,13 +24,16 @@ TRIP_COLUMNS = """
 
 
 def landed_schema(spark: SparkSession, source: str) -> StructType:
-    """All columns that occur in the landed files, or the current layout while there are none."""
+    """The columns of one landed file, if there is any, and those of the current layout that it lacks."""
     try:
-        return spark.read.option("mergeSchema", True).parquet(source).schema
+        found = spark.read.parquet(source).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return StructType.fromDDL(TRIP_COLUMNS)
+        found = StructType()
+    names = {name.lower() for name in found.names}
+    lacking = (field for field in StructType.fromDDL(TRIP_COLUMNS) if field.name not in names)
+    return StructType([*found, *lacking])
 
 
 def matching_globs(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
@@ -51,7 +54,7 @@ def batch_limit(spark: SparkSession) -> dict[str, str]:
 
 
 def stream_files(spark: SparkSession, source: str) -> DataFrame:
-    """A stream of the Parquet files in a folder, or of one file, with the files' own schema."""
+    """A stream of the Parquet files in a folder, or of one file. They must agree in their types."""
     return _stream(spark, source, "parquet", landed_schema(spark, source))
 
 
