@@ -7,16 +7,11 @@ import random
 import re
 from collections import Counter
 from collections.abc import Iterable
-from pathlib import Path
 
-import duckdb
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.frames import small_frame
-from tests.comparing import DEFINITIONS
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns, and one that needs quoting.
@@ -80,10 +75,3 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def defined(name: str, data_dir: str) -> pa.Table:
-    """The rows of one of the package's SQL definitions."""
-    connection = duckdb.connect()
-    connection.from_arrow(pq.read_table(Path(data_dir, "documents.parquet"))).create("documents")
-    return connection.sql(DEFINITIONS[name]).to_arrow_table()
