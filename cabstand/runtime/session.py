@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Registering a table's partitions would otherwise run a job for file statistics that nothing reads.
+    "spark.sql.hive.gatherFastStats": "false",
     # A job is many short queries. These let them share generated code, and build plans faster.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
