@@ -24,7 +24,8 @@ def words(text: Column | str = "text") -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and tells rows apart even if their ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # With the type that it has after a trip through Parquet, a join on it keeps its partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id long, text_hash long>")
 
 
 def set_aside(docs: DataFrame) -> list[Column]:
