@@ -47,7 +47,8 @@ class BlockedBloomFilter:
             bits = picks.to_numpy()[:, None] >> _BITS_PER_PICK * np.arange(_WORDS) & 63
             return pa.array((table.value[block.to_numpy()] >> bits & 1).all(axis=1))
 
-        return probe(*self._hashes(key))
+        # Otherwise the optimizer would copy the probe across a join, and run it on the list itself.
+        return probe.asNondeterministic()(*self._hashes(key))
 
     def _hashes(self, key: Column) -> tuple[Column, Column]:
         return F.pmod(F.xxhash64(key), F.lit(self.blocks)), F.xxhash64(F.lit(1), key)

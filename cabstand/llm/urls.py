@@ -75,7 +75,9 @@ def judge_urls(
     possible = candidates.where(listed.might_contain(F.col("entry")))
     confirmed = possible.join(hinted_by_size(entries, otherwise="shuffle_hash"), "entry")
     best = F.max(F.struct("is_rule", F.length("entry"), "blocks", "entry")).alias("best")
-    return urls.join(store(confirmed.groupBy("url").agg(best), "url-hits"), "url", "left").select(
+    # The hits grow with the pages, so they are never broadcast.
+    hits = store(confirmed.groupBy("url").agg(best), "url-hits").hint("merge")
+    return urls.join(hits, "url", "left").select(
         "page_id",
         "host",
         "path",
