@@ -40,7 +40,7 @@ def test_the_cycles_of_the_sample_equal_a_loop_over_single_trips(spark, sample_d
 
 def test_a_stopped_loop_resumes_and_a_rerun_adds_nothing(spark, warehouse):
     prices = {"2024-01-01": 4, "2024-01-08": 4, "2024-01-15": 2}
-    records = [trip(day, trip_distance=m, total_amount=m * prices[day]) for day in prices for m in range(1, 6)]
+    records = [trip(at, trip_distance=m, total_amount=m * prices[at]) for at in prices for m in range(1, 6)]
     trips = warehouse.replace(VALID_TRIPS, valid_trips(frame(spark, records)))
     weeks = [date(2024, 1, day) for day in (1, 8, 22)]
     model_loop.run(warehouse, weeks[:1], training_days=7)
