@@ -16,6 +16,7 @@ from cabstand.plans import (
     demand_job,
     dry_run,
     fare_job,
+    history_job,
     model_loop,
     monitoring_job,
     planning_job,
@@ -27,6 +28,7 @@ from cabstand.runlog.recorder import RUN_EVENTS, job_names
 from cabstand.runlog.reports import run_outcomes
 from cabstand.runtime.session import build_session
 from cabstand.sources import inventory, layouts
+from cabstand.sources.dated_loads import TARGET_FILE_BYTES
 from cabstand.sources.files import stream_files
 from cabstand.sources.warehouse import Warehouse
 from cabstand.streaming import frequent, live
@@ -122,6 +124,15 @@ def _archive(options: Namespace) -> None:
     _show(warehouse.replace(layouts.ALL_LAYOUTS, rows).groupBy(layouts.UNFIT_COLUMNS).count())
 
 
+def _history(options: Namespace) -> None:
+    """Add the landed files' valid trips to the history, and merge each date's small files."""
+    history = history_job.open_history(_warehouse(options))
+    history_job.load(history, options.source)
+    _show(history_job.maintain(history, options.file_bytes, options.release).groupBy().sum())
+    for folder in history.superseded():
+        logger.info("no longer needed: %s", folder)
+
+
 def _live(options: Namespace) -> None:
     """Keep one of the live tables current while files land."""
     warehouse, settings = _warehouse(options), {"every": options.every}
@@ -226,6 +237,10 @@ def _parser() -> ArgumentParser:
     plan = command("plan", _plan, target)
     plan.add_argument("--history", **period, required=True, help="whole weeks to forecast from")
 
+    history = command("history", _history, source, target)
+    history.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size of merged files")
+    history.add_argument("--release", action="store_true", help="remove replaced files that this run wrote")
+
     command("archive", _archive, source, target)
     _add_live_tables(command("live", _live), source, target)
     command("status", _status, target)

@@ -25,6 +25,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(handle)
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    file_system, handle = _resolve(spark, path)
+    return file_system.getFileStatus(handle).getLen()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, handle = _resolve(spark, path)
     return file_system.isDirectory(handle)
@@ -43,6 +48,12 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(handle)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with its content. Only for folders that the caller has made in the same run."""
+    file_system, handle = _resolve(spark, folder)
+    file_system.delete(handle, True)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder another name. Fails if that name is taken."""
     (file_system, handle), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
