@@ -10,14 +10,25 @@ from pyspark.sql import functions as F
 from cabstand.llm import boilerplate, bpe, mixing, quality, sharding, simhash, substrings, toxicity
 from cabstand.llm.columns import text_or_empty
 from cabstand.operators.running import running_totals
+from cabstand.runtime import filesystem
 from cabstand.sources.datasets import dataset_path
 
 SHARDS = 24
 TOKENIZER_FILE = "word_bpe_49k.json"
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(dataset_path(data_dir, "documents"))
+    """The folder's documents, in enough partitions to keep the cores busy.
+
+    A scan cannot split a row group, so a lone file no larger than one is dealt out by a shuffle.
+    Anything larger is worked on where it is read.
+    """
+    path = dataset_path(data_dir, "documents")
+    docs = spark.read.parquet(path)
+    if filesystem.is_file(spark, path) and filesystem.file_bytes(spark, path) <= _ROW_GROUP_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
 
 
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
