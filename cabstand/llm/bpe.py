@@ -31,6 +31,8 @@ from cabstand.llm.merges import Merges
 
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_WORDS = 500_000
+# In a script without spaces a word is a whole paragraph, so a count alone would not bound the memory.
+LONGEST_REMEMBERED = 64
 _SLICE_BYTES = 4 << 20
 
 
@@ -93,7 +95,7 @@ class Vocabulary:
         self.spellings, self.separator = pa.array(spellings, pa.binary()), b"" if spec["decoder"] else b" "
 
     def encode(self, texts: pa.Array, remembered: dict[str, bytes]) -> pa.Array:
-        """Each text's packed ids. ``remembered`` has those of words seen before, and gains the new ones."""
+        """Each text's packed ids. ``remembered`` has those of short words seen before, and gains more."""
         data, text_bounds = ragged.from_arrow(texts)
         word_bounds = _word_bounds(data, text_bounds)
         words = ragged.to_arrow(data, word_bounds).dictionary_encode()
@@ -105,6 +107,9 @@ class Vocabulary:
         remembered.update(zip(new, self._encode_words(new), strict=True))
 
         packed = pa.array([remembered[word] for word in different], pa.large_binary()).take(words.indices)
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del remembered[word]
         ids, id_bounds = ragged.from_arrow(packed)
         return ragged.to_arrow(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)]).cast(pa.binary())
 

@@ -112,3 +112,11 @@ def test_a_file_that_would_be_misread_is_refused(tmp_path):
 def test_no_rows_give_no_rows(no_docs):
     vocabulary = ours_and_theirs(WORD_LEVEL)[0]
     assert bpe.decode(bpe.encode(no_docs, vocabulary), vocabulary).collect() == []
+
+
+def test_long_words_are_encoded_but_not_remembered():
+    path, text, remembered = tokenizer_file("word_bpe_49k.json"), "short " + "漢字" * 500, {}
+    (packed,) = bpe.Vocabulary(path).encode(pa.array([text]), remembered).to_pylist()
+    expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(packed, "<u4").tolist() == expected
+    assert list(remembered) == ["short"]
