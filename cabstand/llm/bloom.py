@@ -38,17 +38,21 @@ class BlockedBloomFilter:
             table[numbers.to_numpy(), place] = word.to_numpy()
         self._table = keys.sparkSession.sparkContext.broadcast(table)
 
-    def might_contain(self, key: Column) -> Column:
-        """True for every key in the filter, and for a few others."""
+    def sift(self, keys: Column) -> Column:
+        """Of an array of keys, all that are in the filter and a few others."""
         table = self._table
 
-        @F.arrow_udf("boolean")
-        def probe(block: pa.Array, picks: pa.Array) -> pa.Array:
-            bits = picks.to_numpy()[:, None] >> _BITS_PER_PICK * np.arange(_WORDS) & 63
-            return pa.array((table.value[block.to_numpy()] >> bits & 1).all(axis=1))
-
-        # Otherwise the optimizer would copy the probe across a join, and run it on the list itself.
-        return probe.asNondeterministic()(*self._hashes(key))
+        @F.arrow_udf("array<boolean>")
+        def probe(hashes: pa.Array) -> pa.Array:
+            block, picks = (field.to_numpy() for field in hashes.flatten().flatten())
+            bits = picks[:, None] >> _BITS_PER_PICK * np.arange(_WORDS) & 63
+            offsets = hashes.offsets.to_numpy()
+            passed = (table.value[block] >> bits & 1).all(axis=1)
+            return pa.ListArray.from_arrays(offsets - offsets[0], passed)
+
+        # Otherwise the optimizer would copy the probe into each filter and join that uses its result.
+        verdicts = probe.asNondeterministic()(F.transform(keys, lambda key: F.struct(*self._hashes(key))))
+        return F.array_compact(F.zip_with(keys, verdicts, lambda key, passed: F.when(passed, key)))
 
     def _hashes(self, key: Column) -> tuple[Column, Column]:
         return F.pmod(F.xxhash64(key), F.lit(self.blocks)), F.xxhash64(F.lit(1), key)

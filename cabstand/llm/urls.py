@@ -2,8 +2,9 @@
 
 The listed entries go into a :class:`~cabstand.llm.bloom.BlockedBloomFilter`. Each page's URL is turned
 into the few entries that could name it, and these probe the filter where they are read. Only possible
-hits go on to an exact hash join with the list, which removes the false positives. The list is
-broadcast if a measurement allows it; otherwise adaptive execution splits the entry of a hot site.
+hits go on to an exact hash join with the list, which removes the false positives. A page without any is
+never shuffled. The list is broadcast if a measurement allows it; otherwise adaptive execution splits the
+entry of a hot site.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm import bloom
 from cabstand.llm.columns import long_array, text_or_empty
+from cabstand.operators.frames import stack
 from cabstand.operators.joins import hinted_by_size
 from cabstand.runtime.scratch import store
 
@@ -70,14 +72,11 @@ def judge_urls(
     entries = store(_entries(rules, blocked), "url-list")
     listed = bloom.BlockedBloomFilter(entries.select("entry"), bits_per_key, max_filter_bytes)
     urls = pages.select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path"))
+    probed = urls.select("page_id", "host", "path", _candidates(entries).alias("possible"))
+    probed = probed.withColumn("possible", listed.sift(F.col("possible")))
 
-    candidates = urls.select("url", F.explode_outer(_candidates(entries)).alias("entry"))
-    possible = candidates.where(listed.might_contain(F.col("entry")))
-    confirmed = possible.join(hinted_by_size(entries, otherwise="shuffle_hash"), "entry")
-    best = F.max(F.struct("is_rule", F.length("entry"), "blocks", "entry")).alias("best")
-    # The hits grow with the pages, so they are never broadcast.
-    hits = store(confirmed.groupBy("url").agg(best), "url-hits").hint("merge")
-    return urls.join(hits, "url", "left").select(
+    is_suspect = F.size("possible") > 0
+    return stack([_with_best_entry(probed.where(is_suspect), entries), probed.where(~is_suspect)]).select(
         "page_id",
         "host",
         "path",
@@ -86,6 +85,21 @@ def judge_urls(
     )
 
 
+def _with_best_entry(suspects: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each page with the ``best`` of its ``possible`` entries that is really listed, or else null."""
+    # Repeated pages are counted per input partition, so that no group is larger than one of those.
+    page = ["page_id", "host", "path", "possible", "origin"]
+    probes = suspects.withColumn("origin", F.spark_partition_id())
+    probes = probes.select(*page, F.posexplode("possible").alias("place", "entry"))
+    joined = probes.join(hinted_by_size(entries, otherwise="shuffle_hash"), "entry", "left")
+    is_listed = F.col("is_rule").isNotNull()
+    precedence = F.when(is_listed, F.struct("is_rule", F.length("entry"), "blocks", "entry"))
+    judged = joined.groupBy(*page).agg(
+        F.max(precedence).alias("best"), F.count_if(F.col("place") == 0).alias("repeats")
+    )
+    return judged.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+
+
 def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(text_or_empty(url), _HOST_PATH_QUERY, group)
 

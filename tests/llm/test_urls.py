@@ -21,7 +21,7 @@ def judged(spark, pages, rules=(), blocked=(), **settings):
 
 def test_the_filter_passes_every_key_and_few_others(spark):
     listed = BlockedBloomFilter(spark.range(20_000))
-    passed = spark.range(120_000).where(listed.might_contain(F.col("id")))
+    passed = spark.range(120_000).where(F.size(listed.sift(F.array("id"))) == 1)
     counts = dict(passed.groupBy(F.col("id") < 20_000).count().collect())
     assert counts[True] == 20_000
     assert 0 < counts[False] < 200
@@ -73,6 +73,13 @@ def test_the_join_removes_the_false_positives_of_a_saturated_filter(spark, confi
     assert sorted(row.page_id for row in found.collect() if row.verdict == "block") == list(range(0, 3000, 3))
 
 
+def test_pages_that_the_filter_clears_are_not_shuffled(spark):
+    found = judged(spark, [(1, "http://a.example/"), (2, "http://b.org/")], [("org/", "block")])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Union") < plan.index("Exchange hashpartitioning")
+
+
 def test_empty_lists_allow_everything_and_no_pages_give_no_rows(spark):
     assert bag(judged(spark, [(1, "http://a.example/")])) == bag([(1, "a.example", "/", None, "allow")])
     assert judged(spark, [], [("org/", "block")]).collect() == []
