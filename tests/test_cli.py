@@ -9,7 +9,7 @@ import pytest
 import cabstand
 from cabstand.cli import main
 from cabstand.models.registry import REGISTRY
-from cabstand.plans import demand_job, monitoring_job, planning_job
+from cabstand.plans import demand_job, history_job, monitoring_job, planning_job
 from cabstand.plans.marts import PAYMENTS
 from cabstand.quality.reports import QUARANTINE
 from cabstand.queries import all_queries
@@ -66,6 +66,11 @@ def test_an_archive_of_both_layouts_becomes_one_table(warehouse, source, target,
     assert_same_rows(warehouse.read(ALL_LAYOUTS), defined("ingest_schema_drift", awkward_dir))
 
 
+def test_the_history_is_loaded_and_packed(warehouse, source, target, awkward_dir):
+    assert main(["history", *source, *target, "--release"]) == 0
+    assert_same_rows(history_job.open_history(warehouse).read(), defined("trip_features", awkward_dir))
+
+
 def test_a_live_table_catches_up_and_stops(warehouse, source, target, awkward_dir):
     zones = f"{awkward_dir}/taxi_zones.parquet"
     assert main(["live", "fare-alerts", *source, *target, "--zones", zones]) == 0
