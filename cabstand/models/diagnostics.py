@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.aggregates import error_metrics, percent, total
+from cabstand.functions.aggregates import error_metrics, percent
 from cabstand.functions.encoding import is_finite
 from cabstand.models.scoring import ACTUAL, PREDICTED
 from cabstand.operators.frames import labelled_rows
-from cabstand.operators.quantiles import cumulative_counts, interpolated
+from cabstand.operators.quantiles import counts_around, interpolated
 
 SEGMENT_DIMENSIONS = (
     "trip_category",
@@ -29,10 +29,9 @@ MAX_RMSE = 20
 
 def error_summary(scored: DataFrame) -> DataFrame:
     """One row: count, mean, extremes, and exact median and 95th percentile of absolute errors."""
-    occurrences = F.col("occurrences")
-    return cumulative_counts(scored, [], F.col("absolute_error")).agg(
-        total(occurrences).alias("row_count"),
-        (F.sum(F.col("value") * occurrences) / F.sum(occurrences)).alias("avg_error"),
+    return counts_around(scored, [], F.col("absolute_error"), [0, 0.5, 0.95, 1]).agg(
+        F.coalesce(F.max("group_rows"), F.lit(0)).alias("row_count"),
+        F.max("group_mean").alias("avg_error"),
         F.max("value").alias("max_error"),
         F.min("value").alias("min_error"),
         interpolated(0.5).alias("median_error"),

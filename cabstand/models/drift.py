@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabstand.functions.clock import Period, week_start
 from cabstand.models.dataset import TARGET
 from cabstand.operators.frames import labelled_rows, small_frame
-from cabstand.operators.quantiles import covers, cumulative_counts, nearest_rank
+from cabstand.operators.quantiles import counts_around, covers, nearest_rank
 from cabstand.operators.running import running_totals
 from cabstand.runtime.scratch import materialize
 
@@ -50,7 +50,7 @@ def population_stability(
     observed = rows.where(baseline.contains(F.col("pickup_date"))).select(labelled_rows("place", values))
     baseline_up_to = [*(F.min(F.when(covers(cut), F.col("rows_up_to"))) for cut in cuts), F.max("group_rows")]
     binnings = (
-        cumulative_counts(observed, ["place"], F.col("observed"))
+        counts_around(observed, ["place"], F.col("observed"), cuts)
         .groupBy("place")
         .agg(F.array(*map(nearest_rank, cuts)), F.array(*baseline_up_to))
         .collect()

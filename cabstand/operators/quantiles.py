@@ -1,7 +1,8 @@
 """Exact quantiles that never hold a group's values in memory, as ``percentile`` does.
 
 :func:`cumulative_counts` reduces the rows to one per distinct value, with the number of rows up to
-it. Group its result by the same keys, and aggregate with the other functions here.
+it. Where nearly all values differ, :func:`counts_around` finds just those of its rows that some given
+quantiles need. Group either result by the same keys, and aggregate with the other functions here.
 """
 
 from __future__ import annotations
@@ -12,8 +13,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.joins import broadcast_if_small, join_null_safe
 from cabstand.operators.running import running_totals, window_totals
 
+# Cells per unit of the logarithm. All doubles together fill under six million.
+_CELLS_PER_UNIT = 4096
+
 
 def cumulative_counts(
     rows: DataFrame, keys: Sequence[str], value: Column, *, few_values: bool = False
@@ -33,6 +38,41 @@ def cumulative_counts(
     return add_up(counts, keys, ["value"], {"rows_up_to": occurrences}, {"group_rows": occurrences})
 
 
+def counts_around(
+    rows: DataFrame, keys: Sequence[str], value: Column, shares: Sequence[float | Fraction]
+) -> DataFrame:
+    """The rows of :func:`cumulative_counts` around some quantiles of a number, with the ``group_mean``.
+
+    A first scan fills a histogram of narrow logarithmic cells, whose exact counts tell in which of
+    them the wanted ranks lie. A second scan passes on only the values in those, at most four cells
+    per group and share. So the result is exact, but the bulk of the values is never shuffled.
+    """
+    number, occurrences, group_rows = F.col("value"), F.col("occurrences"), F.col("group_rows")
+    magnitude = F.log1p(F.abs(number.cast("double")))
+    cell = F.rint(F.signum(number) * magnitude * _CELLS_PER_UNIT)
+    values = rows.where(value.isNotNull()).select(*keys, value.alias("value")).withColumn("cell", cell)
+    histogram = values.groupBy(*keys, "cell").agg(
+        F.count("*").alias("occurrences"), F.sum(number.cast("double")).alias("sum")
+    )
+    overall = {"group_rows": occurrences, "group_sum": F.col("sum")}
+    cells = window_totals(histogram, keys, ["cell"], {"rows_up_to": occurrences}, overall)
+
+    up_to = F.col("rows_up_to")
+    ranks = (group_rows * float(share) for share in shares)
+    near = F.array(*((up_to - occurrences < rank + 2) & (up_to >= rank - 1) for rank in ranks))
+    wanted = cells.where(F.array_contains(near, True)).select(
+        *keys,
+        "cell",
+        (up_to - occurrences).alias("rows_before"),
+        group_rows,
+        (F.col("group_sum") / group_rows).alias("group_mean"),
+    )
+    within = join_null_safe(values, broadcast_if_small(wanted), [*keys, "cell"], "inner")
+    counts = within.groupBy(*within.columns).agg(F.count("*").alias("occurrences"))
+    summed = running_totals(counts, [*keys, "cell"], ["value"], {"rows_up_to": occurrences})
+    return summed.withColumn("rows_up_to", up_to + F.col("rows_before")).drop("cell", "rows_before")
+
+
 def covers(share: Fraction) -> Column:
     """Whether at least this share of the group is at or below the value, in integer arithmetic."""
     return F.col("rows_up_to") * share.denominator >= F.col("group_rows") * share.numerator

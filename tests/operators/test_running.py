@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.quantiles import cumulative_counts, interpolated, nearest_rank
+from cabstand.operators.quantiles import counts_around, cumulative_counts, interpolated, nearest_rank
 from cabstand.operators.running import bucketed_totals, running_totals
 from tests.comparing import as_pandas, assert_same_rows
 
@@ -65,3 +65,28 @@ def test_quantiles_equal_those_of_the_sorted_values(skewed, few_values):
         values = groups.get_group(key)
         assert third_quartile == np.quantile(values, 0.75, method="inverted_cdf")
         assert quantiles == pytest.approx(np.quantile(values, shares))
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "place / 7 - 400",
+        "1 + place * 1e-12",
+        "double(elt(int(place % 8) + 1, 'NaN', 'Infinity', '-Infinity', '-0.0', '0', '-1e300', '2.5', NULL))",
+    ],
+    ids=["spread out", "all in one cell", "extremes"],
+)
+def test_the_counts_around_some_quantiles_give_the_same_as_all_counts(skewed, value):
+    # Besides the large groups, there are some of one, two and three rows.
+    rows = skewed.withColumn("key", F.expr("if(place < 6, 100 + int(sqrt(place * 2) + 0.3), key)"))
+    shares = (0.0, 0.1, 0.5, 0.75, 0.95, 1.0)
+    quantiles = [interpolated(share).alias(f"at_{share:.0%}") for share in shares]
+    quantiles += [nearest_rank(Fraction(3, 4)).alias("nearest"), F.max("group_rows").alias("n")]
+    found = counts_around(rows, ["key"], F.expr(value), shares).groupBy("key").agg(*quantiles)
+    assert_same_rows(found, cumulative_counts(rows, ["key"], F.expr(value)).groupBy("key").agg(*quantiles))
+
+
+def test_only_the_values_around_a_quantile_are_sorted(skewed):
+    around = counts_around(skewed, [], F.col("place"), [0.5]).collect()
+    assert 2 <= len(around) <= 8
+    assert around[0].group_mean == pytest.approx(as_pandas(skewed)["place"].mean())
