@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +34,8 @@ REMEMBERED_WORDS = 500_000
 # In a script without spaces a word is a whole paragraph, so a count alone would not bound the memory.
 LONGEST_REMEMBERED = 64
 _SLICE_BYTES = 4 << 20
+_WORDS_AT_ONCE = 1 << 15
+_ENCODED = "n_tokens long, token_ids binary"
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -47,10 +49,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
 
     def tokenize(texts: pa.Array) -> list:
         ids = vocabulary.encode(texts, remembered)
-        return [pc.binary_length(ids).to_numpy().astype(np.int64) // TOKEN_ID.itemsize, ids]
+        return [_token_counts(ids), ids]
 
-    text = F.make_valid_utf8(text_or_empty())
-    return derive(docs, keep, [text], tokenize, "n_tokens long, token_ids binary", _SLICE_BYTES)
+    return derive(docs, keep, [F.make_valid_utf8(text_or_empty())], tokenize, _ENCODED, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -61,6 +62,29 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("d
     """
     ids = F.coalesce("token_ids", F.lit(b""))
     decoded = derive(encoded, keep, [ids], lambda packed: [vocabulary.decode(packed)], "decoded binary")
+    return _as_text(decoded)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns of :func:`encode`, and what :func:`decode` makes of them.
+
+    Chained, the two would give each task two Python workers with a vocabulary each. This needs one.
+    """
+    remembered: dict[str, bytes] = {}
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids = vocabulary.encode(texts, remembered)
+        return [_token_counts(ids), ids, vocabulary.decode(ids)]
+
+    text = F.make_valid_utf8(text_or_empty())
+    return _as_text(derive(docs, keep, [text], there_and_back, f"{_ENCODED}, decoded binary", _SLICE_BYTES))
+
+
+def _token_counts(packed: pa.Array) -> np.ndarray:
+    return pc.binary_length(packed).to_numpy().astype(np.int64) // TOKEN_ID.itemsize
+
+
+def _as_text(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("decoded", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
@@ -104,7 +128,8 @@ class Vocabulary:
         if len(remembered) > REMEMBERED_WORDS:
             remembered.clear()
         new = [word for word in different if word not in remembered]
-        remembered.update(zip(new, self._encode_words(new), strict=True))
+        for some in batched(new, _WORDS_AT_ONCE):
+            remembered.update(zip(some, self._encode_words(some), strict=True))
 
         packed = pa.array([remembered[word] for word in different], pa.large_binary()).take(words.indices)
         for word in new:
@@ -122,7 +147,7 @@ class Vocabulary:
         offsets = ragged.bounds_of(known)[bounds // TOKEN_ID.itemsize].astype(np.int32)
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.drop_null()), self.separator)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
         """Special tokens are taken out first, and the stretches between them are encoded apart."""
         if not self.special.search(" ".join(words)):
             return self._encode_plain(words)
@@ -132,10 +157,12 @@ class Vocabulary:
         packed |= {token: np.array(number, TOKEN_ID).tobytes() for token, number in self.special_ids.items()}
         return [b"".join(map(packed.get, split)) for split in parts]
 
-    def _encode_plain(self, words: list[str]) -> list[bytes]:
+    def _encode_plain(self, words: Sequence[str]) -> list[bytes]:
         normalized = map(self.normalizer.normalize_str, words) if self.normalizer else words
-        split = list(map(self.pre_tokenizer.pre_tokenize_str, normalized))
-        pieces = [piece for piece, _ in chain.from_iterable(split)]
+        pieces, word_bounds = [], [0]
+        for split in map(self.pre_tokenizer.pre_tokenize_str, normalized):
+            pieces += [piece for piece, _ in split]
+            word_bounds.append(len(pieces))
         letters = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
         bounds = ragged.bounds_of(np.fromiter(map(len, pieces), np.int64))
 
@@ -145,7 +172,7 @@ class Vocabulary:
         ids, bounds = self.merges.apply(symbols[symbols >= 0], ragged.bounds_of(symbols >= 0)[bounds])
 
         packed = ids.astype(TOKEN_ID).tobytes()
-        cuts = bounds[ragged.bounds_of(np.fromiter(map(len, split), np.int64))] * TOKEN_ID.itemsize
+        cuts = bounds[word_bounds] * TOKEN_ID.itemsize
         return [packed[start:end] for start, end in pairwise(cuts.tolist())]
 
 

@@ -85,11 +85,12 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(read_documents(spark, data_dir), vocabulary)
-    digested = encoded.withColumn("ids_sha256", F.sha2("token_ids", 256))
-    decoded = bpe.decode(digested, vocabulary, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return bpe.round_trip(read_documents(spark, data_dir), default_vocabulary()).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

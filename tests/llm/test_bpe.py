@@ -16,6 +16,7 @@ from cabstand.llm import bpe, queries
 from cabstand.llm.merges import Merges
 from cabstand.llm.ragged import bounds_of
 from cabstand.operators.frames import small_frame
+from tests.comparing import physical_plan
 from tests.llm.corpus import bag, odd_rows, tokenizer_file
 
 WORD_LEVEL, BYTE_LEVEL = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -69,6 +70,13 @@ def test_odd_rows_survive_a_round_trip(odd_docs):
     assert bag(found) == bag((i, expected_of(text, BYTE_LEVEL)[0], text or "") for i, text, _ in odd_rows())
 
 
+def test_a_round_trip_equals_encoding_and_decoding_but_takes_one_python_step(odd_docs):
+    vocabulary = ours_and_theirs(WORD_LEVEL)[0]
+    encoded, found = bpe.encode(odd_docs, vocabulary), bpe.round_trip(odd_docs, vocabulary)
+    assert physical_plan(found).count("+- MapInArrow") == 1
+    assert bag(found) == bag(bpe.decode(encoded, vocabulary, keep=encoded.columns))
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_texts_dir"])
 def test_digests_equal_those_of_the_tokenizers_library(spark, request, folder):
     data_dir, expected = request.getfixturevalue(folder), []
@@ -112,6 +120,7 @@ def test_a_file_that_would_be_misread_is_refused(tmp_path):
 def test_no_rows_give_no_rows(no_docs):
     vocabulary = ours_and_theirs(WORD_LEVEL)[0]
     assert bpe.decode(bpe.encode(no_docs, vocabulary), vocabulary).collect() == []
+    assert bpe.round_trip(no_docs, vocabulary).collect() == []
 
 
 def test_long_words_are_encoded_but_not_remembered():
