@@ -42,9 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed ``token_ids``, with a digest of the text that they decode to. Null has none."""
-    vocabulary = default_vocabulary()
-    encoded = bpe.encode(docs, vocabulary, keep=["doc_id", "source"])
-    decoded = bpe.decode(encoded, vocabulary, keep=encoded.columns)
+    decoded = bpe.round_trip(docs, default_vocabulary(), keep=["doc_id", "source"])
     return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
