@@ -123,22 +123,29 @@ def label_tokens(labelled: DataFrame) -> DataFrame:
     tokens = F.regexp_extract_all(text_or_empty(), F.lit(crf.TOKEN), 0).alias("tokens")
     split = labelled.select("doc_id", "toxic", tokens)
     forms = _forms(split)
-    hits = forms.join(broadcast_if_small(_cues(split, forms)), "form")
-    marked = split.join(hits.groupBy("doc_id").agg(F.collect_set("place").alias("hits")), "doc_id", "left")
+    in_passage = F.col("place") % PASSAGE_TOKENS
+    hits = (
+        forms.join(broadcast_if_small(_cues(split, forms)), "form")
+        .groupBy("doc_id", (F.col("place") - in_passage).alias("first"))
+        .agg(F.collect_set(in_passage).alias("hits"))
+    )
+    toxic, has_cue = F.col("toxic"), F.col("hits").isNotNull()
+    tags = F.transform("tokens", lambda _, place: toxic & F.array_contains("hits", place))
+    return (
+        _passages(split)
+        .join(broadcast_if_small(hits), ["doc_id", "first"], "left")
+        .where(has_cue | ~toxic)
+        .select("tokens", tags.alias("tags"), has_cue.alias("has_cue"))
+    )
 
-    first = F.col("first")
-    passage = F.slice("tokens", first + 1, PASSAGE_TOKENS)
-    is_cue = F.transform(passage, lambda _, place: F.array_contains("hits", first + place).eqNullSafe(True))
+
+def _passages(split: DataFrame) -> DataFrame:
+    """The ``tokens`` from every ``first`` on. Cut before anything else, so no row carries a whole text."""
+    firsts = F.sequence(F.lit(0), F.size("tokens"), F.lit(PASSAGE_TOKENS))
     return (
-        marked.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("tokens"), F.lit(PASSAGE_TOKENS))))
-        .select(
-            "toxic",
-            passage.alias("tokens"),
-            F.transform(is_cue, lambda cue: cue & F.col("toxic")).alias("tags"),
-            F.array_contains(is_cue, True).alias("has_cue"),
-        )
-        .where((F.size("tokens") > 0) & (F.col("has_cue") | ~F.col("toxic")))
-        .drop("toxic")
+        split.withColumn("first", F.explode(firsts))
+        .where(F.col("first") < F.size("tokens"))
+        .withColumn("tokens", F.slice("tokens", F.col("first") + 1, PASSAGE_TOKENS))
     )
 
 

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 import pytest
@@ -69,6 +69,17 @@ def test_unseen_documents_are_told_apart_and_their_insults_located(spark, model)
         assert located == [word for word in text.split() if word in INSULTS]
 
 
+def test_a_very_long_labelled_text_is_cut_into_passages_without_losing_a_token(spark):
+    clean, toxic = prose("endless", 240_005), [insulting(n, 300) for n in range(9)]
+    rows = [(-1, False, clean), *((n, True, text) for n, text in enumerate(toxic))]
+    passages = toxicity.label_tokens(small_frame(spark, rows, "doc_id long, toxic boolean, text string"))
+    found = passages.toArrow().to_pylist()
+    untagged = [token for passage in found if not passage["has_cue"] for token in passage["tokens"]]
+    tagged = [token for passage in found for token in compress(passage["tokens"], passage["tags"])]
+    assert sorted(untagged) == sorted(clean.split())
+    assert sorted(tagged) == sorted(word for text in toxic for word in text.split() if word in INSULTS)
+
+
 def test_odd_rows_are_all_scored_as_clean(odd_docs, model):
     found = toxicity.score(odd_docs, model).collect()
     assert bag((row.doc_id,) for row in found) == bag(row[:1] for row in odd_rows())
