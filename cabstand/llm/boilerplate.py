@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cabstand.llm.columns import brought_back, count_up_to, once, set_aside
 from cabstand.operators.joins import broadcast_if_small, join_null_safe
 
-MAX_RATIO = 0.05
+MAX_RATIO = 0.01
 MIN_PAGES = 3
 _BLANKS = " \t\x0b\x0c\r"
 

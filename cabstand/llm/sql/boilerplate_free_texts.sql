@@ -9,7 +9,7 @@ WITH split AS (
     SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content FROM numbered
 ), judged AS (
     SELECT doc_id, place, line, count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS line_pages,
-        content != '' AND line_pages >= 3 AND 20 * line_pages > site_pages AS dropped
+        content != '' AND line_pages >= 3 AND 100 * line_pages > site_pages AS dropped
     FROM trimmed
 )
 SELECT doc_id, source,

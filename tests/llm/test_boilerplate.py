@@ -2,9 +2,12 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from cabstand.llm.boilerplate import strip_boilerplate
+from cabstand.llm.queries import boilerplate_free_texts, read_documents
 from cabstand.llm.urls import host_of
 from cabstand.operators.joins import BROADCAST_LIMIT_SETTING
+from tests.comparing import assert_same_rows, defined
 from tests.llm.corpus import bag, documents, odd_rows
 
 
@@ -30,6 +33,19 @@ def test_a_line_goes_only_where_it_is_common_for_the_site(spark):
     assert (found[0], found[100], found[300]) == ("\nitem 0\nSale", "story 100\nHome", "Home")
 
 
+def test_by_default_a_footer_on_two_percent_of_a_large_site_goes_and_a_line_on_one_stays(spark, tmp_path):
+    bodies = {n: f"story {n}" + "\na quotation" * (n < 10) for n in range(1000)}
+    pages = [(n, body + "\nContact us" * (n % 50 == 0), "news") for n, body in bodies.items()]
+    folder = str(tmp_path)
+    documents(spark, pages).toPandas().to_parquet(tmp_path / "documents.parquet")
+
+    queried = boilerplate_free_texts(spark, folder)
+    staged = corpus_pipeline.strip_boilerplate(spark, read_documents(spark, folder), folder)
+    for found in (queried, staged):
+        assert dict(found.select("doc_id", "text").collect()) == bodies
+    assert_same_rows(queried, defined("boilerplate_free_texts", folder))
+
+
 def test_a_site_can_be_the_host_of_a_url(spark):
     pages = [(n, f"menu\npage {n}", f"https://{'Aa'[n % 2]}.example/{n}") for n in range(3)]
     pages.append((3, "menu\npage 3", "https://b.example/"))
