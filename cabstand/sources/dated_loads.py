@@ -6,6 +6,8 @@
 
 A load or a merge is written aside and appears by one rename, so a stop leaves it whole or absent. A merge
 changes no existing file, so readers keep their snapshot. The table takes one writer at a time.
+
+A merge also records the earlier folders that it leaves in use, so readers look into no step before it.
 """
 
 from __future__ import annotations
@@ -29,6 +31,11 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 _STEP = re.compile(r"load_step=(\d{9})-(\d{4})")
 
 
+def _of_other_dates(folders: list[str], merged: list[str]) -> list[str]:
+    dates = set(map(posixpath.basename, merged))
+    return [folder for folder in folders if posixpath.basename(folder) not in dates]
+
+
 class DatedLoads:
     """The table in ``folder``, laid out by the date column ``day``."""
 
@@ -93,16 +100,17 @@ class DatedLoads:
 
     def superseded(self) -> list[str]:
         """The date folders whose rows a merge has taken over."""
-        return self._live_and_superseded()[1]
+        stored = {folder for step in self._steps() for folder in self._date_folders(self._path(*step))}
+        return sorted(stored.difference(self._live()))
 
     def release(self) -> None:
         """Remove the superseded folders that this object wrote itself. Older snapshots become unreadable.
 
         What an earlier run wrote is never removed. It stays in :meth:`superseded`, for a retention policy.
         """
-        for folder in self.superseded():
-            if posixpath.dirname(folder) in self._written_here:
-                filesystem.remove_folder(self.spark, folder)
+        own = {folder for step in self._written_here for folder in self._date_folders(step)}
+        for folder in own.difference(self._live()):
+            filesystem.remove_folder(self.spark, folder)
 
     def _path(self, load: int, merges: int) -> str:
         return f"{self.folder}/load_step={load:09d}-{merges:04d}"
@@ -111,28 +119,40 @@ class DatedLoads:
         found = map(_STEP.fullmatch, filesystem.child_names(self.spark, self.folder))
         return sorted((int(step[1]), int(step[2])) for step in found if step)
 
-    def _live_and_superseded(self) -> tuple[list[str], list[str]]:
-        live, superseded, merged_later = [], [], set()
+    def _date_folders(self, step: str) -> list[str]:
+        names = filesystem.child_names(self.spark, step)
+        return [f"{step}/{name}" for name in names if name.startswith(f"{self.day}=")]
+
+    def _live(self) -> list[str]:
+        """The date folders in use. A merge without a record is worked out from the steps before it."""
+        live, recent = [], []
         for load, merges in reversed(self._steps()):
             step = self._path(load, merges)
-            for name in filesystem.child_names(self.spark, step):
-                if name.startswith(f"{self.day}="):
-                    (superseded if name in merged_later else live).append(f"{step}/{name}")
-                    if merges:
-                        merged_later.add(name)
-        return live, superseded
+            recent.append((self._date_folders(step), merges))
+            if merges and filesystem.is_file(self.spark, f"{step}/_kept"):
+                kept = json.loads(filesystem.read_text(self.spark, f"{step}/_kept"))
+                live = [f"{self.folder}/{name}" for name in kept]
+                break
+        for written, merges in reversed(recent):
+            if merges:
+                live = _of_other_dates(live, written)
+            live += written
+        return live
 
     def _scan(self) -> DataFrame:
         if not (schema := self.schema()):
             raise LookupError(f"nothing has been loaded into {self.folder}")
-        live, _ = self._live_and_superseded()
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(
-            *map(filesystem.glob_escape, live)
+            *map(filesystem.glob_escape, self._live())
         )
 
     def _publish(self, rows: DataFrame, schema: StructType, load: int, merges: int) -> None:
         draft, step = f"{self.folder}/_draft-{uuid.uuid4().hex}", self._path(load, merges)
         rows.write.option("maxRecordsPerFile", 0).partitionBy(self.day).parquet(draft)
         filesystem.write_text(self.spark, f"{draft}/_schema", schema.json())
+        if merges:
+            kept = _of_other_dates(self._live(), self._date_folders(draft))
+            names = [folder.removeprefix(f"{self.folder}/") for folder in kept]
+            filesystem.write_text(self.spark, f"{draft}/_kept", json.dumps(names))
         filesystem.rename(self.spark, draft, step)
         self._written_here.add(step)

@@ -90,6 +90,33 @@ def test_release_spares_what_an_earlier_run_wrote(spark, table):
     assert later_run.read().count() == 10009
 
 
+def test_a_read_lists_no_step_before_the_last_merge(spark, table, monkeypatch):
+    table.merge_small_files()
+    table.append(numbers(spark, "2024-01-02"), 2)
+    table.merge_small_files()
+    table.append(numbers(spark, "2024-01-02"), 3)
+
+    listed, child_names = [], filesystem.child_names
+
+    def recording(spark, folder):
+        listed.append(Path(folder).name)
+        return child_names(spark, folder)
+
+    monkeypatch.setattr(filesystem, "child_names", recording)
+    rows = DatedLoads(spark, table.folder, "day").read()
+    assert [count for _, count in sorted(rows.groupBy("day").count().collect())] == [10000, 9, 3]
+    assert set(listed) == {"table", "load_step=000000002-0001", "load_step=000000003-0000"}
+
+
+def test_a_merge_without_a_record_of_kept_folders_is_read_alike(table):
+    snapshot = table.read()
+    table.merge_small_files()
+    (record,) = Path(urlparse(table.folder).path).glob("load_step=*/_kept")
+    record.unlink()
+    assert_same_rows(table.read(), snapshot)
+    assert len(table.superseded()) == 2
+
+
 def test_a_column_cannot_change_its_type(spark, table):
     with pytest.raises(TypeError, match="holds id as bigint"):
         table.append(numbers(spark, "2024-01-01").withColumn("id", F.lit("one")), 2)
