@@ -14,15 +14,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.aggregates import varies
 from cabstand.functions.encoding import is_finite
 from cabstand.functions.text import quoted
 from cabstand.functions.trips import record_number
 from cabstand.operators.frames import stack
+from cabstand.operators.joins import hinted_by_size
 from cabstand.operators.rules import Rule
 from cabstand.plans.fare_job import RAW_TRIPS, VALID_TRIPS
 from cabstand.plans.marts import CORE_MARTS
 from cabstand.runtime.scratch import store
 from cabstand.runtime.session import side_by_side
+from cabstand.runtime.sizing import bounded_tasks
 from cabstand.sources.catalog import Table
 from cabstand.sources.warehouse import Warehouse
 from cabstand.trips.validation import valid_trips
@@ -30,51 +33,107 @@ from cabstand.trips.validation import valid_trips
 DIFFERENCES = Table("dry_run_differences", "The key of each row that the trial rules add, remove or change")
 TOLERANCE = 1e-9
 _COUNTS = ("added_rows", "removed_rows", "changed_rows", "unchanged_rows")
+_COPIES = "_copies"
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def run(live: Warehouse, trial: Warehouse, rules: Sequence[Rule]) -> DataFrame:
     """Build the trial's tables, store the differing rows there, and count them per table and pickup date.
 
     Trips match by ``trip_id``, copy for copy, or without that column by all their values. A mart's rows
-    match by its key. Null matches null, and doubles count as equal within :data:`TOLERANCE`.
+    match by its key. Null matches null, and doubles count as equal within :data:`TOLERANCE`. Two matched
+    trips are compared column by column only if the 64-bit hashes of their values differ.
     """
     if trial.root == live.root or trial.name_of(VALID_TRIPS) == live.name_of(VALID_TRIPS):
         raise ValueError("a dry run needs a namespace and a folder of its own")
-    trips = trial.replace(VALID_TRIPS, valid_trips(live.read(RAW_TRIPS), rules))
-    side_by_side(trial.spark, [partial(mart.rebuild, trial, trips) for mart in CORE_MARTS])
-
-    keys = {VALID_TRIPS: record_number(trips) or trips.columns}
-    keys |= {mart.table: mart.key for mart in CORE_MARTS}
-    compared = (
-        _compare(live.read(table), trial.read(table), key).select(F.lit(table.name).alias("dataset"), "*")
-        for table, key in keys.items()
-    )
-    outcomes = store(stack(compared), "dry-run")
+    spark = trial.spark
+    # The trial's trips are read only a few times, so larger files would not repay a shuffle.
+    with bounded_tasks(spark, live.folder(RAW_TRIPS)):
+        trips = trial.replace(VALID_TRIPS, valid_trips(live.read(RAW_TRIPS), rules), shuffle=False)
+    side_by_side(spark, [partial(mart.rebuild, trial, trips) for mart in CORE_MARTS])
+
+    with bounded_tasks(spark, live.folder(VALID_TRIPS), trial.folder(VALID_TRIPS)):
+        key = list(dict.fromkeys(["pickup_date", *(record_number(trips) or trips.columns)]))
+        compared = {VALID_TRIPS.name: _compare_trips(live.read(VALID_TRIPS), trips, key)}
+        for mart in CORE_MARTS:
+            sides = (build.read(mart.table).withColumn(_COPIES, F.lit(1)) for build in (live, trial))
+            compared[mart.name] = _compare(*sides, ["pickup_date", *mart.key])
+        named = (rows.select(F.lit(name).alias("dataset"), "*") for name, rows in compared.items())
+        outcomes = store(stack(named), "dry-run")
     trial.replace(DIFFERENCES, outcomes.where(F.col("row_key").isNotNull()).drop("unchanged_rows"))
     return outcomes.groupBy("dataset", "pickup_date").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
+def _compare_trips(live: DataFrame, trial: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like :func:`_compare`, for wide rows that repeat and mostly agree. Few of them travel whole."""
+    tally = store(_tally(live, trial, key), "dry-run")
+    before, after = F.col("before"), F.col("after")
+    matched = F.least(before, after)
+    counts = (after - matched, before - matched, F.lit(0), matched)
+    settled = tally.where(~F.col("varies")).select(
+        "pickup_date",
+        F.to_json("key", _WITH_NULLS).alias("row_key"),
+        F.lit("").alias("differing_columns"),
+        *(count.alias(name) for name, count in zip(_COUNTS, counts, strict=True)),
+    )
+    varying = tally.where("varies").select(F.col("key").alias("_key"))
+    if varying.isEmpty():
+        return settled
+    varying = hinted_by_size(varying)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        whole = rows.join(varying, F.struct(*map(quoted, key)) == F.col("_key"), "left_semi")
+        return whole.groupBy(*map(quoted, live.columns)).agg(F.count("*").alias(_COPIES))
+
+    return settled.unionByName(_compare(counted(live), counted(trial), key))
+
+
+def _tally(live: DataFrame, trial: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows ``before`` and ``after`` of each ``key``, and whether a hash of their values ``varies``.
+
+    The keys on which both builds agree are added up per date, under a null key.
+    """
+    key_columns = [F.col(quoted(name)) for name in key]
+    values = [F.col(quoted(name)) for name in live.columns if name not in key]
+    # The hash skips nulls, and on its own would miss a value that moved to the next column.
+    digest = F.xxhash64("pickup_date", *(part for value in values for part in (value.isNull(), value)))
+    both = stack(
+        rows.select(*key_columns, digest.alias("_digest"), F.lit(is_live).alias("_live"))
+        for rows, is_live in ((live, True), (trial, False))
+    )
+    per_key = both.groupBy(*key_columns).agg(
+        F.count_if("_live").alias("_before"),
+        F.count_if(~F.col("_live")).alias("_after"),
+        varies(F.col("_digest")).alias("_varies"),
+    )
+    own_key = F.when(F.col("_varies") | (F.col("_before") != F.col("_after")), F.struct(*key_columns))
+    return per_key.groupBy("pickup_date", own_key.alias("key"), F.col("_varies").alias("varies")).agg(
+        F.sum("_before").alias("before"), F.sum("_after").alias("after")
+    )
+
+
 def _compare(live: DataFrame, trial: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A row for each key that differs, with its ``row_key`` as JSON, and one per date for all others."""
-    key = list(dict.fromkeys(["pickup_date", *key]))
-    values = [(name, kind) for name, kind in live.dtypes if name not in key]
+    """A row for each key that differs, with its ``row_key`` as JSON, and one per date for all others.
+
+    Both sides hold each different row once, with the number of its ``_copies``.
+    """
+    values = [(name, kind) for name, kind in live.dtypes if name not in (*key, _COPIES)]
 
-    def different_rows(rows: DataFrame, side: str) -> DataFrame:
-        counted = rows.groupBy(*map(quoted, live.columns)).agg(F.count("*").alias("_copies"))
-        content = F.struct("_copies", *(quoted(name) for name, _ in values))
-        return counted.select(F.struct(*map(quoted, key)).alias("key"), content.alias(side))
+    def keyed(rows: DataFrame, side: str) -> DataFrame:
+        content = F.struct(_COPIES, *(quoted(name) for name, _ in values))
+        return rows.select(F.struct(*map(quoted, key)).alias("key"), content.alias(side))
 
     old, new = F.col("old"), F.col("new")
-    before, after = (F.coalesce(side["_copies"], F.lit(0)) for side in (old, new))
+    before, after = (F.coalesce(side[_COPIES], F.lit(0)) for side in (old, new))
     matched = F.least(before, after)
     unequal = (F.when((matched > 0) & ~_equal(old[name], new[name], kind), name) for name, kind in values)
     differing = F.col("differing_columns")
     changed = F.when(differing != "", matched).otherwise(0)
     counts = (after - matched, before - matched, changed, matched - changed)
-    row_key = F.when((before != after) | (differing != ""), F.to_json("key", {"ignoreNullFields": "false"}))
+    row_key = F.when((before != after) | (differing != ""), F.to_json("key", _WITH_NULLS))
     return (
-        different_rows(live, "old")
-        .join(different_rows(trial, "new"), "key", "full")
+        keyed(live, "old")
+        .join(keyed(trial, "new"), "key", "full")
         .withColumn("differing_columns", F.concat_ws(",", *unequal))
         .groupBy("key.pickup_date", row_key.alias("row_key"), differing)
         .agg(*(F.sum(count).alias(name) for name, count in zip(_COUNTS, counts, strict=True)))

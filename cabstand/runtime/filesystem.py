@@ -84,3 +84,10 @@ def glob_escape(text: str) -> str:
 def glob_matches(spark: SparkSession, glob: str) -> bool:
     file_system, handle = _resolve(spark, glob)
     return bool(file_system.globStatus(handle))
+
+
+def glob_bytes(spark: SparkSession, glob: str) -> int:
+    """The size of the files and whole folders that a glob matches."""
+    file_system, handle = _resolve(spark, glob)
+    matches = file_system.globStatus(handle) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,6 +31,23 @@ def build_session(app_name: str = "cabstand") -> SparkSession:
     return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings within a block. Steps beside it see them too, so none may affect results."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    changed = {key: value for key, value in before.items() if value != str(settings[key])}
+    try:
+        for key in changed:
+            spark.conf.set(key, str(settings[key]))
+        yield
+    finally:
+        for key, value in changed.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run steps that do not depend on each other at the same time, and return their results.
 

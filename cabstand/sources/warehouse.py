@@ -25,6 +25,7 @@ from cabstand.operators.keys import require_key
 from cabstand.runtime import filesystem
 from cabstand.runtime.progress import run_counting
 from cabstand.runtime.scratch import scratch_folder
+from cabstand.runtime.sizing import task_limit
 from cabstand.sources.catalog import Table, register
 from cabstand.sources.files import batch_limit
 from cabstand.sources.table_folders import TableFolders, Version
@@ -41,6 +42,11 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by)
 
 
+def _file_options(spark: SparkSession) -> dict[str, str]:
+    """A scan cannot split a row group, so none may be larger than what one task should take."""
+    return {"parquet.block.size": str(task_limit(spark))}
+
+
 def stream_writer(rows: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
     """A writer that runs at an interval such as ``"15 minutes"``, or else catches up and stops."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -86,10 +92,14 @@ class Warehouse:
         options = {} if in_one_batch else batch_limit(self.spark)
         return self.spark.readStream.options(**options).table(self.name_of(table)).selectExpr(*columns)
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store the rows in place of the table's content, and return them as read back."""
+    def replace(self, table: Table, rows: DataFrame, *, shuffle: bool = True) -> DataFrame:
+        """Store the rows in place of the table's content, and return them as read back.
+
+        Without ``shuffle``, each task writes a file to every partition that it has rows of.
+        """
         version = self._folders(table).unused(rows.schema)
-        _laid_out(table, rows).write.partitionBy(*table.partition_by).parquet(version.folder)
+        writer = (_laid_out(table, rows) if shuffle else rows).write.options(**_file_options(self.spark))
+        writer.partitionBy(*table.partition_by).parquet(version.folder)
         if table.key:
             require_key(self.spark.read.schema(rows.schema).parquet(version.folder), table.key)
         self._folders(table).publish(version)
@@ -122,7 +132,7 @@ class Warehouse:
         """Start to append a stream to a table. Each batch lands exactly once, across restarts."""
         folder = self.ensure(table, rows.schema).folder
         writer = stream_writer(_laid_out(table, rows), self.checkpoint(table.name, table, *sources), every)
-        return writer.format("parquet").partitionBy(*table.partition_by).start(folder)
+        return writer.start(folder, "parquet", partitionBy=table.partition_by, **_file_options(self.spark))
 
     def catch_up(self, table: Table, rows: DataFrame, *sources: Table) -> int:
         """Append all that a stream has to offer now, and return the number of rows written."""
@@ -140,7 +150,7 @@ class Warehouse:
         load, draft = f"{folder}/load-{number:09d}", f"{folder}/_draft-{uuid.uuid4().hex}"
         if filesystem.is_folder(self.spark, load):
             return 0
-        rows.write.parquet(draft)
+        rows.write.options(**_file_options(self.spark)).parquet(draft)
         filesystem.rename(self.spark, draft, load)
         return self.spark.read.schema(rows.schema).parquet(load).count()
 
@@ -174,6 +184,10 @@ class Warehouse:
         """Names the table's current folder. It changes when the table is replaced or reset."""
         return (self._folders(table).live() or self._live(table)).name
 
+    def folder(self, table: Table) -> str:
+        """Where the table's current files are."""
+        return self._live(table).folder
+
     def checkpoint(self, stream: str, *tables: Table) -> str:
         """Where a stream keeps its progress. Resetting any of the tables makes it start over."""
         return f"{self.root}/_checkpoints/{stream}/{'-'.join(map(self.version, tables))}"

@@ -92,6 +92,20 @@ def plans_run() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The names of the columns that each shuffle in the frame's plan carries."""
+
+    def below(node) -> Iterator[set[str]]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that the last digits of a double cannot reorder rows."""
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]

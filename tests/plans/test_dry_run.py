@@ -6,14 +6,15 @@ from collections import Counter, defaultdict
 from itertools import zip_longest
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cabstand.defaults import RULE_CHANGES
 from cabstand.plans import dry_run, fare_job, queries
 from cabstand.plans.marts import ROUTES, TIME_PATTERNS, ZONE_HOURS
 from cabstand.sources.warehouse import Warehouse
-from cabstand.trips.validation import TRIP_RULES, rules_with
-from tests.comparing import DEFINITIONS, run_sql
-from tests.made_up import land, trip
+from cabstand.trips.validation import TRIP_RULES, rules_with, valid_trips
+from tests.comparing import DEFINITIONS, run_sql, shuffled_columns
+from tests.made_up import frame, land, trip
 from tests.stopping import folder_of
 
 COUNTS = ("added_rows", "removed_rows", "changed_rows", "unchanged_rows")
@@ -69,3 +70,34 @@ def test_differences_are_stored_apart_and_the_live_files_stay_as_they_are(spark,
     assert {path: path.stat().st_mtime_ns for path in folder_of(warehouse).rglob("*")} == files
     with pytest.raises(ValueError, match="of its own"):
         dry_run.run(warehouse, warehouse, TRIP_RULES)
+
+
+def test_trips_that_stay_appear_or_vanish_are_never_shuffled_whole(spark, warehouse, monkeypatch, tmp_path):
+    land(tmp_path, [trip(), trip(passenger_count=7), trip(trip_distance=0.05)])
+    fare_job.update_marts(warehouse, str(tmp_path))
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path):
+        shuffles.extend(shuffled_columns(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    dry_run.run(warehouse, Warehouse.scratch(spark), rules_with(RULE_CHANGES))
+    assert ["fare_amount" in columns for columns in shuffles if "trip_id" in columns] == [False]
+
+
+def test_trips_whose_values_differ_are_compared_column_by_column(spark, warehouse, tmp_path):
+    moved, close, repeated = trip(extra=None, tip_amount=2.0), trip(), trip()
+    land(tmp_path, [moved, moved, close, repeated])
+    fare_job.update_marts(warehouse, str(tmp_path))
+    live = [{**moved, "extra": 2.0, "tip_amount": None}, {**close, "fare_amount": 10 + 1e-12}]
+    warehouse.replace(fare_job.VALID_TRIPS, valid_trips(frame(spark, live + [repeated] * 3)))
+
+    trial, of_trips = Warehouse.scratch(spark), f"dataset = '{fare_job.VALID_TRIPS.name}'"
+    report = dry_run.run(warehouse, trial, TRIP_RULES).where(of_trips)
+    assert report.select(*COUNTS).collect() == [(1, 2, 1, 2)]
+    stored = trial.read(dry_run.DIFFERENCES).where(of_trips).collect()
+    assert sorted((json.loads(row.row_key)["trip_id"], row.differing_columns) for row in stored) == [
+        (moved["trip_id"], "extra,tip_amount"),
+        (repeated["trip_id"], ""),
+    ]
