@@ -22,6 +22,7 @@ from cabstand.operators.rules import WatchedRows
 from cabstand.runlog import quality_log
 from cabstand.runlog.recorder import RunRecorder
 from cabstand.runtime.scratch import materialize
+from cabstand.runtime.sizing import bounded_tasks
 from cabstand.sources.catalog import Table
 from cabstand.sources.layouts import read_matching
 from cabstand.sources.warehouse import Warehouse
@@ -63,7 +64,9 @@ def load_files(warehouse: Warehouse, folder: str, pattern: str = YEAR_FILES) ->
 def store_clean_trips(warehouse: Warehouse) -> DataFrame:
     """Clean the stored raw trips, and log how the result fares under the warn rules."""
     watched = WatchedRows(cleaning.clean(warehouse.read(YEAR_TRIPS)), cleaning.DEMAND_RULES)
-    stored = warehouse.replace(CLEAN_TRIPS, watched.rows)
+    # To find repeats, each task sorts its whole records, on both sides of the shuffle.
+    with bounded_tasks(warehouse.spark, warehouse.folder(YEAR_TRIPS)):
+        stored = warehouse.replace(CLEAN_TRIPS, watched.rows)
     load_id = quality_log.load_of(warehouse, CLEAN_TRIPS)
     quality_log.record(warehouse, CLEAN_TRIPS.name, watched.report(), load_id)
     return stored

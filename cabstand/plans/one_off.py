@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.models.dataset import read_model_rows
 from cabstand.plans import demand_job, fare_job
+from cabstand.runtime.sizing import bounded_tasks
 from cabstand.sources.catalog import Table
 from cabstand.sources.datasets import trips_path
 from cabstand.sources.warehouse import Warehouse
@@ -46,9 +47,11 @@ def with_year_trips(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def with_clean_trips(spark: SparkSession, data_dir: str) -> Warehouse:
-    return _holding(demand_job.CLEAN_TRIPS, cleaning.read_clean_trips(spark, data_dir))
+    with bounded_tasks(spark, trips_path(data_dir)):
+        return _holding(demand_job.CLEAN_TRIPS, cleaning.read_clean_trips(spark, data_dir))
 
 
 def with_hourly_demand(spark: SparkSession, data_dir: str) -> Warehouse:
     hourly = cleaning.demand_per_hour(cleaning.read_clean_trips(spark, data_dir))
-    return _holding(demand_job.HOURLY_DEMAND, hourly)
+    with bounded_tasks(spark, trips_path(data_dir)):
+        return _holding(demand_job.HOURLY_DEMAND, hourly)

@@ -1,12 +1,13 @@
 """The demand job across reruns and stops, and its feature table."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from cabstand.plans import demand_job, queries
 from cabstand.plans.demand_job import HOURLY_DEMAND, ZONE_FEATURES
 from cabstand.runlog import quality_log
+from cabstand.runtime.sizing import TASK_LIMIT_SETTING
 from cabstand.trips.cleaning import clean, demand_per_hour
 from tests.comparing import assert_same_rows, defined
 from tests.made_up import as_arrow, frame, land, trip
@@ -78,3 +79,26 @@ def test_applying_an_update_twice_changes_no_feature(spark, warehouse):
 
     assert update() == [(1.0, 11, "kept"), (2.0, 20, "updated"), (3.0, 20, "inserted")]
     assert update() == [(1.0, 11, "kept"), (2.0, 20, "updated"), (3.0, 20, "updated")]
+
+
+def test_more_trips_are_cleaned_by_more_tasks_not_by_larger_ones(spark, configure, warehouse):
+    configure(TASK_LIMIT_SETTING, 16_000)
+    configure("spark.sql.shuffle.partitions", 1)
+    configure("spark.sql.files.minPartitionNum", 1)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    records = [trip(datetime(2024, 1, 1) + timedelta(seconds=n * n % 999_983)) for n in range(10_000)]
+    warehouse.replace(demand_job.YEAR_TRIPS, frame(spark, records).coalesce(1))
+    settings, read = spark.conf.getAll, warehouse.read
+
+    def read_with_task(table):
+        rows = read(table)
+        return rows.withColumn("read_by", F.spark_partition_id()) if table == demand_job.YEAR_TRIPS else rows
+
+    warehouse.read = read_with_task
+    stored = demand_job.store_clean_trips(warehouse)
+    for task in (F.col("read_by"), F.input_file_name()):
+        shares = [rows for _, rows in stored.groupBy(task).count().collect()]
+        assert sum(shares) == len(records)
+        assert max(shares) < len(records) / 2
+    assert spark.conf.getAll == settings
