@@ -23,7 +23,7 @@ from cabstand.functions.trips import PICKUP
 from cabstand.models import dataset, evaluation, registry, scoring
 from cabstand.models.formula import CURRENT_VERSION, CURRENT_WEIGHTS, Weights
 from cabstand.operators.frames import stack
-from cabstand.operators.rules import Rule, enforce, rule_report
+from cabstand.operators.rules import Rule, rule_report
 from cabstand.plans.marts import CORE_MARTS, ROUTES, TIME_PATTERNS, ZONE_HOURS, Mart
 from cabstand.runlog import quality_log
 from cabstand.runlog.recorder import RunRecorder
@@ -34,7 +34,7 @@ from cabstand.sources.files import TRIP_COLUMNS, stream_paths
 from cabstand.sources.layouts import read_conformed
 from cabstand.sources.warehouse import Warehouse, stream_writer
 from cabstand.streaming.sinks import touched_dates
-from cabstand.trips.validation import TRIP_RULES, checked_trips
+from cabstand.trips.validation import TRIP_RULES, checked_trips, valid_trips_by_date
 
 RAW_TRIPS = Table("bronze_taxi_trips", "Trip records as they landed, each file once", in_loads=True)
 VALID_TRIPS = Table(
@@ -147,7 +147,8 @@ def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> list[s
     The counts have a stream of their own. Metrics observed on the appending stream would be lost
     if the job stopped between its commit and the log's.
     """
-    checked = checked_trips(warehouse.read_stream(RAW_TRIPS))
+    raw = warehouse.read_stream(RAW_TRIPS)
+    checked = checked_trips(raw)
     warehouse.ensure(VALID_TRIPS, checked.schema)
     # One boolean per rule is all that the counting stream needs, which prunes its scan.
     verdicts = checked.select(*((~rule.failed).alias(f"rule_{i}") for i, rule in enumerate(rules)))
@@ -163,7 +164,7 @@ def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> list[s
         writer.foreachBatch(log_counts).start().awaitTermination()
 
     def append() -> None:
-        warehouse.catch_up(VALID_TRIPS, enforce(checked, rules))
+        warehouse.catch_up(VALID_TRIPS, valid_trips_by_date(raw, rules), shuffle=False)
 
     side_by_side(warehouse.spark, [append, count])
     return load_ids

@@ -43,8 +43,13 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _file_options(spark: SparkSession) -> dict[str, str]:
-    """A scan cannot split a row group, so none may be larger than what one task should take."""
-    return {"parquet.block.size": str(task_limit(spark))}
+    """How a table's files are written: with Zstandard, unless the session names a codec."""
+    return {
+        "compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd",
+        "parquet.compression.codec.zstd.level": spark.conf.get("parquet.compression.codec.zstd.level", "1"),
+        # A scan cannot split a row group, so none may be larger than what one task should take.
+        "parquet.block.size": str(task_limit(spark)),
+    }
 
 
 def stream_writer(rows: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
@@ -127,16 +132,17 @@ class Warehouse:
         writer.insertInto(self.name_of(table), overwrite=True)
 
     def append_stream(
-        self, table: Table, rows: DataFrame, *sources: Table, every: str | None = None
+        self, table: Table, rows: DataFrame, *sources: Table, every: str | None = None, shuffle: bool = True
     ) -> StreamingQuery:
         """Start to append a stream to a table. Each batch lands exactly once, across restarts."""
         folder = self.ensure(table, rows.schema).folder
-        writer = stream_writer(_laid_out(table, rows), self.checkpoint(table.name, table, *sources), every)
+        rows = _laid_out(table, rows) if shuffle else rows
+        writer = stream_writer(rows, self.checkpoint(table.name, table, *sources), every)
         return writer.start(folder, "parquet", partitionBy=table.partition_by, **_file_options(self.spark))
 
-    def catch_up(self, table: Table, rows: DataFrame, *sources: Table) -> int:
+    def catch_up(self, table: Table, rows: DataFrame, *sources: Table, shuffle: bool = True) -> int:
         """Append all that a stream has to offer now, and return the number of rows written."""
-        return run_counting(rows, lambda counted: self.append_stream(table, counted, *sources))
+        return run_counting(rows, lambda counted: self.append_stream(table, counted, *sources, shuffle=shuffle))
 
     def append_load(self, table: Table, rows: DataFrame, number: int) -> int:
         """Add a numbered load, which appears whole or not at all, and return the number of rows written.

@@ -1,6 +1,6 @@
 """The fare job's view of a trip: which records are valid, and the columns derived for them.
 
-Everything here works row by row, so it serves batches and streams alike and never shuffles.
+Everything here works row by row, so it serves batches and streams alike and needs no shuffle.
 Repeated records are all kept. The demand job cleans differently, see :mod:`cabstand.trips.cleaning`.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions import trips as trip
+from cabstand.functions.text import quoted
 from cabstand.functions.trips import DROPOFF, PICKUP
 from cabstand.operators.rules import DROP, WARN, Rule, any_failed, enforce, with_action
 from cabstand.sources.datasets import read_trips
@@ -80,6 +81,17 @@ def valid_trips(raw: DataFrame, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame
     return enforce(checked_trips(raw), rules)
 
 
+def valid_trips_by_date(raw: DataFrame, rules: Sequence[Rule] = TRIP_RULES) -> DataFrame:
+    """The :func:`valid_trips`, with each date's brought together to be stored. A very full date is split.
+
+    Only the records' own columns travel, and the others are derived where they arrive.
+    """
+    valid = valid_trips(raw, rules)
+    own = [name for name in valid.columns if name in {*raw.columns, "pickup_date"}]
+    gathered = valid.select(*map(quoted, own)).hint("rebalance", "pickup_date")
+    return with_trip_columns(gathered).select(*map(quoted, valid.columns))
+
+
 def read_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid trips of a data folder, straight from the raw records."""
     return valid_trips(read_trips(spark, data_dir))

@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import replace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from cabstand.runlog.recorder import RUN_EVENTS
 from cabstand.sources.files import BATCH_LIMIT_SETTING
 from cabstand.sources.inventory import storage_use
 from cabstand.sources.warehouse import Warehouse
-from cabstand.trips.validation import TRIP_RULES, checked_trips, valid_trips
-from tests.comparing import assert_same_rows, defined, physical_plan
+from cabstand.trips.validation import TRIP_RULES, checked_trips, valid_trips, valid_trips_by_date
+from tests.comparing import assert_same_rows, defined, physical_plan, shuffled_columns
 from tests.made_up import as_arrow, frame, land, trip
 from tests.stopping import folder_of, forget_last_commits, stopped
 
@@ -123,6 +124,25 @@ def test_a_full_refresh_leaves_nothing_of_the_old_rules_even_if_it_is_stopped(wa
     assert_equal_to_a_batch_build(warehouse, FIRST_LOAD + SECOND_LOAD)
 
 
+def test_derived_columns_do_not_travel_when_trips_are_laid_out_by_date(spark):
+    raw = frame(spark, FIRST_LOAD + SECOND_LOAD)
+    rules = [*TRIP_RULES, replace(TRIP_RULES[0], name="by_day", condition="time_of_day != 'night'")]
+    assert shuffled_columns(valid_trips_by_date(raw, rules)) == [{*raw.columns, "pickup_date"}]
+    assert_same_rows(valid_trips_by_date(raw, rules), valid_trips(raw, rules))
+
+
+@pytest.mark.parametrize(("named", "used"), [(None, "ZSTD"), ("gzip", "GZIP")])
+def test_tables_take_zstandard_unless_a_codec_is_named(configure, warehouse, tmp_path, named, used):
+    if named:
+        configure("spark.sql.parquet.compression.codec", named)
+    land(tmp_path, FIRST_LOAD)
+    fare_job.ingest(warehouse, str(tmp_path))
+    fare_job.validate(warehouse)
+    for table in (RAW_TRIPS, VALID_TRIPS):
+        files = (folder_of(warehouse) / table.name).rglob("*.parquet")
+        assert {pq.read_metadata(path).row_group(0).column(0).compression for path in files} == {used}
+
+
 def test_each_file_is_ingested_once_however_old_it_looks(warehouse, tmp_path):
     assert fare_job.ingest(warehouse, str(tmp_path)) == 0
     land(tmp_path, FIRST_LOAD)
