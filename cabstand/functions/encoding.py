@@ -6,7 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, NumericType
+
+_INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}
 
 
 def one_hot(value: Column, prefix: str, levels: Mapping[str, Sequence]) -> dict[str, Column]:
@@ -29,7 +31,12 @@ def is_finite(value: Column) -> Column:
 
 def exact_cast(value: Column, source: DataType, target: DataType) -> Column:
     """A cast that gives null where an integer type would have to cut or wrap the value."""
-    converted = value.try_cast(target)
+    castable = value
+    if isinstance(source, NumericType) and isinstance(target, IntegralType):
+        # try_cast raises and catches an error for each NaN or overflow, which costs more than many rows.
+        limit = 2.0 ** (_INTEGER_BITS[target.simpleString()] - 1)
+        castable = F.when(F.abs(value.cast("double")) <= limit, value)
+    converted = castable.try_cast(target)
     if isinstance(source, FractionalType) and isinstance(target, IntegralType):
         # 2**63 casts to the largest bigint, which then compares equal to it as a double.
         return F.when((converted == value) & (value < 2.0**63), converted)

@@ -58,7 +58,8 @@ def repeatable_sample(rows: DataFrame, size: int) -> DataFrame:
 
     Each task keeps only its own best rows, so nothing is sorted as a whole.
     """
-    return rows.orderBy(record_number(rows) or F.xxhash64(*rows.columns)).limit(size)
+    # Without the coalesce, Spark moves a later projection below the limit, and then sorts all rows.
+    return rows.orderBy(record_number(rows) or F.xxhash64(*rows.columns)).limit(size).coalesce(1)
 
 
 def prediction_sample(rows: DataFrame, size: int, weights: Weights = CURRENT_WEIGHTS) -> DataFrame:

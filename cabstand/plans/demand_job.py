@@ -22,8 +22,9 @@ from cabstand.operators.rules import WatchedRows
 from cabstand.runlog import quality_log
 from cabstand.runlog.recorder import RunRecorder
 from cabstand.runtime.scratch import materialize
-from cabstand.runtime.sizing import bounded_tasks
+from cabstand.runtime.sizing import bounded_tasks, even_tasks
 from cabstand.sources.catalog import Table
+from cabstand.sources.files import matching_globs
 from cabstand.sources.layouts import read_matching
 from cabstand.sources.warehouse import Warehouse
 from cabstand.trips import cleaning
@@ -58,7 +59,8 @@ def run(
 
 def load_files(warehouse: Warehouse, folder: str, pattern: str = YEAR_FILES) -> DataFrame:
     """Store the rows of the matching files. The name alone decides, not the dates inside."""
-    return warehouse.replace(YEAR_TRIPS, read_matching(warehouse.spark, folder, pattern))
+    with even_tasks(warehouse.spark, *matching_globs(warehouse.spark, folder, pattern)):
+        return warehouse.replace(YEAR_TRIPS, read_matching(warehouse.spark, folder, pattern))
 
 
 def store_clean_trips(warehouse: Warehouse) -> DataFrame:

@@ -29,6 +29,7 @@ from cabstand.runlog import quality_log
 from cabstand.runlog.recorder import RunRecorder
 from cabstand.runtime.filesystem import glob_escape
 from cabstand.runtime.session import side_by_side
+from cabstand.runtime.sizing import even_tasks
 from cabstand.sources.catalog import Table
 from cabstand.sources.files import TRIP_COLUMNS, stream_paths
 from cabstand.sources.layouts import read_conformed
@@ -68,12 +69,13 @@ def run(
     Other ``rules`` only apply to new files, unless the run is a full refresh. Other ``weights`` apply
     to the metrics and the predictions at once, and are registered as ``model_version``.
     """
+    spark = warehouse.spark
     with RunRecorder(warehouse, "fare", full_refresh) as log:
         if full_refresh:
             start_over(warehouse)
         with log.flow(RAW_TRIPS):
             log.wrote(RAW_TRIPS, ingest(warehouse, source))
-        with log.flow(VALID_TRIPS, inputs=[RAW_TRIPS]):
+        with log.flow(VALID_TRIPS, inputs=[RAW_TRIPS]), even_tasks(spark, warehouse.folder(RAW_TRIPS)):
             for load_id in validate(warehouse, rules):
                 log.checked(VALID_TRIPS, quality_log.recorded(warehouse, load_id))
 
@@ -90,7 +92,8 @@ def run(
             log.rebuild(MODEL_ENTRY, partial(store_entry, version=model_version), MODEL_METRICS)
             log.rebuild(PREDICTIONS, partial(store_predictions, weights=weights), MODEL_ROWS)
 
-        side_by_side(warehouse.spark, [marts, model])
+        with even_tasks(spark, warehouse.folder(VALID_TRIPS)):
+            side_by_side(spark, [marts, model])
 
 
 def update_marts(
@@ -129,7 +132,9 @@ def ingest(warehouse: Warehouse, source: str) -> int:
     def load(batch: DataFrame, batch_id: int) -> None:
         if paths := sorted(glob_escape(path) for (path,) in batch.collect()):
             stored = warehouse.read(RAW_TRIPS).schema if warehouse.exists(RAW_TRIPS) else ()
-            written.append(warehouse.append_load(RAW_TRIPS, read_conformed(spark, paths, stored), batch_id))
+            rows = read_conformed(spark, paths, stored)
+            with even_tasks(spark, *paths):
+                written.append(warehouse.append_load(RAW_TRIPS, rows, batch_id))
 
     landed = stream_paths(spark, source)
     if not warehouse.exists(RAW_TRIPS):
@@ -147,7 +152,7 @@ def validate(warehouse: Warehouse, rules: Sequence[Rule] = TRIP_RULES) -> list[s
     The counts have a stream of their own. Metrics observed on the appending stream would be lost
     if the job stopped between its commit and the log's.
     """
-    raw = warehouse.read_stream(RAW_TRIPS)
+    raw = warehouse.read_stream(RAW_TRIPS, unsorted=True)
     checked = checked_trips(raw)
     warehouse.ensure(VALID_TRIPS, checked.schema)
     # One boolean per rule is all that the counting stream needs, which prunes its scan.

@@ -48,6 +48,19 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def unless_set(spark: SparkSession, defaults: Mapping[str, object]) -> dict[str, object]:
+    """Those of some settings for which the session has no value of its own."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
+def own_session(spark: SparkSession, defaults: Mapping[str, object]) -> SparkSession:
+    """A copy of the session, with its settings, views and functions, and defaults that no other step sees."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in unless_set(spark, defaults).items():
+        session.conf.set(key, str(value))
+    return session
+
+
 def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run steps that do not depend on each other at the same time, and return their results.
 

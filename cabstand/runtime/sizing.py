@@ -1,19 +1,21 @@
-"""Keeping what one task holds in memory the same, however large the input is."""
+"""Sizing tasks, so that none holds more in memory as the input grows, and no core waits long for another."""
 
 from __future__ import annotations
 
 import math
 from contextlib import AbstractContextManager
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
 from cabstand.runtime import filesystem
-from cabstand.runtime.session import with_settings
+from cabstand.runtime.session import unless_set, with_settings
 
 TASK_LIMIT_SETTING = "spark.cabstand.maxTaskBytes"
 DEFAULT_TASK_LIMIT = 16 * 1024 * 1024
 
 _PARTITIONS_BEFORE_MERGING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_TASKS_PER_CORE = 4
 
 
 def task_limit(spark: SparkSession) -> int:
@@ -21,6 +23,18 @@ def task_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_LIMIT_SETTING, str(DEFAULT_TASK_LIMIT)))
 
 
+def even_tasks(spark: SparkSession, *inputs: str) -> AbstractContextManager[None]:
+    """A block in which scans have several tasks per core, if some paths hold a :func:`task_limit` for each.
+
+    Spark aims at one. Files seldom divide evenly, and most cores then wait for a few tasks of full length.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    enough = cores * task_limit(spark)
+    sizes = accumulate(filesystem.glob_bytes(spark, path) for path in inputs)
+    settings = unless_set(spark, {"spark.sql.files.minPartitionNum": _TASKS_PER_CORE * cores})
+    return with_settings(spark, settings if any(size >= enough for size in sizes) else {})
+
+
 def bounded_tasks(spark: SparkSession, *inputs: str) -> AbstractContextManager[None]:
     """A block for actions that sort or group all the rows under some paths.
 

@@ -1,12 +1,14 @@
-"""Reading Parquet files that land in a folder, all at once or as they come."""
+"""Reading Parquet files that land in a folder, all at once or as they come, and how to write them."""
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
+from cabstand.functions.trips import DROPOFF, PICKUP
 from cabstand.runtime import filesystem
+from cabstand.runtime.sizing import task_limit
 
 BATCH_LIMIT_SETTING = "spark.cabstand.maxBatchBytes"
 DEFAULT_BATCH_LIMIT = 1024**4
@@ -21,6 +23,30 @@ TRIP_COLUMNS = """
     congestion_surcharge double, airport_fee double, total_amount double,
     source_file string, arrived_at timestamp_ntz
 """
+# These repeat too seldom for a dictionary, which Parquet would fill and give up in each row group.
+_WITHOUT_DICTIONARY = ("trip_id", PICKUP, DROPOFF, "speed_mph")
+
+
+def file_options(rows: DataFrame) -> dict[str, str]:
+    """How the rows are written as Parquet. A codec or encoding that the session names is used instead."""
+    spark = rows.sparkSession
+    # Amounts and labels span their range in nearly every page, so their bounds let a scan skip little.
+    unordered = (field.name for field in rows.schema if isinstance(field.dataType, DoubleType | StringType))
+    encoding = {
+        "parquet.compression.codec.zstd.level": "1",
+        # This version stores numbers and times as differences.
+        "parquet.writer.version": "v2",
+        "parquet.size.statistics.enabled": "false",
+        **{f"parquet.column.statistics.enabled#{name}": "false" for name in unordered},
+        **{f"parquet.enable.dictionary#{name}": "false" for name in _WITHOUT_DICTIONARY},
+    }
+    named = {key: spark.conf.get(key, None) for key in {option.partition("#")[0] for option in encoding}}
+    return {
+        "compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd",
+        # A scan cannot split a row group, so none may be larger than what one task should take.
+        "parquet.block.size": str(task_limit(spark)),
+        **{option: named[option.partition("#")[0]] or value for option, value in encoding.items()},
+    }
 
 
 def landed_schema(spark: SparkSession, source: str) -> StructType:

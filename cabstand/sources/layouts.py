@@ -8,7 +8,8 @@ then brought to the declared types and put together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,11 +21,13 @@ from cabstand.functions.encoding import exact_cast
 from cabstand.functions.text import quoted
 from cabstand.operators.frames import small_frame, stack
 from cabstand.runtime.filesystem import glob_escape
+from cabstand.runtime.session import side_by_side
 from cabstand.sources.catalog import Table
 from cabstand.sources.files import TRIP_COLUMNS, matching_globs
 
 ALL_LAYOUTS = Table("bronze_all_trips", "Trip records of every file layout, in the current types")
 UNFIT_COLUMNS = "unfit_columns"
+_MERGES_AT_ONCE = 16
 
 
 def read_conformed(
@@ -65,21 +68,22 @@ def read_mixed_layouts(
     return rows.select(*always.columns[:-1], *map(quoted, others), UNFIT_COLUMNS)
 
 
-def _uniform_runs(spark: SparkSession, globs: list[str]) -> Iterator[tuple[StructType, list[str]]]:
+def _uniform_runs(
+    spark: SparkSession, globs: list[str], at_once: int = _MERGES_AT_ONCE
+) -> list[tuple[StructType, list[str]]]:
     """Runs of globs whose files merge, each with its schema. Only a mixed glob is listed file by file."""
     try:
-        schema = spark.read.option("mergeSchema", True).parquet(*globs).schema
+        return [(spark.read.option("mergeSchema", True).parquet(*globs).schema, globs)]
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    else:
-        yield schema, globs
-        return
     if len(globs) == 1:
         listing = spark.read.format("binaryFile").load(globs).select("path")
         globs = sorted(glob_escape(path) for (path,) in listing.collect())
-    yield from _uniform_runs(spark, globs[: len(globs) // 2])
-    yield from _uniform_runs(spark, globs[len(globs) // 2 :])
+    middle = len(globs) // 2
+    halves = [partial(_uniform_runs, spark, half, at_once // 2) for half in (globs[:middle], globs[middle:])]
+    first, second = side_by_side(spark, halves) if at_once > 1 else [half() for half in halves]
+    return first + second
 
 
 def _conform(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:

@@ -25,11 +25,14 @@ from cabstand.operators.keys import require_key
 from cabstand.runtime import filesystem
 from cabstand.runtime.progress import run_counting
 from cabstand.runtime.scratch import scratch_folder
-from cabstand.runtime.sizing import task_limit
+from cabstand.runtime.session import own_session, with_settings
 from cabstand.sources.catalog import Table, register
-from cabstand.sources.files import batch_limit
+from cabstand.sources.files import batch_limit, file_options
 from cabstand.sources.table_folders import TableFolders, Version
 
+# With a file open for each of its partitions, a task need not sort its rows. Beyond so many, it still does.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": 16}
+
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each partition's rows together, so that not every task writes to every partition."""
@@ -42,16 +45,6 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by)
 
 
-def _file_options(spark: SparkSession) -> dict[str, str]:
-    """How a table's files are written: with Zstandard, unless the session names a codec."""
-    return {
-        "compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd",
-        "parquet.compression.codec.zstd.level": spark.conf.get("parquet.compression.codec.zstd.level", "1"),
-        # A scan cannot split a row group, so none may be larger than what one task should take.
-        "parquet.block.size": str(task_limit(spark)),
-    }
-
-
 def stream_writer(rows: DataFrame, checkpoint: str, every: str | None = None) -> DataStreamWriter:
     """A writer that runs at an interval such as ``"15 minutes"``, or else catches up and stops."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -91,11 +84,16 @@ class Warehouse:
         columns = self._open(table, self._live(table))
         return self.spark.table(self.name_of(table)).selectExpr(*columns)
 
-    def read_stream(self, table: Table, *, in_one_batch: bool = False) -> DataFrame:
-        """The rows of an append-only table as a stream, by default in batches of bounded size."""
+    def read_stream(self, table: Table, *, in_one_batch: bool = False, unsorted: bool = False) -> DataFrame:
+        """The rows of an append-only table as a stream, by default in batches of bounded size.
+
+        With ``unsorted``, a task that writes them to a few partitions does so without sorting them first.
+        """
         columns = self._open(table, self._live(table))
         options = {} if in_one_batch else batch_limit(self.spark)
-        return self.spark.readStream.options(**options).table(self.name_of(table)).selectExpr(*columns)
+        # A write that is under way would fail if this setting changed in its session.
+        spark = own_session(self.spark, _OPEN_FILES) if unsorted else self.spark
+        return spark.readStream.options(**options).table(self.name_of(table)).selectExpr(*columns)
 
     def replace(self, table: Table, rows: DataFrame, *, shuffle: bool = True) -> DataFrame:
         """Store the rows in place of the table's content, and return them as read back.
@@ -103,7 +101,7 @@ class Warehouse:
         Without ``shuffle``, each task writes a file to every partition that it has rows of.
         """
         version = self._folders(table).unused(rows.schema)
-        writer = (_laid_out(table, rows) if shuffle else rows).write.options(**_file_options(self.spark))
+        writer = (_laid_out(table, rows) if shuffle else rows).write.options(**file_options(rows))
         writer.partitionBy(*table.partition_by).parquet(version.folder)
         if table.key:
             require_key(self.spark.read.schema(rows.schema).parquet(version.folder), table.key)
@@ -138,7 +136,11 @@ class Warehouse:
         folder = self.ensure(table, rows.schema).folder
         rows = _laid_out(table, rows) if shuffle else rows
         writer = stream_writer(rows, self.checkpoint(table.name, table, *sources), every)
-        return writer.start(folder, "parquet", partitionBy=table.partition_by, **_file_options(self.spark))
+        options = file_options(rows)
+        codec = options.pop("compression")
+        # A file sink ignores Parquet's own options, unless they are session settings when it starts.
+        with with_settings(rows.sparkSession, options):
+            return writer.start(folder, "parquet", partitionBy=table.partition_by, compression=codec)
 
     def catch_up(self, table: Table, rows: DataFrame, *sources: Table, shuffle: bool = True) -> int:
         """Append all that a stream has to offer now, and return the number of rows written."""
@@ -156,7 +158,7 @@ class Warehouse:
         load, draft = f"{folder}/load-{number:09d}", f"{folder}/_draft-{uuid.uuid4().hex}"
         if filesystem.is_folder(self.spark, load):
             return 0
-        rows.write.options(**_file_options(self.spark)).parquet(draft)
+        rows.write.options(**file_options(rows)).parquet(draft)
         filesystem.rename(self.spark, draft, load)
         return self.spark.read.schema(rows.schema).parquet(load).count()
 
@@ -164,7 +166,7 @@ class Warehouse:
         """Catch up with what ``derive`` makes of an append-only table, from its start if it was reset."""
         if self.exists(table) and not self.has_started(table.name, table, source):
             self.reset(table)
-        return self.catch_up(table, derive(self.read_stream(source)), source)
+        return self.catch_up(table, derive(self.read_stream(source, unsorted=True)), source)
 
     def ensure(self, table: Table, schema: StructType) -> Version:
         """Create the table, or add the columns that it lacks. A column cannot change its type."""
